@@ -13,6 +13,7 @@ from firstsight.functions.rewrite import CompiledRule, TextBatch, collapse_white
 from firstsight.functions.rules import Rule
 from firstsight.functions.text import cut, fingerprint_of
 from firstsight.operators.profiles import rule_catalog
+from firstsight.operators.sanitize import load_base_rules
 from firstsight.scale import aggregate
 
 Batches = Iterator[pa.RecordBatch]
@@ -50,14 +51,16 @@ def hit_frequency(sanitized: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     shares = aggregate(hits, ["rule_pos"], logs_affected="count(*)").selectExpr(
         "*", "100D * logs_affected / max(logs_affected) OVER () AS percent"
     )
-    return _named(sanitized, rules).join(shares, "rule_pos")
+    names = rule_catalog(sanitized.sparkSession, rules).select("rule_pos", "rule_name")
+    return names.join(shares, "rule_pos")
 
 
-def shadowing(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def shadowing(messages: DataFrame, base_rules: DataFrame) -> DataFrame:
     """Per rule: the messages it matches on its own and at its turn in the chain.
 
     ``hidden`` counts matches that earlier rules took away, and ``exposed`` those they created.
     """
+    rules = load_base_rules(base_rules)
 
     def compare(batches: Batches) -> Batches:
         chain = [CompiledRule(rule) for rule in rules]
@@ -85,16 +88,17 @@ def shadowing(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         hidden="count_if(by_itself AND NOT at_turn)",
         exposed="count_if(at_turn AND NOT by_itself)",
     )
-    return _named(messages, rules).join(counts, "rule_pos", "left").fillna(0)
+    return base_rules.select("rule_pos", "rule_name").join(counts, "rule_pos", "left").fillna(0)
 
 
-def ablation(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def ablation(messages: DataFrame, base_rules: DataFrame) -> DataFrame:
     """Per rule: the exact number of patterns there would be without it, and how many more that is.
 
     Leaving a rule out only changes the messages that it matched. So instead of one full run per
     rule, each such message is recorded as moving from one pattern to another. A pattern then exists
     without the rule if its messages and moves add up to more than zero.
     """
+    rules = load_base_rules(base_rules)
 
     def moves(batches: Batches) -> Batches:
         chain = [CompiledRule(rule) for rule in rules]
@@ -126,7 +130,7 @@ def ablation(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         extra_patterns="count_if(usual + net > 0) - count_if(usual > 0)",
     )
     return (
-        _named(messages, rules)
+        base_rules.select("rule_pos", "rule_name")
         .join(gains, "rule_pos", "full")
         .fillna(0, ["patterns", "extra_patterns"])
         .selectExpr(
@@ -180,10 +184,6 @@ def change_impact(
     return affected.join(known, "new_fingerprint", "left").fillna(True, ["would_alert"])
 
 
-def _named(like: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return rule_catalog(like.sparkSession, rules).select("rule_pos", "rule_name")
-
-
 def _moved(patterns: pa.Array, rule_pos: int | None, messages: int) -> pa.RecordBatch:
     return pa.record_batch(
         {

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firstsight.functions.rules import HEX_TOKEN_RULE, Rule
 from firstsight.operators import profiles, rule_analysis
 from firstsight.queries.dataset import Dataset
-from firstsight.sources.tables import LOG_EVENTS, PROFILES, STATE
+from firstsight.sources.tables import BASE_RULES, LOG_EVENTS, PROFILES, STATE
 
 
 def sanitize_base(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,13 +50,13 @@ def rule_hit_frequency(spark: SparkSession, folder: str) -> DataFrame:
 def rule_shadowing(spark: SparkSession, folder: str) -> DataFrame:
     """Where rule order matters: matches that earlier rules hide or create."""
     data = Dataset(spark, folder)
-    return rule_analysis.shadowing(data.export_messages(), data.base_rules)
+    return rule_analysis.shadowing(data.export_messages(), data.read(BASE_RULES))
 
 
 def rule_ablation(spark: SparkSession, folder: str) -> DataFrame:
     """What each base rule is worth: the patterns that would appear without it."""
     data = Dataset(spark, folder)
-    return rule_analysis.ablation(data.export_messages(), data.base_rules)
+    return rule_analysis.ablation(data.export_messages(), data.read(BASE_RULES))
 
 
 def rule_change_impact(
