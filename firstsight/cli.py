@@ -1,0 +1,301 @@
+"""The command line: one subcommand per job.
+
+The exit status is 0 on success, 1 if the regression gate fails, and 2 if an input is missing or an
+argument is wrong.
+"""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import pkgutil
+import sys
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from firstsight.functions.rules import DEFAULT_RULES, Rule
+from firstsight.learning import triage
+from firstsight.learning.embedding import hashed_words
+from firstsight.learning.proposers import language_model_proposer, slot_proposer
+from firstsight.learning.summaries import language_model_summaries
+from firstsight.operators.compression import TOP_PATTERNS
+from firstsight.operators.filters import DEFAULT_EXCLUSIONS
+from firstsight.operators.golden import DEFAULT_SEED
+from firstsight.operators.releases import UNKNOWN_RELEASE
+from firstsight.operators.sanitize import Sanitizer, load_base_rules
+from firstsight.plans import ingest, maintenance, mining, regression, reports
+from firstsight.plans.detection import Detector
+from firstsight.queries import all_queries
+from firstsight.session import build_session
+from firstsight.similarity.pairs import DEFAULT_EPS
+from firstsight.sources import tables
+from firstsight.sources.exports import read_export_files
+from firstsight.sources.files import Location
+from firstsight.sources.store import Batch, Store
+from firstsight.sources.tables import Table
+from firstsight.streaming import alarms, fingerprints, lifetimes
+from firstsight.streaming.runner import drain
+
+ROWS_SHOWN = 50
+TRIGGER_INTERVAL = "1 minute"
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("firstsight").setLevel(logging.INFO)
+    try:
+        return args.run(spark or build_session(), args) or 0
+    except (FileNotFoundError, ValueError) as problem:
+        print(f"firstsight: {problem}", file=sys.stderr)
+        return 2
+
+
+def adopt(spark: SparkSession, args: Namespace) -> None:
+    """Start a store's state, profiles or patterns from existing Parquet tables."""
+    given = {
+        tables.STATE: args.state,
+        tables.PROFILES: args.profiles,
+        tables.PATTERNS: args.patterns,
+    }
+    Store(spark, args.store).adopt({table: path for table, path in given.items() if path})
+
+
+def ingest_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Decode deliveries into single events, and print the counts."""
+    deliveries, batch = _input(spark, args, tables.LOG_ENVELOPES), _batch(args)
+    published = ingest.ingest(Store(spark, args.store), deliveries, batch, args.exclude)
+    counters = published.read(ingest.INGEST_COUNTERS).filter(F.col("batch") == batch.source)
+    _show(counters.agg(*(F.sum(name).alias(name) for name in ("total", "forwarded", "excluded"))))
+
+
+def detect(spark: SparkSession, args: Namespace) -> None:
+    """Find new patterns in a batch of deliveries."""
+    deliveries = _input(spark, args, tables.LOG_ENVELOPES)
+    _detector(spark, args).process_deliveries(deliveries, _batch(args), args.output)
+
+
+def detect_events(spark: SparkSession, args: Namespace) -> None:
+    """Find new patterns in a batch of single log lines."""
+    _detector(spark, args).process_events(_input(spark, args, tables.LOG_EVENTS), _batch(args))
+
+
+def replay_dead_letters(spark: SparkSession, args: Namespace) -> None:
+    """Process the dead letters that still wait in a table of handler runs."""
+    _detector(spark, args).replay_dead_letters(_input(spark, args, tables.INVOCATIONS))
+
+
+def rebuild_state(spark: SparkSession, args: Namespace) -> None:
+    """Replace the state by that of a full event history."""
+    _detector(spark, args).rebuild_state(_input(spark, args, tables.LOG_EVENTS))
+
+
+def expire_state(spark: SparkSession, args: Namespace) -> None:
+    """Drop the fingerprints whose time to live has run out."""
+    maintenance.expire_state(Store(spark, args.store), args.clock)
+
+
+def rekey_state(spark: SparkSession, args: Namespace) -> None:
+    """Migrate the state after a last base rule was added."""
+    maintenance.rekey_state(Store(spark, args.store), Rule(*args.rule))
+
+
+def mine(spark: SparkSession, args: Namespace) -> None:
+    """Learn custom rules from the captured patterns."""
+    proposer = language_model_proposer(args.model) if args.model else slot_proposer()
+    miner = mining.Miner(Store(spark, args.store), args.embedder, proposer, args.eps)
+    _show(miner.run(args.action, args.stream))
+
+
+def train_triage(spark: SparkSession, args: Namespace) -> None:
+    """Learn categories and severities from the state's labels, and print held-out accuracy."""
+    state = Store(spark, args.store).read(tables.STATE)
+    model = triage.TriageModel.train(state)
+    model.save(args.model_location)
+    _show(triage.held_out_accuracy(model.predict(state)))
+
+
+def compression_report(spark: SparkSession, args: Namespace) -> None:
+    """Report how far the base rules shrink a folder of exported JSON log files."""
+    report = reports.write_compression_report(
+        Store(spark, args.store),
+        read_export_files(spark, args.input),
+        _base_rules(spark, args),
+        args.top,
+    )
+    _show(report.read(reports.SUMMARY))
+    _show(report.read(reports.TOP).orderBy("rank"), vertical=True)
+    _show(report.read(reports.RULE_HITS).orderBy(F.desc("logs_affected")))
+
+
+def record_baseline(spark: SparkSession, args: Namespace) -> None:
+    """Draw golden samples from a folder of exported JSON log files."""
+    exports, rules = read_export_files(spark, args.input), _base_rules(spark, args)
+    recorded = regression.record_baseline(Store(spark, args.store), exports, rules, args.seed)
+    _show(recorded.read(regression.BASELINE_COUNTS).orderBy("category"))
+
+
+def regression_gate(spark: SparkSession, args: Namespace) -> int:
+    """Check the base rules against golden samples; fail unless every suite passes."""
+    store = Store(spark, args.store)
+    if args.samples:
+        samples = tables.GOLDEN_SAMPLES.read_existing(spark, args.samples)
+    else:
+        samples = regression.recorded_suite(store)
+    verdicts = regression.run_gate(store, samples, _base_rules(spark, args))
+    _show(verdicts.orderBy("passed", "suite_id"))
+    return 0 if regression.may_release(verdicts) else 1
+
+
+def stream_detect(spark: SparkSession, args: Namespace) -> None:
+    """Find new patterns in the deliveries that arrive in a folder."""
+    deliveries = tables.LOG_ENVELOPES.read_stream(spark, args.input, args.max_batch_bytes)
+    _follow(fingerprints.detect_continuously(deliveries, _detector(spark, args), args.output), args)
+
+
+def stream_lifetimes(spark: SparkSession, args: Namespace) -> None:
+    """Alert on arriving log lines, and again whenever a pattern outlasts its time to live."""
+    store = Store(spark, args.store)
+    lines = tables.LOG_EVENTS.read_stream(spark, args.input, args.max_batch_bytes)
+    sanitizer = Sanitizer(_base_rules(spark, args), store.read(tables.PROFILES))
+    time_to_live = timedelta(hours=args.ttl_hours) if args.ttl_hours else None
+    _follow(lifetimes.track_lifetimes(lines, sanitizer, store, time_to_live), args)
+
+
+def stream_alarms(spark: SparkSession, args: Namespace) -> None:
+    """Raise error alarms on the records of handler runs that arrive in a folder."""
+    invocations = tables.INVOCATIONS.read_stream(spark, args.input, args.max_batch_bytes)
+    _follow(alarms.raise_error_alarms(invocations, Store(spark, args.store)), args)
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of tables, and print or save its result."""
+    result = all_queries()[args.name](spark, args.input)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+_FUNCTION = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
+_ARGUMENTS = {
+    "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "input": {"help": "file or folder to read"},
+    "store": {"help": "folder of the store that holds the state and the results"},
+    "model_location": {"help": "new folder to save the model in"},
+    "--output": {"help": "folder to write the alerts, or the query's result, to"},
+    "--batch-id": {"help": "name under which this input is applied once (default: its location)"},
+    "--exclude": {"default": DEFAULT_EXCLUSIONS, "help": "comma-separated phrases to silence"},
+    "--base-rules": {"help": "table of base rules (default: the built-in ones)"},
+    "--deployments": {"help": "table of deployments, to find the release in force"},
+    "--release": {"default": UNKNOWN_RELEASE, "help": "the release, if there is no such table"},
+    "--no-profiles": {"action": "store_true", "help": "ignore the streams' custom rules"},
+    "--no-capture": {"action": "store_true", "help": "do not queue new patterns for mining"},
+    "--triage-model": {"help": "saved model that adds a category and a severity to alerts"},
+    "--model": _FUNCTION | {"help": "language model: a function from a prompt to its reply"},
+    "--embedder": _FUNCTION | {"default": hashed_words, "help": "function from texts to vectors"},
+    "--action": {"choices": mining.ACTIONS, "default": "all", "help": "the step to run"},
+    "--stream": {"help": "the one stream to work on (default: all)"},
+    "--eps": {"type": float, "default": DEFAULT_EPS, "help": "cosine distance within a cluster"},
+    "--state": {"help": "table of known fingerprints"},
+    "--profiles": {"help": "table of stream profiles"},
+    "--patterns": {"help": "table of captured patterns"},
+    "--clock": {"type": _utc_time, "help": "ISO 8601 time (default: the latest sighting)"},
+    "--rule": {"nargs": 3, "required": True, "metavar": ("NAME", "PATTERN", "REPLACEMENT")},
+    "--top": {"type": int, "default": TOP_PATTERNS, "help": "number of top patterns"},
+    "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the draw"},
+    "--samples": {"help": "table of golden suites (default: the store's baseline)"},
+    "--ttl-hours": {"type": float, "default": 72, "help": "time to live; 0 switches expiry off"},
+    "--max-batch-bytes": {"type": int, "help": "most input to take in one micro-batch"},
+    "--once": {"action": "store_true", "help": "stop after what has arrived so far"},
+}
+_DETECTOR = (
+    "input store --exclude --base-rules --deployments --release --no-profiles --no-capture"
+    " --triage-model --model"
+)
+_STREAM = "--max-batch-bytes --once"
+_COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], str] = {
+    adopt: "store --state --profiles --patterns",
+    ingest_deliveries: "input store --batch-id --exclude",
+    detect: f"{_DETECTOR} --batch-id --output",
+    detect_events: f"{_DETECTOR} --batch-id",
+    replay_dead_letters: _DETECTOR,
+    rebuild_state: _DETECTOR,
+    expire_state: "store --clock",
+    rekey_state: "store --rule",
+    mine: "store --action --stream --eps --embedder --model",
+    train_triage: "store model_location",
+    compression_report: "input store --base-rules --top",
+    record_baseline: "input store --base-rules --seed",
+    regression_gate: "store --base-rules --samples",
+    stream_detect: f"{_DETECTOR} {_STREAM} --output",
+    stream_lifetimes: f"input store --base-rules --ttl-hours {_STREAM}",
+    stream_alarms: f"input store {_STREAM}",
+    query: "name input --output",
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="firstsight", description=__doc__)
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
+    for run, arguments in _COMMANDS.items():
+        name = run.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    return parser
+
+
+def _input(spark: SparkSession, args: Namespace, table: Table) -> DataFrame:
+    return tables.spread(table.read_existing(spark, args.input))
+
+
+def _batch(args: Namespace) -> Batch:
+    """Each command applies an input once, whatever other commands have done with it."""
+    return Batch(f"{args.command} {args.batch_id or args.input.rstrip('/')}")
+
+
+def _base_rules(spark: SparkSession, args: Namespace) -> Sequence[Rule]:
+    if not args.base_rules:
+        return DEFAULT_RULES
+    return load_base_rules(tables.BASE_RULES.read_existing(spark, args.base_rules))
+
+
+def _detector(spark: SparkSession, args: Namespace) -> Detector:
+    enrichers = []
+    if args.triage_model:
+        enrichers.append(triage.saved_model_enricher(args.triage_model))
+    if args.model:
+        enrichers.append(language_model_summaries(args.model))
+    return Detector(
+        Store(spark, args.store),
+        _base_rules(spark, args),
+        deployments=args.deployments and tables.DEPLOYMENTS.read_existing(spark, args.deployments),
+        release_id=args.release,
+        exclusions=args.exclude,
+        use_profiles=not args.no_profiles,
+        capture_patterns=not args.no_capture,
+        enrichers=enrichers,
+    )
+
+
+def _follow(writer: DataStreamWriter, args: Namespace) -> None:
+    if args.once:
+        drain(writer)
+    else:
+        writer.trigger(processingTime=TRIGGER_INTERVAL).start().awaitTermination()
+
+
+def _show(rows: DataFrame, vertical: bool = False) -> None:
+    rows.show(ROWS_SHOWN, truncate=False, vertical=vertical)

@@ -15,6 +15,7 @@ from firstsight.learning.models import LanguageModel, ask
 from firstsight.learning.replies import parse_replies
 from firstsight.learning.samples import CLUSTER, prompt_samples
 from firstsight.scale import aggregate, evaluate_once, first_per_group
+from firstsight.session import materialize
 
 # Takes the attempt number and the clusters' distinct samples, as rows of (stream_id, cluster_id,
 # pattern_id, sample, distinct_before). Returns at most one row per cluster, of (stream_id,
@@ -44,7 +45,8 @@ def language_model_proposer(model: LanguageModel) -> Proposer:
 
     def propose(samples: DataFrame, attempt: int) -> DataFrame:
         reply = ask(model, F.format_string(RULE_PROMPT, "sample_text"))
-        return parse_replies(prompt_samples(samples).withColumn("reply", reply))
+        # Replies are written down first: asking again costs money and may give another rule.
+        return parse_replies(materialize(prompt_samples(samples).withColumn("reply", reply)))
 
     return propose
 

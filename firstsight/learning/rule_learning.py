@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
@@ -14,29 +15,33 @@ from firstsight.functions.rules import USABLE, Rule
 from firstsight.learning.proposers import Proposer
 from firstsight.learning.replies import MAX_ATTEMPTS, RULE_COLUMNS
 from firstsight.learning.samples import CLUSTER
-from firstsight.scale import aggregate, evaluate_once, lookup
+from firstsight.scale import aggregate, evaluate_once, lookup, split_crowded
 from firstsight.session import materialize
 
+# Clusters up to this size are gathered by one shuffle, which all further steps then reuse.
+MAX_GATHERED_MEMBERS = 10_000
+
 _REWRITE = StructType().add("text", StringType()).add("matched", BooleanType())
 
 
-def learn_rules(members: DataFrame, proposer: Proposer) -> DataFrame:
+def learn_rules(
+    members: DataFrame, proposer: Proposer, max_gathered: int = MAX_GATHERED_MEMBERS
+) -> DataFrame:
     """One row per cluster that got a rule, with the samples that stay distinct under it.
 
     A proposal must be usable, miss the empty text, match a sample, and leave every word in place
     that all samples share. It is tried on every sample. If it fails, the proposer is asked once
-    more.
+    more. A cluster of more than ``max_gathered`` members stays spread over many tasks throughout.
     """
-    samples = _distinct_samples(members)
-    learned = []
-    for attempt in range(1, MAX_ATTEMPTS + 1):
-        proposals = proposer(samples, attempt).select(*CLUSTER, *RULE_COLUMNS)
-        judged = materialize(_judge(materialize(proposals), samples))
-        learned.append(judged.filter("valid").drop("valid"))
-        rejected = judged.filter("NOT valid").select(*CLUSTER)
-        if attempt == MAX_ATTEMPTS or rejected.isEmpty():
-            break
-        samples = materialize(lookup(samples, rejected, CLUSTER, "pattern_id"))
+    ordinary, crowded = split_crowded(members, CLUSTER, max_gathered, "pattern_id")
+    gathered = _distinct_samples(ordinary.repartition(*CLUSTER)).withColumn(
+        "distinct_before", F.count("*").over(Window.partitionBy(*CLUSTER))
+    )
+    learned = list(_attempts(gathered, proposer, _join_in_place))
+    if crowded is not None:
+        spread = materialize(_distinct_samples(crowded))
+        spread = _join_salted(spread, aggregate(spread, CLUSTER, distinct_before="count(*)"))
+        learned += _attempts(materialize(spread), proposer, _join_salted)
     return reduce(DataFrame.union, learned)
 
 
@@ -50,20 +55,37 @@ def learning_report(members: DataFrame, learned: DataFrame) -> DataFrame:
 
 
 def _distinct_samples(members: DataFrame) -> DataFrame:
-    samples = aggregate(members, [*CLUSTER, "sample"], pattern_id="min(pattern_id)")
-    sizes = aggregate(samples, CLUSTER, distinct_before="count(pattern_id)")
-    return materialize(lookup(samples, sizes, CLUSTER, "pattern_id"))
-
-
-def _judge(proposals: DataFrame, samples: DataFrame) -> DataFrame:
-    """Add ``valid`` and ``distinct_after``, from one count of the rewritten texts and all words."""
-    trials = evaluate_once(
-        lookup(samples, proposals, CLUSTER, "pattern_id"),
-        "result",
-        _rewrite(F.struct(*RULE_COLUMNS), "sample"),
-    ).filter("result IS NOT NULL")
-    items = trials.selectExpr(
-        *CLUSTER,
+    return aggregate(members, [*CLUSTER, "sample"], pattern_id="min(pattern_id)")
+
+
+def _join_in_place(samples: DataFrame, facts: DataFrame) -> DataFrame:
+    return samples.join(facts.hint("merge"), CLUSTER)
+
+
+def _join_salted(samples: DataFrame, facts: DataFrame) -> DataFrame:
+    return lookup(samples, materialize(facts), CLUSTER, "pattern_id")
+
+
+def _attempts(
+    samples: DataFrame, proposer: Proposer, attach: Callable[[DataFrame, DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """The valid rules of each attempt. ``attach`` gives samples the facts about their cluster."""
+    for attempt in range(1, MAX_ATTEMPTS + 1):
+        proposals = proposer(samples, attempt).select(*CLUSTER, *RULE_COLUMNS)
+        judged = materialize(_judge(attach(samples, proposals)))
+        yield judged.filter("valid").drop("valid")
+        rejected = judged.filter("NOT valid").select(*CLUSTER)
+        if attempt == MAX_ATTEMPTS or rejected.isEmpty():
+            return
+        samples = attach(samples, rejected)
+
+
+def _judge(trials: DataFrame) -> DataFrame:
+    """Find ``valid`` and ``distinct_after`` by one count of the rewritten texts and all words."""
+    rewritten = evaluate_once(trials, "result", _rewrite(F.struct(*RULE_COLUMNS), "sample"))
+    proposal = [*CLUSTER, *RULE_COLUMNS]
+    items = rewritten.selectExpr(
+        *proposal,
         "distinct_before",
         """inline(concat(
              array(struct(false AS is_word, result.text AS item, result.matched AS changed)),
@@ -74,22 +96,21 @@ def _judge(proposals: DataFrame, samples: DataFrame) -> DataFrame:
     )
     counted = aggregate(
         items,
-        [*CLUSTER, "distinct_before", "is_word", "item"],
+        [*proposal, "distinct_before", "is_word", "item"],
         everywhere="count(*) = distinct_before",
         changed="some(changed)",
     )
-    verdicts = aggregate(
+    return aggregate(
         counted,
-        CLUSTER,
+        proposal,
         distinct_after="count_if(NOT is_word)",
         valid="some(changed AND NOT is_word) AND NOT some(changed AND is_word AND everywhere)",
     )
-    return proposals.join(verdicts, CLUSTER, "left").fillna(False, ["valid"])
 
 
 @F.arrow_udf(_REWRITE)
 def _rewrite(stored_rules: pa.Array, samples: pa.Array) -> pa.Array:
-    """Apply each rule to its sample; null if the rule is unusable or matches the empty text."""
+    """Apply each rule to its sample. One that is unusable or matches "" counts as no match."""
     rules = [Rule.from_stored(stored) for stored in stored_rules.to_pylist()]
     regexes = {
         rule: re.compile(rule.pattern, rule.flags)
@@ -98,9 +119,7 @@ def _rewrite(stored_rules: pa.Array, samples: pa.Array) -> pa.Array:
     }
     results = []
     for rule, sample in zip(rules, samples.to_pylist()):
-        if rule in regexes:
-            text, matches = regexes[rule].subn(rule.replacement, sample)
-            results.append((text, matches > 0))
-        else:
-            results.append(None)
+        regex = regexes.get(rule)
+        text, matches = regex.subn(rule.replacement, sample) if regex else (sample, 0)
+        results.append((text, matches > 0))
     return pa.array(results, pa.struct({"text": pa.string(), "matched": pa.bool_()}))

@@ -41,10 +41,8 @@ def extractive_summaries(patterns: DataFrame) -> DataFrame:
     gist = F.btrim(F.regexp_replace(words, " +", " "), F.lit(" .,:;=-"))
     level = F.nullif(F.initcap(F.regexp_extract(pattern, _LEVEL, 1)), F.lit(""))
     described = patterns.select(
-        "fingerprint",
-        F.coalesce(level, F.lit("New message")).alias("level"),
-        shorten(gist, SUMMARY_LENGTH).alias("gist"),
-    )
+        "fingerprint", F.coalesce(level, F.lit("New message")).alias("level"), gist.alias("gist")
+    ).withColumn("gist", shorten("gist", SUMMARY_LENGTH))
     return described.selectExpr(
         "fingerprint",
         "concat(level, if(gist = '', ' without readable text', ': ' || gist), '.') AS summary",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from firstsight.scale import aggregate, evaluate_once, salted_join
 from firstsight.session import materialize
 from firstsight.sources.tables import BASE_RULES
 
+logger = logging.getLogger(__name__)
+
 
 def custom_rules(profiles: DataFrame) -> DataFrame:
     """One row per custom rule, with the ``verdict`` that says if it is used or why it is not."""
@@ -32,6 +35,20 @@ def custom_rules(profiles: DataFrame) -> DataFrame:
     )
 
 
+def log_unusable_rules(profiles: DataFrame) -> None:
+    """Warn of the custom rules that sanitizing skips, with one line per reason."""
+    skipped = aggregate(
+        custom_rules(profiles).filter(F.col("verdict") != USABLE),
+        ["verdict"],
+        rules="count(*)",
+        example="min(struct(stream_id, rule_pos))",
+    )
+    for verdict, count, (stream, position) in skipped.collect():
+        logger.warning(
+            "Skipping %d custom rules as %s, such as rule %d of %s", count, verdict, position, stream
+        )
+
+
 def rule_catalog(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
     """A chain of rules as a base rule table."""
     return spark.range(1, numPartitions=1).select(F.inline(_as_array(rules)))
@@ -90,25 +107,31 @@ def custom_rule_hits(events: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def pattern_counts(events: DataFrame, before: Sanitizer, after: Sanitizer) -> DataFrame:
-    """Per log group: its events, and its exact number of patterns under each of two rule sets."""
-    first = before.apply(events).selectExpr("log_group", "message", "fingerprint AS before")
-    pairs = aggregate(
-        after.apply(first), ["log_group", "has_profile", "before", "fingerprint"], events="count(*)"
+    """Per log group: its events, and its exact number of patterns under each of two rule sets.
+
+    The two may only differ for groups that have a profile ``after``; others are sanitized once.
+    """
+    first = after.apply(events).selectExpr(
+        "log_group", "has_profile AS differs", "fingerprint AS after", "message"
+    )
+    both = before.apply(first, F.expr("if(differs, message, null)")).selectExpr(
+        "log_group", "differs AS has_profile", "coalesce(fingerprint, after) AS before", "after"
     )
+    pairs = aggregate(both, both.columns, events="count(*)")
     return aggregate(
         pairs,
         ["log_group", "has_profile"],
         events="sum(events)",
         patterns_before="count(DISTINCT before)",
-        patterns_after="count(DISTINCT fingerprint)",
+        patterns_after="count(DISTINCT after)",
     )
 
 
 def extend_profiles(profiles: DataFrame, rules: DataFrame) -> DataFrame:
-    """The profiles that gain rules, whole, with their number in ``rules_added``.
+    """All profiles after ``rules`` are merged in, with the number gained as ``rules_added``.
 
-    ``rules`` are appended in order of ``cluster_id``. A name that the profile has already, or that
-    an earlier cluster took, is skipped, so merging the same rules again gives no rows. A profile
+    Rules are appended in order of ``cluster_id``. A name that the profile has already, or that an
+    earlier cluster took, is skipped, so merging the same rules again adds nothing. A profile
     that grows has its version raised by one; a stream without a profile gets one.
     """
     taken = profiles.selectExpr(
@@ -126,12 +149,12 @@ def extend_profiles(profiles: DataFrame, rules: DataFrame) -> DataFrame:
         ["stream_id"],
         added="sort_array(collect_list(first)).rule",
     )
-    return additions.join(profiles, "stream_id", "left").selectExpr(
+    return additions.join(profiles, "stream_id", "full").selectExpr(
         "stream_id",
-        "concat(coalesce(custom_rules, array()), added) AS custom_rules",
+        "concat(coalesce(custom_rules, array()), coalesce(added, array())) AS custom_rules",
         "coalesce(base_rules_enabled, true) AS base_rules_enabled",
-        "coalesce(rule_version, 0) + 1 AS rule_version",
-        "size(added) AS rules_added",
+        "coalesce(rule_version, 0) + int(added IS NOT NULL) AS rule_version",
+        "coalesce(array_size(added), 0) AS rules_added",
     )
 
 
@@ -139,7 +162,7 @@ def rule_gain(
     events: DataFrame, profiles: DataFrame, base_rules: Sequence[Rule], rules: DataFrame
 ) -> DataFrame:
     """Per stream that gains from ``rules``: its number of patterns before and after."""
-    extended = materialize(extend_profiles(profiles, rules))
+    extended = materialize(extend_profiles(profiles, rules).filter("rules_added > 0"))
     gains = extended.selectExpr("stream_id AS log_group", "rules_added")
     counts = pattern_counts(
         salted_join(events.select("log_group", "message"), gains, ["log_group"], "left_semi"),

@@ -42,24 +42,22 @@ def replay_history(
         unmined.select(utc_day("first_seen").alias("day"), F.lit(1).alias("unmined")),
         days.selectExpr("day", "0 AS alerts", "0 AS rules_added"),
     ]
-    backlog = start.read(PATTERNS)
+    stored = start.read(PATTERNS)
+    backlog = [stored, materialize(embed_waiting(stored, miner.embedder))]
     for (day,) in sorted(days.select("day").collect()):
         traffic = Sanitizer(base_rules, profiles).apply(events.filter(F.col("day") == day))
-        captured = materialize(capture(only_new(sightings(traffic), known)))
-        waiting = backlog.unionByName(captured.drop("fingerprint"), allowMissingColumns=True)
-        ready = ready_to_cluster(backlog.union(materialize(embed_waiting(waiting, miner.embedder))))
-        _, rules = miner.learn(ready, run=str(day))
-        extended = extend_profiles(profiles, rules)
-        unchanged = profiles.join(extended, "stream_id", "left_anti")
-        merged = materialize(extended.unionByName(unchanged, allowMissingColumns=True))
+        captured = capture(only_new(sightings(traffic), known))
+        embedded = materialize(embed_waiting(_stack([captured, stored.limit(0)]), miner.embedder))
+        _, rules = miner.learn(ready_to_cluster(_stack([embedded, *backlog])), run=str(day))
+        merged = materialize(extend_profiles(profiles, rules))
 
-        findings.append(captured.select(F.lit(day).alias("day"), F.lit(1).alias("alerts")))
+        findings.append(embedded.select(F.lit(day).alias("day"), F.lit(1).alias("alerts")))
         findings.append(merged.select(F.lit(day).alias("day"), "rules_added"))
-        known = known.union(captured.select("fingerprint"))
-        profiles, backlog = merged.drop("rules_added"), backlog.limit(0)
+        known = known.union(embedded.select("fingerprint"))
+        profiles, backlog = merged.drop("rules_added"), []
 
     counts = aggregate(
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), findings),
+        _stack(findings),
         ["day"],
         alerts="sum(alerts)",
         alerts_without_mining="count(unmined)",
@@ -67,3 +65,7 @@ def replay_history(
     )
     report = with_release(days, deployments, "closed_at").select("day", "release_id", "events")
     return report.join(counts, "day").orderBy("day")
+
+
+def _stack(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda top, next_: top.unionByName(next_, allowMissingColumns=True), parts)

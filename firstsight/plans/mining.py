@@ -44,8 +44,8 @@ def merge_rules(
     """
 
     def plan(snapshot: Snapshot) -> Changes:
-        extended = materialize(extend_profiles(snapshot.read(PROFILES), rules))
-        return Changes({PROFILES: extended, **(along_with or {})}, {PROFILE_GROWTH: extended})
+        grown = materialize(extend_profiles(snapshot.read(PROFILES), rules).filter("rules_added > 0"))
+        return Changes(add={PROFILES: grown, **(along_with or {})}, replace={PROFILE_GROWTH: grown})
 
     return store.update(plan)
 
@@ -59,31 +59,32 @@ class Miner:
     proposer: Proposer = field(default_factory=slot_proposer)
     eps: float = DEFAULT_EPS
 
-    def run(self, action: str = "all") -> DataFrame:
-        """Run the whole job or one of its steps, and return a report with one row per stream."""
+    def run(self, action: str = "all", stream_id: str | None = None) -> DataFrame:
+        """Run the whole job or one step, on all streams or one. Returns a report per stream."""
         if action not in ACTIONS:
             raise ValueError(f"The action must be one of {', '.join(ACTIONS)}, not {action!r}.")
         if action == "list":
-            return pending_streams(self.store.read(PATTERNS))
+            return pending_streams(_patterns(self.store.latest(), stream_id))
         if action == "embed":
-            return embedding_counts(self.embed())
-        return self.cluster() if action == "cluster" else self.embed_and_cluster()
+            return embedding_counts(self.embed(stream_id))
+        return self.cluster(stream_id) if action == "cluster" else self.embed_and_cluster(stream_id)
 
-    def embed(self) -> DataFrame:
-        """Store a vector for every waiting pattern. Returns those patterns, failed ones included."""
-        attempted = materialize(embed_waiting(self.store.read(PATTERNS), self.embedder))
+    def embed(self, stream_id: str | None = None) -> DataFrame:
+        """Store a vector for each waiting pattern. Returns those patterns, failed ones included."""
+        stored = _patterns(self.store.latest(), stream_id)
+        attempted = materialize(embed_waiting(stored, self.embedder))
         self.store.update(lambda _: Changes(add={PATTERNS: in_status(attempted, EMBEDDED)}))
         return attempted
 
-    def cluster(self) -> DataFrame:
-        """Cluster the embedded patterns of all streams and store what is learned from them."""
+    def cluster(self, stream_id: str | None = None) -> DataFrame:
+        """Cluster the embedded patterns and store what is learned from them."""
         start = self.store.latest()
-        return self._learn_and_publish(ready_to_cluster(start.read(PATTERNS)), start)[1]
+        return self._learn_and_publish(ready_to_cluster(_patterns(start, stream_id)), start)[1]
 
-    def embed_and_cluster(self) -> DataFrame:
+    def embed_and_cluster(self, stream_id: str | None = None) -> DataFrame:
         """Take the streams that have waiting patterns through both steps, as one new version."""
         start = self.store.latest()
-        stored = start.read(PATTERNS)
+        stored = _patterns(start, stream_id)
         attempted = materialize(embed_waiting(stored, self.embedder))
         streams = embedding_counts(attempted)
         earlier = salted_join(
@@ -131,3 +132,8 @@ class Miner:
             .join(published.read(PROFILE_GROWTH), "stream_id", "left")
         )
         return published, report.withColumn("rules_added", F.expr("bigint(rules_added)")).fillna(0)
+
+
+def _patterns(snapshot: Snapshot, stream_id: str | None) -> DataFrame:
+    stored = snapshot.read(PATTERNS)
+    return stored if stream_id is None else stored.filter(F.col("stream_id") == stream_id)

@@ -5,8 +5,35 @@ The input tables are never changed. Where plain SQL can state a result, a file n
 query states it for DuckDB, and the tests hold the two against each other.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from firstsight.queries import (
+    compression,
+    detection,
+    golden,
+    health,
+    intake,
+    mining,
+    patterns,
+    rules,
+    streams,
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of this package's query modules, by name."""
+    modules = intake, rules, detection, compression, golden, patterns, mining, streams, health
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def duckdb_sql(query_name: str) -> str:
     """The DuckDB statement that computes the same result as the named query."""

@@ -13,7 +13,6 @@ from firstsight.plans.detection import Detector
 from firstsight.sources import tables
 from firstsight.sources.events import non_empty_events
 from firstsight.sources.exports import export_messages
-from firstsight.sources.files import Location
 from firstsight.sources.store import Batch, Store
 from firstsight.sources.tables import Table
 
@@ -27,8 +26,7 @@ class Dataset:
         return f"{self.folder}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
-        Location(self.spark, self.path(table)).require(f"table {table.name}")
-        return table.read(self.spark, self.path(table))
+        return table.read_existing(self.spark, self.path(table))
 
     def scan(self, table: Table) -> DataFrame:
         """Read a table whose rows each take real work, such as decoding or sanitizing."""

@@ -47,6 +47,8 @@ def salted_join(
 
     The small table is copied once per salt, so a hot key meets it in many tasks.
     """
+    if _will_be_broadcast(dimension):
+        return rows.join(dimension, list(keys), how)
     salted = rows.selectExpr("*", f"spark_partition_id() % {_COPY_SALTS} AS _salt")
     copies = dimension.selectExpr("*", f"explode(sequence(0, {_COPY_SALTS - 1})) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -60,11 +62,27 @@ def lookup(
     Members are salted by the column ``spread_by``, and a fact is copied only to the salts that its
     group uses. ``rows`` is read twice, so it should be a table or a cheap view of one.
     """
+    if _will_be_broadcast(facts):
+        return rows.join(facts, list(keys), how)
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {_LOOKUP_SALTS}) AS _salt")
     copies = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], limit: int, spread_by: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most ``limit`` rows, and those of the others if there are any.
+
+    The first kind is then safe to gather by group. ``rows`` is read several times.
+    """
+    crowded = aggregate(rows, keys, _rows="count(*)").filter(f"_rows > {limit}")
+    if crowded.isEmpty():
+        return rows, None
+    crowded = materialize(crowded)
+    return tuple(lookup(rows, crowded, keys, spread_by, how) for how in ("left_anti", "left_semi"))
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str
 ) -> DataFrame:
@@ -107,3 +125,9 @@ def with_position(
     return ranges.join(offsets, [*keys, "_range"]).selectExpr(
         *rows.columns, f"_row + _offset AS {name}", "group_rows"
     )
+
+
+def _will_be_broadcast(side: DataFrame) -> bool:
+    """Whether Spark's own size check passes. Such a join has no shuffle, so it needs no salt."""
+    limit = side.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -1,8 +1,7 @@
 """Density clustering (DBSCAN) of patterns by cosine distance, without a cap on their number.
 
-Equal embeddings are first folded into one weighted point. Tiles then report one link or one count
-per point instead of their pairs, so even a family of near copies is never expanded into pairs. All
-functions take patterns whose embeddings are usable.
+Tiles report one link or one count per point instead of their pairs, so even a family of near copies
+is never expanded into pairs. All functions take patterns whose embeddings are usable.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from firstsight.similarity.pairs import (
     DEFAULT_EPS,
     DEFAULT_RECALL,
     STREAM_SCOPE,
+    VECTOR_COLUMNS,
     as_points,
     in_buckets,
 )
@@ -43,20 +43,19 @@ def with_clusters(
     A cluster is two or more patterns connected by steps of at most ``eps``, which is DBSCAN with a
     minimum of two points. Both columns are null for noise.
     """
-    points = as_points(_fold_copies(patterns, ["stream_id"]), eps)
-    roots = linked_groups(points, STREAM_SCOPE, block_rows)
-    members = materialize(points.join(roots, _POINT).select("stream_id", "digest", "weight", "root"))
-    sizes = aggregate(members, ["stream_id", "root"], cluster_size="sum(weight)")
-    clustered = lookup(members, sizes.filter("cluster_size > 1"), ["stream_id", "root"], "digest")
-    facts = clustered.selectExpr("stream_id", "digest", "root AS first_member", "cluster_size")
-    return _unfold_copies(patterns, facts, ["stream_id"])
+    groups = linked_groups(as_points(patterns, eps), STREAM_SCOPE, block_rows)
+    return groups.selectExpr(
+        *patterns.columns,
+        "if(members > 1, root, null) AS first_member",
+        "if(members > 1, members, null) AS cluster_size",
+    )
 
 
 def labelled_clusters(
     patterns: DataFrame, eps: float = DEFAULT_EPS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Like ``with_clusters``, with each stream's clusters numbered from 0 and noise labelled -1."""
-    clustered = with_clusters(patterns, eps, block_rows)
+    clustered = with_clusters(patterns.select(*VECTOR_COLUMNS), eps, block_rows)
     members = materialize(
         clustered.selectExpr("pattern_id", "stream_id", "first_member AS root", "cluster_size")
     )
@@ -72,15 +71,16 @@ def dense_clusters(
     A core pattern has ``min_points`` patterns within ``eps``, itself included. Connected core
     patterns form a cluster. A border pattern takes the lowest label among its core neighbours.
     """
-    points = as_points(_fold_copies(patterns, ["stream_id"]), eps)
-    contacts = materialize(_contacts(points, min_points, block_rows))
-    counts = aggregate(contacts, _POINT, neighbours="sum(neighbours)")
-    points = points.join(counts, _POINT, "left").fillna(0, ["neighbours"])
+    points = as_points(patterns.select(*VECTOR_COLUMNS), eps)
+    distinct = _fold_copies(points, STREAM_SCOPE)
+    contacts = materialize(_contacts(distinct, min_points, block_rows))
+    counts = distinct.join(aggregate(contacts, _POINT, neighbours="sum(neighbours)"), _POINT)
+    counts = counts.selectExpr(*STREAM_SCOPE, "digest", "neighbours", "id AS first_copy")
+    points = _unfold_copies(points, counts, STREAM_SCOPE).fillna(0, ["neighbours"])
     points = materialize(points.withColumn("is_core", F.col("neighbours") + 1 >= min_points))
 
-    core = points.filter("is_core")
-    roots = core.join(linked_groups(core, STREAM_SCOPE, block_rows), _POINT, "left")
-    roots = materialize(roots.selectExpr(*_POINT, "coalesce(root, id) AS root"))
+    core = points.filter("is_core").select(*STREAM_SCOPE, "id", "embedding")
+    roots = materialize(linked_groups(core, STREAM_SCOPE, block_rows).select(*_POINT, "root"))
     core_labels = materialize(_with_labels(roots, "id").drop("root"))
     # A point that is not core has listed all its few neighbours, in whichever tiles it met them.
     border_labels = lookup(
@@ -92,35 +92,30 @@ def dense_clusters(
     labels = aggregate(
         core_labels.unionByName(border_labels.select(*_POINT, "label")), _POINT, label="min(label)"
     )
-    facts = points.join(labels, _POINT, "left").selectExpr(
+    labelled_as = F.expr("if(is_core, id, coalesce(first_copy, id))")
+    labelled = points.withColumn("id", labelled_as).join(labels, _POINT, "left")
+    return labelled.selectExpr(
+        "pattern_id",
         "stream_id",
-        "digest",
         "neighbours",
         "CASE WHEN is_core THEN 'core' WHEN label IS NULL THEN 'noise' ELSE 'border' END AS role",
         f"coalesce(label, {NOISE}) AS label",
     )
-    return _unfold_copies(patterns, facts, ["stream_id"]).select(
-        "pattern_id", "stream_id", "neighbours", "role", "label"
-    )
 
 
 def eps_sweep(
     patterns: DataFrame, percents: Sequence[int] = SWEEP_PERCENTS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Per stream and distance threshold in percent: clusters, their members, noise, the largest."""
-    trial = ["stream_id", "eps_percent"]
-    points = _fold_copies(patterns, ["stream_id"])
-    points = points.withColumn("eps_percent", F.explode(F.lit(list(percents))))
-    points = as_points(points, F.col("eps_percent") / 100)
-    roots = linked_groups(points, [*STREAM_SCOPE, "eps_percent"], block_rows)
-    groups = aggregate(points.join(roots, [*trial, "id"], "left"), [*trial, "root"], size="sum(weight)")
+    trials = patterns.select(*VECTOR_COLUMNS, F.explode(F.lit(list(percents))).alias("eps_percent"))
+    points = as_points(trials, F.col("eps_percent") / 100)
     return aggregate(
-        groups.selectExpr("*", "if(root IS NOT NULL AND size > 1, size, 0) AS members"),
-        trial,
-        clusters="count_if(members > 0)",
-        clustered="sum(members)",
-        noise="sum(size - members)",
-        largest="max(members)",
+        linked_groups(points, [*STREAM_SCOPE, "eps_percent"], block_rows),
+        ["stream_id", "eps_percent"],
+        clusters="count_if(members > 1 AND id = root)",
+        clustered="count_if(members > 1)",
+        noise="count_if(members = 1)",
+        largest="max(if(members > 1, members, 0))",
     )
 
 
@@ -135,11 +130,12 @@ def groups_across_streams(
     Every link is true, so a group may come apart but two are never joined. ``group_id`` is the
     least pattern id of the group.
     """
-    points = as_points(_fold_copies(patterns, []), eps)
-    links = linked_groups(in_buckets(points, eps, recall, bucket_rows), BUCKET_SCOPE, BLOCK_ROWS)
-    roots = points.join(connected_components(links, ["dimension"]), "id").select("digest", "root")
+    points = as_points(patterns.select("pattern_id", "embedding"), eps).drop("pattern_id")
+    hashed = in_buckets(points, eps, recall, bucket_rows).drop("earlier_buckets")
+    links = linked_groups(hashed, BUCKET_SCOPE, BLOCK_ROWS).filter("id != root")
+    roots = connected_components(links, ["dimension"]).withColumnRenamed("id", "pattern_id")
     members = materialize(
-        _unfold_copies(patterns, roots, []).selectExpr(
+        patterns.join(roots, "pattern_id", "left").selectExpr(
             "pattern_id", "stream_id", "coalesce(root, pattern_id) AS group_id"
         )
     )
@@ -152,23 +148,40 @@ def groups_across_streams(
 
 
 def linked_groups(points: DataFrame, scope: Sequence[str], block_rows: int) -> DataFrame:
-    """Give each point that matches any, if only itself, the least id of its group as ``root``."""
-    points = points.select(*scope, "id", "embedding")
-    schema = points.select(*scope, "id").schema.toDDL() + ", root string"
+    """Add each point's connected group: its least id as ``root``, and its number of ``members``."""
 
-    def link(tile: Tile) -> Iterator[pa.Table]:
-        rows, roots = tile.components()
-        members = tile.points.select([*scope, "id"]).take(rows)
-        yield with_columns(members, root=tile.points["id"].take(roots))
+    def group_whole_scope(tile: Tile) -> Iterator[pa.Table]:
+        roots = tile.components()[0]
+        members = np.bincount(roots)[roots]
+        yield with_columns(tile.points, root=tile.points["id"].take(roots), members=members)
 
     whole, crowded = tiles.split_by_size(points, scope, block_rows)
-    groups = tiles.scan(whole, scope, link, schema)
-    if crowded is None:
-        return groups
-    routed = tiles.route(crowded, scope, block_rows, links_only=True)
-    to_seeds = routed.filter("NOT visitor AND seed IS NOT NULL").select(*scope, "id", "seed")
-    in_tiles = tiles.scan(tiles.cut(routed, scope, block_rows), scope, link, schema)
-    return groups.unionByName(connected_components(in_tiles.union(to_seeds), scope))
+    schema = f"{whole.schema.toDDL()}, root string, members bigint"
+    groups = tiles.scan(whole, scope, group_whole_scope, schema)
+    if crowded is not None:
+        groups = groups.unionByName(_group_crowded(crowded, scope, block_rows), True)
+    return groups.select(*points.columns, "root", "members")
+
+
+def _group_crowded(points: DataFrame, scope: Sequence[str], block_rows: int) -> DataFrame:
+    """Link points to their seeds and within tiles, then connect those links across the tiles."""
+
+    def link(tile: Tile) -> Iterator[pa.Table]:
+        roots, matched = tile.components()
+        links = with_columns(tile.points.select([*scope, "id"]), root=tile.points["id"].take(roots))
+        yield links.filter(matched)
+
+    distinct = _fold_copies(points, scope)
+    routed = tiles.route(distinct.drop("digest", "weight"), scope, block_rows, links_only=True)
+    to_seeds = routed.filter("NOT visitor").selectExpr(*scope, "id", "seed AS root").dropna()
+    in_tiles = tiles.scan(tiles.cut(routed, scope, block_rows), scope, link, to_seeds.schema.toDDL())
+    roots = connected_components(in_tiles.union(to_seeds), scope)
+    rooted = materialize(distinct.join(roots, [*scope, "id"]).drop("id", "embedding"))
+    sizes = aggregate(rooted, [*scope, "root"], members="sum(weight)")
+    groups = lookup(rooted.drop("weight"), sizes, [*scope, "root"], "digest")
+    # A vector too short to match even itself has no link, and each of its copies stays alone.
+    grouped = _unfold_copies(points, groups, scope).fillna(1, ["members"])
+    return grouped.withColumn("root", F.coalesce("root", "id"))
 
 
 def _contacts(points: DataFrame, min_points: int, block_rows: int) -> DataFrame:
@@ -195,15 +208,14 @@ def _contacts(points: DataFrame, min_points: int, block_rows: int) -> DataFrame:
     return tiles.scan(cut, STREAM_SCOPE, count, schema)
 
 
-def _fold_copies(patterns: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per distinct embedding, named after its least pattern and weighted by its copies."""
-    folded = aggregate(patterns, [*keys, "embedding"], id="min(pattern_id)", weight="count(*)")
+def _fold_copies(points: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """One point per distinct embedding, with the least id of its copies and their ``weight``."""
+    folded = aggregate(points, [*scope, "embedding"], id="min(id)", weight="count(*)")
     return materialize(_with_digest(folded))
 
 
-def _unfold_copies(patterns: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    unfolded = lookup(_with_digest(patterns), facts, [*keys, "digest"], "pattern_id", "left")
-    return unfolded.drop("digest")
+def _unfold_copies(points: DataFrame, facts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return lookup(_with_digest(points), facts, [*scope, "digest"], "id", "left").drop("digest")
 
 
 def _with_digest(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from firstsight.functions.vectors import unit_matrix
 
+_ROWS_AT_A_TIME = 1024
+
 
 @dataclass(frozen=True)
 class Hyperplanes:
@@ -39,41 +41,50 @@ class Hyperplanes:
 
         return F.arrow_udf(assign, "array<bigint>")(embedding)
 
-    def probes(self, embedding: Column | str, min_similarity: Column | str, recall: float) -> Column:
+    def probes(self, embedding: str, min_similarity: str, recall: float) -> Column:
         """The buckets to look in so that a match is found with a chance of at least ``recall``.
 
         A match most likely lies on the other side of the planes that the embedding is closest to.
         In each table, both sides of such planes are probed until the rest are safe enough.
         """
-        needed = 1 - (1 - recall) ** (1 / self.tables)
-        stays_on_side = np.vectorize(lambda x: 1 - math.erfc(x / math.sqrt(2)) / 2, otypes="d")
-
-        def widen(heights: np.ndarray, similarity: float) -> np.ndarray:
-            certainty = similarity / math.sqrt(max(1 - similarity**2, 1e-12))
-            found = []
-            for code, safety in zip(self._codes(heights), stays_on_side(abs(heights) * certainty)):
-                safest_first = np.argsort(-safety)
-                codes = np.array([code])
-                for bit in safest_first[np.cumprod(safety[safest_first]) < needed]:
-                    codes = np.append(codes, codes ^ (1 << bit))
-                found.append(codes)
-            return np.concatenate(found)
+        needed_per_table = 1 - (1 - recall) ** (1 / self.tables)
+
+        def widen(heights: np.ndarray, similarity: np.ndarray) -> list[np.ndarray]:
+            certainty = similarity / np.sqrt(np.maximum(1 - similarity**2, 1e-12))
+            margin = abs(heights) * certainty[:, None, None] / math.sqrt(2)
+            same_side = 1 - np.vectorize(math.erfc, otypes="d")(margin) / 2
+            same_side = same_side.reshape(len(heights) * self.tables, self.bits)
+            safest_first = np.argsort(-same_side)
+            all_same = np.cumprod(np.take_along_axis(same_side, safest_first, 1), 1)
+
+            codes, origin = self._codes(heights).ravel(), np.arange(len(same_side))
+            for place in range(self.bits):
+                unsafe = all_same[origin, place] < needed_per_table
+                codes = np.append(codes, codes[unsafe] ^ (1 << safest_first[origin[unsafe], place]))
+                origin = np.append(origin, origin[unsafe])
+            ends = np.cumsum(np.bincount(origin // self.tables))
+            return np.split(codes[np.argsort(origin)], ends[:-1])
 
         def assign(embeddings: pa.Array, thresholds: pa.Array) -> pa.Array:
             wanted = np.minimum(thresholds.to_numpy(), 1)
-            return self._per_row(embeddings, lambda rows, heights: map(widen, heights, wanted[rows]))
+            return self._per_row(embeddings, lambda rows, heights: widen(heights, wanted[rows]))
 
         return F.arrow_udf(assign, "array<bigint>")(embedding, min_similarity)
 
-    def _per_row(self, embeddings: pa.Array, buckets_of: Callable) -> pa.Array:
-        """Call ``buckets_of(rows, heights above the planes)`` for the rows of each dimension."""
+    def _per_row(
+        self, embeddings: pa.Array, buckets_of: Callable[[np.ndarray, np.ndarray], Iterable]
+    ) -> pa.Array:
+        """Call ``buckets_of(rows, their heights above the planes)`` on rows of one dimension."""
         result = [None] * len(embeddings)
-        for rows in rows_by_dimension(embeddings):
-            units = unit_matrix(embeddings.take(rows))
-            shape = (units.shape[1], self.tables, self.bits)
+        sizes = pc.binary_length(embeddings).to_numpy()
+        for size in np.unique(sizes):
+            shape = (size // 4, self.tables, self.bits)
             planes = np.random.default_rng(self.seed).standard_normal(shape)
-            for row, buckets in zip(rows, buckets_of(rows, np.tensordot(units, planes, 1))):
-                result[row] = buckets
+            alike = np.flatnonzero(sizes == size)
+            for rows in np.array_split(alike, math.ceil(len(alike) / _ROWS_AT_A_TIME)):
+                heights = np.tensordot(unit_matrix(embeddings.take(rows)), planes, 1)
+                for row, buckets in zip(rows, buckets_of(rows, heights)):
+                    result[row] = buckets
         return pa.array(result, pa.list_(pa.int64()))
 
     def _codes(self, heights: np.ndarray) -> np.ndarray:
@@ -83,11 +94,3 @@ class Hyperplanes:
 def bits_for(rows: int, bucket_rows: int) -> int:
     """The number of planes that cuts ``rows`` into buckets of about ``bucket_rows``."""
     return math.ceil(math.log2(max(rows / bucket_rows, 1)))
-
-
-def rows_by_dimension(embeddings: pa.Array, at_most: int = 1024) -> Iterator[np.ndarray]:
-    """Row numbers in pieces of ``at_most``, each of embeddings of one length."""
-    sizes = pc.binary_length(embeddings).to_numpy()
-    for size in np.unique(sizes):
-        rows = np.flatnonzero(sizes == size)
-        yield from np.array_split(rows, math.ceil(len(rows) / at_most))

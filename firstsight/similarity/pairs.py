@@ -17,8 +17,9 @@ from firstsight.similarity.tiles import BLOCK_ROWS, Tile, all_tiles, scan
 # The cosine distance up to which two patterns count as alike.
 DEFAULT_EPS = 0.15
 DEFAULT_RECALL = 0.99
-BUCKET_ROWS = 1024
+BUCKET_ROWS = 4096
 
+VECTOR_COLUMNS = ["pattern_id", "stream_id", "embedding"]
 STREAM_SCOPE = ["stream_id", "dimension", "min_similarity"]
 BUCKET_SCOPE = ["bucket", "dimension", "min_similarity"]
 
@@ -48,10 +49,14 @@ def pairs_across_streams(
     )
 
 
-def as_points(rows: DataFrame, eps: float | Column) -> DataFrame:
-    """Add the columns that make rows with an ``id`` and an ``embedding`` points of a join."""
-    return rows.withColumns(
-        {"dimension": dimension_of("embedding"), "min_similarity": F.lit(1.0 - eps)}
+def as_points(patterns: DataFrame, eps: float | Column) -> DataFrame:
+    """Add the columns that make patterns the points of a similarity join."""
+    return patterns.withColumns(
+        {
+            "id": F.col("pattern_id"),
+            "dimension": dimension_of("embedding"),
+            "min_similarity": F.lit(1.0 - eps),
+        }
     )
 
 
@@ -68,7 +73,7 @@ def in_buckets(points: DataFrame, eps: float, recall: float, bucket_rows: int) -
 
 
 def _points(patterns: DataFrame, eps: float) -> DataFrame:
-    return as_points(patterns.selectExpr("pattern_id AS id", "stream_id", "embedding"), eps)
+    return as_points(patterns.select(*VECTOR_COLUMNS), eps).drop("pattern_id")
 
 
 def _pairs(points: DataFrame, scope: Sequence[str], block_rows: int) -> DataFrame:

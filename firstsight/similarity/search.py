@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from firstsight.functions.vectors import dimension_of, encode_vector, is_usable_vector, unit_matrix
-from firstsight.scale import MAX_SHIPPED_BYTES, aggregate, collect_if_small, lookup
+from firstsight.scale import MAX_SHIPPED_BYTES, aggregate, collect_if_small
 from firstsight.session import materialize
 from firstsight.similarity import tiles
 from firstsight.similarity.hashing import Hyperplanes, bits_for
+from firstsight.similarity.pairs import DEFAULT_RECALL, VECTOR_COLUMNS
 from firstsight.similarity.tiles import BLOCK_ROWS, STRIP_ROWS, Tile
 
 DEFAULT_TOP_K = 10
@@ -22,8 +24,8 @@ DEFAULT_MIN_SCORE = 0.85
 # Scores this close count as equal, and the smaller pattern id ranks first.
 TIE = 1e-12
 
-INDEX_TABLES = 8
-INDEX_BUCKET_ROWS = 256
+INDEX_TABLES = 4
+INDEX_BUCKET_ROWS = 1024
 # A request for matches weaker than this would probe most buckets, so it scans instead.
 MIN_INDEXED_SCORE = 0.6
 
@@ -55,35 +57,65 @@ def exact_search(
 
 
 class SearchIndex:
-    """A table of patterns with their hash buckets, built once for any number of searches."""
+    """A table of patterns sorted by hash bucket, built once for any number of searches."""
 
     def __init__(self, patterns: DataFrame, bucket_rows: int = INDEX_BUCKET_ROWS):
-        patterns = patterns.select("pattern_id", "stream_id", "embedding")
+        self._patterns = patterns.select(*VECTOR_COLUMNS)
         self._planes = Hyperplanes(INDEX_TABLES, bits_for(patterns.count(), bucket_rows))
-        self._patterns = materialize(patterns.withColumn("buckets", self._planes.buckets("embedding")))
-
-    def search(self, searches: DataFrame, recall: float = 0.995) -> DataFrame:
+        entries = self._patterns.withColumn("bucket", F.explode(self._planes.buckets("embedding")))
+        # The id is part of the range, so that a crowded bucket is spread over several files.
+        order = ["bucket", "pattern_id"]
+        self._entries = materialize(entries.repartitionByRange(*order).sortWithinPartitions(*order))
+
+    def search(
+        self,
+        searches: DataFrame,
+        recall: float = DEFAULT_RECALL,
+        max_shipped_bytes: int = MAX_SHIPPED_BYTES,
+    ) -> DataFrame:
         """Like ``exact_search``, but a search is only compared with the buckets that it probes.
 
         Scores are exact. A pattern right at ``min_score`` is found with chance ``recall``.
         """
-        searches = materialize(searches)
         selective = F.col("min_score") >= MIN_INDEXED_SCORE
-        probed = F.explode(self._planes.probes("embedding", "min_score", recall))
-        probes = materialize(searches.filter(selective).withColumn("bucket", probed))
-        entries = self._patterns.withColumn("bucket", F.explode("buckets")).drop("buckets")
-        wanted = lookup(entries, probes.select("bucket").distinct(), ["bucket"], "pattern_id")
+        probed = self._planes.probes("embedding", "min_score", recall)
+        probing = materialize(searches.filter(selective).withColumn("buckets", probed))
+        few = collect_if_small(probing, max_shipped_bytes)
         hits = aggregate(
-            _meet_in_tiles(materialize(wanted), probes, ["bucket"]),
+            self._probe_in_tiles(probing) if few is None else self._probe_in_place(few),
             ["request_id", "top_k", "pattern_id", "stream_id"],
             score="max(score)",
         )
-        broad = searches.filter(~selective)
-        return _ranked(hits.unionByName(_scan(self._patterns, broad, MAX_SHIPPED_BYTES)))
+        broad = _scan(self._patterns, searches.filter(~selective), max_shipped_bytes)
+        return _ranked(hits.unionByName(broad))
+
+    def _probe_in_place(self, few: Sequence[Row]) -> DataFrame:
+        """Ship the searches to the index, which is then read without a shuffle."""
+        searches = pa.Table.from_pylist([row.asDict() | {"buckets": None} for row in few])
+        askers = defaultdict(list)
+        for number, row in enumerate(few):
+            for bucket in row.buckets:
+                askers[bucket, len(row.embedding)].append(number)
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for size, entries in _by_size(pa.table(batch)):
+                    entries = entries.sort_by([("bucket", "ascending"), ("pattern_id", "ascending")])
+                    runs = np.unique(entries["bucket"], return_index=True, return_counts=True)
+                    for bucket, start, length in zip(*runs):
+                        if asking := askers.get((bucket, size)):
+                            for hits in _best_hits(entries.slice(start, length), searches.take(asking)):
+                                yield from hits.to_batches()
+
+        return self._entries.mapInArrow(probe, _HIT)
+
+    def _probe_in_tiles(self, probing: DataFrame) -> DataFrame:
+        probes = probing.withColumn("bucket", F.explode("buckets")).drop("buckets")
+        return _meet_in_tiles(self._entries, probes, ["bucket"])
 
 
 def _scan(patterns: DataFrame, searches: DataFrame, max_shipped_bytes: int) -> DataFrame:
-    patterns = patterns.select("pattern_id", "stream_id", "embedding")
+    patterns = patterns.select(*VECTOR_COLUMNS)
     few = collect_if_small(searches, max_shipped_bytes)
     if few is None:
         return _meet_in_tiles(patterns, materialize(searches), [])
@@ -94,16 +126,21 @@ def _scan(patterns: DataFrame, searches: DataFrame, max_shipped_bytes: int) -> D
 
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stored = pa.table(batch).sort_by("pattern_id")
-            sizes = pc.binary_length(stored["embedding"]).to_numpy()
-            for size in by_size.keys() & set(sizes):
-                for hits in _best_hits(stored.filter(sizes == size), by_size[size]):
-                    yield from hits.to_batches()
+            for size, stored in _by_size(pa.table(batch)):
+                if size in by_size:
+                    for hits in _best_hits(stored.sort_by("pattern_id"), by_size[size]):
+                        yield from hits.to_batches()
 
     hits = patterns.mapInArrow(scan_batches, _HIT)
     return hits if few else hits.limit(0)
 
 
+def _by_size(patterns: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    """The patterns of each embedding length, in bytes."""
+    sizes = pc.binary_length(patterns["embedding"]).to_numpy()
+    return ((size, patterns.filter(sizes == size)) for size in np.unique(sizes))
+
+
 def _meet_in_tiles(patterns: DataFrame, searches: DataFrame, keys: Sequence[str]) -> DataFrame:
     residents = patterns.selectExpr("*", "pattern_id AS id", "false AS visitor")
     visitors = searches.selectExpr("*", "string(request_id) AS id", "true AS visitor")
@@ -126,7 +163,7 @@ def _best_hits(patterns: pa.Table, searches: pa.Table) -> Iterator[pa.Table]:
     for start in range(0, len(searches), STRIP_ROWS):
         strip = searches.slice(start, STRIP_ROWS)
         all_scores = unit_matrix(strip["embedding"]) @ stored.T
-        search, pattern = np.nonzero(all_scores >= strip["min_score"].to_numpy()[:, None])
+        search, pattern = tiles.true_cells(all_scores >= strip["min_score"].to_numpy()[:, None])
         pattern = pattern[np.lexsort((-all_scores[search, pattern], search))]
         tier = np.cumsum(np.diff(all_scores[search, pattern], prepend=np.inf) < -TIE)
         pattern = pattern[np.lexsort((pattern, tier, search))]

@@ -19,9 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from firstsight.functions.vectors import unit_matrix
-from firstsight.scale import aggregate, lookup
+from firstsight.scale import aggregate, lookup, split_crowded
 from firstsight.session import materialize
 from firstsight.similarity.components import merge_roots
 
@@ -60,17 +62,19 @@ class Tile:
             strip, skipped = self.left[start : start + STRIP_ROWS], start if one_block else 0
             similarity = units[strip] @ right_units[skipped:].T
             close = similarity >= threshold
-            rows, columns = np.nonzero(np.triu(close) if one_block else close)
+            if one_block:
+                close[:, : len(strip)] = np.triu(close[:, : len(strip)])
+            rows, columns = true_cells(close)
             ends = strip[rows], self.right[skipped + columns]
             yield np.minimum(*ends), np.maximum(*ends), similarity[rows, columns]
 
     def components(self) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that match anything, and for each the first row of its connected group."""
-        roots, linked = np.arange(len(self.points)), np.zeros(len(self.points), bool)
+        """Per row: the first row of its connected group, and whether it matches anything."""
+        roots, matched = np.arange(len(self.points)), np.zeros(len(self.points), bool)
         for first, second, _ in self.matches():
-            linked[first] = linked[second] = True
+            matched[first] = matched[second] = True
             merge_roots(roots, first, second)
-        return np.flatnonzero(linked), roots[linked]
+        return roots, matched
 
 
 def scan(
@@ -80,10 +84,11 @@ def scan(
     schema: str,
 ) -> DataFrame:
     """Run ``reduce_tile`` on every tile. Only what it yields leaves the task."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in reduce_tile(Tile(pa.Table.from_batches(batches))):
-            yield from result.to_batches()
+            yield from result.cast(arrow_schema).to_batches()
 
     return tiles.groupBy(*scope, *_TILE_KEYS).applyInArrow(run, schema)
 
@@ -101,11 +106,7 @@ def split_by_size(
     points: DataFrame, scope: Sequence[str], block_rows: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """One tile for each scope that fits a block, and the points of the other scopes, if any."""
-    sizes = aggregate(points, scope, shards=f"ceil(count(*) / {block_rows})").filter("shards > 1")
-    crowded = None
-    if not sizes.isEmpty():
-        sized = materialize(lookup(points, sizes, scope, "id", "left"))
-        points, crowded = sized.filter("shards IS NULL").drop("shards"), sized.filter("shards > 1")
+    points, crowded = split_crowded(points, scope, block_rows, "id")
     return points.selectExpr("*", *(f"0L AS {key}" for key in [*_TILE_KEYS, "block"])), crowded
 
 
@@ -117,7 +118,9 @@ def route(
     ``seed`` is a sample point to which it is known to be connected. With ``links_only``, points of
     one seed are not brought together again, so a huge family costs one pass and no comparisons.
     """
-    sharded = crowded.withColumn("shard", F.expr("pmod(xxhash64('shard', id), shards)"))
+    sizes = materialize(aggregate(crowded, scope, shards=f"ceil(count(*) / {block_rows})"))
+    shard = F.expr("pmod(xxhash64('shard', id), shards)")
+    sharded = lookup(crowded, sizes, scope, "id").withColumn("shard", shard)
     columns = sharded.schema.toDDL()
     pivots = (
         sharded.filter("shard = 0")
@@ -169,6 +172,11 @@ def cut(routed: DataFrame, scope: Sequence[str], block_rows: int) -> DataFrame:
     )
 
 
+def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.nonzero`` on a matrix, but many times faster when few cells are true."""
+    return np.divmod(np.flatnonzero(mask), max(mask.shape[1], 1))
+
+
 def with_columns(table: pa.Table, **columns) -> pa.Table:
     return pa.table(dict(zip(table.column_names, table.columns)) | columns)
 
@@ -178,19 +186,17 @@ def _choose_pivots(sample: pa.Table, block_rows: int) -> pa.Table:
     tile = Tile(sample)
     units = unit_matrix(tile.points["embedding"])
     threshold = tile.column("min_similarity")[0]
-    candidates, seeds = tile.components()
-    seed_of = dict(zip(candidates, seeds))
-    uncovered = np.ones(len(units), bool)
+    seeds, uncovered = tile.components()
     pivots, followers = [], []
-    for row in candidates[np.argsort(seeds, kind="stable")]:
+    for row in np.argsort(seeds, kind="stable"):
         if uncovered[row]:
-            family = candidates[seeds == seed_of[row]]
-            near = family[uncovered[family] & (units[family] @ units[row] >= threshold)]
+            family = np.flatnonzero(uncovered & (seeds == seeds[row]))
+            near = family[units[family] @ units[row] >= threshold]
             uncovered[near] = False
             pivots.append(row)
             followers.append(len(near))
     pivots = np.array(pivots, np.int64)
-    pivot_seeds = np.array([seed_of[row] for row in pivots], np.int64)
+    pivot_seeds = seeds[pivots]
 
     # A family that fills a block by itself shares no cell, so that its cells can be settled.
     sample_per_block = block_rows / tile.column("shards")[0]
@@ -231,7 +237,7 @@ def _place(points: pa.Table, pivots: pa.Table, links_only: bool) -> pa.Table:
         visits &= cell_of[:-1] < cell_of[home, None]
         if links_only:
             visits &= seed_codes[:-1] != seed_codes[home, None]
-        visitors, hosts = np.nonzero(visits)
+        visitors, hosts = true_cells(visits)
         placements.append(np.column_stack([strip, cell_of[home]]))
         placements.append(np.unique(np.column_stack([strip[visitors], cell_of[hosts]]), axis=0))
     rows, cells = np.concatenate(placements).T

@@ -31,6 +31,11 @@ class Table:
             return spark.createDataFrame([], self.schema).limit(0)
         return spark.read.load(list(paths), self.format, self.schema, mode="FAILFAST")
 
+    def read_existing(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read one file or folder, failing clearly if it is missing."""
+        Location(spark, path).require(f"table {self.name}")
+        return self.read(spark, path)
+
     def read_stream(
         self, spark: SparkSession, folder: str, max_batch_bytes: int | None = None
     ) -> DataFrame:

@@ -1,11 +1,13 @@
 """One Spark session for all tests, and the sets of tables that the queries are checked on."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from firstsight.session import build_session
+from firstsight.sources.files import Location
 from firstsight.sources.store import Store
 from tests import odd_tables
 from tests.plain_tables import PlainTables
@@ -61,3 +63,23 @@ def without_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """A context in which a job dies just before, or just after, it publishes a version."""
+
+    @contextmanager
+    def crashing(when):
+        rename = Location.rename_if_free
+
+        def die(draft, target):
+            if when == "after publishing":
+                rename(draft, target)
+            raise RuntimeError("the job was stopped")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="the job was stopped"):
+            patch.setattr(Location, "rename_if_free", die)
+            yield
+
+    return crashing

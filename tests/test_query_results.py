@@ -1,6 +1,5 @@
 """Queries with a fixed result, against a brute-force version or against DuckDB."""
 
-import inspect
 from importlib.resources import files
 from pathlib import Path
 
@@ -8,26 +7,10 @@ import duckdb
 import pytest
 
 from firstsight import queries
-from firstsight.queries import (
-    compression,
-    detection,
-    golden,
-    health,
-    intake,
-    mining,
-    patterns,
-    rules,
-    streams,
-)
 from tests import brute_force, test_query_guarantees
 from tests.rows import assert_same_rows, tuples
 
-QUERIES = {
-    name: function
-    for module in (intake, rules, detection, compression, golden, patterns, mining, streams, health)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = queries.all_queries()
 WITH_BRUTE_FORCE = [name for name in QUERIES if hasattr(brute_force, name)]
 WITH_SQL = [name for name in QUERIES if files(queries).joinpath(f"{name}.sql").is_file()]
 
