@@ -1,43 +1,31 @@
-r"""Apply rewrite rules to one Arrow batch of texts.
+r"""Apply rewrite rules to one Arrow batch of non-null texts, inside a Spark task.
 
-Rules are stored in Python's dialect, and a fingerprint changes if one character comes out
-differently. ``regexp_replace`` disagrees with that dialect on ``\b``, ``\w``, ``\s``, line ends and
-group syntax, so rules run inside Arrow UDFs instead. Where Arrow's own regex engine gives the same
-answer as ``re`` (everyday syntax, on text whose letters, digits and spaces are ASCII) it rewrites
-the whole batch at once. Only the remaining rows and rules go through ``re``.
+Spark's ``regexp_replace`` disagrees with the rules' dialect on ``\b``, ``\w``, ``\s``, line ends
+and group syntax, which would change fingerprints. So plain texts are rewritten a whole batch at a
+time by Arrow's string kernels, and only the remaining texts and rules go through ``re``.
 """
 
 from __future__ import annotations
 
 import re
-from functools import cached_property
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, partial
+from itertools import batched, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from firstsight.functions.dialect import NOT_PLAIN, arrow_pattern, keeps_text_plain
 from firstsight.functions.rules import Rule
 from firstsight.functions.text import WHITE_SPACE
 
-# Below this many rows, compiling a pattern for Arrow costs more than it saves.
-MIN_VECTORIZED_ROWS = 128
-
-# A character that the two engines may put in different classes.
-_DISPUTED_CHARACTER = r"[^\t\n\f\r -~\p{P}\p{S}]"
-
-_SHARED_FLAGS = {re.IGNORECASE: "i", re.MULTILINE: "m", re.DOTALL: "s"}
-_SHARED_ESCAPE = r"\\(?:[dDwWsStnr]|[^\w])"
-_SHARED_SYNTAX = re.compile(
-    rf"""
-      \[\^?+(?:{_SHARED_ESCAPE}|[^\\\[\]])+\]              # character class
-    | {_SHARED_ESCAPE} | \\b
-    | \((?:\?:|(?!\?)) | \)                                # group
-    | (?:[*+?]|\{{(?!0\d)\d+(?:,(?!0\d)\d*)?\}})\??        # repetition
-    | [^\\\[\](){{}}*+?$]                                  # literal, dot, start or bar
-    """,
-    re.VERBOSE,
-)
-_SHARED_REPLACEMENT = re.compile(r"(?:[ -\[\]-~]|\\[1-9](?!\d))*")
+# On less text than this, compiling a pattern for Arrow costs more than it saves.
+MIN_VECTORIZED_BYTES = 32 << 10
+
+# Most rules match few texts, so one scan for any of this many spares most texts the single scans.
+_RULES_PER_SCAN = 4
 _UNEVEN_SPACE = f"[{WHITE_SPACE}]{{2,}}|[{WHITE_SPACE.replace(' ', '')}]"
 
 
@@ -50,98 +38,102 @@ class CompiledRule:
 
     @cached_property
     def arrow_pattern(self) -> str | None:
-        """The pattern for Arrow's engine, or None if that might not behave exactly like ``re``."""
-        _, pattern, replacement, flags, _ = self.rule
-        pieces = _SHARED_SYNTAX.findall(pattern)
-        shared_flags = [flag for flag in _SHARED_FLAGS if flags & flag]
-        if not (
-            pattern.isascii()
-            and "".join(pieces) == pattern
-            and sum(shared_flags) == flags
-            and _SHARED_REPLACEMENT.fullmatch(replacement)
-            and _always_advances(pieces)
-        ):
-            return None
-        candidate = "".join(f"(?{_SHARED_FLAGS[flag]})" for flag in shared_flags) + pattern
-        try:
-            pc.replace_substring_regex(pa.array([""]), candidate, replacement)
-        except pa.ArrowInvalid:
-            return None
-        return candidate
-
-
-class TextBatch:
-    """Non-null texts that rules rewrite one after the other."""
-
-    def __init__(self, texts: pa.Array):
-        self.texts = texts
-        self._undisputed = np.zeros(len(texts), bool)
-        if len(texts) >= MIN_VECTORIZED_ROWS:
-            self._undisputed = ~_arrow_matches(texts, _DISPUTED_CHARACTER)
-
-    def matches(self, compiled: CompiledRule) -> np.ndarray:
-        """A mask of the texts in which the rule matches."""
-        vectorized = self._vectorized(compiled)
-        hit = np.zeros(len(self.texts), bool)
-        if vectorized.any():
-            hit |= _arrow_matches(self.texts, compiled.arrow_pattern)
-        search = compiled.regex.search
-        hit[~vectorized] = [search(text) is not None for text in self.strings(~vectorized)]
-        return hit
-
-    def apply(self, compiled: CompiledRule) -> np.ndarray:
-        """Replace all matches of the rule, and return a mask of the texts that had any."""
-        replacement = compiled.rule.replacement
-        hit = self.matches(compiled)
-        at_once = hit & self._vectorized(compiled)
-        one_by_one = hit & ~at_once
-        if at_once.any():
-            matching = self.texts.filter(at_once)
-            rewritten = pc.replace_substring_regex(matching, compiled.arrow_pattern, replacement)
-            self.texts = pc.replace_with_mask(self.texts, at_once, rewritten)
-        if one_by_one.any():
-            strings = [compiled.regex.sub(replacement, text) for text in self.strings(one_by_one)]
-            rewritten = pa.array(strings, self.texts.type)
-            self.texts = pc.replace_with_mask(self.texts, one_by_one, rewritten)
-            if not _SHARED_REPLACEMENT.fullmatch(replacement):
-                self._undisputed &= ~one_by_one
-        return hit
-
-    def strings(self, mask: np.ndarray) -> np.ndarray:
-        """The texts under a mask, as Python strings."""
-        return self.texts.filter(mask).to_numpy(zero_copy_only=False)
-
-    def _vectorized(self, compiled: CompiledRule) -> np.ndarray:
-        if self._undisputed.any() and compiled.arrow_pattern is None:
-            return np.zeros_like(self._undisputed)
-        return self._undisputed
+        return arrow_pattern(self.rule)
 
 
-def collapse_white_space(texts: pa.Array) -> pa.Array:
-    """Turn each run of white space into one space and trim, the last step of sanitizing."""
-    return pc.ascii_trim(pc.replace_substring_regex(texts, _UNEVEN_SPACE, " "), " ")
+Chain = Sequence[CompiledRule]
 
 
-def _arrow_matches(texts: pa.Array, pattern: str) -> np.ndarray:
-    return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+class Rewritten(NamedTuple):
+    """The new texts, and ``hits[text, rule]``: whether that rule matched at its turn."""
+
+    texts: pa.Array
+    hits: np.ndarray
+
+
+def compile_chain(rules: Iterable[Rule]) -> list[CompiledRule]:
+    return [CompiledRule(rule) for rule in rules]
 
 
-def _always_advances(pieces: list[str]) -> bool:
-    """Whether the pattern and each repeated group consume text, and repeats capture nothing.
+def rewrite(texts: pa.Array, chain: Chain) -> Rewritten:
+    """Run the rules in order, each replacing all its matches in the text so far."""
+    plain = np.zeros(len(texts), bool)
+    if all(keeps_text_plain(compiled.rule) for compiled in chain):
+        plain = _fit_for_arrow(texts)
+    texts, plain_hits = _rewrite_where(plain, _rewrite_plain, texts, chain)
+    texts, other_hits = _rewrite_where(~plain, _rewrite_with_re, texts, chain)
+    return Rewritten(texts, plain_hits | other_hits)
 
-    The engines differ in how they go on after an empty match, and in what a loop leaves captured.
-    """
 
-    def may_be_empty(part: list[str]) -> bool:
-        text = "".join("(?:)" if piece in (r"\b", "^") else piece for piece in part)
-        return re.fullmatch(text, "") is not None
+def find(texts: pa.Array, chain: Chain) -> np.ndarray:
+    """``hits[text, rule]``: whether that rule matches the text as it is."""
+    hits = np.zeros((len(texts), len(chain)), bool)
+    strings, unfit = texts.to_numpy(zero_copy_only=False), ~_fit_for_arrow(texts)
+    for turn, compiled in enumerate(chain):
+        left_to_re = slice(None)
+        if not unfit.all() and compiled.arrow_pattern:
+            hits[:, turn], left_to_re = _matches(texts, compiled.arrow_pattern), unfit
+        hits[left_to_re, turn] = [bool(compiled.regex.search(s)) for s in strings[left_to_re]]
+    return hits
 
-    open_groups = []
-    for place, (piece, following) in enumerate(zip(pieces, pieces[1:])):
-        if piece.startswith("("):
-            open_groups.append(place)
-        elif piece == ")":
-            group = pieces[open_groups.pop() : place + 1]
-            if following[0] in "*+?{" and ("(" in group or may_be_empty(group)):
-                return False
-    return not may_be_empty(pieces)
+
+def collapse_white_space(texts: pa.Array) -> pa.Array:
+    """Turn each run of white space into one space and trim, the last step of sanitizing."""
+    return pc.ascii_trim(pc.replace_substring_regex(texts, _UNEVEN_SPACE, " "), " ")
+
+
+def _fit_for_arrow(texts: pa.Array) -> np.ndarray:
+    if texts.nbytes < MIN_VECTORIZED_BYTES:
+        return np.zeros(len(texts), bool)
+    return ~_matches(texts, NOT_PLAIN)
+
+
+def _rewrite_where(
+    chosen: np.ndarray, run: Callable[[pa.Array, Chain], Rewritten], texts: pa.Array, chain: Chain
+) -> Rewritten:
+    """Let ``run`` rewrite the chosen texts, and leave the others as they are."""
+    if chosen.any() and chosen.all():
+        return run(texts, chain)
+    hits = np.zeros((len(texts), len(chain)), bool)
+    if chosen.any():
+        rewritten, hits[chosen] = run(texts.filter(chosen), chain)
+        texts = pc.replace_with_mask(texts, chosen, rewritten)
+    return Rewritten(texts, hits)
+
+
+def _rewrite_plain(texts: pa.Array, chain: Chain) -> Rewritten:
+    hits = [np.zeros((len(texts), 0), bool)]
+    for needs_re, stretch in groupby(chain, lambda compiled: compiled.arrow_pattern is None):
+        if needs_re:
+            texts, found = _rewrite_with_re(texts, list(stretch))
+            hits.append(found)
+            continue
+        for few in batched(stretch, _RULES_PER_SCAN):
+            touched = _matches(texts, "|".join(compiled.arrow_pattern for compiled in few))
+            texts, found = _rewrite_where(touched, _rewrite_with_arrow, texts, few)
+            hits.append(found)
+    return Rewritten(texts, np.hstack(hits))
+
+
+def _rewrite_with_arrow(texts: pa.Array, chain: Chain) -> Rewritten:
+    hits = np.zeros((len(texts), len(chain)), bool)
+    for turn, compiled in enumerate(chain):
+        pattern, replacement = compiled.arrow_pattern, compiled.rule.replacement
+        hit = hits[:, turn] = _matches(texts, pattern)
+        if hit.any():
+            rewritten = pc.replace_substring_regex(texts.filter(hit), pattern, replacement)
+            texts = pc.replace_with_mask(texts, hit, rewritten)
+    return Rewritten(texts, hits)
+
+
+def _rewrite_with_re(texts: pa.Array, chain: Chain) -> Rewritten:
+    hits = np.zeros((len(texts), len(chain)), bool)
+    strings = texts.to_numpy(zero_copy_only=False)
+    for turn, compiled in enumerate(chain):
+        replace_all = partial(compiled.regex.subn, compiled.rule.replacement)
+        strings, hits[:, turn] = zip(*map(replace_all, strings))
+    return Rewritten(pa.array(strings, texts.type), hits)
+
+
+def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)

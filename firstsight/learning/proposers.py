@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Callable
-from os.path import commonprefix
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.learning.models import LanguageModel, ask
 from firstsight.learning.replies import parse_replies
 from firstsight.learning.samples import CLUSTER, prompt_samples
-from firstsight.scale import aggregate, evaluate_once, first_per_group
+from firstsight.learning.slots import rules_for, varying_slots
+from firstsight.scale import first_per_group
 from firstsight.session import materialize
 
 # Takes the attempt number and the clusters' distinct samples, as rows of (stream_id, cluster_id,
@@ -22,7 +19,6 @@ from firstsight.session import materialize
 # cluster_id, rule_name, pattern, replacement, flags). A cluster without a row is not asked again.
 Proposer = Callable[[DataFrame, int], DataFrame]
 
-PLACEHOLDER = "<ID>"
 MAX_SLOTS = 4
 
 RULE_PROMPT = """These log lines come from one statement in the code and differ in changing values:
@@ -34,11 +30,6 @@ other text. Use the syntax of Python's re module; the pattern must not match an
 with one JSON object that has the keys rule_name (capitals, digits and underscores), pattern,
 replacement and flags (an integer), and with nothing else."""
 
-# What ends a token, as the inside of a character class that Java and Python read alike.
-_DELIMITERS = r"""\s"',;<>(){}\[\]"""
-_GAP = f"(?U)[{_DELIMITERS}][{_DELIMITERS}:=]*"
-_TOKEN_CHARACTER = f"[^{_DELIMITERS}]"
-
 
 def language_model_proposer(model: LanguageModel) -> Proposer:
     """Show each cluster's first samples to a language model and read the rule from its reply."""
@@ -52,112 +43,20 @@ def language_model_proposer(model: LanguageModel) -> Proposer:
 
 
 def slot_proposer(plain_words: bool = False) -> Proposer:
-    """Mask the slots whose value varies within a cluster. This needs no model.
+    """Mask the places whose value varies within a cluster. This reads all samples and no model.
 
-    A slot is a place in the messages, known by the word before it or by a label such as ``login=``.
-    All samples are read, by aggregation alone, so a cluster may be of any size. The first attempt
-    masks up to four slots and the second only the most varied one.
+    The first attempt masks up to four such slots and the second only the most varied one.
 
     Values must look like ids, by having a digit or a label. With ``plain_words``, a cluster that
     has no such slot may mask an ordinary word between two fixed ones; that can hide real news.
     """
 
     def propose(samples: DataFrame, attempt: int) -> DataFrame:
-        slots = _varying_slots(samples)
+        slots = varying_slots(samples)
         if not plain_words:
             slots = slots.filter("id_like")
         best_first = [F.desc("id_like"), F.desc("variants"), "before", "low", "after"]
-        best = first_per_group(slots, CLUSTER, best_first, MAX_SLOTS if attempt == 1 else 1, "place")
-        chosen = aggregate(
-            best, CLUSTER, slots="collect_list(struct(id_like, numeric, before, low, high, after))"
-        )
-        rule = F.arrow_udf(_write_rules, "rule_name string, pattern string, replacement string")
-        return evaluate_once(chosen, "rule", rule("slots")).selectExpr(*CLUSTER, "rule.*", "0 AS flags")
+        wanted = MAX_SLOTS if attempt == 1 else 1
+        return rules_for(first_per_group(slots, CLUSTER, best_first, wanted, "place"))
 
     return propose
-
-
-def _varying_slots(samples: DataFrame) -> DataFrame:
-    """Slots that take several values, in at least half of a cluster's samples, and can be located."""
-    # Custom rules run on raw text, so the placeholders of a sanitized sample cannot locate anything.
-    text = F.regexp_replace("sample", r"<[\w-]+>", "<>")
-    pieces = samples.withColumns(
-        {"tokens": F.split(text, _GAP), "gaps": F.regexp_extract_all(text, F.lit(_GAP), 0)}
-    )
-
-    def landmark(token: str, gap: str, text: str) -> str:
-        return rf"if({token} RLIKE r'^\p{{L}}[\p{{L}}_.:=-]*$' AND {gap} NOT LIKE '%<>%', {text}, '')"
-
-    word_before, gap_before = "get(tokens, i - 1)", "get(gaps, i - 1)"
-    word_after, gap_after = "get(tokens, i + 1)", "get(gaps, i)"
-    tokens = pieces.selectExpr(
-        *CLUSTER,
-        "distinct_before",
-        rf"""inline(array_distinct(transform(tokens, (token, i) -> struct(
-               token AS token,
-               regexp_extract(token, r'^\W*\p{{L}}[\p{{L}}_]{{2,}}[=/]', 0) AS label,
-               {landmark(word_before, gap_before, f"{word_before} || {gap_before}")} AS before,
-               {landmark(word_after, gap_after, f"{gap_after} || {word_after}")} AS after))))""",
-    ).filter("token != label")
-    located = tokens.withColumns(
-        {
-            "before": F.expr("if(label = '', before, '')"),
-            "slot": F.expr("coalesce(nullif(label, ''), nullif(before, ''), after)"),
-        }
-    )
-    slot = [*CLUSTER, "distinct_before", "slot", "label", "before"]
-    values = aggregate(
-        located, [*slot, "token"], samples="count(*)", least="min(after)", most="max(after)"
-    )
-    slots = aggregate(
-        values.filter("samples < distinct_before"),
-        slot,
-        variants="count(*)",
-        samples="sum(samples)",
-        numeric=r"every(token RLIKE r'\d')",
-        low="min(token)",
-        high="max(token)",
-        after="if(min(least) = max(most), min(least), '')",
-    )
-    return (
-        slots.filter("variants > 1 AND 2 * samples >= distinct_before AND slot != ''")
-        .withColumn("id_like", F.expr("numeric OR label != ''"))
-        .filter("id_like OR before != '' OR after != ''")
-    )
-
-
-def _write_rules(clusters: pa.Array) -> pa.Array:
-    rules = []
-    for slots in clusters.to_pylist():
-        preferred = [slot for slot in slots if slot["id_like"]] or slots
-        branches = dict(sorted(map(_branch, preferred)))
-        pattern = "|".join(branches)
-        words = re.findall("[A-Z]{2,}", " ".join(branches.values()).upper())
-        tag = hashlib.sha256(pattern.encode()).hexdigest()[:8].upper()
-        kept = "".join(rf"\{group}" for group in range(1, len(branches) + 1))
-        rules.append(("_".join([*words, "ID", tag]), pattern, kept + PLACEHOLDER))
-    fields = dict.fromkeys(["rule_name", "pattern", "replacement"], pa.string())
-    return pa.array(rules, pa.struct(fields))
-
-
-def _branch(slot: dict) -> tuple[str, str]:
-    """A slot as a pattern whose only group is the fixed text before the value, and that text."""
-    low, high = slot["low"], slot["high"]
-    shared = commonprefix([low, high])
-    prefix = re.match(r"(?:.*\W)?", shared).group()
-    letters = re.match(r"[^\W\d]{2,}(?=\d)", low[len(prefix) :])
-    if letters and re.match(re.escape(prefix + letters.group()) + r"\d", high):
-        prefix += letters.group()
-    speaks_for_itself = re.search(r"[^\W\d]{3}", prefix)
-    lead = prefix if speaks_for_itself else slot["before"] + prefix
-
-    start = r"\b" if re.match(r"\w", lead) else "" if lead else f"(?<!{_TOKEN_CHARACTER})"
-    needs_digit = slot["numeric"] and not prefix
-    value = rf"{_TOKEN_CHARACTER}*\d{_TOKEN_CHARACTER}*" if needs_digit else f"{_TOKEN_CHARACTER}+"
-    is_located = slot["id_like"] and (speaks_for_itself or slot["before"])
-    end = f"(?={_literal(slot['after'])})" if slot["after"] and not is_located else ""
-    return f"{start}({_literal(lead)}){value}{end}", lead
-
-
-def _literal(text: str) -> str:
-    return r"\s+".join(map(re.escape, re.split(r"\s+", text)))

@@ -70,7 +70,7 @@ def judge_replies(replies: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def review_replies(replies: DataFrame, members: DataFrame) -> DataFrame:
-    """Every reply's ``attempt`` number and verdict, and whether it is its cluster's accepted one."""
+    """Every reply's ``attempt`` number and verdict, and whether its cluster accepted it."""
     judged = judge_replies(with_position(replies, CLUSTER, _REPLY_ORDER, "attempt"), members)
     # Only a cluster's eligible replies share a window; each of the others is alone in its own.
     first_eligible = f"""attempt = min(attempt) OVER (
@@ -78,7 +78,10 @@ def review_replies(replies: DataFrame, members: DataFrame) -> DataFrame:
     return judged.selectExpr(
         "*", f"verdict = 'valid' AND attempt <= {MAX_ATTEMPTS} AS eligible"
     ).selectExpr(
-        "reply_id", "int(attempt) AS attempt", "verdict", f"eligible AND {first_eligible} AS accepted"
+        "reply_id",
+        "int(attempt) AS attempt",
+        "verdict",
+        f"eligible AND {first_eligible} AS accepted",
     )
 
 

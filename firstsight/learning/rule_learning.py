@@ -15,7 +15,7 @@ from firstsight.functions.rules import USABLE, Rule
 from firstsight.learning.proposers import Proposer
 from firstsight.learning.replies import MAX_ATTEMPTS, RULE_COLUMNS
 from firstsight.learning.samples import CLUSTER
-from firstsight.scale import aggregate, evaluate_once, lookup, split_crowded
+from firstsight.scale import aggregate, evaluate_once, gather, lookup, split_crowded
 from firstsight.session import materialize
 
 # Clusters up to this size are gathered by one shuffle, which all further steps then reuse.
@@ -34,7 +34,7 @@ def learn_rules(
     more. A cluster of more than ``max_gathered`` members stays spread over many tasks throughout.
     """
     ordinary, crowded = split_crowded(members, CLUSTER, max_gathered, "pattern_id")
-    gathered = _distinct_samples(ordinary.repartition(*CLUSTER)).withColumn(
+    gathered = _distinct_samples(gather(ordinary, CLUSTER)).withColumn(
         "distinct_before", F.count("*").over(Window.partitionBy(*CLUSTER))
     )
     learned = list(_attempts(gathered, proposer, _join_in_place))

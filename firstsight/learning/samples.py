@@ -1,4 +1,4 @@
-"""The sample texts of stored clusters, from which rules are written and against which they are tested."""
+"""The sample texts of stored clusters, from which rules are written and on which they are tried."""
 
 from __future__ import annotations
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ TARGETS = {
 
 # Words are hashed, so the model has this size however many there are.
 _FEATURES = 1 << 15
+# Most hashed features are never seen, so the usual add-one smoothing would drown the real counts.
+_SMOOTHING = 0.05
+_BETWEEN_TOKENS = r"""[\s"',;:!?()\[\]{}]+|\.(?!\w)"""
 
 
 def is_held_out() -> Column:
@@ -29,47 +34,71 @@ def is_held_out() -> Column:
     return F.col("fingerprint").rlike("^[0-3]")
 
 
+@dataclass(frozen=True)
+class Classifier:
+    """Naive Bayes over the words of the sanitized text. It predicts a place in ``values``.
+
+    Training only counts words, so it is a single aggregation that no row order affects.
+    """
+
+    values: list[str]
+    model: NaiveBayesModel
+
+    @classmethod
+    def train(cls, state: DataFrame, target: str) -> Classifier | None:
+        """Learn from the rows that are not held out; None if none of them has a known label."""
+        label = F.col(f"{target}_label")
+        examples = state.filter(~is_held_out() & label.isin(TARGETS[target]))
+        values = sorted(value for (value,) in examples.select(label).distinct().collect())
+        if not values:
+            return None
+        numbered = examples.withColumn("label", F.array_position(F.lit(values), label) - 1)
+        learner = NaiveBayes(smoothing=_SMOOTHING, rawPredictionCol="", probabilityCol="")
+        return cls(values, learner.fit(_features(numbered)))
+
+    @classmethod
+    def load(cls, folder: Location) -> Classifier:
+        values = json.loads((folder / "values.json").read_text())
+        return cls(values, NaiveBayesModel.load(str(folder / "model")))
+
+    def save(self, folder: Location) -> None:
+        self.model.save(str(folder / "model"))
+        (folder / "values.json").create(json.dumps(self.values))
+
+
 @dataclass(frozen=True)
 class TriageModel:
-    """One logistic regression over the words of the sanitized text per target that has labels."""
+    """One classifier per target that had labels to learn from."""
 
-    classifiers: dict[str, LogisticRegressionModel]
+    spark: SparkSession
+    classifiers: dict[str, Classifier]
 
     @classmethod
     def train(cls, state: DataFrame) -> TriageModel:
-        def fit(target: str) -> LogisticRegressionModel | None:
-            label = F.array_position(F.lit(TARGETS[target]), F.col(f"{target}_label")) - 1
-            examples = state.filter(~is_held_out()).withColumn("label", label).filter("label >= 0")
-            if examples.isEmpty():
-                return None
-            learner = LogisticRegression(
-                family="multinomial", regParam=0.003, standardization=False, maxIter=20
-            )
-            return learner.fit(_with_features(examples))
-
-        fitted = zip(TARGETS, side_by_side(state.sparkSession, fit, TARGETS))
-        return cls({target: model for target, model in fitted if model is not None})
+        spark = state.sparkSession
+        trained = zip(TARGETS, side_by_side(spark, partial(Classifier.train, state), TARGETS))
+        return cls(spark, {target: classifier for target, classifier in trained if classifier})
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> TriageModel:
-        saved = set(Location(spark, location).require("triage model").names())
-        return cls({t: LogisticRegressionModel.load(f"{location}/{t}") for t in saved & set(TARGETS)})
+        folder = Location(spark, location).require("triage model")
+        saved = TARGETS.keys() & folder.names()
+        return cls(spark, {target: Classifier.load(folder / target) for target in saved})
 
     def save(self, location: str) -> None:
         """Save to a new location. An existing model is never overwritten."""
         for target, classifier in self.classifiers.items():
-            classifier.save(f"{location}/{target}")
+            classifier.save(Location(self.spark, location) / target)
 
     def predict(self, patterns: DataFrame) -> DataFrame:
         """Add ``category`` and ``severity``; null for a target that had nothing to learn from."""
-        scored = _with_features(patterns)
-        for target, values in TARGETS.items():
+        scored = _features(patterns)
+        for target in TARGETS:
             value = F.lit(None).cast("string")
-            if target in self.classifiers:
-                scored = self.classifiers[target].transform(scored)
-                value = F.lit(values)[F.col("prediction").cast("int")]
-            scored = scored.withColumn(target, value)
-            scored = scored.drop("prediction", "rawPrediction", "probability")
+            if classifier := self.classifiers.get(target):
+                scored = classifier.model.transform(scored)
+                value = F.lit(classifier.values)[F.col("prediction").cast("int")]
+            scored = scored.withColumn(target, value).drop("prediction")
         return scored.select(*patterns.columns, *TARGETS)
 
 
@@ -84,7 +113,7 @@ def saved_model_enricher(location: str) -> Enricher:
 
 
 def held_out_accuracy(predicted: DataFrame) -> DataFrame:
-    """Per target: the held-out state rows that carry a known label, and the share predicted right."""
+    """Per target: the held-out rows that carry a known label, and the share predicted right."""
     outcomes = [
         F.struct(
             F.lit(target).alias("target"),
@@ -97,8 +126,9 @@ def held_out_accuracy(predicted: DataFrame) -> DataFrame:
     return aggregate(scored, ["target"], examples="count(*)", accuracy="avg(int(correct))")
 
 
-def _with_features(patterns: DataFrame) -> DataFrame:
-    """Words without digits: ids would only let the model memorise single rows."""
-    words = F.regexp_extract_all(F.lower("sanitized_message"), F.lit(r"(?U)\b\p{L}+\b"), 0)
+def _features(patterns: DataFrame) -> DataFrame:
+    """Plain words only: ids, paths and logger names would let the model memorise single rows."""
+    tokens = F.split(F.lower("sanitized_message"), _BETWEEN_TOKENS)
+    words = F.filter(tokens, lambda token: token.rlike(r"^\p{L}+$"))
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True)
     return hashing.transform(patterns.withColumn("words", words))

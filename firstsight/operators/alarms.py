@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from firstsight.functions.clock import DAY, HOUR, MINUTE, period_start, plus_seconds
 from firstsight.scale import aggregate, salted_join, with_position
 from firstsight.session import materialize
-from firstsight.sources.dead_letters import FINGERPRINTER
+from firstsight.sources.dead_letters import FINGERPRINTER, open_letters, waiting_letters
 
 WINDOW_SECONDS = 5 * MINUTE
 ERROR_THRESHOLD = 5
+MAX_ERROR_PERCENT = 5
 SLOW_MILLISECONDS = 10_000
 LETTER_RETENTION_SECONDS = 14 * DAY
 
@@ -44,8 +45,24 @@ def error_transitions(invocations: DataFrame, threshold: int = ERROR_THRESHOLD)
     )
 
 
+def high_error_rates(invocations: DataFrame, max_percent: float = MAX_ERROR_PERCENT) -> DataFrame:
+    """The windows in which more than ``max_percent`` of a handler's live runs failed.
+
+    Unlike a count of errors, a rate also shows trouble in environments with little traffic.
+    """
+    handler = ["environment", "handler"]
+    rates = aggregate(
+        _runs(invocations.filter(IS_LIVE), WINDOW_SECONDS, *handler, "failed"),
+        [*handler, "window_start"],
+        runs="count(*)",
+        errors="count_if(failed)",
+        error_percent="100 * count_if(failed) / count(*)",
+    )
+    return rates.filter(F.col("error_percent") > max_percent)
+
+
 def slow_windows(invocations: DataFrame, threshold: float = SLOW_MILLISECONDS) -> DataFrame:
-    """Windows in which the fingerprinter's exact p99 reaches the threshold for a second time in a row.
+    """Windows in which the fingerprinter's exact p99 reaches the threshold twice in a row.
 
     A p99 that high is itself a slow run, so only the slow runs are sorted.
     """
@@ -111,6 +128,18 @@ def backlog_periods(invocations: DataFrame) -> DataFrame:
     ).drop("period")
 
 
+def waiting_backlog(invocations: DataFrame) -> DataFrame:
+    """Per environment and handler: the letters that wait, and what a replay would find in them."""
+    return aggregate(
+        open_letters(waiting_letters(invocations)),
+        ["environment", "handler"],
+        letters="count(*)",
+        oldest_queued="min(queued_at)",
+        unreadable="count(reason)",
+        events="sum(size(entries))",
+    )
+
+
 def canary_verdicts(
     deployments: DataFrame, invocations: DataFrame, environment: str = "prod"
 ) -> DataFrame:
@@ -119,8 +148,8 @@ def canary_verdicts(
     Those minutes touch at most two aligned windows, which turns the range into an equi-join.
     """
     first_window = period_start("deployed_at", WINDOW_SECONDS)
-    touched = F.array(first_window, plus_seconds(first_window, WINDOW_SECONDS))
-    windows = deployments.select("deploy_id", "deployed_at", F.explode(touched).alias("window_start"))
+    touched = F.explode(F.array(first_window, plus_seconds(first_window, WINDOW_SECONDS)))
+    windows = deployments.select("deploy_id", "deployed_at", touched.alias("window_start"))
     candidates = invocations.filter(
         (F.col("environment") == environment) & (F.col("handler") == FINGERPRINTER)
     ).select(

@@ -47,10 +47,13 @@ def enrich(patterns: DataFrame, enrichers: Sequence[Enricher]) -> DataFrame:
     Each enricher runs as a job of its own. Whether it fails, drops rows or repeats them, every
     pattern comes back exactly once.
     """
+    if enrichers:
+        patterns = materialize(patterns)
+    texts = patterns.select("fingerprint", "sanitized_message")
     enriched = patterns.selectExpr("*", "cast(map() AS map<string, string>) AS ai_enrichment")
     for enricher in enrichers:
         try:
-            found = materialize(_as_map(enricher(patterns.select("fingerprint", "sanitized_message"))))
+            found = materialize(_as_map(enricher(texts)))
         except Exception:
             logger.exception("An enricher failed; the alerts go out without its fields.")
             continue

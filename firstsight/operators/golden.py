@@ -52,7 +52,10 @@ def draw_samples(messages: DataFrame, sanitizer: Sanitizer, seed: int = DEFAULT_
     row order. Only the drawn messages are sanitized.
     """
     candidates = messages.filter("source_key = '@message' AND message != ''").withColumns(
-        {"category": category_of("message"), "lot": F.xxhash64(F.lit(seed), "export_id", "entry_pos")}
+        {
+            "category": category_of("message"),
+            "lot": F.xxhash64(F.lit(seed), "export_id", "entry_pos"),
+        }
     )
     order = ["lot", "export_id", "entry_pos"]
     leading = first_per_group(candidates, ["category"], order, SUITE_SIZE, "slot")
@@ -110,7 +113,7 @@ def category_checks(samples: DataFrame) -> DataFrame:
 
 
 def suite_verdicts(samples: DataFrame, mismatched: DataFrame) -> DataFrame:
-    """A suite has ``passed`` if it is of full size, has no mismatch and meets all category checks."""
+    """A suite has ``passed`` if it is of full size, has no mismatch and its categories are fine."""
     sizes = aggregate(samples, ["suite_id"], samples="count(*)")
     failures = aggregate(mismatched, ["suite_id"], mismatches="count(*)")
     collapsing = {

@@ -123,7 +123,7 @@ def upserted_rows(requests: DataFrame) -> DataFrame:
 
 
 def net_updates(requests: DataFrame) -> DataFrame:
-    """What a key's status updates come to in order: per attribute, the last value that was given."""
+    """What a key's status updates come to in order: per attribute, the last value given."""
     return aggregate(
         _accepted(requests, UPDATE_STATUS).withColumn("usable", is_usable_vector("vector")),
         KEY,

@@ -43,9 +43,9 @@ def log_unusable_rules(profiles: DataFrame) -> None:
         rules="count(*)",
         example="min(struct(stream_id, rule_pos))",
     )
-    for verdict, count, (stream, position) in skipped.collect():
+    for verdict, count, (stream, place) in skipped.collect():
         logger.warning(
-            "Skipping %d custom rules as %s, such as rule %d of %s", count, verdict, position, stream
+            "Skipping %d custom rules as %s, such as rule %d of %s", count, verdict, place, stream
         )
 
 
@@ -54,7 +54,9 @@ def rule_catalog(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(_as_array(rules)))
 
 
-def effective_chains(lines: DataFrame, profiles: DataFrame, base_rules: Sequence[Rule]) -> DataFrame:
+def effective_chains(
+    lines: DataFrame, profiles: DataFrame, base_rules: Sequence[Rule]
+) -> DataFrame:
     """For each log group in ``lines``, the rules that its messages go through, in order."""
     usable = aggregate(
         custom_rules(profiles).filter(F.col("verdict") == USABLE),
@@ -136,7 +138,7 @@ def extend_profiles(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     """
     taken = profiles.selectExpr(
         "stream_id",
-        "explode(transform(custom_rules, rule -> coalesce(rule.name, rule.rule_name))) AS rule_name",
+        "explode(transform(custom_rules, r -> coalesce(r.name, r.rule_name))) AS rule_name",
     )
     first_of_name = aggregate(
         rules,

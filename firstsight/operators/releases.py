@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from firstsight.functions.clock import utc_day
+from firstsight.functions.clock import MINUTE, plus_seconds, utc_day
 from firstsight.scale import aggregate, collect_if_small, salted_join
 from firstsight.session import materialize
 
 UNKNOWN_RELEASE = "unknown"
+SUSPECT_SECONDS = 30 * MINUTE
 
 # A history within both limits is compiled into the query itself.
 MAX_INLINED_BYTES = 128 << 10
@@ -50,6 +51,23 @@ def release_pattern_counts(state: DataFrame, tallies: DataFrame) -> DataFrame:
     )
 
 
+def soon_after_deployment(
+    sightings: DataFrame, deployments: DataFrame, seconds: int = SUSPECT_SECONDS
+) -> DataFrame:
+    """The patterns that were first seen within ``seconds`` of the deployment then in force."""
+    attributed = with_release(sightings, deployments, "first_seen")
+    timed = salted_join(attributed, deployments.select("deploy_id", "deployed_at"), ["deploy_id"])
+    return timed.filter(F.col("first_seen") < plus_seconds("deployed_at", seconds)).select(
+        "deploy_id",
+        "release_id",
+        "fingerprint",
+        "first_seen",
+        "log_group",
+        "occurrences",
+        "sanitized_message",
+    )
+
+
 def pattern_diff(fingerprinted: DataFrame, deployments: DataFrame) -> DataFrame:
     """Per deployment with events: patterns that appeared, stayed and vanished since the last."""
     attributed = with_release(fingerprinted, deployments).filter("deploy_id IS NOT NULL")
@@ -67,9 +85,8 @@ def pattern_diff(fingerprinted: DataFrame, deployments: DataFrame) -> DataFrame:
         )
     )
     earlier = seen.withColumnRenamed("deploy_id", "previous_deploy_id")
-    in_both = salted_join(seen, steps.select("deploy_id", "previous_deploy_id"), ["deploy_id"]).join(
-        earlier, ["previous_deploy_id", "fingerprint"], "left_semi"
-    )
+    later = salted_join(seen, steps.select("deploy_id", "previous_deploy_id"), ["deploy_id"])
+    in_both = later.join(earlier, ["previous_deploy_id", "fingerprint"], "left_semi")
     stayed = aggregate(in_both, ["deploy_id"], stayed="count(*)")
     return (
         steps.join(stayed, "deploy_id", "left")

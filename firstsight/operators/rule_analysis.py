@@ -7,9 +7,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from firstsight.functions.rewrite import CompiledRule, TextBatch, collapse_white_space
+from firstsight.functions.rewrite import collapse_white_space, compile_chain, find, rewrite
 from firstsight.functions.rules import Rule
 from firstsight.functions.text import cut, fingerprint_of
 from firstsight.operators.profiles import rule_catalog
@@ -22,13 +21,12 @@ Batches = Iterator[pa.RecordBatch]
 def solo_rewrites(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per event and rule that matches its original message, with that rewrite alone."""
 
-    def rewrite(batches: Batches) -> Batches:
-        chain = [CompiledRule(rule) for rule in rules]
+    def each_alone(batches: Batches) -> Batches:
+        chain = compile_chain(rules)
         for batch in batches:
-            originals = TextBatch(batch["message"])
-            for compiled in chain:
-                rule, hit = compiled.rule, originals.matches(compiled)
-                done = [compiled.regex.subn(rule.replacement, m) for m in originals.strings(hit)]
+            originals = batch["message"].to_numpy(zero_copy_only=False)
+            for rule, compiled, hit in zip(rules, chain, find(batch["message"], chain).T):
+                done = [compiled.regex.subn(rule.replacement, text) for text in originals[hit]]
                 yield pa.record_batch(
                     {
                         "event_id": batch["event_id"].filter(hit),
@@ -39,9 +37,8 @@ def solo_rewrites(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                     }
                 )
 
-    return events.select("event_id", "message").mapInArrow(
-        rewrite, "event_id bigint, rule_pos bigint, rule_name string, matches int, rewritten string"
-    )
+    schema = "event_id bigint, rule_pos bigint, rule_name string, matches int, rewritten string"
+    return events.select("event_id", "message").mapInArrow(each_alone, schema)
 
 
 def hit_frequency(sanitized: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -63,19 +60,18 @@ def shadowing(messages: DataFrame, base_rules: DataFrame) -> DataFrame:
     rules = load_base_rules(base_rules)
 
     def compare(batches: Batches) -> Batches:
-        chain = [CompiledRule(rule) for rule in rules]
+        chain = compile_chain(rules)
+        positions = np.array([rule.position for rule in rules], np.int64)
         for batch in batches:
-            originals, running = TextBatch(batch["message"]), TextBatch(batch["message"])
-            for compiled in chain:
-                alone, in_chain = originals.matches(compiled), running.apply(compiled)
-                either = alone | in_chain
-                yield pa.record_batch(
-                    {
-                        "rule_pos": pa.repeat(compiled.rule.position, either.sum()),
-                        "by_itself": alone[either],
-                        "at_turn": in_chain[either],
-                    }
-                )
+            alone, in_chain = find(batch["message"], chain), rewrite(batch["message"], chain).hits
+            either = alone | in_chain
+            yield pa.record_batch(
+                {
+                    "rule_pos": np.broadcast_to(positions, either.shape)[either],
+                    "by_itself": alone[either],
+                    "at_turn": in_chain[either],
+                }
+            )
 
     outcomes = messages.select("message").mapInArrow(
         compare, "rule_pos bigint, by_itself boolean, at_turn boolean"
@@ -101,20 +97,19 @@ def ablation(messages: DataFrame, base_rules: DataFrame) -> DataFrame:
     rules = load_base_rules(base_rules)
 
     def moves(batches: Batches) -> Batches:
-        chain = [CompiledRule(rule) for rule in rules]
+        chain = compile_chain(rules)
         for batch in batches:
-            running, hits = TextBatch(batch["message"]), []
-            for turn, compiled in enumerate(chain):
-                untouched = running.texts
-                hits.append(running.apply(compiled))
-                without = TextBatch(untouched.filter(hits[-1]))
-                for later in chain[turn + 1 :]:
-                    without.apply(later)
-                yield _moved(collapse_white_space(without.texts), compiled.rule.position, +1)
-            patterns = collapse_white_space(running.texts)
+            texts, matched = batch["message"], []
+            for turn, rule in enumerate(rules):
+                rewritten, hits = rewrite(texts, [chain[turn]])
+                matched.append(hits.ravel())
+                without = rewrite(texts.filter(matched[turn]), chain[turn + 1 :]).texts
+                yield _moved(collapse_white_space(without), rule.position, +1)
+                texts = rewritten
+            patterns = collapse_white_space(texts)
             yield _moved(patterns, None, +1)
-            for compiled, hit in zip(chain, hits):
-                yield _moved(patterns.filter(hit), compiled.rule.position, -1)
+            for rule, hit in zip(rules, matched):
+                yield _moved(patterns.filter(hit), rule.position, -1)
 
     moved = messages.select("message").mapInArrow(
         moves, "sanitized string, rule_pos bigint, messages bigint"
@@ -154,14 +149,11 @@ def change_impact(
     candidate.checked()
 
     def both_ways(batches: Batches) -> Batches:
-        *chain, last = (CompiledRule(rule) for rule in (*rules, candidate))
+        present, added = compile_chain(rules), compile_chain([candidate])
         for batch in batches:
-            running = TextBatch(batch["message"])
-            for compiled in chain:
-                running.apply(compiled)
-            old = collapse_white_space(running.texts)
-            running.apply(last)
-            yield pa.record_batch({"old": old, "new": collapse_white_space(running.texts)})
+            old = rewrite(batch["message"], present).texts
+            new = rewrite(old, added).texts
+            yield pa.record_batch([*map(collapse_white_space, (old, new))], ["old", "new"])
 
     texts = events.select("message").mapInArrow(both_ways, "old string, new string")
     pairs = aggregate(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -13,15 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstsight.functions.rewrite import CompiledRule, TextBatch, collapse_white_space
+from firstsight.functions.batches import rows_by_value
+from firstsight.functions.rewrite import Chain, collapse_white_space, compile_chain, rewrite
 from firstsight.functions.rules import DEFAULT_RULES, USABLE, Rule
 from firstsight.functions.text import fingerprint_of, or_empty
-from firstsight.scale import (
-    MAX_SHIPPED_BYTES,
-    collect_if_small,
-    evaluate_once,
-    salted_join,
-)
+from firstsight.scale import MAX_SHIPPED_BYTES, collect_if_small, evaluate_once, salted_join
 
 logger = logging.getLogger(__name__)
 
@@ -95,16 +91,8 @@ class Sanitizer:
         return sanitized.drop("_result", "_stream", "_profile")
 
 
-def lists_by_row(row_count: int, owners: Sequence[np.ndarray], values: pa.Array) -> pa.ListArray:
-    """Gather ``values`` into one list per row. ``owners``, end to end, gives each value's row."""
-    rows = np.concatenate([np.empty(0, np.int64), *owners])
-    ends = np.cumsum(np.bincount(rows, minlength=row_count))
-    offsets = pa.array(np.append(0, ends), pa.int32())
-    return pa.ListArray.from_arrays(offsets, values.take(np.argsort(rows, kind="stable")))
-
-
 class _Profile(NamedTuple):
-    rules: list[CompiledRule]
+    rules: Chain
     base_rules_enabled: bool
     version: int
 
@@ -113,7 +101,7 @@ class _Profile(NamedTuple):
         stored = json.loads(text)
         rules = (Rule.from_stored(rule, n) for n, rule in enumerate(stored.get("custom_rules", [])))
         return cls(
-            [CompiledRule(rule) for rule in rules if rule.verdict() == USABLE],
+            compile_chain(rule for rule in rules if rule.verdict() == USABLE),
             stored.get("base_rules_enabled", True),
             stored.get("rule_version", 0),
         )
@@ -125,7 +113,7 @@ def _sanitize_udf(
     """A UDF of a text and a key: a stream id in ``shipped``, or else the profile's JSON itself."""
 
     def sanitize(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        base = [CompiledRule(rule) for rule in base_rules]
+        base = compile_chain(base_rules)
 
         @lru_cache(_CACHED_PROFILES)
         def profile_of(key: str) -> _Profile | None:
@@ -136,7 +124,7 @@ def _sanitize_udf(
             versions = np.full(len(texts), None)
             wants_base = np.ones(len(texts), bool)
             chains = []
-            for key, rows in _rows_by_value(keys):
+            for key, rows in rows_by_value(keys):
                 if profile := profile_of(key):
                     chains.append((rows, profile.rules))
                     wants_base[rows] = profile.base_rules_enabled
@@ -151,30 +139,27 @@ def _sanitize_udf(
     return F.arrow_udf(sanitize, _RESULT)
 
 
-def _rows_by_value(values: pa.Array) -> Iterable[tuple[str, np.ndarray]]:
-    encoded = values.dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    rows = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes)))
-    return zip(encoded.dictionary.to_pylist(), rows)
-
-
 def _run_chains(
-    texts: pa.Array, chains: Sequence[tuple[np.ndarray, Sequence[CompiledRule]]]
+    texts: pa.Array, chains: Sequence[tuple[np.ndarray, Chain]]
 ) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """Run each chain of rules on its rows. Returns the texts and the matching rules of each row."""
+    """Run each chain on its rows. Returns each row's text, and its rules' names and positions."""
     current = texts.to_numpy(zero_copy_only=False)
-    ran, hits = [], []
+    rules, matches = [], []
     for rows, chain in chains:
-        batch = TextBatch(pa.array(current[rows], pa.string()))
-        for compiled in chain:
-            ran.append(compiled.rule)
-            hits.append(rows[batch.apply(compiled)])
-        current[rows] = batch.texts.to_numpy(zero_copy_only=False)
-    steps = np.repeat(np.arange(len(ran)), [len(rows) for rows in hits])
-    names = pa.array([rule.name for rule in ran], pa.string()).take(steps)
-    positions = pa.array([rule.position for rule in ran], pa.int64()).take(steps)
+        rewritten, hits = rewrite(pa.array(current[rows], pa.string()), chain)
+        current[rows] = rewritten.to_numpy(zero_copy_only=False)
+        places, turns = np.nonzero(hits)
+        matches.append([rows[places], turns + len(rules)])
+        rules += [compiled.rule for compiled in chain]
+
+    matched_rows, matched_rules = np.hstack(matches)
+    row_by_row = matched_rules[np.argsort(matched_rows, kind="stable")]
+    list_ends = np.cumsum(np.bincount(matched_rows, minlength=len(texts)))
+    offsets = pa.array(np.append(0, list_ends), pa.int32())
+    names = pa.array([rule.name for rule in rules], pa.string())
+    positions = pa.array([rule.position for rule in rules], pa.int64())
     return (
         collapse_white_space(pa.array(current, pa.string())),
-        lists_by_row(len(texts), hits, names),
-        lists_by_row(len(texts), hits, positions),
+        pa.ListArray.from_arrays(offsets, names.take(row_by_row)),
+        pa.ListArray.from_arrays(offsets, positions.take(row_by_row)),
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,11 @@ def tally(fingerprinted: DataFrame) -> DataFrame:
     )
 
 
-def sightings(fingerprinted: DataFrame, tie_breakers: Sequence[str] = ("event_id",)) -> DataFrame:
+def sightings(
+    fingerprinted: DataFrame,
+    tie_breakers: Sequence[str] = ("event_id",),
+    keys: Sequence[str] = ("fingerprint",),
+) -> DataFrame:
     """The tally of each fingerprint together with the details of its first event.
 
     First is the earliest ``ingested_at``, then the least ``tie_breakers``. Every task reduces its
@@ -41,12 +45,12 @@ def sightings(fingerprinted: DataFrame, tie_breakers: Sequence[str] = ("event_id
         "rules_applied",
     )
     return aggregate(
-        fingerprinted.select("fingerprint", "ingested_at", first_event.alias("event")),
-        ["fingerprint"],
+        fingerprinted.select(*keys, "ingested_at", first_event.alias("event")),
+        keys,
         first="min(event)",
         last_seen="max(ingested_at)",
         occurrences="count(*)",
-    ).select("fingerprint", "first.*", "last_seen", "occurrences")
+    ).select(*keys, "first.*", "last_seen", "occurrences")
 
 
 def only_new(rows: DataFrame, state: DataFrame) -> DataFrame:
@@ -54,18 +58,16 @@ def only_new(rows: DataFrame, state: DataFrame) -> DataFrame:
     return rows.join(state.select("fingerprint"), "fingerprint", "left_anti")
 
 
-def only_known(state: DataFrame, seen: DataFrame) -> DataFrame:
-    """The state rows of the fingerprints that were seen."""
-    return state.join(seen.select("fingerprint"), "fingerprint", "left_semi")
-
-
-def merge_sightings(state: DataFrame, seen: DataFrame, source: str) -> DataFrame:
+def merge_sightings(
+    state: DataFrame, seen: DataFrame, source: str, time_to_live: timedelta | None = None
+) -> DataFrame:
     """The state rows that the sightings insert or change.
 
     A known pattern counts up and keeps its sample and release. Its ``first_seen`` moves back only
     for the ``source`` that created it, so a stream's result does not depend on where its batches
-    were cut.
+    were cut. A new pattern expires ``time_to_live`` after it was first seen, or never.
     """
+    lifetime = "null" if time_to_live is None else int(time_to_live.total_seconds())
     stored = state.selectExpr("fingerprint", "struct(*) AS stored")
     merged = seen.withColumn("source", F.lit(source)).join(stored, "fingerprint", "left")
     return merged.selectExpr(
@@ -77,7 +79,7 @@ def merge_sightings(state: DataFrame, seen: DataFrame, source: str) -> DataFrame
         "coalesce(stored.sample_message, sample_message) AS sample_message",
         "coalesce(stored.sanitized_message, sanitized_message) AS sanitized_message",
         "coalesce(stored.release_id, release_id) AS release_id",
-        "stored.ttl",
+        f"if(stored IS NULL, unix_seconds(first_seen) + {lifetime}, stored.ttl) AS ttl",
         "stored.category_label",
         "stored.severity_label",
         "if(stored IS NULL, source, stored.created_by) AS created_by",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from firstsight.operators.releases import with_release
 from firstsight.operators.sanitize import Sanitizer
 from firstsight.operators.state import only_new, sightings, tally
 from firstsight.plans.mining import Miner
-from firstsight.scale import aggregate
+from firstsight.scale import aggregate, stack
 from firstsight.session import materialize
 from firstsight.sources.events import non_empty_events
 from firstsight.sources.tables import PATTERNS, PROFILES, STATE
@@ -47,8 +46,8 @@ def replay_history(
     for (day,) in sorted(days.select("day").collect()):
         traffic = Sanitizer(base_rules, profiles).apply(events.filter(F.col("day") == day))
         captured = capture(only_new(sightings(traffic), known))
-        embedded = materialize(embed_waiting(_stack([captured, stored.limit(0)]), miner.embedder))
-        _, rules = miner.learn(ready_to_cluster(_stack([embedded, *backlog])), run=str(day))
+        embedded = materialize(embed_waiting(stack([captured, stored.limit(0)]), miner.embedder))
+        _, rules = miner.learn(ready_to_cluster(stack([embedded, *backlog])), run=str(day))
         merged = materialize(extend_profiles(profiles, rules))
 
         findings.append(embedded.select(F.lit(day).alias("day"), F.lit(1).alias("alerts")))
@@ -57,7 +56,7 @@ def replay_history(
         profiles, backlog = merged.drop("rules_added"), []
 
     counts = aggregate(
-        _stack(findings),
+        stack(findings),
         ["day"],
         alerts="sum(alerts)",
         alerts_without_mining="count(unmined)",
@@ -65,7 +64,3 @@ def replay_history(
     )
     report = with_release(days, deployments, "closed_at").select("day", "release_id", "events")
     return report.join(counts, "day").orderBy("day")
-
-
-def _stack(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda top, next_: top.unionByName(next_, allowMissingColumns=True), parts)

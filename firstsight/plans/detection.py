@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +17,15 @@ from pyspark.sql import functions as F
 from firstsight.functions.rules import DEFAULT_RULES, Rule
 from firstsight.functions.text import cut, or_empty
 from firstsight.operators.alerts import Enricher, build_alerts
-from firstsight.operators.filters import DEFAULT_EXCLUSIONS, drop_excluded, is_excluded
+from firstsight.operators.filters import DEFAULT_EXCLUSIONS, is_excluded
 from firstsight.operators.patterns import capture
 from firstsight.operators.releases import UNKNOWN_RELEASE, with_release
 from firstsight.operators.sanitize import Sanitizer
-from firstsight.operators.state import merge_sightings, only_known, only_new, sightings
+from firstsight.operators.state import merge_sightings, only_new, sightings
 from firstsight.plans.ingest import DEAD_DELIVERIES
 from firstsight.session import materialize
 from firstsight.sources.dead_letters import INGESTOR, open_letters, waiting_letters
-from firstsight.sources.envelopes import envelope_entries, open_envelopes, unreadable_deliveries
+from firstsight.sources.envelopes import entries_and_failures, envelope_entries, open_envelopes
 from firstsight.sources.events import non_empty_events
 from firstsight.sources.store import Batch, Changes, Snapshot, Store
 from firstsight.sources.tables import PATTERNS, PROFILES, STATE, Table
@@ -38,7 +39,8 @@ ALERTS = Table(
 )
 EVENT_OUTCOMES = Table(
     "event_outcomes",
-    "event_id bigint, status string, fingerprint string, is_new boolean, rules_applied array<string>",
+    "event_id bigint, status string, fingerprint string, is_new boolean,"
+    " rules_applied array<string>",
 )
 REPLAYED_LETTERS = Table("replayed_letters", "invocation_id bigint")
 REPLAYED_PATTERNS = Table(
@@ -58,7 +60,8 @@ class Detector:
     """The detection jobs of one store, which holds the state, the profiles and the results.
 
     New patterns belong to the release that ``deployments`` has in force, or without that table to
-    ``release_id``. ``exclusions`` apply to deliveries; single events are past that filter.
+    ``release_id``. ``exclusions`` apply to deliveries; single events are past that filter. With a
+    ``time_to_live``, new patterns get the expiry that ``maintenance.expire_state`` acts on.
     """
 
     store: Store
@@ -69,22 +72,33 @@ class Detector:
     use_profiles: bool = True
     capture_patterns: bool = True
     enrichers: Sequence[Enricher] = ()
+    time_to_live: timedelta | None = None
 
     def process_deliveries(
         self, deliveries: DataFrame, batch: Batch, alert_output: str | None = None
     ) -> Snapshot:
         """Run the whole path from compressed deliveries. Unreadable ones become dead letters.
 
+        The deliveries are read once, and only one row per pattern or dead letter leaves a task.
         Alerts are also copied as JSON to ``alert_output``; a rerun completes a copy that stopped.
         """
 
         def plan(snapshot: Snapshot) -> Changes:
-            envelopes = materialize(open_envelopes(deliveries))
-            entries = envelope_entries(envelopes).withColumnRenamed("received_at", "ingested_at")
-            events = drop_excluded(entries, self.exclusions)
-            seen = self.sight(snapshot, events, ["delivery_id", "entry_pos"])
-            changes = self._record(snapshot, materialize(seen), batch.source)
-            changes.add[DEAD_DELIVERIES] = unreadable_deliveries(envelopes)
+            failed = F.isnotnull("failure")
+            counts = (F.col("message") != "") & ~is_excluded("message", self.exclusions)
+            entries = entries_and_failures(open_envelopes(deliveries)).filter(failed | counts)
+            events = self._sanitizer(snapshot).apply(entries)
+            found = materialize(
+                sightings(
+                    events.withColumnRenamed("received_at", "ingested_at"),
+                    tie_breakers=["delivery_id", "entry_pos"],
+                    keys=["fingerprint", "failure"],
+                )
+            )
+            seen = self._with_release(found.filter("fingerprint IS NOT NULL"))
+            changes = self._record(snapshot, seen, batch.source)
+            dead = found.filter(failed).selectExpr("failure.*", "occurrences AS copies")
+            changes.add[DEAD_DELIVERIES] = dead
             return changes
 
         published = self.store.update(plan, batch)
@@ -93,11 +107,11 @@ class Detector:
         return published
 
     def process_events(self, lines: DataFrame, batch: Batch) -> Snapshot:
-        """Detect on single log lines, and record for each whether it was the first of its pattern."""
+        """Detect on single log lines, and record for each if it was the first of its pattern."""
 
         def plan(snapshot: Snapshot) -> Changes:
             results = self._sanitizer(snapshot).apply(lines, F.expr("nullif(message, '')"))
-            # Once written, the line number tells copies of one event apart and is a key without skew.
+            # Once written, the line number tells copies of an event apart and has no skew.
             results = materialize(
                 results.select(
                     F.monotonically_increasing_id().alias("line"),
@@ -124,7 +138,7 @@ class Detector:
         return self.store.update(plan, batch)
 
     def replay_dead_letters(self, invocations: DataFrame) -> Snapshot:
-        """Process the letters that still wait. Each is remembered, so it is only ever taken once."""
+        """Process the letters that still wait. Each is remembered, so it is taken only once."""
 
         def plan(snapshot: Snapshot) -> Changes:
             letters = waiting_letters(invocations).join(
@@ -156,8 +170,8 @@ class Detector:
         """Replace the state by that of a full event history, without alerting."""
 
         def plan(snapshot: Snapshot) -> Changes:
-            seen = self.sight(snapshot, lines)
-            return Changes(replace={STATE: seen.withColumnRenamed("occurrences", "occurrence_count")})
+            seen = self.sight(snapshot, lines).withColumnRenamed("occurrences", "occurrence_count")
+            return Changes(replace={STATE: seen})
 
         return self.store.update(plan)
 
@@ -166,7 +180,9 @@ class Detector:
 
         def plan(snapshot: Snapshot) -> Changes:
             seen = materialize(self.sight(snapshot, lines))
-            return Changes(add={STATE: merge_sightings(snapshot.read(STATE), seen, batch.source)})
+            known = snapshot.read_keys(STATE, seen)
+            merged = merge_sightings(known, seen, batch.source, self.time_to_live)
+            return Changes(add={STATE: merged})
 
         return self.store.update(plan, batch)
 
@@ -174,7 +190,7 @@ class Detector:
         """Append alerts for what the state lacks and leave it as it is, to try out a release."""
 
         def plan(snapshot: Snapshot) -> Changes:
-            new = materialize(only_new(self.sight(snapshot, lines), snapshot.read(STATE)))
+            new = only_new(self.sight(snapshot, lines), snapshot.read(STATE))
             return Changes(add={ALERTS: build_alerts(new, self.enrichers)})
 
         return self.store.update(plan, batch)
@@ -194,17 +210,17 @@ class Detector:
     def sight(
         self, snapshot: Snapshot, lines: DataFrame, tie_breakers: Sequence[str] = ("event_id",)
     ) -> DataFrame:
-        """One row per fingerprint among the lines, with its first event and that event's release."""
+        """One row per fingerprint among the lines, with its first event and the release then."""
         fingerprinted = self._sanitizer(snapshot).apply(non_empty_events(lines))
         return self._with_release(sightings(fingerprinted, tie_breakers))
 
     def _record(self, snapshot: Snapshot, seen: DataFrame, source: str) -> Changes:
-        # The state is scanned once. For a small batch this semi-join does not shuffle it either.
-        known = materialize(only_known(snapshot.read(STATE), seen))
+        """The state rows, alerts and captures of a table of sightings, by one scan of the state."""
+        known = materialize(snapshot.read_keys(STATE, seen))
         new = only_new(seen, known)
         changes = Changes(
             add={
-                STATE: merge_sightings(known, seen, source),
+                STATE: merge_sightings(known, seen, source, self.time_to_live),
                 ALERTS: build_alerts(new, self.enrichers),
             }
         )

@@ -18,7 +18,11 @@ REJECTED_REQUESTS = Table("rejected_requests", f"{STORE_REQUESTS.schema}, reason
 
 def expire_state(store: Store, clock: datetime | None = None) -> Snapshot:
     """Drop the fingerprints whose time to live has run out, so that they can alert again."""
-    return store.update(lambda old: Changes(replace={STATE: state.unexpired(old.read(STATE), clock)}))
+
+    def plan(snapshot: Snapshot) -> Changes:
+        return Changes(replace={STATE: state.unexpired(snapshot.read(STATE), clock)})
+
+    return store.update(plan)
 
 
 def rekey_state(store: Store, added_rule: Rule) -> Snapshot:

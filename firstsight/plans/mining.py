@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -22,86 +22,92 @@ from firstsight.operators.patterns import (
     ready_to_cluster,
 )
 from firstsight.operators.profiles import extend_profiles
-from firstsight.scale import aggregate, salted_join
+from firstsight.scale import aggregate, salted_join, spread, stack
 from firstsight.session import materialize
 from firstsight.similarity.clusters import with_clusters
-from firstsight.similarity.pairs import DEFAULT_EPS
 from firstsight.sources.store import Changes, Snapshot, Store
 from firstsight.sources.tables import PATTERNS, PROFILES, Table
 
-# How many rules each profile gained in the latest merge.
+# Each of these describes the latest run of its step.
+EMBEDDING_REPORT = Table("embedding_report", "stream_id string, embedded bigint, failed bigint")
+MINING_REPORT = Table(
+    "mining_report",
+    "stream_id string, embedded bigint, failed bigint, processed bigint, stuck bigint,"
+    " clusters bigint, rules_generated bigint, rules_added bigint, rule_version int",
+)
+NEW_CLUSTERS = Table(
+    "new_clusters", "stream_id string, cluster_id string, first_member string, cluster_size bigint"
+)
 PROFILE_GROWTH = Table("profile_growth", "stream_id string, rules_added int")
 
 ACTIONS = ("all", "list", "embed", "cluster")
 
+# Takes patterns with usable embeddings and adds first_member and cluster_size, null for noise.
+Clusterer = Callable[[DataFrame], DataFrame]
 
-def merge_rules(
-    store: Store, rules: DataFrame, along_with: Mapping[Table, DataFrame] | None = None
-) -> Snapshot:
-    """Append rules to their streams' profiles, in the same version as the rows ``along_with``.
 
-    If the profiles change meanwhile, the merge is redone on top of that change.
-    """
+def merge_rules(store: Store, rules: DataFrame) -> Snapshot:
+    """Append rules to their streams' profiles. If those change meanwhile, the merge is redone."""
 
     def plan(snapshot: Snapshot) -> Changes:
-        grown = materialize(extend_profiles(snapshot.read(PROFILES), rules).filter("rules_added > 0"))
-        return Changes(add={PROFILES: grown, **(along_with or {})}, replace={PROFILE_GROWTH: grown})
+        extended = extend_profiles(snapshot.read(PROFILES), rules)
+        grown = materialize(extended.filter("rules_added > 0"))
+        return Changes(add={PROFILES: grown}, replace={PROFILE_GROWTH: grown})
 
     return store.update(plan)
 
 
 @dataclass(frozen=True)
 class Miner:
-    """Embeds, clusters and learns from the patterns of a store, and extends its profiles."""
+    """Embeds, clusters and learns from the patterns of a store, and extends its profiles.
+
+    Detection may go on capturing while it runs, but a store should have one miner at a time.
+    """
 
     store: Store
     embedder: Embedder = hashed_words
     proposer: Proposer = field(default_factory=slot_proposer)
-    eps: float = DEFAULT_EPS
+    clusterer: Clusterer = with_clusters
 
     def run(self, action: str = "all", stream_id: str | None = None) -> DataFrame:
         """Run the whole job or one step, on all streams or one. Returns a report per stream."""
-        if action not in ACTIONS:
-            raise ValueError(f"The action must be one of {', '.join(ACTIONS)}, not {action!r}.")
-        if action == "list":
-            return pending_streams(_patterns(self.store.latest(), stream_id))
-        if action == "embed":
-            return embedding_counts(self.embed(stream_id))
-        return self.cluster(stream_id) if action == "cluster" else self.embed_and_cluster(stream_id)
+        match action:
+            case "all":
+                return self.embed_and_cluster(stream_id).read(MINING_REPORT)
+            case "list":
+                return pending_streams(_patterns(self.store.latest(), stream_id))
+            case "embed":
+                return embedding_counts(self.embed(stream_id))
+            case "cluster":
+                return self.cluster(stream_id).read(MINING_REPORT).drop("embedded", "failed")
+        raise ValueError(f"The action must be one of {', '.join(ACTIONS)}, not {action!r}.")
 
     def embed(self, stream_id: str | None = None) -> DataFrame:
         """Store a vector for each waiting pattern. Returns those patterns, failed ones included."""
-        stored = _patterns(self.store.latest(), stream_id)
-        attempted = materialize(embed_waiting(stored, self.embedder))
-        self.store.update(lambda _: Changes(add={PATTERNS: in_status(attempted, EMBEDDED)}))
+        attempted = self._attempt_embedding(_patterns(self.store.latest(), stream_id))
+        changes = Changes(
+            add={PATTERNS: in_status(attempted, EMBEDDED)},
+            replace={EMBEDDING_REPORT: embedding_counts(attempted)},
+        )
+        self.store.update(lambda _: changes)
         return attempted
 
-    def cluster(self, stream_id: str | None = None) -> DataFrame:
+    def cluster(self, stream_id: str | None = None) -> Snapshot:
         """Cluster the embedded patterns and store what is learned from them."""
         start = self.store.latest()
-        return self._learn_and_publish(ready_to_cluster(_patterns(start, stream_id)), start)[1]
+        return self._learn_and_publish(in_status(_patterns(start, stream_id), EMBEDDED), start)
 
-    def embed_and_cluster(self, stream_id: str | None = None) -> DataFrame:
+    def embed_and_cluster(self, stream_id: str | None = None) -> Snapshot:
         """Take the streams that have waiting patterns through both steps, as one new version."""
         start = self.store.latest()
         stored = _patterns(start, stream_id)
-        attempted = materialize(embed_waiting(stored, self.embedder))
+        attempted = self._attempt_embedding(stored)
         streams = embedding_counts(attempted)
         earlier = salted_join(
             in_status(stored, EMBEDDED), streams.select("stream_id"), ["stream_id"], "left_semi"
         )
-        stuck = aggregate(
-            earlier.filter(~is_usable_embedding("embedding")), ["stream_id"], stuck="count(*)"
-        )
-        ready = materialize(ready_to_cluster(earlier.unionByName(attempted)))
-        published, learned = self._learn_and_publish(ready, start)
-        report = (
-            streams.join(learned, "stream_id", "left")
-            .join(stuck, "stream_id", "left")
-            .join(published.read(PROFILES), "stream_id", "left")
-        )
-        counts = ["embedded", "failed", "processed", "stuck", "clusters", "rules_added"]
-        return report.select("stream_id", *counts, "rule_version").fillna(0)
+        embedded = materialize(earlier.unionByName(in_status(attempted, EMBEDDED)))
+        return self._learn_and_publish(embedded, start, [streams])
 
     def learn(self, ready: DataFrame, run: str) -> tuple[DataFrame, DataFrame]:
         """The patterns as processed and the rules of their clusters, without storing either.
@@ -114,26 +120,47 @@ class Miner:
             "status": F.lit(PROCESSED),
             "cluster_id": F.when(in_cluster, new_id).otherwise(F.col("cluster_id")),
         }
-        processed = materialize(with_clusters(ready, self.eps).withColumns(columns))
+        processed = materialize(self.clusterer(ready).withColumns(columns))
         return processed, learn_rules(cluster_members(processed.filter(in_cluster)), self.proposer)
 
-    def _learn_and_publish(self, ready: DataFrame, start: Snapshot) -> tuple[Snapshot, DataFrame]:
+    def _attempt_embedding(self, stored: DataFrame) -> DataFrame:
+        """The vectors are written down, so that a costly model is asked only once."""
+        return materialize(embed_waiting(spread(stored), self.embedder))
+
+    def _learn_and_publish(
+        self, embedded: DataFrame, start: Snapshot, earlier_counts: Sequence[DataFrame] = ()
+    ) -> Snapshot:
         """Patterns become processed in the version that holds their rules, never before it."""
-        processed, rules = self.learn(ready, run=f"version {start.version}")
-        published = merge_rules(self.store, rules, along_with={PATTERNS: processed})
-        report = (
-            aggregate(
-                processed,
-                ["stream_id"],
-                processed="count(*)",
-                clusters="count_if(pattern_id = first_member)",
+        processed, rules = self.learn(ready_to_cluster(embedded), run=f"version {start.version}")
+        clusters = processed.filter("pattern_id = first_member")
+        stuck = embedded.filter(~is_usable_embedding("embedding"))
+
+        def plan(snapshot: Snapshot) -> Changes:
+            profiles = materialize(extend_profiles(snapshot.read(PROFILES), rules))
+            report = _sums_per_stream(
+                *earlier_counts,
+                processed.selectExpr("stream_id", "1 AS processed"),
+                stuck.selectExpr("stream_id", "1 AS stuck"),
+                clusters.selectExpr("stream_id", "1 AS clusters"),
+                rules.selectExpr("stream_id", "1 AS rules_generated"),
+            )
+            return Changes(
+                add={PATTERNS: processed, PROFILES: profiles.filter("rules_added > 0")},
+                replace={
+                    NEW_CLUSTERS: clusters,
+                    MINING_REPORT: report.join(profiles, "stream_id", "left").fillna(0),
+                },
             )
-            .join(aggregate(rules, ["stream_id"], rules_generated="count(*)"), "stream_id", "left")
-            .join(published.read(PROFILE_GROWTH), "stream_id", "left")
-        )
-        return published, report.withColumn("rules_added", F.expr("bigint(rules_added)")).fillna(0)
+
+        return self.store.update(plan)
 
 
 def _patterns(snapshot: Snapshot, stream_id: str | None) -> DataFrame:
     stored = snapshot.read(PATTERNS)
     return stored if stream_id is None else stored.filter(F.col("stream_id") == stream_id)
+
+
+def _sums_per_stream(*counts: DataFrame) -> DataFrame:
+    rows = stack(counts)
+    sums = {name: f"sum({name})" for name in rows.columns if name != "stream_id"}
+    return aggregate(rows, ["stream_id"], **sums)

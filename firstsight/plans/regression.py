@@ -60,7 +60,7 @@ def recorded_suite(store: Store) -> DataFrame:
 def run_gate(
     store: Store, samples: DataFrame, base_rules: Sequence[Rule] = DEFAULT_RULES
 ) -> DataFrame:
-    """Publish the mismatches of all suites under ``base_rules``, and return the suites' verdicts."""
+    """Publish the mismatches of all suites under ``base_rules``, and return their verdicts."""
     mismatched = materialize(golden.mismatches(samples, Sanitizer(base_rules)))
     results = {MISMATCHES: mismatched, VERDICTS: golden.suite_verdicts(samples, mismatched)}
     return store.update(lambda _: Changes(replace=results)).read(VERDICTS)

@@ -37,7 +37,7 @@ def write_compression_report(
     base_rules: Sequence[Rule] = DEFAULT_RULES,
     top: int = TOP_PATTERNS,
 ) -> Snapshot:
-    """Publish the totals, the ``top`` patterns and the rules' hit rates, from one sanitizing pass."""
+    """Publish the totals, the ``top`` patterns and the rules' hit rates, sanitizing only once."""
     sanitized = Sanitizer(base_rules).apply(export_messages(exports)).drop("rules_applied")
     messages, unreadable = side_by_side(
         store.spark, materialize, [sanitized, unreadable_exports(exports)]
@@ -54,4 +54,5 @@ def write_compression_report(
 
 def set_unreadable_aside(store: Store, exports: DataFrame) -> Snapshot:
     """Keep the exports that give no messages, so that they can be exported again."""
-    return store.update(lambda _: Changes(replace={UNREADABLE_EXPORTS: unreadable_exports(exports)}))
+    changes = Changes(replace={UNREADABLE_EXPORTS: unreadable_exports(exports)})
+    return store.update(lambda _: changes)

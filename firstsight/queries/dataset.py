@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from firstsight.functions.rules import Rule
 from firstsight.operators.sanitize import Sanitizer, load_base_rules
 from firstsight.plans.detection import Detector
+from firstsight.scale import spread
 from firstsight.sources import tables
 from firstsight.sources.events import non_empty_events
 from firstsight.sources.exports import export_messages
 from firstsight.sources.store import Batch, Store
 from firstsight.sources.tables import Table
 
+_BATCH_BYTES_PER_CORE = 512 << 20
+
 
 @dataclass(frozen=True)
 class Dataset:
+    """The readers, sanitizers and scratch stores that the queries build from one folder."""
+
     spark: SparkSession
     folder: str
 
@@ -30,7 +35,15 @@ class Dataset:
 
     def scan(self, table: Table) -> DataFrame:
         """Read a table whose rows each take real work, such as decoding or sanitizing."""
-        return tables.spread(self.read(table))
+        return spread(self.read(table))
+
+    def stream(self, table: Table) -> DataFrame:
+        """Read a stored table in place as a stream, in micro-batches sized to the cluster."""
+        cores = self.spark.sparkContext.defaultParallelism
+        # A stream cannot be given a single file, but it can be given a pattern that matches one.
+        pattern = f"{self.folder}/{{{table.name}.parquet}}"
+        rows = table.read_stream(self.spark, pattern, cores * _BATCH_BYTES_PER_CORE)
+        return spread(rows, sized_like=self.read(table))
 
     def events(self) -> DataFrame:
         return non_empty_events(self.scan(tables.LOG_EVENTS))

@@ -126,7 +126,7 @@ def alert_classification(
 
     The model is saved for scoring alerts later, and its held-out accuracy is logged.
     """
-    known = Dataset(spark, folder).read(STATE)
+    known = Dataset(spark, folder).scan(STATE)
     model = triage.TriageModel.train(known)
     model.save(model_location or scratch_folder(spark, "model"))
     predicted = model.predict(known)
@@ -182,6 +182,14 @@ def release_pattern_diff(spark: SparkSession, folder: str) -> DataFrame:
     return releases.pattern_diff(fingerprinted, data.read(DEPLOYMENTS))
 
 
+def post_deploy_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """The new patterns of each deployment's first half hour: where to look after a rollback."""
+    data = Dataset(spark, folder)
+    seen = state.sightings(data.stream_sanitizer().apply(data.events()))
+    new = state.only_new(seen, data.read(STATE))
+    return releases.soon_after_deployment(new, data.read(DEPLOYMENTS))
+
+
 def missed_captures(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fingerprints that never reached the mining queue."""
     data = Dataset(spark, folder)

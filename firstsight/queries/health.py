@@ -12,6 +12,11 @@ def error_alarm_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return alarms.error_transitions(Dataset(spark, folder).read(INVOCATIONS))
 
 
+def error_rate_alarm(spark: SparkSession, folder: str) -> DataFrame:
+    """The five-minute windows in which more than 5% of a handler's live runs failed."""
+    return alarms.high_error_rates(Dataset(spark, folder).read(INVOCATIONS))
+
+
 def duration_p99_alarm(spark: SparkSession, folder: str) -> DataFrame:
     """The windows in which the fingerprinter's p99 reached ten seconds twice in a row."""
     return alarms.slow_windows(Dataset(spark, folder).read(INVOCATIONS))
@@ -27,6 +32,11 @@ def dead_letter_depth_alarm(spark: SparkSession, folder: str) -> DataFrame:
     return alarms.backlog_periods(Dataset(spark, folder).read(INVOCATIONS))
 
 
+def dead_letter_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """What waits in each dead-letter queue, to decide whether a replay is worth it."""
+    return alarms.waiting_backlog(Dataset(spark, folder).read(INVOCATIONS))
+
+
 def canary_rollback_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each deployment's first five minutes in production call for a rollback."""
     data = Dataset(spark, folder)

@@ -10,10 +10,9 @@ from firstsight.learning.rule_learning import learn_rules, learning_report
 from firstsight.operators import patterns
 from firstsight.operators.profiles import rule_gain
 from firstsight.plans.backfill import replay_history
-from firstsight.plans.mining import PROFILE_GROWTH, Miner, merge_rules
+from firstsight.plans.mining import NEW_CLUSTERS, PROFILE_GROWTH, Miner, merge_rules
 from firstsight.queries.dataset import Dataset
-from firstsight.scale import aggregate, lookup
-from firstsight.session import materialize
+from firstsight.scale import lookup
 from firstsight.sources.tables import (
     DEPLOYMENTS,
     LOG_EVENTS,
@@ -26,7 +25,8 @@ from firstsight.sources.tables import (
 
 def mine_rules_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The daily job's report: what it embedded, clustered and learned in each waiting stream."""
-    return Miner(Dataset(spark, folder).store(PATTERNS, PROFILES)).run("all")
+    report = Miner(Dataset(spark, folder).store(PATTERNS, PROFILES)).run("all")
+    return report.drop("rules_generated")
 
 
 def embed_pending_patterns(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,19 +40,10 @@ def embed_pending_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_and_generate_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The pattern table after the clustering step, with the clusters that this run formed."""
-    data = Dataset(spark, folder)
-    store = data.store(PATTERNS, PROFILES)
-    Miner(store).run("cluster")
-    after = store.read(PATTERNS).select("pattern_id", "stream_id", "status", "cluster_id")
-    member = [*samples.CLUSTER, "pattern_id"]
-    joined = materialize(
-        after.select(*member).dropna().join(data.read(PATTERNS), member, "left_anti")
-    )
-    formed = aggregate(
-        joined, samples.CLUSTER, first_member="min(pattern_id)", cluster_size="count(*)"
-    )
-    described = lookup(joined, formed, samples.CLUSTER, "pattern_id").drop("cluster_id")
-    return after.join(described, ["pattern_id", "stream_id"], "left")
+    published = Miner(Dataset(spark, folder).store(PATTERNS, PROFILES)).cluster()
+    after = published.read(PATTERNS).select("pattern_id", "stream_id", "status", "cluster_id")
+    described = lookup(after, published.read(NEW_CLUSTERS), samples.CLUSTER, "pattern_id", "left")
+    return described.select(*after.columns, "first_member", "cluster_size")
 
 
 def cluster_prompt_samples(spark: SparkSession, folder: str) -> DataFrame:

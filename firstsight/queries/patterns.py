@@ -83,7 +83,7 @@ def similar_search(spark: SparkSession, folder: str) -> DataFrame:
 def similar_search_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Answers to the search requests from a hash index, which spares most comparisons."""
     searches = search.search_requests(Dataset(spark, folder).read(STORE_REQUESTS))
-    hits = search.SearchIndex(_with_vectors(spark, folder)).search(searches)
+    hits = search.SearchIndex.build(_with_vectors(spark, folder)).search(searches)
     return hits.select("request_id", "pattern_id", "score", "rank")
 
 

@@ -16,7 +16,7 @@ def sanitize_base(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sanitize_by_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Every event's pattern under its log group's profile. Unusable rules are logged and skipped."""
+    """Every event's pattern under its log group's profile. Unusable rules are only logged."""
     data = Dataset(spark, folder)
     profiles.log_unusable_rules(data.read(PROFILES))
     sanitized = data.stream_sanitizer().apply(data.events())

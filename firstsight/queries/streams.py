@@ -1,8 +1,11 @@
-"""The streaming jobs, run as backfills over stored tables. Each returns its final output."""
+"""The streaming jobs, run as backfills over stored tables. Each returns its final output.
+
+Jobs whose result does not depend on the order of arrival read the table in place. The others are
+fed oldest rows first, and are stopped and resumed on the way.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +19,7 @@ from firstsight.session import scratch_folder
 from firstsight.sources.store import Changes
 from firstsight.sources.tables import INVOCATIONS, LOG_ENVELOPES, LOG_EVENTS, PROFILES, STATE, Table
 from firstsight.streaming import alarms, fingerprints, lifetimes
-from firstsight.streaming.runner import Inbox, append_files, replay
+from firstsight.streaming.runner import Inbox, append_files, drain, replay
 
 PROFILES_PUBLISHED_AT = datetime(2026, 3, 9, tzinfo=UTC)
 
@@ -26,7 +29,7 @@ def detect_new_patterns_stream(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     detector = data.detector(STATE)
     replay(
-        data.scan(LOG_ENVELOPES),
+        data.read(LOG_ENVELOPES),
         LOG_ENVELOPES,
         "received_at",
         lambda deliveries: fingerprints.detect_continuously(deliveries, detector),
@@ -40,30 +43,23 @@ def detect_new_patterns_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every event that passes the filters with its pattern, as the stream appended them."""
     data = Dataset(spark, folder)
-    return _appended(
-        data,
-        fingerprints.FINGERPRINTED_EVENTS,
-        lambda lines: fingerprints.fingerprinted_events(lines, data.stream_sanitizer()),
-    )
+    events = fingerprints.fingerprinted_events(data.stream(LOG_EVENTS), data.stream_sanitizer())
+    return _appended(events, fingerprints.FINGERPRINTED_EVENTS)
 
 
 def stream_first_sight_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The one alert that the stream raised for each pattern it had never seen."""
     data = Dataset(spark, folder)
-    return _appended(
-        data,
-        fingerprints.FIRST_SIGHTS,
-        lambda lines: fingerprints.first_sights(lines, data.stream_sanitizer(), data.read(STATE)),
-    )
+    lines, known = data.stream(LOG_EVENTS), data.read(STATE)
+    alerts = fingerprints.first_sights(lines, data.stream_sanitizer(), known)
+    return _appended(alerts, fingerprints.FIRST_SIGHTS)
 
 
 def stream_running_state(spark: SparkSession, folder: str) -> DataFrame:
     """The live first-seen, last-seen and count figures after all events."""
     data = Dataset(spark, folder)
     store = data.store()
-    _replay_events(
-        data, lambda lines: fingerprints.keep_running_state(lines, data.stream_sanitizer(), store)
-    )
+    drain(fingerprints.keep_running_state(data.stream(LOG_EVENTS), data.stream_sanitizer(), store))
     return store.read(fingerprints.RUNNING_STATE)
 
 
@@ -75,8 +71,11 @@ def stream_realert_after_expiry(
     """Every alert, with its lifetime, when patterns are forgotten some time after alerting."""
     data = Dataset(spark, folder)
     store, sanitizer = data.store(), data.stream_sanitizer()
-    _replay_events(
-        data, lambda lines: lifetimes.track_lifetimes(lines, sanitizer, store, time_to_live)
+    replay(
+        data.read(LOG_EVENTS),
+        LOG_EVENTS,
+        "ingested_at",
+        lambda lines: lifetimes.track_lifetimes(lines, sanitizer, store, time_to_live),
     )
     final = store.latest()
     return final.read(lifetimes.EXPIRED_LIFETIMES).union(final.read(lifetimes.OPEN_LIFETIMES))
@@ -87,7 +86,7 @@ def stream_profile_refresh(
 ) -> DataFrame:
     """Each log group's patterns before and after the profiles are published to a running stream."""
     data = Dataset(spark, folder)
-    store, inbox, lines = data.store(), Inbox.open(spark, LOG_EVENTS), data.scan(LOG_EVENTS)
+    store, inbox, lines = data.store(), Inbox.open(spark, LOG_EVENTS), data.read(LOG_EVENTS)
     running = fingerprints.count_with_live_profiles(inbox.stream(), store, data.base_rules).start()
     try:
         inbox.deliver(lines.filter(F.col("ingested_at") < published_at))
@@ -110,20 +109,12 @@ def stream_error_alarm(spark: SparkSession, folder: str) -> DataFrame:
     """The five-minute windows in which a handler failed five or more times."""
     data = Dataset(spark, folder)
     store = data.store()
-    replay(
-        data.read(INVOCATIONS),
-        INVOCATIONS,
-        "started_at",
-        lambda invocations: alarms.raise_error_alarms(invocations, store),
-    )
+    drain(alarms.raise_error_alarms(data.stream(INVOCATIONS), store))
     return store.read(alarms.ERROR_ALARMS)
 
 
-def _replay_events(data: Dataset, job: Callable) -> None:
-    replay(data.scan(LOG_EVENTS), LOG_EVENTS, "ingested_at", job)
-
-
-def _appended(data: Dataset, table: Table, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    output, progress = (scratch_folder(data.spark, purpose) for purpose in (table.name, "progress"))
-    _replay_events(data, lambda lines: append_files(transform(lines), output, progress))
-    return table.read(data.spark, output)
+def _appended(stream: DataFrame, table: Table) -> DataFrame:
+    spark = stream.sparkSession
+    output = scratch_folder(spark, table.name)
+    drain(append_files(stream, output, scratch_folder(spark, "progress")))
+    return table.read(spark, output)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -13,9 +15,15 @@ from firstsight.session import materialize
 MAX_SHIPPED_BYTES = 32 << 20
 
 _PEEK_ROWS = 1000
+# Into how many pieces a hot key is split: by ``salted_join``, and by ``lookup``.
 _COPY_SALTS = 64
 _LOOKUP_SALTS = 4096
 
+# Compressed input that is worth a task of its own when every row takes real work.
+_BYTES_PER_TASK = 128 << 10
+# With this much input per core, Spark's own splitting by size keeps all cores busy.
+_AMPLE_BYTES_PER_CORE = 64 << 20
+
 
 def collect_if_small(rows: DataFrame, max_bytes: int = MAX_SHIPPED_BYTES) -> list[Row] | None:
     """All rows if they take at most ``max_bytes`` as JSON, otherwise None.
@@ -30,6 +38,30 @@ def collect_if_small(rows: DataFrame, max_bytes: int = MAX_SHIPPED_BYTES) -> lis
     return rows.collect() if rows.selectExpr(f"sum({width})").first()[0] <= max_bytes else None
 
 
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Give every core work when the rows come from a few small files; otherwise add no shuffle.
+
+    A stream has no size of its own, so it needs the table that it is ``sized_like``.
+    """
+    table = rows if sized_like is None else sized_like
+    tasks = _tasks_if_small(table)
+    return rows.repartition(tasks) if tasks and tasks > len(table.inputFiles()) else rows
+
+
+def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle groups of bounded size together, for work on them that is heavy for its bytes.
+
+    Adaptive execution would merge a small shuffle into one task, so its tasks are counted here.
+    """
+    tasks = _tasks_if_small(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def stack(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all parts, with null in the columns that a part lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that the optimizer cannot copy into the filters and joins that use it."""
     return rows.withColumn(name, F.explode(F.array(costly)))
@@ -127,7 +159,18 @@ def with_position(
     )
 
 
+def _tasks_if_small(rows: DataFrame) -> int | None:
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
+    if size >= cores * _AMPLE_BYTES_PER_CORE:
+        return None
+    return min(cores, math.ceil(size / _BYTES_PER_TASK))
+
+
 def _will_be_broadcast(side: DataFrame) -> bool:
     """Whether Spark's own size check passes. Such a join has no shuffle, so it needs no salt."""
-    limit = side.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(side) <= side.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows. It only chooses between plans with equal results."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from firstsight.sources.files import Location
+from firstsight.sources.files import TemporaryFolder
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -30,6 +31,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,9 +45,22 @@ def build_session(
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = Location(spark, _shared_folder(spark))
-    return str(folder.make_temporary_child(f"{purpose}-{uuid.uuid4().hex}"))
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It lasts as long as the enclosing ``scratch_scope``, or outside of one as the application.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark), purpose)
+    if cleanups := _cleanups.get():
+        cleanups.callback(folder.remove)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that a long run piles up none."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -62,7 +78,10 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def side_by_side(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run one independent Spark action per item at the same time, in the caller's job group."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstsight.functions.batches import with_columns
 from firstsight.scale import aggregate, lookup, with_position
 from firstsight.session import materialize
-from firstsight.similarity import tiles
+from firstsight.similarity import cells, tiles
 from firstsight.similarity.components import connected_components
 from firstsight.similarity.pairs import (
     BUCKET_ROWS,
@@ -27,22 +28,29 @@ from firstsight.similarity.pairs import (
     as_points,
     in_buckets,
 )
-from firstsight.similarity.tiles import BLOCK_ROWS, Tile, with_columns
+from firstsight.similarity.tiles import BLOCK_ROWS, Tile
 
 NOISE = -1
+DEFAULT_MIN_POINTS = 2
 SWEEP_PERCENTS = (5, 10, 15, 20, 25)
 
 _POINT = ["stream_id", "id"]
 
 
 def with_clusters(
-    patterns: DataFrame, eps: float = DEFAULT_EPS, block_rows: int = BLOCK_ROWS
+    patterns: DataFrame,
+    eps: float = DEFAULT_EPS,
+    min_points: int = DEFAULT_MIN_POINTS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add each pattern's cluster within its stream, as ``first_member`` and ``cluster_size``.
 
-    A cluster is two or more patterns connected by steps of at most ``eps``, which is DBSCAN with a
-    minimum of two points. Both columns are null for noise.
+    Both are null for noise. With the default minimum of two points, a cluster is simply two or more
+    patterns connected by steps of at most ``eps``, and no neighbours need to be counted.
     """
+    if min_points != DEFAULT_MIN_POINTS:
+        labelled = dense_clusters(patterns, min_points, eps, block_rows)
+        return _with_cluster_facts(patterns, labelled.filter(F.col("label") != NOISE), "label")
     groups = linked_groups(as_points(patterns, eps), STREAM_SCOPE, block_rows)
     return groups.selectExpr(
         *patterns.columns,
@@ -51,11 +59,25 @@ def with_clusters(
     )
 
 
+def with_hashed_clusters(
+    patterns: DataFrame,
+    eps: float = DEFAULT_EPS,
+    recall: float = DEFAULT_RECALL,
+    bucket_rows: int = BUCKET_ROWS,
+) -> DataFrame:
+    """Like ``with_clusters``, for streams with so many unrelated patterns that it costs too much.
+
+    Links are found by hashing, so a cluster may come apart, but two are never joined.
+    """
+    roots = _hashed_roots(patterns, ["stream_id"], eps, recall, bucket_rows)
+    return _with_cluster_facts(patterns, roots, "root")
+
+
 def labelled_clusters(
     patterns: DataFrame, eps: float = DEFAULT_EPS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Like ``with_clusters``, with each stream's clusters numbered from 0 and noise labelled -1."""
-    clustered = with_clusters(patterns.select(*VECTOR_COLUMNS), eps, block_rows)
+    clustered = with_clusters(patterns.select(*VECTOR_COLUMNS), eps, block_rows=block_rows)
     members = materialize(
         clustered.selectExpr("pattern_id", "stream_id", "first_member AS root", "cluster_size")
     )
@@ -130,10 +152,7 @@ def groups_across_streams(
     Every link is true, so a group may come apart but two are never joined. ``group_id`` is the
     least pattern id of the group.
     """
-    points = as_points(patterns.select("pattern_id", "embedding"), eps).drop("pattern_id")
-    hashed = in_buckets(points, eps, recall, bucket_rows).drop("earlier_buckets")
-    links = linked_groups(hashed, BUCKET_SCOPE, BLOCK_ROWS).filter("id != root")
-    roots = connected_components(links, ["dimension"]).withColumnRenamed("id", "pattern_id")
+    roots = _hashed_roots(patterns, [], eps, recall, bucket_rows)
     members = materialize(
         patterns.join(roots, "pattern_id", "left").selectExpr(
             "pattern_id", "stream_id", "coalesce(root, pattern_id) AS group_id"
@@ -172,9 +191,10 @@ def _group_crowded(points: DataFrame, scope: Sequence[str], block_rows: int) ->
         yield links.filter(matched)
 
     distinct = _fold_copies(points, scope)
-    routed = tiles.route(distinct.drop("digest", "weight"), scope, block_rows, links_only=True)
+    routed = cells.route(distinct.drop("digest", "weight"), scope, block_rows, links_only=True)
     to_seeds = routed.filter("NOT visitor").selectExpr(*scope, "id", "seed AS root").dropna()
-    in_tiles = tiles.scan(tiles.cut(routed, scope, block_rows), scope, link, to_seeds.schema.toDDL())
+    cut = tiles.cut(routed, scope, block_rows)
+    in_tiles = tiles.scan(cut, scope, link, to_seeds.schema.toDDL())
     roots = connected_components(in_tiles.union(to_seeds), scope)
     rooted = materialize(distinct.join(roots, [*scope, "id"]).drop("id", "embedding"))
     sizes = aggregate(rooted, [*scope, "root"], members="sum(weight)")
@@ -203,7 +223,7 @@ def _contacts(points: DataFrame, min_points: int, block_rows: int) -> DataFrame:
         counted = with_columns(names, neighbours=neighbours, partner=pa.nulls(len(ids), ids.type))
         yield counted.filter(neighbours > 0)
 
-    cut = tiles.all_tiles(points.drop("digest"), STREAM_SCOPE, block_rows)
+    cut = cells.all_tiles(points.drop("digest"), STREAM_SCOPE, block_rows)
     schema = "stream_id string, id string, neighbours bigint, partner string"
     return tiles.scan(cut, STREAM_SCOPE, count, schema)
 
@@ -222,6 +242,25 @@ def _with_digest(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "unhex(sha2(embedding, 256)) AS digest")
 
 
+def _hashed_roots(
+    patterns: DataFrame, within: Sequence[str], eps: float, recall: float, bucket_rows: int
+) -> DataFrame:
+    """The patterns that are linked in some bucket, with the least id of their group as ``root``."""
+    points = as_points(patterns.select("pattern_id", "embedding", *within), eps).drop("pattern_id")
+    hashed = in_buckets(points, eps, recall, bucket_rows).drop("earlier_buckets")
+    links = linked_groups(hashed, [*within, *BUCKET_SCOPE], BLOCK_ROWS).filter("id != root")
+    return connected_components(links, [*within, "dimension"]).withColumnRenamed("id", "pattern_id")
+
+
+def _with_cluster_facts(patterns: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    """Add ``first_member`` and ``cluster_size``, given the column that names members' clusters."""
+    cluster = ["stream_id", name]
+    members = materialize(members.select("pattern_id", *cluster))
+    facts = aggregate(members, cluster, first_member="min(pattern_id)", cluster_size="count(*)")
+    described = lookup(members, facts, cluster, "pattern_id").drop(name)
+    return patterns.join(described, ["pattern_id", "stream_id"], "left")
+
+
 def _with_labels(members: DataFrame, spread_by: str) -> DataFrame:
     """Number each stream's roots from 0, and give every member the ``label`` of its root."""
     roots = members.select("stream_id", "root").dropna().distinct()

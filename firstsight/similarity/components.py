@@ -66,7 +66,8 @@ def _move_end(links: DataFrame, hubs: DataFrame, scope: list[str]) -> DataFrame:
 
 
 def _undirected(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return links.selectExpr(*scope, "greatest(id, root) AS id", "least(id, root) AS root").distinct()
+    ordered = links.selectExpr(*scope, "greatest(id, root) AS id", "least(id, root) AS root")
+    return ordered.distinct()
 
 
 def _resolve_in_task(links: pa.Table) -> pa.Table:

@@ -1,9 +1,13 @@
-"""Locality-sensitive hashing by random hyperplanes (Charikar, 2002)."""
+"""Locality-sensitive hashing by random hyperplanes (Charikar, 2002).
+
+Two vectors lie on the same side of a random plane with chance 1 - angle / pi, so similar ones tend
+to share a bucket. Searches probe several buckets per table (Lv et al., 2007).
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,14 +16,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from firstsight.functions.batches import rows_by_value
 from firstsight.functions.vectors import unit_matrix
 
+# A search for matches weaker than this would probe most buckets, so it reads one whole table.
+MIN_PROBED_SIMILARITY = 0.6
+
 _ROWS_AT_A_TIME = 1024
+_BUCKET_LISTS = pa.list_(pa.int64())
 
 
 @dataclass(frozen=True)
 class Hyperplanes:
-    """``tables`` hash tables, in each of which the sides of ``bits`` planes name a bucket."""
+    """``tables`` hash tables, in each of which the sides of ``bits`` planes name a bucket.
+
+    Bucket numbers of different tables or dimensions never coincide.
+    """
 
     tables: int
     bits: int
@@ -34,63 +46,66 @@ class Hyperplanes:
         return cls(math.ceil(math.log1p(-recall) / math.log1p(-same_bucket)), bits)
 
     def buckets(self, embedding: Column | str) -> Column:
-        """An embedding's bucket in every table. Numbers of different tables never coincide."""
+        """An embedding's bucket in every table."""
 
         def assign(embeddings: pa.Array) -> pa.Array:
-            return self._per_row(embeddings, lambda _, heights: self._codes(heights))
+            buckets = np.empty((len(embeddings), self.tables), np.int64)
+            for rows, own_buckets, _ in self._project(embeddings):
+                buckets[rows] = own_buckets
+            return pa.array(list(buckets), _BUCKET_LISTS)
 
         return F.arrow_udf(assign, "array<bigint>")(embedding)
 
     def probes(self, embedding: str, min_similarity: str, recall: float) -> Column:
-        """The buckets to look in so that a match is found with a chance of at least ``recall``.
-
-        A match most likely lies on the other side of the planes that the embedding is closest to.
-        In each table, both sides of such planes are probed until the rest are safe enough.
-        """
-        needed_per_table = 1 - (1 - recall) ** (1 / self.tables)
-
-        def widen(heights: np.ndarray, similarity: np.ndarray) -> list[np.ndarray]:
-            certainty = similarity / np.sqrt(np.maximum(1 - similarity**2, 1e-12))
-            margin = abs(heights) * certainty[:, None, None] / math.sqrt(2)
-            same_side = 1 - np.vectorize(math.erfc, otypes="d")(margin) / 2
-            same_side = same_side.reshape(len(heights) * self.tables, self.bits)
-            safest_first = np.argsort(-same_side)
-            all_same = np.cumprod(np.take_along_axis(same_side, safest_first, 1), 1)
-
-            codes, origin = self._codes(heights).ravel(), np.arange(len(same_side))
-            for place in range(self.bits):
-                unsafe = all_same[origin, place] < needed_per_table
-                codes = np.append(codes, codes[unsafe] ^ (1 << safest_first[origin[unsafe], place]))
-                origin = np.append(origin, origin[unsafe])
-            ends = np.cumsum(np.bincount(origin // self.tables))
-            return np.split(codes[np.argsort(origin)], ends[:-1])
+        """The buckets to look in so that a match is found with a chance of at least ``recall``."""
+        recall_per_table = 1 - (1 - recall) ** (1 / self.tables)
+
+        def around(own_buckets: np.ndarray, heights: np.ndarray, similarity: float) -> np.ndarray:
+            if similarity < MIN_PROBED_SIMILARITY:
+                return own_buckets[0] ^ np.arange(1 << self.bits)
+            return np.concatenate(
+                [
+                    _neighbourhood(bucket, _same_side_chances(above, similarity), recall_per_table)
+                    for bucket, above in zip(own_buckets, heights)
+                ]
+            )
 
         def assign(embeddings: pa.Array, thresholds: pa.Array) -> pa.Array:
-            wanted = np.minimum(thresholds.to_numpy(), 1)
-            return self._per_row(embeddings, lambda rows, heights: widen(heights, wanted[rows]))
+            probed, wanted = [None] * len(embeddings), thresholds.to_pylist()
+            for projected in self._project(embeddings):
+                for row, own_buckets, heights in zip(*projected):
+                    probed[row] = around(own_buckets, heights, min(wanted[row], 1))
+            return pa.array(probed, _BUCKET_LISTS)
 
         return F.arrow_udf(assign, "array<bigint>")(embedding, min_similarity)
 
-    def _per_row(
-        self, embeddings: pa.Array, buckets_of: Callable[[np.ndarray, np.ndarray], Iterable]
-    ) -> pa.Array:
-        """Call ``buckets_of(rows, their heights above the planes)`` on rows of one dimension."""
-        result = [None] * len(embeddings)
-        sizes = pc.binary_length(embeddings).to_numpy()
-        for size in np.unique(sizes):
-            shape = (size // 4, self.tables, self.bits)
-            planes = np.random.default_rng(self.seed).standard_normal(shape)
-            alike = np.flatnonzero(sizes == size)
+    def _project(self, embeddings: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """Some rows at a time: their numbers, their buckets, and their heights above the planes."""
+        for size, alike in rows_by_value(pc.binary_length(embeddings)):
+            dimension = size // 4
+            # This generator's numbers are the same in every NumPy version, as a saved index needs.
+            planes = np.random.RandomState(self.seed).randn(dimension, self.tables, self.bits)
+            first_buckets = (dimension * self.tables + np.arange(self.tables)) << self.bits
             for rows in np.array_split(alike, math.ceil(len(alike) / _ROWS_AT_A_TIME)):
                 heights = np.tensordot(unit_matrix(embeddings.take(rows)), planes, 1)
-                for row, buckets in zip(rows, buckets_of(rows, heights)):
-                    result[row] = buckets
-        return pa.array(result, pa.list_(pa.int64()))
-
-    def _codes(self, heights: np.ndarray) -> np.ndarray:
-        return (heights > 0) @ (1 << np.arange(self.bits)) + (np.arange(self.tables) << self.bits)
+                yield rows, first_buckets + (heights > 0) @ (1 << np.arange(self.bits)), heights
 
 
 def bits_for(rows: int, bucket_rows: int) -> int:
     """The number of planes that cuts ``rows`` into buckets of about ``bucket_rows``."""
     return math.ceil(math.log2(max(rows / bucket_rows, 1)))
+
+
+def _same_side_chances(heights: np.ndarray, similarity: float) -> np.ndarray:
+    """Per plane, the chance that a vector of that similarity lies on the same side of it."""
+    certainty = similarity / math.sqrt(2 * max(1 - similarity**2, 1e-12))
+    return np.array([1 - math.erfc(abs(height) * certainty) / 2 for height in heights])
+
+
+def _neighbourhood(bucket: int, same_side: np.ndarray, recall: float) -> np.ndarray:
+    """Trust the safest planes while together they keep ``recall``; try both sides of the rest."""
+    safest_first = np.argsort(-same_side)
+    buckets = np.array([bucket])
+    for plane in safest_first[np.cumprod(same_side[safest_first]) < recall]:
+        buckets = np.append(buckets, buckets ^ (1 << plane))
+    return buckets

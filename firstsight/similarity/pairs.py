@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from firstsight.functions.vectors import dimension_of
 from firstsight.session import materialize
+from firstsight.similarity.cells import all_tiles
 from firstsight.similarity.hashing import Hyperplanes, bits_for
-from firstsight.similarity.tiles import BLOCK_ROWS, Tile, all_tiles, scan
+from firstsight.similarity.tiles import BLOCK_ROWS, Tile, scan
 
 # The cosine distance up to which two patterns count as alike.
 DEFAULT_EPS = 0.15
@@ -23,6 +24,8 @@ VECTOR_COLUMNS = ["pattern_id", "stream_id", "embedding"]
 STREAM_SCOPE = ["stream_id", "dimension", "min_similarity"]
 BUCKET_SCOPE = ["bucket", "dimension", "min_similarity"]
 
+_PAIR = "pattern_a string, pattern_b string, stream_a string, stream_b string, similarity double"
+
 
 def pairs_within_streams(
     patterns: DataFrame, eps: float = DEFAULT_EPS, block_rows: int = BLOCK_ROWS
@@ -77,8 +80,7 @@ def _points(patterns: DataFrame, eps: float) -> DataFrame:
 
 
 def _pairs(points: DataFrame, scope: Sequence[str], block_rows: int) -> DataFrame:
-    schema = "pattern_a string, pattern_b string, stream_a string, stream_b string, similarity double"
-    return scan(all_tiles(points, scope, block_rows), scope, _list_pairs, schema)
+    return scan(all_tiles(points, scope, block_rows), scope, _list_pairs, _PAIR)
 
 
 def _list_pairs(tile: Tile) -> Iterator[pa.Table]:

@@ -1,16 +1,22 @@
-"""Answer search requests with the most similar stored patterns."""
+"""Answer search requests with the most similar stored patterns.
+
+A stored pattern is filed under a ``bucket``, and a search is compared with the ``buckets`` that it
+names. For exact search there is one bucket per dimension; an index has many small ones.
+"""
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from firstsight.functions.batches import rows_by_value, true_cells
 from firstsight.functions.vectors import dimension_of, encode_vector, is_usable_vector, unit_matrix
 from firstsight.scale import MAX_SHIPPED_BYTES, aggregate, collect_if_small
 from firstsight.session import materialize
@@ -18,6 +24,7 @@ from firstsight.similarity import tiles
 from firstsight.similarity.hashing import Hyperplanes, bits_for
 from firstsight.similarity.pairs import DEFAULT_RECALL, VECTOR_COLUMNS
 from firstsight.similarity.tiles import BLOCK_ROWS, STRIP_ROWS, Tile
+from firstsight.sources.files import Location
 
 DEFAULT_TOP_K = 10
 DEFAULT_MIN_SCORE = 0.85
@@ -26,9 +33,9 @@ TIE = 1e-12
 
 INDEX_TABLES = 4
 INDEX_BUCKET_ROWS = 1024
-# A request for matches weaker than this would probe most buckets, so it scans instead.
-MIN_INDEXED_SCORE = 0.6
 
+# Up to this many wanted buckets become a filter, by which Parquet skips the rest of an index.
+_MAX_LISTED_BUCKETS = 1000
 _HIT = "request_id bigint, top_k int, pattern_id string, stream_id string, score double"
 
 
@@ -48,24 +55,37 @@ def search_requests(requests: DataFrame) -> DataFrame:
 def exact_search(
     patterns: DataFrame, searches: DataFrame, max_shipped_bytes: int = MAX_SHIPPED_BYTES
 ) -> DataFrame:
-    """Each search's ``top_k`` patterns with a score of at least its ``min_score``, ranked from 1.
-
-    Searches that are measured to be few travel to the patterns, which are then read once and never
-    shuffled. Otherwise both sides meet in tiles. Either way a task passes on only its own best.
-    """
-    return _ranked(_scan(patterns, searches, max_shipped_bytes))
+    """Each search's ``top_k`` patterns with a score of at least ``min_score``, ranked from 1."""
+    entries = patterns.select(*VECTOR_COLUMNS, dimension_of("embedding").alias("bucket"))
+    searches = searches.withColumn("buckets", F.array(dimension_of("embedding")))
+    return _ranked(_candidates(entries, searches, max_shipped_bytes))
 
 
+@dataclass(frozen=True)
 class SearchIndex:
-    """A table of patterns sorted by hash bucket, built once for any number of searches."""
+    """Patterns filed under their hash buckets, so that a search is compared with few of them."""
+
+    planes: Hyperplanes
+    entries: DataFrame
+
+    @classmethod
+    def build(cls, patterns: DataFrame, bucket_rows: int = INDEX_BUCKET_ROWS) -> SearchIndex:
+        """Index usable embeddings. Until it is saved, every search hashes them anew."""
+        planes = Hyperplanes(INDEX_TABLES, bits_for(patterns.count(), bucket_rows))
+        bucket = F.explode(planes.buckets("embedding")).alias("bucket")
+        return cls(planes, patterns.select(*VECTOR_COLUMNS, bucket).sortWithinPartitions("bucket"))
 
-    def __init__(self, patterns: DataFrame, bucket_rows: int = INDEX_BUCKET_ROWS):
-        self._patterns = patterns.select(*VECTOR_COLUMNS)
-        self._planes = Hyperplanes(INDEX_TABLES, bits_for(patterns.count(), bucket_rows))
-        entries = self._patterns.withColumn("bucket", F.explode(self._planes.buckets("embedding")))
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> SearchIndex:
+        planes = (Location(spark, location) / "planes.json").require("search index").read_text()
+        return cls(Hyperplanes(**json.loads(planes)), spark.read.parquet(f"{location}/entries"))
+
+    def save(self, location: str) -> None:
+        """Write the index to a new folder, sorted by bucket so that searches can skip files."""
         # The id is part of the range, so that a crowded bucket is spread over several files.
-        order = ["bucket", "pattern_id"]
-        self._entries = materialize(entries.repartitionByRange(*order).sortWithinPartitions(*order))
+        self.entries.orderBy("bucket", "pattern_id").write.parquet(f"{location}/entries")
+        folder = Location(self.entries.sparkSession, location)
+        (folder / "planes.json").create(json.dumps(asdict(self.planes)))
 
     def search(
         self,
@@ -77,84 +97,58 @@ class SearchIndex:
 
         Scores are exact. A pattern right at ``min_score`` is found with chance ``recall``.
         """
-        selective = F.col("min_score") >= MIN_INDEXED_SCORE
-        probed = self._planes.probes("embedding", "min_score", recall)
-        probing = materialize(searches.filter(selective).withColumn("buckets", probed))
-        few = collect_if_small(probing, max_shipped_bytes)
-        hits = aggregate(
-            self._probe_in_tiles(probing) if few is None else self._probe_in_place(few),
-            ["request_id", "top_k", "pattern_id", "stream_id"],
-            score="max(score)",
-        )
-        broad = _scan(self._patterns, searches.filter(~selective), max_shipped_bytes)
-        return _ranked(hits.unionByName(broad))
-
-    def _probe_in_place(self, few: Sequence[Row]) -> DataFrame:
-        """Ship the searches to the index, which is then read without a shuffle."""
-        searches = pa.Table.from_pylist([row.asDict() | {"buckets": None} for row in few])
-        askers = defaultdict(list)
-        for number, row in enumerate(few):
-            for bucket in row.buckets:
-                askers[bucket, len(row.embedding)].append(number)
-
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for size, entries in _by_size(pa.table(batch)):
-                    entries = entries.sort_by([("bucket", "ascending"), ("pattern_id", "ascending")])
-                    runs = np.unique(entries["bucket"], return_index=True, return_counts=True)
-                    for bucket, start, length in zip(*runs):
-                        if asking := askers.get((bucket, size)):
-                            for hits in _best_hits(entries.slice(start, length), searches.take(asking)):
-                                yield from hits.to_batches()
-
-        return self._entries.mapInArrow(probe, _HIT)
-
-    def _probe_in_tiles(self, probing: DataFrame) -> DataFrame:
-        probes = probing.withColumn("bucket", F.explode("buckets")).drop("buckets")
-        return _meet_in_tiles(self._entries, probes, ["bucket"])
-
-
-def _scan(patterns: DataFrame, searches: DataFrame, max_shipped_bytes: int) -> DataFrame:
-    patterns = patterns.select(*VECTOR_COLUMNS)
+        probes = self.planes.probes("embedding", "min_score", recall)
+        hits = _candidates(self.entries, searches.withColumn("buckets", probes), max_shipped_bytes)
+        return _ranked(aggregate(hits, hits.drop("score").columns, score="max(score)"))
+
+
+def _candidates(entries: DataFrame, searches: DataFrame, max_shipped_bytes: int) -> DataFrame:
+    """Every batch's or tile's best hits for each search.
+
+    Searches that are measured to be few travel to the entries, which are then read once and never
+    shuffled. Otherwise both sides meet in tiles of bounded size.
+    """
     few = collect_if_small(searches, max_shipped_bytes)
     if few is None:
-        return _meet_in_tiles(patterns, materialize(searches), [])
-    by_size = {
-        size: pa.Table.from_pylist([row.asDict() for row in few if len(row.embedding) == size])
-        for size in {len(row.embedding) for row in few}
-    }
+        return _meet_in_tiles(entries, materialize(searches))
+    return _search_in_place(entries, few)
 
-    def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for size, stored in _by_size(pa.table(batch)):
-                if size in by_size:
-                    for hits in _best_hits(stored.sort_by("pattern_id"), by_size[size]):
-                        yield from hits.to_batches()
 
-    hits = patterns.mapInArrow(scan_batches, _HIT)
-    return hits if few else hits.limit(0)
+def _search_in_place(entries: DataFrame, few: Sequence[Row]) -> DataFrame:
+    searches = pa.Table.from_pylist([row.asDict() | {"buckets": None} for row in few])
+    searches_of_bucket = defaultdict(list)
+    for number, row in enumerate(few):
+        for bucket in row.buckets:
+            searches_of_bucket[bucket].append(number)
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, rows in rows_by_value(batch["bucket"]):
+                if asking := searches_of_bucket.get(bucket):
+                    stored = pa.table(batch.take(rows)).sort_by("pattern_id")
+                    for hits in _best_hits(stored, searches.take(asking)):
+                        yield from hits.to_batches()
 
-def _by_size(patterns: pa.Table) -> Iterator[tuple[int, pa.Table]]:
-    """The patterns of each embedding length, in bytes."""
-    sizes = pc.binary_length(patterns["embedding"]).to_numpy()
-    return ((size, patterns.filter(sizes == size)) for size in np.unique(sizes))
+    if 0 < len(searches_of_bucket) <= _MAX_LISTED_BUCKETS:
+        entries = entries.filter(f"bucket IN ({', '.join(map(str, searches_of_bucket))})")
+    return entries.mapInArrow(score, _HIT)
 
 
-def _meet_in_tiles(patterns: DataFrame, searches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    residents = patterns.selectExpr("*", "pattern_id AS id", "false AS visitor")
-    visitors = searches.selectExpr("*", "string(request_id) AS id", "true AS visitor")
-    both = residents.unionByName(visitors, allowMissingColumns=True).withColumns(
-        {"dimension": dimension_of("embedding"), "cell": F.lit(0), "settled": F.lit(True)}
+def _meet_in_tiles(entries: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each bucket is a settled cell: its patterns meet the searches, but not each other."""
+    residents = entries.selectExpr("*", "pattern_id AS id", "false AS visitor")
+    visitors = searches.selectExpr(
+        "*", "explode(buckets) AS bucket", "string(request_id) AS id", "true AS visitor"
     )
+    both = residents.unionByName(visitors.drop("buckets"), allowMissingColumns=True)
+    routed = both.withColumnRenamed("bucket", "cell").withColumn("settled", F.lit(True))
 
     def best_in_tile(tile: Tile) -> Iterator[pa.Table]:
         is_search = tile.column("visitor")
         if is_search.any() and not is_search.all():
             yield from _best_hits(tile.points.filter(~is_search), tile.points.filter(is_search))
 
-    scope = [*keys, "dimension"]
-    return tiles.scan(tiles.cut(both, scope, BLOCK_ROWS), scope, best_in_tile, _HIT)
+    return tiles.scan(tiles.cut(routed, [], BLOCK_ROWS), [], best_in_tile, _HIT)
 
 
 def _best_hits(patterns: pa.Table, searches: pa.Table) -> Iterator[pa.Table]:
@@ -162,11 +156,14 @@ def _best_hits(patterns: pa.Table, searches: pa.Table) -> Iterator[pa.Table]:
     stored = unit_matrix(patterns["embedding"])
     for start in range(0, len(searches), STRIP_ROWS):
         strip = searches.slice(start, STRIP_ROWS)
-        all_scores = unit_matrix(strip["embedding"]) @ stored.T
-        search, pattern = tiles.true_cells(all_scores >= strip["min_score"].to_numpy()[:, None])
-        pattern = pattern[np.lexsort((-all_scores[search, pattern], search))]
-        tier = np.cumsum(np.diff(all_scores[search, pattern], prepend=np.inf) < -TIE)
+        scores = unit_matrix(strip["embedding"]) @ stored.T
+        search, pattern = true_cells(scores >= strip["min_score"].to_numpy()[:, None])
+
+        # Within each search: by falling score, and by id among those whose scores are tied.
+        pattern = pattern[np.lexsort((-scores[search, pattern], search))]
+        tier = np.cumsum(np.diff(scores[search, pattern], prepend=np.inf) < -TIE)
         pattern = pattern[np.lexsort((pattern, tier, search))]
+
         place = np.arange(len(search)) - np.searchsorted(search, search)
         best = place < strip["top_k"].to_numpy()[search]
         search, pattern = search[best], pattern[best]
@@ -176,7 +173,7 @@ def _best_hits(patterns: pa.Table, searches: pa.Table) -> Iterator[pa.Table]:
                 "top_k": strip["top_k"].take(search).cast(pa.int32()),
                 "pattern_id": patterns["pattern_id"].take(pattern),
                 "stream_id": patterns["stream_id"].take(pattern),
-                "score": all_scores[search, pattern],
+                "score": scores[search, pattern],
             }
         )
 

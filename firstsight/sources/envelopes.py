@@ -22,6 +22,7 @@ ENVELOPE_FIELDS = (
 
 # Payloads can grow a hundredfold, so they are handed back to Spark in pieces of about this size.
 _INFLATED_BATCH_BYTES = 16 << 20
+_FAILURE = ["delivery_id", "received_at", "reason", "payload"]
 
 
 def open_envelopes(deliveries: DataFrame) -> DataFrame:
@@ -69,10 +70,22 @@ def envelope_entries(envelopes: DataFrame) -> DataFrame:
     return entries.select("*", "entry.*").drop("reason", "payload", "entries", "entry")
 
 
+def entries_and_failures(envelopes: DataFrame) -> DataFrame:
+    """Like ``envelope_entries``, plus a row with a ``failure`` for each unreadable delivery.
+
+    This lets one pass over the deliveries serve both the events and the dead letters.
+    """
+    rows = envelopes.selectExpr(
+        "*",
+        f"if(reason IS NULL, null, struct({', '.join(_FAILURE)})) AS failure",
+        "posexplode_outer(entries) AS (entry_pos, entry)",
+    ).filter("failure IS NOT NULL OR entry IS NOT NULL")
+    return rows.select("*", "entry.*").drop("reason", "payload", "entries", "entry")
+
+
 def unreadable_deliveries(envelopes: DataFrame) -> DataFrame:
     """Each delivery that could not be opened, once, with its untouched payload."""
-    failed = envelopes.filter("reason IS NOT NULL")
-    return aggregate(failed, ["delivery_id", "received_at", "reason", "payload"], copies="count(*)")
+    return aggregate(envelopes.filter("reason IS NOT NULL"), _FAILURE, copies="count(*)")
 
 
 def _inflate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

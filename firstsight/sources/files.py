@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -37,10 +39,6 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -69,11 +67,18 @@ class Location:
             raise
         return True
 
-    def make_temporary_child(self, name: str) -> Location:
-        """Make a new folder in this one. Only that new folder is removed when the JVM exits."""
-        child = self / name
-        if child.exists():
-            raise FileExistsError(str(child))
-        self._fs.mkdirs(child._path)
-        self._fs.deleteOnExit(child._path)
-        return child
+
+class TemporaryFolder(Location):
+    """A new folder with a random name. It is the only kind of location that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

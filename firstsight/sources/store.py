@@ -16,10 +16,10 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firstsight.session import scratch_folder, side_by_side
+from firstsight.scale import aggregate
+from firstsight.session import scratch_folder, scratch_scope, side_by_side
 from firstsight.sources.files import Location
 from firstsight.sources.tables import Table
 
@@ -74,6 +74,19 @@ class Snapshot:
         oldest, *later = (table.read(self.spark, folder) for folder in folders)
         return _overlay(oldest, _newest_per_key(later, table.key), table.key)
 
+    def read_keys(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows of a keyed table whose key is among the ``wanted`` ones.
+
+        Each folder is filtered before the folders are combined, so for a few keys the table is
+        only scanned and not shuffled.
+        """
+        self.tables_read.add(table)
+        layers = [
+            table.read(self.spark, folder).join(wanted, list(table.key), "left_semi")
+            for folder in self.folders_of(table)
+        ]
+        return _newest_per_key(layers, table.key) if layers else table.read(self.spark)
+
 
 class Store:
     """Versioned tables under one folder, on a file system whose renames are atomic."""
@@ -93,7 +106,8 @@ class Store:
     def as_of(self, version: int) -> Snapshot:
         if version == 0:
             return Snapshot(self.spark)
-        listing = json.loads((self._version_folder(version) / "tables.json").read_text())
+        folder = self._version_folder(version).require(f"version {version}")
+        listing = json.loads((folder / "tables.json").read_text())
         return Snapshot(self.spark, version, listing["folders"], listing["batches"])
 
     def read(self, table: Table) -> DataFrame:
@@ -112,13 +126,16 @@ class Store:
 
         A batch that was applied before changes nothing. If another writer changes a table that the
         plan read or replaces, the plan runs again on the newer version, three times at most.
+        Scratch tables that the plan makes are removed afterwards.
         """
         for attempt in range(1, MAX_ATTEMPTS + 1):
             base = self.latest()
             if batch and base.has_applied(batch):
+                logger.info("Skipping %s, which was applied before.", batch)
                 return base
             try:
-                return self._commit(base, plan(base), batch)
+                with scratch_scope():
+                    return self._commit(base, plan(base), batch)
             except VersionConflict as conflict:
                 logger.warning("Attempt %d of %d: %s", attempt, MAX_ATTEMPTS, conflict)
         raise VersionConflict(f"{self.root} changed during each of {MAX_ATTEMPTS} attempts")
@@ -218,6 +235,9 @@ def _overlay(older: DataFrame, newer: DataFrame, key: tuple[str, ...]) -> DataFr
 def _newest_per_key(layers: list[DataFrame], key: tuple[str, ...]) -> DataFrame:
     if len(layers) == 1:
         return layers[0]
-    aged = (rows.selectExpr(*key, "struct(*) AS row", f"{n} AS age") for n, rows in enumerate(layers))
-    newest = reduce(DataFrame.union, aged).groupBy(*key).agg(F.max_by("row", "age").alias("row"))
+    numbered = [
+        rows.selectExpr(*key, "struct(*) AS row", f"{number} AS layer")
+        for number, rows in enumerate(layers)
+    ]
+    newest = aggregate(reduce(DataFrame.union, numbered), key, row="max_by(row, layer)")
     return newest.select(*key, *(f"row.{name}" for name in layers[0].columns if name not in key))

@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firstsight.sources.files import Location
 
-# Compressed input that is worth a task of its own when every row goes through the rules.
-_BYTES_PER_TASK = 128 << 10
-# From this size on, a file has enough row groups for Spark to split it.
-_SPLITTABLE_BYTES = 128 << 20
-
 
 @dataclass(frozen=True)
 class Table:
@@ -99,17 +92,3 @@ PATTERNS = Table(
     " captured_at timestamp, status string, embedding binary, cluster_id string",
     key=("stream_id", "pattern_id"),
 )
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core work when the rows come from a few small files; otherwise add no shuffle."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores:
-        return rows
-    size = sum(Location(spark, unquote(file)).size() for file in files)
-    tasks = min(cores, math.ceil(size / _BYTES_PER_TASK))
-    if tasks <= len(files) or size >= cores * _SPLITTABLE_BYTES:
-        return rows
-    return rows.repartition(tasks)

@@ -45,4 +45,5 @@ def raise_error_alarms(
         runs="count(*)",
     )
     alarms = windows.filter(F.col("errors") >= threshold)
-    return upsert_changes(alarms.selectExpr("*", "window.start AS window_start"), store, ERROR_ALARMS)
+    alarms = alarms.withColumn("window_start", F.col("window.start"))
+    return upsert_changes(alarms, store, ERROR_ALARMS)

@@ -97,7 +97,7 @@ def detect_continuously(
     alert_output: str | None = None,
     name: str = "detection",
 ) -> DataStreamWriter:
-    """Run the batch detection job on every micro-batch. Streams of one store need distinct names."""
+    """Run the batch detection job on every micro-batch. A store's streams need distinct names."""
     return each_batch(
         deliveries,
         detector.store,

@@ -67,18 +67,22 @@ def advance(
         aggregate(events, ["fingerprint", F.unix_micros("ingested_at").alias("at")], n="count(*)")
     )
     expired = lifetimes.limit(0)
-    start, latest = arrivals.selectExpr("min(at)", "max(at)").first()
-    while start is not None:
-        clock = latest if span is None else min(start + span - 1, latest)
+    for start, clock in _stretches(arrivals, span):
         counted = _count_into(lifetimes, arrivals.filter(f"at BETWEEN {start} AND {clock}"))
         counted = materialize(counted.withColumn("expires_at", expires_at))
         has_ended = f"unix_micros(expires_at) <= {clock}"
         expired = expired.unionByName(counted.filter(has_ended))
         lifetimes = counted.filter(f"({has_ended}) IS NOT TRUE")
-        start = arrivals.filter(f"at > {clock}").selectExpr("min(at)").first()[0]
     return lifetimes, expired
 
 
+def _stretches(arrivals: DataFrame, span: int | None) -> list[tuple[int, int]]:
+    """The first and last arrival in each period of ``span`` that has any, oldest first."""
+    period = F.lit(0) if span is None else F.expr(f"at - pmod(at, {span})")
+    bounds = aggregate(arrivals, [period.alias("period")], first="min(at)", last="max(at)")
+    return sorted((row.first, row.last) for row in bounds.collect())
+
+
 def _count_into(lifetimes: DataFrame, arrivals: DataFrame) -> DataFrame:
     """An arrival ``joins`` its open lifetime if that has not ended; the others start a new one."""
     spans = lifetimes.select("fingerprint", "alerted_at", "expires_at")

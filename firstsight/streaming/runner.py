@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from firstsight.scale import spread
 from firstsight.session import scratch_folder
 from firstsight.sources.store import Batch, Changes, Snapshot, Store
 from firstsight.sources.tables import Table
@@ -99,7 +100,7 @@ class Inbox:
         return self.table.read_stream(self.spark, self.folder)
 
     def deliver(self, rows: DataFrame) -> None:
-        rows.write.parquet(self.folder, mode="append")
+        spread(rows).write.parquet(self.folder, mode="append")
 
 
 def replay(

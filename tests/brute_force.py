@@ -15,7 +15,7 @@ from tests.plain_tables import grouped, is_excluded, sanitize
 from tests.rows import at
 
 HEX_TOKEN = ("HEX_TOKEN", r"\b[0-9a-f]{8,}\b", "<HEX-TOKEN>", 0)
-REQUIRED = ["vpc_flow", "unauthorized", "mimecast", "api_error", "timestamp_parse", "dns", "ms_auth"]
+REQUIRED = "vpc_flow unauthorized mimecast api_error timestamp_parse dns ms_auth".split()
 
 
 def by_fingerprint(events):
@@ -39,7 +39,8 @@ def once_each(rows, key):
 
 
 def category(message):
-    matching = (name for name, words in CATEGORY_KEYWORDS if all(w in message.lower() for w in words))
+    text = message.lower()
+    matching = (name for name, words in CATEGORY_KEYWORDS if all(word in text for word in words))
     return next(matching, "other")
 
 
@@ -49,7 +50,8 @@ def ingest_envelopes(t):
             stamp = envelope.stamps[place]
             stamp = stamp if type(stamp) is int and abs(stamp) < 2**63 else None
             if not is_excluded(message):
-                yield row.delivery_id, place, envelope.log_group, envelope.log_stream, stamp, message
+                origin = envelope.log_group, envelope.log_stream
+                yield row.delivery_id, place, *origin, stamp, message
 
 
 def envelope_quarantine(t):
@@ -69,7 +71,8 @@ def sanitize_base(t):
 
 
 def sanitize_by_stream(t):
-    return [(e.id, t.version(e.group), e.sanitized, e.fingerprint, e.rules_applied) for e in t.events]
+    for e in t.events:
+        yield e.id, t.version(e.group), e.sanitized, e.fingerprint, e.rules_applied
 
 
 def profile_rules_load(t):
@@ -152,22 +155,49 @@ def fingerprint_events(t):
     for event in t.events:
         yield event.id, "ok", event.fingerprint, event.fingerprint not in seen, event.rules_applied
         seen.add(event.fingerprint)
-    yield from ((row.event_id, "skipped", None, False, None) for row in t.log_events if not row.message)
+    for row in t.log_events:
+        if not row.message:
+            yield row.event_id, "skipped", None, False, None
 
 
-def dead_letter_replay(t):
-    events = []
+def waiting_letters(t):
+    """Each run whose letter waits, with its (log group, message) pairs or None if unreadable."""
     for run in once_each(t.invocations, "invocation_id"):
         letter = run.dead_letter
         if not letter or not letter["queued_at"] or letter["removed_at"]:
             continue
-        body, found = plain.json_or_none(letter["body"], dict) or {}, []
-        if run.handler == "fingerprinter":
+        body, found = plain.json_or_none(letter["body"], dict), None
+        if run.handler == "fingerprinter" and body is not None:
             found = [(plain.as_text(body.get("logGroup")), plain.as_text(body.get("message")))]
-        elif run.handler == "ingestor" and isinstance(body.get("awslogs"), dict):
+        elif run.handler == "ingestor" and body and isinstance(body.get("awslogs"), dict):
             if envelope := plain.open_payload(body["awslogs"].get("data"))[1]:
-                found = [(envelope.log_group, m) for m in envelope.messages if not is_excluded(m)]
-        events += [t.event([letter["queued_at"]], group, text) for group, text in found if text]
+                found = [(envelope.log_group, message) for message in envelope.messages]
+        yield run, found
+
+
+def dead_letter_backlog(t):
+    queues = grouped(waiting_letters(t), lambda letter: (letter[0].environment, letter[0].handler))
+    for queue, letters in queues.items():
+        oldest = min(run.dead_letter["queued_at"] for run, _ in letters)
+        readable = [found for _, found in letters if found is not None]
+        yield *queue, len(letters), oldest, len(letters) - len(readable), sum(map(len, readable))
+
+
+def post_deploy_patterns(t):
+    for key, same in new_ones(t, t.events).items():
+        first, deployment = same[0], t.deployment_at(same[0].time)
+        if deployment and first.time - deployment.deployed_at < timedelta(minutes=30):
+            details = first.time, first.group, len(same), first.sanitized[:1024]
+            yield deployment.deploy_id, deployment.release_id, key, *details
+
+
+def dead_letter_replay(t):
+    events = [
+        t.event([run.dead_letter["queued_at"]], group, text)
+        for run, found in waiting_letters(t)
+        for group, text in found or []
+        if text and not (run.handler == "ingestor" and is_excluded(text))
+    ]
     for key, same in by_fingerprint(events).items():
         stored = t.known[key].occurrence_count if key in t.known else 0
         yield key, len(same), min(e.time for e in same), key not in t.known, len(same) + stored
@@ -261,7 +291,8 @@ def top_fingerprints_per_group(t):
     for group, events in by_group(e for e in t.events if not is_excluded(e.message)).items():
         top = sorted(by_fingerprint(events).items(), key=lambda item: -len(item[1]))[:5]
         for rank, (key, same) in enumerate(top, 1):
-            yield group, rank, key, len(same), 100 * len(same) / len(events), same[0].sanitized[:1024]
+            percent = 100 * len(same) / len(events)
+            yield group, rank, key, len(same), percent, same[0].sanitized[:1024]
 
 
 def compression_guard(t):
@@ -290,13 +321,17 @@ def golden_regression_gate(t):
     for suite, samples in grouped(t.golden_samples, lambda row: row.suite_id).items():
         of = grouped(samples, lambda row: row.category)
         thin = sorted(name for name in REQUIRED if len(of[name]) < 2)
-        flow, denied = (len({s.expected_fingerprint for s in of[name]} - {None}) for name in REQUIRED[:2])
-        passed = len(samples) == 50 and not failures[suite] and not thin and flow <= 3 and denied <= 1
+        flow, denied = (
+            len({s.expected_fingerprint for s in of[name]} - {None}) for name in REQUIRED[:2]
+        )
+        sound = not thin and flow <= 3 and denied <= 1
+        passed = len(samples) == 50 and not failures[suite] and sound
         yield suite, len(samples), failures[suite], thin, flow, denied, passed
 
 
 def writes(t, action):
-    requests = sorted(once_each(t.store_requests, "request_id"), key=lambda r: (r.requested_at, r.request_id))
+    requests = list(once_each(t.store_requests, "request_id"))
+    requests.sort(key=lambda r: (r.requested_at, r.request_id))
     return [r for r in requests if r.action == action and None not in (r.stream_id, r.pattern_id)]
 
 
@@ -360,7 +395,8 @@ def search_candidates(t):
     for r in once_each(t.store_requests, "request_id"):
         if r.action == "search" and plain.usable_vector(r.vector):
             query, least = plain.unit(r.vector), 0.85 if r.min_score is None else r.min_score
-            scored = [(sum(map(float.__mul__, u, query)), p) for u, p in stored if len(u) == len(query)]
+            alike = [(u, p) for u, p in stored if len(u) == len(query)]
+            scored = [(sum(map(float.__mul__, u, query)), p) for u, p in alike]
             ranked = sorted((hit for hit in scored if hit[0] >= least), key=cmp_to_key(compare))
             yield r.request_id, max(10 if r.top_k is None else r.top_k, 0), ranked
 

@@ -18,7 +18,7 @@ from tests.plain_tables import sanitize
 from tests.rows import at
 
 HOT = "/app/hot"
-GROUPS = [HOT, HOT, HOT, "/app/bare", "/App/Hot", "/app/no-base", "/app/broken", "/app/é😀", "", None]
+GROUPS = [HOT] * 3 + ["/app/bare", "/App/Hot", "/app/no-base", "/app/broken", "/app/é😀", "", None]
 NAN, INF = float("nan"), float("inf")
 
 KEYWORD_LINES = {
@@ -75,7 +75,9 @@ def stored(vector):
 
 
 def custom(name, pattern, replacement, flags=0, rule_name=None):
-    return dict(name=name, rule_name=rule_name, pattern=pattern, replacement=replacement, flags=flags)
+    return dict(
+        name=name, rule_name=rule_name, pattern=pattern, replacement=replacement, flags=flags
+    )
 
 
 def reply(name, pattern, replacement="<ID>", flags=0):
@@ -98,9 +100,11 @@ def write(folder):
 def _line(luck):
     return luck.choice(
         [
-            f"2026-03-02T10:00:{luck.randrange(60):02}.123Z pool drained at 10.0.0.{luck.randrange(9)}",
+            f"2026-03-02T10:00:{luck.randrange(60):02}.123Z pool drained"
+            f" at 10.0.0.{luck.randrange(9)}",
             f"2026-03-02 10:00:00,{luck.randrange(1000):03} pool drained at 10.0.1.1",
-            f"worker could not renew the lock on lease-{luck.getrandbits(40):010x}; batch abandoned",
+            f"worker could not renew the lock on lease-{luck.getrandbits(40):010x};"
+            " batch abandoned",
             f"attempt {luck.randrange(4)} of 5 for sess-{luck.getrandbits(32):08x}",
             luck.choice(list(KEYWORD_LINES.values())[:7]) % luck.randrange(5),
         ]
@@ -145,7 +149,9 @@ def log_envelopes(luck):
 
 def log_exports(luck):
     yield "export_id body"
-    mixed = [{"@message": a, "message": b} for a in (None, "", " ", 0, "a") for b in (None, "", " b ")]
+    mixed = [
+        {"@message": a, "message": b} for a in (None, "", " ", 0, "a") for b in (None, "", " b ")
+    ]
     bodies = [
         *["", "[]", "null", "{}", '{"@message":"a"}', '[{"@message":"a"},', '[{"@message":"a"}] x'],
         *['[{"@message":"a"},null]', '[{"@message":"a"},"b"]', '[[{"@message":"a"}]]', "[{}]"],

@@ -1,4 +1,4 @@
-"""The input tables as Python lists, with the basic notions spelled out row by row, without Spark."""
+"""The input tables as Python lists, and the basic notions spelled out row by row without Spark."""
 
 import base64
 import gzip
@@ -31,7 +31,8 @@ def sanitize(message, rules):
             message = re.sub(pattern, replacement, message, flags=flags)
             turns.append(turn)
     text = " ".join(message.split())
-    return Pattern(text, hashlib.sha256(text.encode()).hexdigest(), [rules[t][0] for t in turns], turns)
+    names = [rules[turn][0] for turn in turns]
+    return Pattern(text, hashlib.sha256(text.encode()).hexdigest(), names, turns)
 
 
 def as_rule(stored):
@@ -80,7 +81,8 @@ def as_text(value):
 
 
 def json_or_none(text, kind):
-    return None if fails(json.loads, text) or type(json.loads(text)) is not kind else json.loads(text)
+    value = None if fails(json.loads, text) else json.loads(text)
+    return value if type(value) is kind else None
 
 
 def all_objects(values):
@@ -118,7 +120,8 @@ def decode(embedding):
 
 
 def usable_vector(vector):
-    return list(vector) if vector and all(v is not None and math.isfinite(v) for v in vector) else None
+    is_usable = vector and all(value is not None and math.isfinite(value) for value in vector)
+    return list(vector) if is_usable else None
 
 
 def unit(vector):
@@ -213,7 +216,9 @@ class PlainTables:
 
     def event(self, order, log_group, message):
         pattern = sanitize(message, self.chain(log_group))
-        return Record(order=order, time=order[0], group=log_group, message=message, **pattern._asdict())
+        return Record(
+            order=order, time=order[0], group=log_group, message=message, **pattern._asdict()
+        )
 
     @cached_property
     def events(self):
@@ -221,7 +226,8 @@ class PlainTables:
         events = []
         for row in sorted(self.log_events, key=lambda row: (row.ingested_at, row.event_id)):
             if row.message:
-                event = self.event((row.ingested_at, row.event_id), row.log_group or "", row.message)
+                order = row.ingested_at, row.event_id
+                event = self.event(order, row.log_group or "", row.message)
                 event.id, event.base = row.event_id, sanitize(row.message, self.base)
                 events.append(event)
         return events
@@ -251,7 +257,8 @@ class PlainTables:
                 if text := as_text(entry.get(key)):
                     pattern = sanitize(text.strip(), self.base)._asdict()
                     address = (export.export_id, place)
-                    messages.append(Record(address=address, key=key, message=text.strip(), **pattern))
+                    message = Record(address=address, key=key, message=text.strip(), **pattern)
+                    messages.append(message)
         return messages
 
     @cached_property
@@ -260,7 +267,8 @@ class PlainTables:
 
     @cached_property
     def embedded_by_stream(self):
-        return grouped([p for p in self.with_vectors if p.status == "EMBEDDED"], lambda p: p.stream_id)
+        embedded = [p for p in self.with_vectors if p.status == "EMBEDDED"]
+        return grouped(embedded, lambda p: p.stream_id)
 
     @cached_property
     def cluster_samples(self):
@@ -273,9 +281,11 @@ class PlainTables:
     @cached_property
     def judged_replies(self):
         judged = []
-        for cluster, replies in grouped(self.rule_replies, lambda r: (r.stream_id, r.cluster_id)).items():
+        clusters = grouped(self.rule_replies, lambda r: (r.stream_id, r.cluster_id))
+        for cluster, replies in clusters.items():
             settled = False
-            for attempt, row in enumerate(sorted(replies, key=lambda r: (r.replied_at, r.reply_id)), 1):
+            replies.sort(key=lambda r: (r.replied_at, r.reply_id))
+            for attempt, row in enumerate(replies, 1):
                 verdict, rule = _judge(row.reply, self.cluster_samples.get(cluster, []))
                 accepted = verdict == "valid" and attempt <= 2 and not settled
                 settled |= accepted
@@ -287,7 +297,8 @@ class PlainTables:
     def gained_rules(self):
         """Per stream with an accepted rule, those whose name is new to it."""
         gained = defaultdict(list)
-        for row in sorted((r for r in self.judged_replies if r.accepted), key=lambda r: r.cluster_id):
+        accepted = [row for row in self.judged_replies if row.accepted]
+        for row in sorted(accepted, key=lambda row: row.cluster_id):
             present = self.custom_rules(row.stream_id) + gained[row.stream_id]
             if row.rule[0] not in [rule[0] for rule in present]:
                 gained[row.stream_id].append(row.rule)

@@ -9,12 +9,14 @@ from firstsight.functions.rules import DEFAULT_RULES, Rule
 from firstsight.operators.profiles import rule_catalog
 from firstsight.plans import regression, reports
 from firstsight.plans.detection import ALERTS
-from firstsight.sources.tables import STATE
+from firstsight.sources.tables import PATTERNS, STATE
 from firstsight.streaming.alarms import ERROR_ALARMS
+from firstsight.streaming.fingerprints import PATTERN_TRAFFIC, RUNNING_STATE
 from firstsight.streaming.lifetimes import OPEN_LIFETIMES
 from tests import brute_force
 from tests.odd_tables import KEYWORD_LINES
-from tests.rows import assert_same_rows, tuples
+from tests.rows import assert_same_rows, records, tuples
+from tests.test_detection_jobs import lines
 
 
 @pytest.fixture
@@ -27,7 +29,8 @@ def exports(tmp_path):
     folder = tmp_path / "exports"
     (folder / "march").mkdir(parents=True)
     messages = [line % number for line in KEYWORD_LINES.values() for number in range(8)]
-    (folder / "march/all.json").write_text(json.dumps([{"@message": m} for m in messages], indent=1))
+    entries = [{"@message": message} for message in messages]
+    (folder / "march/all.json").write_text(json.dumps(entries, indent=1))
     (folder / "more.json").write_text('[{"message": "café"}]', encoding="utf-8")
     (folder / "cut.json").write_text('[{"@message": "a"}, {"@mess')
     return folder
@@ -36,7 +39,8 @@ def exports(tmp_path):
 def test_compression_report_over_a_folder_of_files(run, store, exports, capsys):
     assert run("compression-report", exports, store.root, "--top", 2) == 0
     assert tuples(store.read(reports.SUMMARY)) == [(81, 53, 81 / 53, 1)]
-    assert tuples(store.read(reports.TOP).selectExpr("occurrences", "size(originals)")) == [(8, 3)] * 2
+    top = store.read(reports.TOP).selectExpr("occurrences", "size(originals)")
+    assert tuples(top) == [(8, 3)] * 2
     assert store.read(reports.UNREADABLE_EXPORTS).first().export_id.endswith("cut.json")
     assert "VPC_FLOW_RAWMSG" in capsys.readouterr().out
 
@@ -72,14 +76,16 @@ def test_detection_from_adopted_tables(spark, run, store, hand_made, tmp_path, c
     for _ in range(2):
         options = "--deployments", table("deployments"), "--output", output
         assert run(*command, inbox, store.root, *options) == 0
-    sent = spark.read.json(str(output), recursiveFileLookup=True).select("fingerprint", "release_id")
+    files = spark.read.json(str(output), recursiveFileLookup=True)
+    sent = files.select("fingerprint", "release_id")
     expected = [(row[0], row[3]) for row in brute_force.detect_new_patterns(hand_made)]
     assert_same_rows(tuples(sent), expected)
 
 
 def test_ingest_prints_its_counts(run, store, hand_made, capsys):
     assert run("ingest-deliveries", f"{hand_made.folder}/log_envelopes.parquet", store.root) == 0
-    totals = [sum(row[place] for row in brute_force.ingest_counters(hand_made)) for place in (2, 3, 4)]
+    counters = list(brute_force.ingest_counters(hand_made))
+    totals = [sum(row[place] for row in counters) for place in (2, 3, 4)]
     assert "|{}|{}|{}|".format(*totals) in capsys.readouterr().out.replace(" ", "")
 
 
@@ -87,7 +93,12 @@ def test_ingest_prints_its_counts(run, store, hand_made, capsys):
     "command, source, written",
     [
         (["detect-events", "--no-capture"], "log_events", ALERTS),
+        (["count-events", "--ttl-hours=24"], "log_events", STATE),
         (["rebuild-state"], "log_events", STATE),
+        (["upsert-patterns"], "store_requests", PATTERNS),
+        (["update-statuses"], "store_requests", PATTERNS),
+        (["stream-counts", "--once"], "log_events", RUNNING_STATE),
+        (["stream-traffic", "--once"], "log_events", PATTERN_TRAFFIC),
         (["replay-dead-letters"], "invocations", ALERTS),
         (["stream-lifetimes", "--once", "--ttl-hours=0"], "log_events", OPEN_LIFETIMES),
         (["stream-alarms", "--once"], "invocations", ERROR_ALARMS),
@@ -96,7 +107,44 @@ def test_ingest_prints_its_counts(run, store, hand_made, capsys):
 def test_a_job_writes_its_table(spark, run, store, hand_made, tmp_path, command, source, written):
     spark.read.parquet(f"{hand_made.folder}/{source}.parquet").write.parquet(str(tmp_path / "in"))
     assert run(*command, tmp_path / "in", store.root) == 0
-    assert not store.read(written).isEmpty()
+    assert run("show", store.root, written.name, "--output", tmp_path / "out") == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == store.read(written).count() > 0
+
+
+@pytest.mark.parametrize("command, rows", [("stream-fingerprints", 4), ("stream-first-sights", 3)])
+def test_a_stream_appends_to_a_folder_and_resumes(spark, run, store, tmp_path, command, rows):
+    for messages in (["a", "b"], ["b", "c"]):
+        lines(spark, *messages).write.parquet(str(tmp_path / "in"), mode="append")
+        assert run(command, tmp_path / "in", store.root, tmp_path / "out", "--once") == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == rows
+
+
+def test_rules_can_be_listed_and_tried(run, capsys):
+    assert run("default-rules") == run("sanitize", "no route to  10.0.0.1") == 0
+    printed = capsys.readouterr().out
+    assert "AGENT_VERSION" in printed and "no route to <IPv4>" in printed
+
+
+def test_the_gate_reads_suites_from_json_files(run, store, exports, tmp_path):
+    run("record-baseline", exports, store.root)
+    suite, file = records(store.read(regression.BASELINE)), tmp_path / "suite.json"
+    file.write_text(json.dumps(suite, indent=2))
+    assert run("regression-gate", store.root, "--suite-files", file) == 0
+    file.write_text(json.dumps([suite[0] | {"message": "changed"}, *suite[1:]]))
+    assert run("regression-gate", store.root, "--suite-files", file) == 1
+
+
+def test_searching_and_merging_replies(spark, run, store, hand_made, tmp_path, capsys):
+    requests, index = f"{hand_made.folder}/store_requests.parquet", tmp_path / "index"
+    run("adopt", store.root, f"--patterns={hand_made.folder}/unknown_patterns.parquet")
+    assert run("build-index", store.root, index) == 0
+    for name, options in {"exact": [], "indexed": ["--index", index]}.items():
+        assert run("search", requests, store.root, "--output", tmp_path / name, *options) == 0
+        hits = tuples(spark.read.parquet(str(tmp_path / name)))
+        assert_same_rows(hits, brute_force.similar_search(hand_made))
+    assert run("merge-replies", f"{hand_made.folder}/rule_replies.parquet", store.root) == 0
+    assert run("show", store.root, "no_such_table") == 2
+    assert "profile_growth, stream_profiles, unknown_patterns" in capsys.readouterr().err
 
 
 def test_upkeep_commands(spark, run, store, hand_made, tmp_path, capsys):

@@ -4,6 +4,7 @@ The log lines and broken payloads are made up.
 """
 
 import json
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,7 +60,8 @@ def test_a_rerun_after_a_stop_loses_no_alert_and_counts_nothing_twice(
         detector.process_deliveries(deliveries, Batch("monday"), str(output))
 
     assert counts(store) == {"lost <IPv4>": 2}
-    sent = [json.loads(line) for f in output.glob("*/*.json") for line in f.read_text().splitlines()]
+    written = "".join(file.read_text() for file in output.glob("*/*.json"))
+    sent = map(json.loads, written.splitlines())
     assert [alert["subject"] for alert in sent] == ["[2.0] New Error Pattern Detected"]
     queued = store.read(PATTERNS).select("stream_id", "message", "status")
     assert tuples(queued) == [("api", "lost 10.0.0.1", "UNPROCESSED")]
@@ -137,11 +139,21 @@ def test_an_expired_pattern_alerts_again(spark, store):
     assert alerted(store) == ["short"]
 
 
+def test_a_time_to_live_counts_from_the_first_sighting(spark, store):
+    detector = Detector(store, time_to_live=timedelta(hours=2))
+    detector.process_events(lines(spark, "early"), Batch("first"))
+    detector.process_events(lines(spark, "early", "late", hour=1), Batch("second"))
+    maintenance.expire_state(store, at(hours=2))
+    assert counts(store) == {"late": 1}
+
+
 def test_after_rekeying_old_errors_do_not_alert_under_the_new_rule(spark, store):
-    Detector(store).count_only(lines(spark, "job deadbeef", "job cafef00d", "other"), Batch("learn"))
+    history = lines(spark, "job deadbeef", "job cafef00d", "other")
+    Detector(store).count_only(history, Batch("learn"))
     migrated = maintenance.rekey_state(store, HEX_TOKEN_RULE)
     assert maintenance.rekey_state(store, HEX_TOKEN_RULE).version == migrated.version
-    assert migrated.read(maintenance.KEY_MAPPING).filter("old_fingerprint != fingerprint").count() == 2
+    moved = migrated.read(maintenance.KEY_MAPPING).filter("old_fingerprint != fingerprint")
+    assert moved.count() == 2
     longer_chain = Detector(store, [*DEFAULT_RULES, HEX_TOKEN_RULE])
     longer_chain.process_events(lines(spark, "job 0ddba11f"), Batch("later"))
     assert (counts(store), alerted(store)) == ({"job <HEX-TOKEN>": 3, "other": 1}, [])

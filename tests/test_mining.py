@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from firstsight.learning.samples import cluster_members
 from firstsight.plans.detection import ALERTS, Detector
 from firstsight.plans.mining import Miner
 from firstsight.queries.dataset import Dataset
+from firstsight.similarity.clusters import with_clusters
 from firstsight.sources.store import Batch, Changes
 from firstsight.sources.tables import PATTERNS, PROFILES, STATE
 from tests.odd_tables import reply, stored
@@ -48,7 +50,7 @@ def test_a_mined_rule_survives_a_stop_and_ends_the_flood_of_alerts(spark, store,
         Miner(store).run()
     assert tuples(store.read(PATTERNS).select("status").distinct()) == [("UNPROCESSED",)]
 
-    assert tuples(Miner(store).run()) == [("api", 3, 0, 3, 0, 1, 1, 1)]
+    assert tuples(Miner(store).run()) == [("api", 3, 0, 3, 0, 1, 1, 1, 1)]
     processed = tuples(store.read(PATTERNS))
     assert Miner(store).run("cluster").isEmpty()
     assert_same_rows(tuples(store.read(PATTERNS)), processed)
@@ -60,6 +62,14 @@ def test_a_mined_rule_survives_a_stop_and_ends_the_flood_of_alerts(spark, store,
     assert store.read(ALERTS).count() == 4
 
 
+@pytest.mark.parametrize("min_points, clusters", [(3, 1), (4, 0)])
+def test_a_stricter_density_needs_more_alike_patterns(spark, store, min_points, clusters):
+    Detector(store).process_events(lease_errors(spark, "a1f3", "77c0", "9e2b"), Batch("monday"))
+    report = Miner(store, clusterer=partial(with_clusters, min_points=min_points)).run()
+    outcome = report.select("processed", "clusters", "rules_added")
+    assert tuples(outcome) == [(3, clusters, clusters)]
+
+
 def test_an_unknown_action_is_rejected(store):
     with pytest.raises(ValueError, match="all, list, embed, cluster"):
         Miner(store).run("polish")
@@ -91,7 +101,7 @@ def test_slots_are_found_by_label_or_by_the_words_around_them(spark):
         "two": ("pod/%s try %s", [("aa", 1), ("bb", 2)], "pod/<ID> try <ID>"),
         "plain": ("user %s left", ["ann", "bob"], "user <ID> left"),
     }
-    samples = {name: [text % value for value in values] for name, (text, values, _) in cases.items()}
+    samples = {name: [text % v for v in values] for name, (text, values, _) in cases.items()}
     given = members(spark, **samples, same=["no change"] * 2, blank=["", " "])
     rules = {row["cluster_id"]: row for row in records(learn_rules(given, slot_proposer(True)))}
     assert rules.keys() == cases.keys()
@@ -118,7 +128,9 @@ def test_a_proposer_gets_two_attempts_and_is_tested_on_all_samples(spark):
     }
 
     def proposer(samples, attempt):
-        rows = [(name, texts[attempt - 1]) for name, texts in offers.items() if len(texts) >= attempt]
+        rows = [
+            (name, texts[attempt - 1]) for name, texts in offers.items() if len(texts) >= attempt
+        ]
         rules = spark.createDataFrame(rows, "cluster_id string, pattern string")
         asked = samples.select("stream_id", "cluster_id").distinct().join(rules, "cluster_id")
         return asked.selectExpr("*", "'R' AS rule_name", "'#' AS replacement", "0 AS flags")
@@ -132,7 +144,9 @@ def test_a_language_model_can_propose_the_rules(spark):
     def model(prompt):
         if "- disk" in prompt:
             raise ConnectionError
-        return f"```json\n{reply('JOB_ID', '[0-9]+')}\n```" if "- job 1\n- job 2" in prompt else "Sorry."
+        if "- job 1\n- job 2" in prompt:
+            return f"```json\n{reply('JOB_ID', '[0-9]+')}\n```"
+        return "Sorry."
 
     given = members(spark, jobs=["job 1", "job 2"], disks=["disk 1"], queues=["queue 1"])
     learned = learn_rules(given, language_model_proposer(model))
@@ -160,3 +174,11 @@ def test_triage_is_learned_saved_and_blind_to_held_out_labels(spark, tmp_path):
     unseen = frame(spark, STATE, [dict(fingerprint="f", sanitized_message="a socket was reset")])
     enriched = triage.saved_model_enricher(str(tmp_path / "model"))(unseen)
     assert tuples(enriched) == [("f", "NETWORK", None)]
+
+
+def test_triage_predicts_the_right_values_when_some_never_occur(spark):
+    labels = {"disk is full": "HIGH", "cache is cold": "LOW"}
+    rows = [dict(fingerprint="f", sanitized_message=t, severity_label=labels[t]) for t in labels]
+    state = frame(spark, STATE, rows * 5)
+    predicted = triage.TriageModel.train(state).predict(state)
+    assert dict(tuples(predicted.select("sanitized_message", "severity"))) == labels

@@ -1,4 +1,4 @@
-"""Queries that estimate, sample or learn: each must keep its guarantees against the exact answer."""
+"""Queries that estimate, sample or learn must keep their guarantees against the exact answer."""
 
 import json
 import math
@@ -60,8 +60,9 @@ def test_alert_classification(spark, tables):
     ]
     for target, values, wanted_accuracy in targets:
         labels = [(getattr(tables.known[r["fingerprint"]], f"{target}_label"), r) for r in rows]
-        training = Counter(label for label, row in labels if label in values and not row["held_out"])
-        trials = [(label, row[target]) for label, row in labels if label in values and row["held_out"]]
+        labels = [(label, row) for label, row in labels if label in values]
+        training = Counter(label for label, row in labels if not row["held_out"])
+        trials = [(label, row[target]) for label, row in labels if row["held_out"]]
         assert {row[target] for row in rows} <= (values if training else {None})
         correct = sum(label == guess for label, guess in trials)
         if training.total() >= 150:
@@ -94,14 +95,19 @@ def test_approx_duration_percentiles(spark, tables):
     runs = brute_force.once_each(tables.invocations, "invocation_id")
     hours = grouped(
         (run for run in runs if plain.usable_vector([run.duration_ms])),
-        lambda r: (r.environment, r.handler, r.started_at.replace(minute=0, second=0, microsecond=0)),
+        lambda run: (
+            run.environment,
+            run.handler,
+            run.started_at.replace(minute=0, second=0, microsecond=0),
+        ),
     )
     estimates = tuples(health.approx_duration_percentiles(spark, tables.folder))
     assert_same_rows([row[:4] for row in estimates], [(*key, len(hours[key])) for key in hours])
     for *key, count, median, p99 in estimates:
         durations = sorted(run.duration_ms for run in hours[tuple(key)])
         for share, value in ((0.5, median), (0.99, p99)):
-            lowest, highest = math.floor((share - 0.002) * count), math.ceil((share + 0.002) * count)
+            lowest = math.floor((share - 0.002) * count)
+            highest = math.ceil((share + 0.002) * count)
             assert value in durations[max(lowest - 1, 0) : highest]
 
 
@@ -152,11 +158,13 @@ def assert_most_true_hits(found, tables):
 
 
 def test_pattern_clusters_global_approx(spark, tables):
-    assert_groups_never_join(tuples(patterns.pattern_clusters_global_approx(spark, tables.folder)), tables)
+    found = patterns.pattern_clusters_global_approx(spark, tables.folder)
+    assert_groups_never_join(tuples(found), tables)
 
 
 def assert_groups_never_join(found, tables):
-    assert_same_rows([row[:2] for row in found], [(p.pattern_id, p.stream_id) for p in tables.with_vectors])
+    everyone = [(p.pattern_id, p.stream_id) for p in tables.with_vectors]
+    assert_same_rows([row[:2] for row in found], everyone)
     neighbours = plain.neighbours_of(tables.with_vectors, 0.15)
     exact = {name: group for group in plain.flood_fill(neighbours, neighbours) for name in group}
     for (group_id, size, stream_count), members in grouped(found, lambda row: row[2:]).items():
@@ -171,7 +179,8 @@ def assert_groups_never_join(found, tables):
 def test_embed_pending_patterns(spark, tables):
     waiting = {p.pattern_id: p for p in tables.unknown_patterns if p.status == "UNPROCESSED"}
     rows = tuples(mining.embed_pending_patterns(spark, tables.folder))
-    assert_same_rows([row[:2] for row in rows], [(name, p.stream_id) for name, p in waiting.items()])
+    everyone = [(name, p.stream_id) for name, p in waiting.items()]
+    assert_same_rows([row[:2] for row in rows], everyone)
     vectors = {}
     for name, _, status, dimension, vector in rows:
         if not (message := waiting[name].message or "").strip():
@@ -188,7 +197,8 @@ def test_embed_pending_patterns(spark, tables):
 
 
 def test_cluster_and_generate_rules(spark, tables):
-    rows = {row[0]: row[1:] for row in tuples(mining.cluster_and_generate_rules(spark, tables.folder))}
+    after = mining.cluster_and_generate_rules(spark, tables.folder)
+    rows = {row[0]: row[1:] for row in tuples(after)}
     clusters = [c for ready in tables.embedded_by_stream.values() for c in plain.clusters_of(ready)]
     formed = {name: (rows[min(c)][2], min(c), len(c)) for c in clusters for name in c}
     new_ids = {cluster[0] for cluster in formed.values()}
@@ -258,7 +268,8 @@ def test_detect_new_patterns_stream(spark, tables):
 
 def test_stream_first_sight_alerts(spark, tables):
     alerts = tuples(streams.stream_first_sight_alerts(spark, tables.folder))
-    new = brute_force.new_ones(tables, [e for e in tables.events if not plain.is_excluded(e.message)])
+    remaining = [event for event in tables.events if not plain.is_excluded(event.message)]
+    new = brute_force.new_ones(tables, remaining)
     assert sorted(alert[0] for alert in alerts) == sorted(new)
     for fingerprint, alert_type, *shown in alerts:
         assert alert_type == "NEW_ERROR_FINGERPRINT"

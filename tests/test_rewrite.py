@@ -9,7 +9,8 @@ import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
-from firstsight.functions.rewrite import CompiledRule, TextBatch, collapse_white_space
+from firstsight.functions import rewrite
+from firstsight.functions.dialect import arrow_pattern
 from firstsight.functions.rules import DEFAULT_RULES, USABLE, Rule
 from firstsight.functions.text import WHITE_SPACE
 
@@ -26,7 +27,7 @@ TEXTS = [
 
 ATOMS = r"""a b k S 0 1 . - ^ $ \d \D \w \W \s \S \b \B \. \- \n \A \Z \1 é
     [ab] [^a] [a-k] [^\W] [\w-] [\s\d] [^\S\n] []a] [^]] [[:alpha:]] [a\]] [+--] [\b]""".split()
-REPEATS = ["", "", "", "*", "+", "?", "*?", "+?", "??", "++", "{2}", "{1,2}", "{,2}", "{2,}", "{02}"]
+REPEATS = ["", "", "", *"* + ? *? +? ?? ++ {2} {1,2} {,2} {2,} {02}".split()]
 GROUPS = ["(%s)", "(%s)", "(?:%s)", "(?:%s)", "(?=%s)", "(?i:%s)"]
 
 
@@ -53,14 +54,21 @@ RULES = st.builds(
 )
 
 
+@pytest.fixture(autouse=True, scope="module")
+def vectorize_small_batches_too():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(rewrite, "MIN_VECTORIZED_BYTES", 0)
+        yield
+
+
 def assert_like_re(texts, rules):
-    batch = TextBatch(pa.array(texts))
-    for rule in rules:
+    rewritten, hits = rewrite.rewrite(pa.array(texts), rewrite.compile_chain(rules))
+    for turn, rule in enumerate(rules):
         regex = re.compile(rule.pattern, rule.flags)
         results = [regex.subn(rule.replacement, text) for text in texts]
         texts = [text for text, _ in results]
-        assert batch.apply(CompiledRule(rule)).tolist() == [count > 0 for _, count in results]
-        assert batch.texts.to_pylist() == texts
+        assert hits[:, turn].tolist() == [count > 0 for _, count in results]
+    assert rewritten.to_pylist() == texts
 
 
 @settings(max_examples=2000, deadline=None, derandomize=True)
@@ -69,6 +77,17 @@ def test_random_rules_rewrite_like_re(rules):
     usable = [rule for rule in rules if rule.verdict() == USABLE]
     assume(usable)
     assert_like_re(TEXTS, usable)
+    found = rewrite.find(pa.array(TEXTS), rewrite.compile_chain(usable))
+    for rule, hits in zip(usable, found.T):
+        assert_like_re(TEXTS, [rule])
+        assert hits.tolist() == [bool(re.search(rule.pattern, text, rule.flags)) for text in TEXTS]
+
+
+def test_a_long_call_chain_is_rewritten_whole():
+    calls = ".".join(["frame"] * 40_000)
+    chain = rewrite.compile_chain(DEFAULT_RULES)
+    rewritten = rewrite.rewrite(pa.array([f"{calls} at 10.0.0.1"]), chain)
+    assert rewritten.texts.to_pylist() == [f"{calls} at <IPv4>"]
 
 
 @pytest.mark.parametrize("pattern", [r"\w", r"\s", r"\d", r"x\b", "[a-z]", "x."])
@@ -77,12 +96,12 @@ def test_every_character_falls_in_the_same_classes(pattern):
 
 
 def test_default_rules_are_vectorized_unless_they_look_ahead():
-    one_by_one = [rule.name for rule in DEFAULT_RULES if CompiledRule(rule).arrow_pattern is None]
+    one_by_one = [rule.name for rule in DEFAULT_RULES if arrow_pattern(rule) is None]
     assert one_by_one == ["JSON_UNQUOTED_NUMBER"]
 
 
 def test_white_space_is_what_python_calls_white_space():
     assert WHITE_SPACE == "".join(filter(str.isspace, EVERY_CHARACTER))
     texts = [*TEXTS, *(f"{space}a{space}b {space}c{space}" for space in WHITE_SPACE + "\u200b")]
-    collapsed = collapse_white_space(pa.array(texts)).to_pylist()
+    collapsed = rewrite.collapse_white_space(pa.array(texts)).to_pylist()
     assert collapsed == [" ".join(text.split()) for text in texts]

@@ -12,7 +12,11 @@ from tests.rows import assert_same_rows, frame, records, tuples
 
 # Per rule: a text, what it becomes, and a near miss that the rule must leave alone.
 EXAMPLES = {
-    "VPC_FLOW_RAWMSG": ('"rawmsg" : "2 10.0.0.1 OK"', '"rawmsg":"<VPC-FLOW-RECORD>"', '"rawmsg":""'),
+    "VPC_FLOW_RAWMSG": (
+        '"rawmsg" : "2 10.0.0.1 OK"',
+        '"rawmsg":"<VPC-FLOW-RECORD>"',
+        '"rawmsg":""',
+    ),
     "ISO8601_TIMESTAMP": ("2026-03-02 10:00:00,125-07:00", "<TIMESTAMP>", "2026-03-02 10:00:00"),
     "UUID": ("x0F1E2D3C-4B5A-6978-8796-a5b4c3d2e1f0", "x<UUID>", "0f1e2d3c-4b5a-6978-8796"),
     "IPv4": ("to 999.0.2.7:80", "to <IPv4>:80", "version 1.2.3"),
@@ -65,7 +69,8 @@ def test_default_rules_are_the_stored_base_rules(tables):
 
 def test_profiles_too_large_to_ship_are_joined(spark, hand_made, without_broadcast):
     data = Dataset(spark, hand_made.folder)
-    joined = Sanitizer(data.base_rules, data.read(PROFILES), max_shipped_bytes=0).apply(data.events())
+    sanitizer = Sanitizer(data.base_rules, data.read(PROFILES), max_shipped_bytes=0)
+    joined = sanitizer.apply(data.events())
     result = joined.select("event_id", "rule_version", "sanitized", "fingerprint", "rules_applied")
     assert_same_rows(tuples(result), brute_force.sanitize_by_stream(hand_made))
 

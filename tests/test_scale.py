@@ -16,7 +16,8 @@ ROWS = 6000
 @pytest.fixture
 def skewed(spark):
     """Half of the rows have key 0."""
-    return spark.range(ROWS, numPartitions=32).selectExpr("id", "if(id % 2 = 0, 0, id % 100) AS key")
+    numbers = spark.range(ROWS, numPartitions=32)
+    return numbers.selectExpr("id", "if(id % 2 = 0, 0, id % 100) AS key")
 
 
 @pytest.fixture
@@ -78,7 +79,9 @@ def test_a_long_deployment_history_is_joined_to_the_same_effect(spark, tables, w
     joined = with_release(data.read(LOG_EVENTS), data.read(DEPLOYMENTS), max_inlined=0)
     in_force = [(row.event_id, tables.deployment_at(row.ingested_at)) for row in tables.log_events]
     expected = [
-        (event, deployment.deploy_id, deployment.release_id) if deployment else (event, None, "unknown")
+        (event, deployment.deploy_id, deployment.release_id)
+        if deployment
+        else (event, None, "unknown")
         for event, deployment in in_force
     ]
     assert_same_rows(tuples(joined.select("event_id", "deploy_id", "release_id")), expected)

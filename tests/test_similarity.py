@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from firstsight.functions import vectors
 from firstsight.queries.dataset import Dataset
-from firstsight.similarity import clusters, pairs, search, tiles
+from firstsight.similarity import cells, clusters, pairs, search, tiles
 from firstsight.similarity.components import connected_components
 from firstsight.sources.tables import PATTERNS, STORE_REQUESTS
 from tests import brute_force
 from tests import test_query_guarantees as guarantees
 from tests.odd_tables import stored
-from tests.plain_tables import PlainTables
+from tests.plain_tables import PlainTables, grouped
 from tests.rows import assert_same_rows, frame, records, tuples
 
 BLOCK = 48
@@ -22,7 +22,8 @@ BLOCK = 48
 
 def families(luck, count, size, noise, dimension=32):
     centres = luck.standard_normal((count, 1, dimension))
-    return list((centres + noise * luck.standard_normal((count, size, dimension))).reshape(-1, dimension))
+    members = centres + noise * luck.standard_normal((count, size, dimension))
+    return list(members.reshape(-1, dimension))
 
 
 def chain(luck, length):
@@ -39,7 +40,9 @@ def chain(luck, length):
 def as_patterns(stream, embeddings):
     order = np.random.default_rng(0).permutation(len(embeddings))
     return [
-        dict(pattern_id=f"{stream}{n}", stream_id=stream, status="EMBEDDED", embedding=stored(vector))
+        dict(
+            pattern_id=f"{stream}{n}", stream_id=stream, status="EMBEDDED", embedding=stored(vector)
+        )
         for n, vector in zip(order, embeddings)
     ]
 
@@ -110,7 +113,7 @@ def test_sweep_spans_tiles(crowded, patterns):
 def test_tiles_are_bounded_and_skip_most_comparisons(spark):
     rows = as_patterns("s", families(np.random.default_rng(1), 40, 100, 0.15, dimension=64))
     points = pairs.as_points(frame(spark, PATTERNS, rows).select(*pairs.VECTOR_COLUMNS), 0.15)
-    cut = tiles.all_tiles(points, pairs.STREAM_SCOPE, 256)
+    cut = cells.all_tiles(points, pairs.STREAM_SCOPE, 256)
     sizes = [row[-1] for row in tuples(cut.groupBy("cell", "left_block", "right_block").count())]
     assert max(sizes) <= 2.5 * 256
     assert sum(size**2 for size in sizes) < 0.15 * len(rows) ** 2
@@ -119,7 +122,7 @@ def test_tiles_are_bounded_and_skip_most_comparisons(spark):
 def test_a_huge_family_is_linked_without_any_tile(spark):
     rows = as_patterns("s", families(np.random.default_rng(2), 1, 2000, 0.1))
     points = pairs.as_points(frame(spark, PATTERNS, rows).select(*pairs.VECTOR_COLUMNS), 0.15)
-    routed = tiles.route(points, pairs.STREAM_SCOPE, BLOCK, links_only=True)
+    routed = cells.route(points, pairs.STREAM_SCOPE, BLOCK, links_only=True)
     assert routed.select("seed").distinct().count() == 1
     assert tiles.cut(routed, pairs.STREAM_SCOPE, BLOCK).isEmpty()
 
@@ -129,6 +132,16 @@ def test_hashing_finds_most_pairs_with_small_buckets(crowded, patterns):
     guarantees.assert_most_true_pairs(tuples(found), crowded)
 
 
+def test_hashed_clusters_stay_within_the_exact_ones_of_their_stream(crowded, patterns):
+    exact = {row[0]: row[1:3] for row in brute_force.pattern_clusters(crowded) if row[2] >= 0}
+    found = records(clusters.with_hashed_clusters(patterns, bucket_rows=16))
+    members = [row for row in found if row["first_member"]]
+    assert len(found) == patterns.count() and len(members) >= 0.97 * len(exact)
+    for first, rows in grouped(members, lambda row: row["first_member"]).items():
+        facts = {(exact[row["pattern_id"]], row["cluster_size"]) for row in rows}
+        assert facts == {(exact[first], len(rows))}
+
+
 def test_hashed_groups_never_join_two_exact_ones(crowded, patterns):
     found = clusters.groups_across_streams(patterns, bucket_rows=16)
     guarantees.assert_groups_never_join(tuples(found), crowded)
@@ -142,17 +155,33 @@ def test_search_is_exact_whether_shipped_or_tiled(crowded, patterns, searches, m
 
 @pytest.mark.parametrize("max_shipped_bytes", [0, 1 << 20])
 def test_index_finds_most_hits_with_small_buckets(crowded, patterns, searches, max_shipped_bytes):
-    index = search.SearchIndex(patterns, bucket_rows=4)
+    index = search.SearchIndex.build(patterns, bucket_rows=4)
     found = index.search(searches, max_shipped_bytes=max_shipped_bytes)
     guarantees.assert_most_true_hits(records(found), crowded)
 
 
+def test_a_saved_index_gives_the_same_hits_and_reads_only_probed_buckets(
+    spark, patterns, searches, tmp_path, capsys
+):
+    built, few = search.SearchIndex.build(patterns, 16), searches.filter("request_id < 3")
+    built.save(str(tmp_path))
+    found = search.SearchIndex.load(spark, str(tmp_path)).search(few)
+    assert_same_rows(tuples(found), tuples(built.search(few)))
+    found.explain("formatted")
+    assert "PushedFilters: [In(bucket" in capsys.readouterr().out
+
+
+def test_no_searches_give_no_hits(patterns, searches):
+    assert search.exact_search(patterns, searches.limit(0)).isEmpty()
+
+
 def test_components_of_a_graph_too_large_for_one_task(spark):
     names = [f"n{number:03}" for number in np.random.default_rng(3).permutation(150)]
     path = list(zip(names[:100], names[1:100]))
     star = [(names[100], leaf) for leaf in names[101:149]]
     links = [("g", *link) for link in [*path, *star, *star, (names[149], names[149])]]
-    graph = spark.createDataFrame([*links, ("h", *names[:2])], "scope string, id string, root string")
+    links.append(("h", *names[:2]))
+    graph = spark.createDataFrame(links, "scope string, id string, root string")
     groups = names[:100], names[100:149], names[149:]
     expected = [("g", name, min(group)) for group in groups for name in group]
     expected += [("h", name, min(names[:2])) for name in names[:2]]

@@ -1,9 +1,13 @@
 """Versions appear whole, batches apply once, and concurrent writers lose nothing."""
 
 import json
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from firstsight.scale import stack
+from firstsight.session import materialize, side_by_side
 from firstsight.sources import store as store_module
 from firstsight.sources.store import Batch, Changes, VersionConflict
 from firstsight.sources.tables import Table
@@ -15,7 +19,10 @@ JOURNAL = Table("journal", "name string, value bigint")
 
 @pytest.fixture
 def rows(spark):
-    return lambda **values: spark.createDataFrame(list(values.items()), COUNTS.schema).repartition(1)
+    def build(**values):
+        return spark.createDataFrame(list(values.items()), COUNTS.schema).repartition(1)
+
+    return build
 
 
 def add(store, table, rows, batch=None):
@@ -31,6 +38,27 @@ def test_keyed_rows_replace_and_others_append(store, rows):
     assert store.latest().version == 6
 
 
+def test_chosen_keys_are_read_at_their_latest_values(store, rows):
+    assert store.latest().read_keys(COUNTS, rows(a=0)).isEmpty()
+    for change in (rows(a=1, b=1, c=1), rows(b=2, d=2)):
+        latest = add(store, COUNTS, change)
+    assert dict(tuples(latest.read_keys(COUNTS, rows(a=0, b=0, z=0)))) == {"a": 1, "b": 2}
+
+
+def test_a_plan_leaves_no_scratch_tables_and_spares_those_of_others(spark, store, rows):
+    earlier, made = materialize(rows(a=1)), []
+
+    def plan(_):
+        copies = side_by_side(spark, materialize, [earlier, rows(b=2)])
+        made.extend(Path(urlparse(copy.inputFiles()[0]).path).parent for copy in copies)
+        assert all(folder.exists() for folder in made)
+        return Changes(add={COUNTS: stack(copies)})
+
+    assert dict(tuples(store.update(plan).read(COUNTS))) == {"a": 1, "b": 2}
+    assert not any(folder.exists() for folder in made)
+    assert tuples(earlier) == [("a", 1)]
+
+
 def test_earlier_versions_stay_readable(store, rows):
     add(store, COUNTS, rows(a=1))
     store.update(lambda _: Changes(replace={COUNTS: rows(b=2)}))
@@ -108,5 +136,5 @@ def test_each_append_is_exported_once(store, rows, tmp_path):
         if number:
             store.export_json(JOURNAL, str(tmp_path / "out"))
     store.export_json(JOURNAL, str(tmp_path / "out"))
-    lines = [line for file in tmp_path.glob("out/*/*.json") for line in file.read_text().splitlines()]
+    lines = "".join(file.read_text() for file in tmp_path.glob("out/*/*.json")).splitlines()
     assert sorted(json.loads(line)["value"] for line in lines) == [0, 1, 2]

@@ -21,7 +21,8 @@ STOPS = ["before publishing", "after publishing"]
 def test_detection_takes_late_deliveries_and_replays_a_batch_harmlessly(spark, store, crash, when):
     inbox = Inbox.open(spark, LOG_ENVELOPES)
     job = fingerprints.detect_continuously(inbox.stream(), Detector(store))
-    inbox.deliver(frame(spark, LOG_ENVELOPES, [(1, at(hours=5), envelope("api", "a")), (2, at(), "")]))
+    first = [(1, at(hours=5), envelope("api", "a")), (2, at(), "")]
+    inbox.deliver(frame(spark, LOG_ENVELOPES, first))
     with crash(when):
         drain(job)
     inbox.deliver(frame(spark, LOG_ENVELOPES, [(3, at(hours=1), envelope("api", "a", "a"))]))
@@ -53,7 +54,8 @@ def test_an_alert_is_out_after_the_batch_that_first_shows_its_pattern(spark, tmp
     for messages, so_far in [(["a", "old", "a"], ["a"]), (["b", "a"], ["a", "b"])]:
         inbox.deliver(lines(spark, *messages))
         drain(append_files(alerts, output, str(tmp_path / "progress")))
-        assert sorted(row[2] for row in tuples(fingerprints.FIRST_SIGHTS.read(spark, output))) == so_far
+        written = fingerprints.FIRST_SIGHTS.read(spark, output)
+        assert sorted(row[2] for row in tuples(written)) == so_far
 
 
 @pytest.mark.parametrize(
@@ -68,7 +70,8 @@ def test_expired_lifetimes_leave_the_live_state(spark, store, time_to_live, stil
     for hour, messages in enumerate([["a", "b"], ["a"], ["a"]]):
         inbox.deliver(lines(spark, *messages, hour=hour))
         drain(lifetimes.track_lifetimes(inbox.stream(), Sanitizer(), store, time_to_live))
-    for table, wanted in [(lifetimes.OPEN_LIFETIMES, still_open), (lifetimes.EXPIRED_LIFETIMES, expired)]:
+    expected = {lifetimes.OPEN_LIFETIMES: still_open, lifetimes.EXPIRED_LIFETIMES: expired}
+    for table, wanted in expected.items():
         found = tuples(store.read(table).select("alerted_at", "occurrences"))
         assert_same_rows(found, [(at(hours=hour), count) for hour, count in wanted])
 
