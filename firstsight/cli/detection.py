@@ -46,7 +46,7 @@ def detector_of(spark: SparkSession, args: Namespace) -> Detector:
     return Detector(
         Store(spark, args.store),
         common.base_rules_of(spark, args),
-        deployments=args.deployments and tables.DEPLOYMENTS.read_existing(spark, args.deployments),
+        deployments=args.deployments,
         release_id=args.release,
         exclusions=args.exclude,
         use_profiles=not args.no_profiles,

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+_BATCH_ROWS = 4096
 
 
 def rows_by_value(values: pa.Array) -> Iterable[tuple[Any, np.ndarray]]:
@@ -17,6 +21,32 @@ def rows_by_value(values: pa.Array) -> Iterable[tuple[Any, np.ndarray]]:
     return zip(encoded.dictionary.to_pylist(), rows)
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Each run of equal, non-null keys in sorted batches."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys]
+            starts = np.flatnonzero(np.any(changes, axis=0)) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *starts, len(batch)]))
+
+    for _, run in groupby(pieces(), lambda piece: [piece[key][0] for key in keys]):
+        yield pa.Table.from_batches(run)
+
+
+def merge_small(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """The rows of tables of one schema in fewer batches, since every batch has a fixed cost."""
+    waiting, rows = [], 0
+    for table in tables:
+        waiting.append(table)
+        rows += len(table)
+        if rows >= _BATCH_ROWS or len(waiting) >= _BATCH_ROWS:
+            yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+            waiting, rows = [], 0
+    if waiting:
+        yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+
+
 def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Like ``np.nonzero`` on a matrix, but many times faster when few cells are true."""
     return np.divmod(np.flatnonzero(mask), max(mask.shape[1], 1))

@@ -57,6 +57,8 @@ def compile_chain(rules: Iterable[Rule]) -> list[CompiledRule]:
 
 def rewrite(texts: pa.Array, chain: Chain) -> Rewritten:
     """Run the rules in order, each replacing all its matches in the text so far."""
+    if not chain:
+        return Rewritten(texts, np.zeros((len(texts), 0), bool))
     plain = np.zeros(len(texts), bool)
     if all(keeps_text_plain(compiled.rule) for compiled in chain):
         plain = _fit_for_arrow(texts)
@@ -102,7 +104,7 @@ def _rewrite_where(
 
 
 def _rewrite_plain(texts: pa.Array, chain: Chain) -> Rewritten:
-    hits = [np.zeros((len(texts), 0), bool)]
+    hits = []
     for needs_re, stretch in groupby(chain, lambda compiled: compiled.arrow_pattern is None):
         if needs_re:
             texts, found = _rewrite_with_re(texts, list(stretch))

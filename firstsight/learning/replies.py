@@ -11,7 +11,14 @@ from firstsight.functions.rules import try_compile
 from firstsight.functions.strict_json import integer_value, parse_object, string_value
 from firstsight.functions.text import trim
 from firstsight.learning.samples import CLUSTER
-from firstsight.scale import aggregate, evaluate_once, first_per_group, lookup, with_position
+from firstsight.scale import (
+    aggregate,
+    evaluate_once,
+    first_per_group,
+    lookup,
+    spread,
+    with_position,
+)
 from firstsight.session import materialize
 
 # How often a rule is asked for before a cluster goes without.
@@ -51,7 +58,7 @@ def judge_replies(replies: DataFrame, members: DataFrame) -> DataFrame:
     )
     candidate = [*CLUSTER, "pattern", "flags"]
     candidates = rules.filter("NOT on_empty").select(*candidate).distinct()
-    trials = lookup(members, candidates, CLUSTER, "pattern_id")
+    trials = lookup(spread(members), candidates, CLUSTER, "pattern_id")
     outcomes = aggregate(
         trials.withColumn("found", _finds("pattern", "flags", "sample")),
         candidate,
@@ -95,10 +102,10 @@ def accepted_rules(replies: DataFrame, members: DataFrame) -> DataFrame:
 @F.arrow_udf(BooleanType())
 def _finds(patterns: pa.Array, flags: pa.Array, texts: pa.Array) -> pa.Array:
     """Whether each pattern matches within its text; null if it is missing or invalid."""
-    rules = list(zip(patterns.to_pylist(), flags.to_pylist()))
+    rules = list(zip(patterns.to_numpy(zero_copy_only=False), flags.to_pylist()))
     compiled = {rule: None if None in rule else try_compile(*rule) for rule in set(rules)}
     found = [
         compiled[rule] and compiled[rule].search(text) is not None
-        for rule, text in zip(rules, texts.to_pylist())
+        for rule, text in zip(rules, texts.to_numpy(zero_copy_only=False))
     ]
     return pa.array(found, pa.bool_())

@@ -15,7 +15,7 @@ from firstsight.functions.rules import USABLE, Rule
 from firstsight.learning.proposers import Proposer
 from firstsight.learning.replies import MAX_ATTEMPTS, RULE_COLUMNS
 from firstsight.learning.samples import CLUSTER
-from firstsight.scale import aggregate, evaluate_once, gather, lookup, split_crowded
+from firstsight.scale import aggregate, evaluate_once, gather, lookup, split_crowded, spread
 from firstsight.session import materialize
 
 # Clusters up to this size are gathered by one shuffle, which all further steps then reuse.
@@ -39,9 +39,9 @@ def learn_rules(
     )
     learned = list(_attempts(gathered, proposer, _join_in_place))
     if crowded is not None:
-        spread = materialize(_distinct_samples(crowded))
-        spread = _join_salted(spread, aggregate(spread, CLUSTER, distinct_before="count(*)"))
-        learned += _attempts(materialize(spread), proposer, _join_salted)
+        samples = materialize(_distinct_samples(crowded))
+        samples = _join_salted(samples, aggregate(samples, CLUSTER, distinct_before="count(*)"))
+        learned += _attempts(spread(materialize(samples)), proposer, _join_salted)
     return reduce(DataFrame.union, learned)
 
 

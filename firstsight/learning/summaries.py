@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.functions.text import shorten, trim
 from firstsight.learning.models import LanguageModel, ask
 from firstsight.operators.alerts import Enricher
 
-SUMMARY_LENGTH = 240
+SUMMARY_LENGTH = 160
 
 SUMMARY_PROMPT = """In one sentence, tell an on-call engineer what went wrong. Words in angle \
 brackets stand for masked values.
 
 %s"""
 
-_LEVEL = r"(?i)\b(fatal|critical|error|warn(?:ing)?|info|debug)\b"
-_MESSAGE_FIELD = r'"(?:message|msg)"\s*:\s*"([^"]+)'
-# Placeholders, dotted logger names, brackets and quotes, and anything with a digit.
-_CLUTTER = r"""<[\w-]+>|(?<!\S)(?:\[?[a-z]+\.[a-z.]+[\]:]?(?!\S)|[^\s\d]*+\d\S*)|[\[\]{}"\\]"""
+_LEVEL = r"(?i:\b(fatal|critical|error|warn(?:ing)?|info|debug)\b)"
+_LOGGER = r"(?U)(?<![\w./-])(\p{Ll}{2,20}(?:\.\p{Ll}{2,20}){1,2})(?![\w./-])"
+_MESSAGE_FIELD = r'"(?:message|msg)"\s*:\s*"((?:[^"\\]++|\\.)++)'
+# What comes before the statement itself: masked times and ids, the level and the logger.
+_HEADER = rf"^(?:<[\w-]+>|{_LEVEL}|{_LOGGER}|[\[\]:#| -])++"
+# A further sentence, or the frames of a stack trace.
+_REMAINDER = r"(?:[.!?] \p{Lu}|:? at \w+\.\w+).*"
 
 
 def language_model_summaries(model: LanguageModel) -> Enricher:
@@ -34,16 +37,26 @@ def language_model_summaries(model: LanguageModel) -> Enricher:
 
 
 def extractive_summaries(patterns: DataFrame) -> DataFrame:
-    """The offline enricher: the pattern's level and its own words, without the clutter."""
+    """The offline enricher: the level, the logger and the first sentence of the message.
+
+    For example "Error in shop.orders: no route to <IPv4>."
+    """
     pattern = F.col("sanitized_message")
-    prose = F.coalesce(F.nullif(F.regexp_extract(pattern, _MESSAGE_FIELD, 1), F.lit("")), pattern)
-    words = F.regexp_replace(F.regexp_replace(prose, _LEVEL, " "), _CLUTTER, " ")
-    gist = F.btrim(F.regexp_replace(words, " +", " "), F.lit(" .,:;=-"))
-    level = F.nullif(F.initcap(F.regexp_extract(pattern, _LEVEL, 1)), F.lit(""))
-    described = patterns.select(
-        "fingerprint", F.coalesce(level, F.lit("New message")).alias("level"), gist.alias("gist")
-    ).withColumn("gist", shorten("gist", SUMMARY_LENGTH))
-    return described.selectExpr(
+    message = F.coalesce(_first_match(pattern, _MESSAGE_FIELD), pattern)
+    statement = F.regexp_replace(F.regexp_replace(message, _HEADER, ""), _REMAINDER, "")
+    parts = patterns.select(
+        "fingerprint",
+        F.coalesce(F.initcap(_first_match(pattern, _LEVEL)), F.lit("New message")).alias("level"),
+        _first_match(pattern, _LOGGER).alias("logger"),
+        F.btrim(statement, F.lit(" .,:;!?")).alias("statement"),
+    )
+    return parts.withColumn("statement", shorten("statement", SUMMARY_LENGTH)).selectExpr(
         "fingerprint",
-        "concat(level, if(gist = '', ' without readable text', ': ' || gist), '.') AS summary",
+        """concat(concat_ws(' in ', level, logger),
+                  if(statement = '', ' without readable text', ': ' || statement),
+                  '.') AS summary""",
     )
+
+
+def _first_match(text: Column, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

@@ -129,7 +129,7 @@ def _sanitize_udf(
                     chains.append((rows, profile.rules))
                     wants_base[rows] = profile.base_rules_enabled
                     versions[rows] = profile.version
-            chains.append((np.flatnonzero(wants_base), base))
+            chains.append((np.flatnonzero(wants_base & np.asarray(texts.is_valid())), base))
             yield pa.StructArray.from_arrays(
                 [*_run_chains(texts.fill_null(""), chains), pa.array(versions, pa.int32())],
                 ["sanitized", "rules_applied", "rule_positions", "rule_version"],

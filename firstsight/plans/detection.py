@@ -28,7 +28,7 @@ from firstsight.sources.dead_letters import INGESTOR, open_letters, waiting_lett
 from firstsight.sources.envelopes import entries_and_failures, envelope_entries, open_envelopes
 from firstsight.sources.events import non_empty_events
 from firstsight.sources.store import Batch, Changes, Snapshot, Store
-from firstsight.sources.tables import PATTERNS, PROFILES, STATE, Table
+from firstsight.sources.tables import DEPLOYMENTS, PATTERNS, PROFILES, STATE, Table
 
 ALERTS = Table(
     "alerts",
@@ -59,14 +59,15 @@ FAILED_LETTERS = Table(
 class Detector:
     """The detection jobs of one store, which holds the state, the profiles and the results.
 
-    New patterns belong to the release that ``deployments`` has in force, or without that table to
-    ``release_id``. ``exclusions`` apply to deliveries; single events are past that filter. With a
-    ``time_to_live``, new patterns get the expiry that ``maintenance.expire_state`` acts on.
+    New patterns belong to the release in force by the table at ``deployments``, or without that to
+    ``release_id``. That table and the profiles are read anew for every batch. ``exclusions`` apply
+    to deliveries; single events are past that filter. With a ``time_to_live``, new patterns get the
+    expiry that ``maintenance.expire_state`` acts on.
     """
 
     store: Store
     base_rules: Sequence[Rule] = DEFAULT_RULES
-    deployments: DataFrame | None = None
+    deployments: str | None = None
     release_id: str = UNKNOWN_RELEASE
     exclusions: str = DEFAULT_EXCLUSIONS
     use_profiles: bool = True
@@ -234,4 +235,5 @@ class Detector:
     def _with_release(self, seen: DataFrame) -> DataFrame:
         if self.deployments is None:
             return seen.withColumn("release_id", F.lit(self.release_id))
-        return with_release(seen, self.deployments, "first_seen")
+        deployments = DEPLOYMENTS.read_existing(self.store.spark, self.deployments)
+        return with_release(seen, deployments, "first_seen")

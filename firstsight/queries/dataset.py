@@ -72,7 +72,7 @@ class Dataset:
             store.adopt({table: self.path(table) for table in start_from})
         return store
 
-    def detector(self, *start_from: Table, **settings) -> Detector:
+    def detector(self, *start_from: Table) -> Detector:
         """A detector with this folder's rules, profiles and deployments, on a scratch store."""
         store = self.store(tables.PROFILES, *start_from)
-        return Detector(store, self.base_rules, self.read(tables.DEPLOYMENTS), **settings)
+        return Detector(store, self.base_rules, self.path(tables.DEPLOYMENTS))

@@ -24,6 +24,7 @@ VECTOR_COLUMNS = ["pattern_id", "stream_id", "embedding"]
 STREAM_SCOPE = ["stream_id", "dimension", "min_similarity"]
 BUCKET_SCOPE = ["bucket", "dimension", "min_similarity"]
 
+_PAIRS_AT_A_TIME = 1 << 16
 _PAIR = "pattern_a string, pattern_b string, stream_a string, stream_b string, similarity double"
 
 
@@ -92,12 +93,14 @@ def _list_pairs(tile: Tile) -> Iterator[pa.Table]:
         keep = np.flatnonzero(first != second)
         for buckets in earlier_tables:
             keep = keep[buckets[first[keep]] != buckets[second[keep]]]
-        yield pa.table(
-            {
-                "pattern_a": ids.take(first[keep]),
-                "pattern_b": ids.take(second[keep]),
-                "stream_a": streams.take(first[keep]),
-                "stream_b": streams.take(second[keep]),
-                "similarity": similarity[keep],
-            }
-        )
+        for start in range(0, len(keep), _PAIRS_AT_A_TIME):
+            some = keep[start : start + _PAIRS_AT_A_TIME]
+            yield pa.table(
+                {
+                    "pattern_a": ids.take(first[some]),
+                    "pattern_b": ids.take(second[some]),
+                    "stream_a": streams.take(first[some]),
+                    "stream_b": streams.take(second[some]),
+                    "similarity": similarity[some],
+                }
+            )

@@ -13,8 +13,10 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from firstsight.functions.batches import rows_by_value, true_cells
 from firstsight.functions.vectors import dimension_of, encode_vector, is_usable_vector, unit_matrix
@@ -36,7 +38,15 @@ INDEX_BUCKET_ROWS = 1024
 
 # Up to this many wanted buckets become a filter, by which Parquet skips the rest of an index.
 _MAX_LISTED_BUCKETS = 1000
-_HIT = "request_id bigint, top_k int, pattern_id string, stream_id string, score double"
+_HIT = pa.schema(
+    {
+        "request_id": pa.int64(),
+        "top_k": pa.int32(),
+        "pattern_id": pa.string(),
+        "stream_id": pa.string(),
+        "score": pa.float64(),
+    }
+)
 
 
 def search_requests(requests: DataFrame) -> DataFrame:
@@ -103,7 +113,7 @@ class SearchIndex:
 
 
 def _candidates(entries: DataFrame, searches: DataFrame, max_shipped_bytes: int) -> DataFrame:
-    """Every batch's or tile's best hits for each search.
+    """Every task's or tile's best hits for each search.
 
     Searches that are measured to be few travel to the entries, which are then read once and never
     shuffled. Otherwise both sides meet in tiles of bounded size.
@@ -121,17 +131,21 @@ def _search_in_place(entries: DataFrame, few: Sequence[Row]) -> DataFrame:
         for bucket in row.buckets:
             searches_of_bucket[bucket].append(number)
 
+    def hits_in(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        for bucket, rows in rows_by_value(batch["bucket"]):
+            if asking := searches_of_bucket.get(bucket):
+                stored = pa.table(batch.take(rows)).sort_by("pattern_id")
+                yield from _best_hits(stored, searches.take(asking))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = _HIT.empty_table()
         for batch in batches:
-            for bucket, rows in rows_by_value(batch["bucket"]):
-                if asking := searches_of_bucket.get(bucket):
-                    stored = pa.table(batch.take(rows)).sort_by("pattern_id")
-                    for hits in _best_hits(stored, searches.take(asking)):
-                        yield from hits.to_batches()
+            best = _merge_best(pa.concat_tables([best, *hits_in(batch)]))
+        yield from best.to_batches()
 
     if 0 < len(searches_of_bucket) <= _MAX_LISTED_BUCKETS:
         entries = entries.filter(f"bucket IN ({', '.join(map(str, searches_of_bucket))})")
-    return entries.mapInArrow(score, _HIT)
+    return entries.mapInArrow(score, from_arrow_schema(_HIT))
 
 
 def _meet_in_tiles(entries: DataFrame, searches: DataFrame) -> DataFrame:
@@ -148,7 +162,8 @@ def _meet_in_tiles(entries: DataFrame, searches: DataFrame) -> DataFrame:
         if is_search.any() and not is_search.all():
             yield from _best_hits(tile.points.filter(~is_search), tile.points.filter(is_search))
 
-    return tiles.scan(tiles.cut(routed, [], BLOCK_ROWS), [], best_in_tile, _HIT)
+    cut = tiles.cut(routed, [], BLOCK_ROWS)
+    return tiles.scan(cut, [], best_in_tile, from_arrow_schema(_HIT).toDDL())
 
 
 def _best_hits(patterns: pa.Table, searches: pa.Table) -> Iterator[pa.Table]:
@@ -158,24 +173,30 @@ def _best_hits(patterns: pa.Table, searches: pa.Table) -> Iterator[pa.Table]:
         strip = searches.slice(start, STRIP_ROWS)
         scores = unit_matrix(strip["embedding"]) @ stored.T
         search, pattern = true_cells(scores >= strip["min_score"].to_numpy()[:, None])
-
-        # Within each search: by falling score, and by id among those whose scores are tied.
-        pattern = pattern[np.lexsort((-scores[search, pattern], search))]
-        tier = np.cumsum(np.diff(scores[search, pattern], prepend=np.inf) < -TIE)
-        pattern = pattern[np.lexsort((pattern, tier, search))]
-
-        place = np.arange(len(search)) - np.searchsorted(search, search)
-        best = place < strip["top_k"].to_numpy()[search]
+        best = _leading(search, scores[search, pattern], pattern, strip["top_k"].to_numpy()[search])
         search, pattern = search[best], pattern[best]
-        yield pa.table(
-            {
-                "request_id": strip["request_id"].take(search),
-                "top_k": strip["top_k"].take(search).cast(pa.int32()),
-                "pattern_id": patterns["pattern_id"].take(pattern),
-                "stream_id": patterns["stream_id"].take(pattern),
-                "score": scores[search, pattern],
-            }
-        )
+        asked = strip.select(["request_id", "top_k"]).take(search)
+        found = patterns.select(["pattern_id", "stream_id"]).take(pattern)
+        yield pa.table([*asked.columns, *found.columns, scores[search, pattern]], schema=_HIT)
+
+
+def _merge_best(hits: pa.Table) -> pa.Table:
+    """Each search's best among hits, in which a pattern may occur once per hash table."""
+    keys = [name for name in _HIT.names if name != "score"]
+    hits = hits.group_by(keys).aggregate([("score", "max")]).rename_columns({"score_max": "score"})
+    columns = hits["request_id"], hits["score"], pc.rank(hits["pattern_id"]), hits["top_k"]
+    return hits.take(_leading(*map(np.asarray, columns))).select(_HIT.names)
+
+
+def _leading(
+    search: np.ndarray, score: np.ndarray, id_order: np.ndarray, top_k: np.ndarray
+) -> np.ndarray:
+    """The numbers of each search's first ``top_k`` hits: by falling score, and by id if tied."""
+    order = np.lexsort((-score, search))
+    tier = np.cumsum(np.diff(score[order], prepend=np.inf) < -TIE)
+    order = order[np.lexsort((id_order[order], tier, search[order]))]
+    place = np.arange(len(order)) - np.searchsorted(search[order], search[order])
+    return order[place < top_k[order]]
 
 
 def _ranked(hits: DataFrame) -> DataFrame:

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firstsight.functions.batches import true_cells
+from firstsight.functions.batches import merge_small, sorted_groups, true_cells
 from firstsight.functions.vectors import unit_matrix
 from firstsight.scale import aggregate, gather, lookup, split_crowded
 from firstsight.similarity.components import merge_roots
 
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 16_384
 # Rows of a tile that are multiplied at a time.
 STRIP_ROWS = 256
 
@@ -49,6 +49,24 @@ class Tile:
         The first of a pair never has the greater id. Within one block, a point is also compared
         with itself: all but vanishingly short vectors match.
         """
+        for rows, columns, similarity, close in self._strips():
+            cells = true_cells(close)
+            ends = rows[cells[0]], columns[cells[1]]
+            yield np.minimum(*ends), np.maximum(*ends), similarity[cells]
+
+    def components(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per row: the first row of its connected group, and whether it matches anything."""
+        roots, matched = np.arange(len(self.points)), np.zeros(len(self.points), bool)
+        for rows, columns, _, close in self._strips():
+            matched[rows] |= close.any(axis=1)
+            matched[columns] |= close.any(axis=0)
+            # Matches inside a group add nothing, so a dense family is not expanded into pairs.
+            cells = true_cells(close & (roots[rows, None] != roots[columns]))
+            merge_roots(roots, rows[cells[0]], columns[cells[1]])
+        return roots, matched
+
+    def _strips(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Two lists of row numbers, their similarity matrix, and a mask of its new matches."""
         units = unit_matrix(self.points["embedding"])
         threshold = self.column("min_similarity")[0]
         one_block = len(self.left) == len(units)
@@ -59,17 +77,7 @@ class Tile:
             close = similarity >= threshold
             if one_block:
                 close[:, : len(strip)] = np.triu(close[:, : len(strip)])
-            rows, columns = true_cells(close)
-            ends = strip[rows], self.right[skipped + columns]
-            yield np.minimum(*ends), np.maximum(*ends), similarity[rows, columns]
-
-    def components(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per row: the first row of its connected group, and whether it matches anything."""
-        roots, matched = np.arange(len(self.points)), np.zeros(len(self.points), bool)
-        for first, second, _ in self.matches():
-            matched[first] = matched[second] = True
-            merge_roots(roots, first, second)
-        return roots, matched
+            yield strip, self.right[skipped:], similarity, close
 
 
 def scan(
@@ -78,15 +86,21 @@ def scan(
     reduce_tile: Callable[[Tile], Iterable[pa.Table]],
     schema: str,
 ) -> DataFrame:
-    """Run ``reduce_tile`` on every tile. Only what it yields leaves the task."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    """Run ``reduce_tile`` on every tile. Only what it yields leaves the task.
+
+    Most tiles are tiny, so they stream through sorted partitions; ``applyInArrow`` would spend more
+    time on handing each one over than on comparing its points.
+    """
+    keys, arrow_schema = [*scope, *_TILE_KEYS], to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for result in reduce_tile(Tile(pa.Table.from_batches(batches))):
-            yield from result.cast(arrow_schema).to_batches()
+        return merge_small(
+            result.cast(arrow_schema)
+            for points in sorted_groups(batches, keys)
+            for result in reduce_tile(Tile(points))
+        )
 
-    keys = [*scope, *_TILE_KEYS]
-    return gather(tiles, keys).groupBy(*keys).applyInArrow(run, schema)
+    return gather(tiles, keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
 def split_by_size(

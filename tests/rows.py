@@ -3,6 +3,8 @@
 import math
 from datetime import UTC, datetime, timedelta
 
+from firstsight.sources.tables import LOG_EVENTS
+
 START = datetime(2026, 3, 2, tzinfo=UTC)
 
 
@@ -15,6 +17,15 @@ def frame(spark, table, rows):
     return spark.createDataFrame(list(rows), table.schema)
 
 
+def lines(spark, *messages, hour=0):
+    """Log lines of the group "api" that all arrive at one hour."""
+    rows = [
+        dict(event_id=number, ingested_at=at(hours=hour), log_group="api", message=message)
+        for number, message in enumerate(messages)
+    ]
+    return frame(spark, LOG_EVENTS, rows)
+
+
 def records(result):
     """The rows of a DataFrame as dicts, with timestamps in UTC."""
     return [_in_utc(row) for row in result.toArrow().to_pylist()]

@@ -15,8 +15,7 @@ from firstsight.streaming.fingerprints import PATTERN_TRAFFIC, RUNNING_STATE
 from firstsight.streaming.lifetimes import OPEN_LIFETIMES
 from tests import brute_force
 from tests.odd_tables import KEYWORD_LINES
-from tests.rows import assert_same_rows, records, tuples
-from tests.test_detection_jobs import lines
+from tests.rows import assert_same_rows, lines, records, tuples
 
 
 @pytest.fixture

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstsight.functions.rules import DEFAULT_RULES, HEX_TOKEN_RULE
-from firstsight.learning.summaries import language_model_summaries
+from firstsight.learning.summaries import extractive_summaries, language_model_summaries
 from firstsight.learning.triage import saved_model_enricher
 from firstsight.plans import maintenance
 from firstsight.plans.detection import ALERTS, FAILED_LETTERS, Detector
@@ -20,22 +20,13 @@ from firstsight.sources.store import Batch, Changes
 from firstsight.sources.tables import (
     INVOCATIONS,
     LOG_ENVELOPES,
-    LOG_EVENTS,
     PATTERNS,
     PROFILES,
     STATE,
     STORE_REQUESTS,
 )
 from tests.odd_tables import custom, envelope
-from tests.rows import assert_same_rows, at, frame, records, tuples
-
-
-def lines(spark, *messages, hour=0):
-    rows = [
-        dict(event_id=number, ingested_at=at(hours=hour), log_group="api", message=message)
-        for number, message in enumerate(messages)
-    ]
-    return frame(spark, LOG_EVENTS, rows)
+from tests.rows import assert_same_rows, at, frame, lines, records, tuples
 
 
 def counts(store):
@@ -106,6 +97,26 @@ def test_no_failure_of_an_enricher_loses_or_doubles_an_alert(spark, store, tmp_p
     ]
 
 
+@pytest.mark.parametrize(
+    "pattern, summary",
+    [
+        (
+            "<TIMESTAMP> [shop.orders] ERROR no route to <IPv4>",
+            "Error in shop.orders: no route to <IPv4>.",
+        ),
+        (
+            '{"logger":"mail.out","message":"WARN queue is full. Trying later","pid":<NUM>}',
+            "Warn in mail.out: queue is full.",
+        ),
+        ("FATAL out of memory: at Cache.grow (<LINUX-PATH>)", "Fatal: out of memory."),
+        ("<TIMESTAMP>", "New message without readable text."),
+    ],
+)
+def test_a_summary_is_the_statement_without_header_and_stack_trace(spark, pattern, summary):
+    patterns = frame(spark, STATE, [dict(fingerprint="f", sanitized_message=pattern)])
+    assert tuples(extractive_summaries(patterns)) == [("f", summary)]
+
+
 def test_dead_letters_are_replayed_once_and_failures_are_kept(spark, store):
     def letters(*bodies):
         rows = [

@@ -18,8 +18,7 @@ from firstsight.similarity.clusters import with_clusters
 from firstsight.sources.store import Batch, Changes
 from firstsight.sources.tables import PATTERNS, PROFILES, STATE
 from tests.odd_tables import reply, stored
-from tests.rows import assert_same_rows, frame, records, tuples
-from tests.test_detection_jobs import lines
+from tests.rows import assert_same_rows, frame, lines, records, tuples
 
 
 def lease_errors(spark, *ids):

@@ -7,12 +7,20 @@ import pytest
 from firstsight.operators.sanitize import Sanitizer
 from firstsight.plans.detection import ALERTS, Detector
 from firstsight.plans.ingest import DEAD_DELIVERIES
-from firstsight.sources.tables import INVOCATIONS, LOG_ENVELOPES, LOG_EVENTS, PATTERNS, STATE
+from firstsight.sources.store import Changes
+from firstsight.sources.tables import (
+    DEPLOYMENTS,
+    INVOCATIONS,
+    LOG_ENVELOPES,
+    LOG_EVENTS,
+    PATTERNS,
+    PROFILES,
+    STATE,
+)
 from firstsight.streaming import alarms, fingerprints, lifetimes
 from firstsight.streaming.runner import Inbox, append_files, drain
-from tests.odd_tables import envelope
-from tests.rows import assert_same_rows, at, frame, tuples
-from tests.test_detection_jobs import lines
+from tests.odd_tables import custom, envelope
+from tests.rows import assert_same_rows, at, frame, lines, tuples
 
 STOPS = ["before publishing", "after publishing"]
 
@@ -33,6 +41,26 @@ def test_detection_takes_late_deliveries_and_replays_a_batch_harmlessly(spark, s
     assert [store.read(table).count() for table in (ALERTS, PATTERNS, DEAD_DELIVERIES)] == [1, 1, 1]
 
 
+def test_running_detection_sees_new_deployments_and_profiles(spark, store, tmp_path):
+    inbox, deployments = Inbox.open(spark, LOG_ENVELOPES), str(tmp_path / "deployments")
+    detector = Detector(store, deployments=deployments)
+    running = fingerprints.detect_continuously(inbox.stream(), detector).start()
+    try:
+        for number, release in enumerate(["1.0", "2.0"]):
+            now = at(hours=number)
+            deployment = frame(spark, DEPLOYMENTS, [(number, now, release, None)])
+            deployment.write.parquet(deployments, mode="append")
+            profile = ("api", [custom("USER", "ann", f"<USER{number}>")], True, number)
+            changes = Changes(add={PROFILES: frame(spark, PROFILES, [profile])})
+            store.update(lambda _: changes)
+            inbox.deliver(frame(spark, LOG_ENVELOPES, [(number, now, envelope("api", "ann"))]))
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    alerts = store.read(ALERTS).select("release_id", "sanitized_pattern")
+    assert_same_rows(tuples(alerts), [("1.0", "<USER0>"), ("2.0", "<USER1>")])
+
+
 @pytest.mark.parametrize("when", STOPS)
 def test_running_state_survives_a_stop_and_counts_late_rows(spark, store, crash, when):
     inbox = Inbox.open(spark, LOG_EVENTS)
