@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstsight.functions.clock import DAY, HOUR, MINUTE, period_start, plus_seconds
@@ -74,12 +74,12 @@ def slow_windows(invocations: DataFrame, threshold: float = SLOW_MILLISECONDS) -
         aggregate(runs, window, timed_runs="count(*)"),
         window,
     )
-    preceding = breaches.select(
-        "environment",
-        plus_seconds("window_start", WINDOW_SECONDS).alias("window_start"),
-        F.col("p99_ms").alias("previous_p99_ms"),
-    )
-    return breaches.withColumnRenamed("timed_runs", "runs").join(preceding, window)
+    # An environment has at most one breach per window, so this grows with the calendar only.
+    in_time = Window.partitionBy("environment").orderBy("window_start")
+    last_breach_ended = plus_seconds(F.lag("window_start").over(in_time), WINDOW_SECONDS)
+    previous = F.when(last_breach_ended == F.col("window_start"), F.lag("p99_ms").over(in_time))
+    repeated = breaches.withColumn("previous_p99_ms", previous).dropna(subset="previous_p99_ms")
+    return repeated.withColumnRenamed("timed_runs", "runs")
 
 
 def hourly_percentiles(invocations: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from firstsight.functions.clock import MINUTE, plus_seconds, utc_day
 from firstsight.scale import aggregate, collect_if_small, salted_join
-from firstsight.session import materialize
 
 UNKNOWN_RELEASE = "unknown"
 SUSPECT_SECONDS = 30 * MINUTE
@@ -25,11 +25,11 @@ def with_release(
     time: str = "ingested_at",
     max_inlined: int = MAX_INLINED_DEPLOYMENTS,
 ) -> DataFrame:
-    """Add the ``deploy_id`` and ``release_id`` in force at each row's ``time``: an as-of join.
+    """Add the ``deploy_id``, ``deployed_at`` and ``release_id`` in force at each row's ``time``.
 
     In force is the latest deployment not after that time, and on a tie the greatest id. Before the
-    first one, the id is null and the release is "unknown". A short history becomes a binary search
-    inside the projection, with no join at all. A long one is joined by day.
+    first one, the release is "unknown". For a short history this as-of join becomes a binary search
+    inside the projection. A long one is joined by day.
     """
     history = deployments.selectExpr("unix_micros(deployed_at) AS since", "deploy_id", "release_id")
     known = collect_if_small(history, MAX_INLINED_BYTES)
@@ -56,8 +56,7 @@ def soon_after_deployment(
 ) -> DataFrame:
     """The patterns that were first seen within ``seconds`` of the deployment then in force."""
     attributed = with_release(sightings, deployments, "first_seen")
-    timed = salted_join(attributed, deployments.select("deploy_id", "deployed_at"), ["deploy_id"])
-    return timed.filter(F.col("first_seen") < plus_seconds("deployed_at", seconds)).select(
+    return attributed.filter(F.col("first_seen") < plus_seconds("deployed_at", seconds)).select(
         "deploy_id",
         "release_id",
         "fingerprint",
@@ -71,34 +70,31 @@ def soon_after_deployment(
 def pattern_diff(fingerprinted: DataFrame, deployments: DataFrame) -> DataFrame:
     """Per deployment with events: patterns that appeared, stayed and vanished since the last."""
     attributed = with_release(fingerprinted, deployments).filter("deploy_id IS NOT NULL")
-    seen = materialize(attributed.select("deploy_id", "fingerprint").distinct())
-    in_order = "OVER (ORDER BY deployed_at, deploy_id)"
-    steps = materialize(
-        aggregate(seen, ["deploy_id"], patterns="count(*)")
-        .join(deployments, "deploy_id")
-        .selectExpr(
-            "deploy_id",
-            "release_id",
-            "patterns",
-            f"lag(deploy_id) {in_order} AS previous_deploy_id",
-            f"lag(patterns, 1, 0) {in_order} AS previous_patterns",
-        )
+    deployment = "struct(deployed_at, deploy_id, release_id) AS deployment"
+    seen = attributed.selectExpr("fingerprint", deployment).distinct()
+    # Both windows see at most one row per deployment.
+    returns = seen.selectExpr(
+        "deployment",
+        "lag(deployment) OVER (PARTITION BY fingerprint ORDER BY deployment) AS last_seen_in",
     )
-    earlier = seen.withColumnRenamed("deploy_id", "previous_deploy_id")
-    later = salted_join(seen, steps.select("deploy_id", "previous_deploy_id"), ["deploy_id"])
-    in_both = later.join(earlier, ["previous_deploy_id", "fingerprint"], "left_semi")
-    stayed = aggregate(in_both, ["deploy_id"], stayed="count(*)")
-    return (
-        steps.join(stayed, "deploy_id", "left")
-        .fillna(0, ["stayed"])
-        .selectExpr(
-            "deploy_id",
-            "release_id",
-            "previous_deploy_id",
-            "patterns - stayed AS appeared",
-            "stayed",
-            "previous_patterns - stayed AS vanished",
-        )
+    totals = aggregate(
+        aggregate(returns, ["deployment", "last_seen_in"], patterns="count(*)"),
+        ["deployment"],
+        patterns="sum(patterns)",
+        nearest="max(struct(last_seen_in, patterns))",
+    )
+    steps = totals.selectExpr(
+        "*",
+        "lag(deployment) OVER (ORDER BY deployment) AS previous",
+        "lag(patterns, 1, 0) OVER (ORDER BY deployment) AS previous_patterns",
+    ).withColumn("stayed", F.expr("if(nearest.last_seen_in = previous, nearest.patterns, 0)"))
+    return steps.selectExpr(
+        "deployment.deploy_id",
+        "deployment.release_id",
+        "previous.deploy_id AS previous_deploy_id",
+        "patterns - stayed AS appeared",
+        "stayed",
+        "previous_patterns - stayed AS vanished",
     )
 
 
@@ -113,9 +109,9 @@ def _search_inline(rows: DataFrame, history: Sequence[Row], time: str) -> DataFr
         )
 
     place = F.expr(deployments_so_far(0, len(history)))
-    ids = F.lit([None, *(row.deploy_id for row in history)]).cast("array<bigint>")
-    releases = F.lit([UNKNOWN_RELEASE, *(row.release_id for row in history)])
-    return rows.withColumns({"deploy_id": ids[place], "release_id": releases[place]})
+    listed = F.lit(json.dumps([None, *(row.asDict() for row in history)]))
+    changes = F.from_json(listed, "array<struct<since long, deploy_id long, release_id string>>")
+    return _with_deployment(rows, changes[place])
 
 
 def _join_by_day(rows: DataFrame, history: DataFrame, time: str) -> DataFrame:
@@ -136,8 +132,14 @@ def _join_by_day(rows: DataFrame, history: DataFrame, time: str) -> DataFrame:
         f"(_change IS NULL OR unix_micros({time}) >= _change.since)"
         f" AND (_until IS NULL OR unix_micros({time}) < _until)"
     )
-    columns = {
-        "deploy_id": F.col("_change.deploy_id"),
-        "release_id": F.coalesce("_change.release_id", F.lit(UNKNOWN_RELEASE)),
-    }
-    return in_force.withColumns(columns).drop("_day", "_change", "_until")
+    return _with_deployment(in_force, F.col("_change")).drop("_day", "_change", "_until")
+
+
+def _with_deployment(rows: DataFrame, change: Column) -> DataFrame:
+    return rows.withColumns(
+        {
+            "deploy_id": change["deploy_id"],
+            "deployed_at": F.timestamp_micros(change["since"]),
+            "release_id": F.coalesce(change["release_id"], F.lit(UNKNOWN_RELEASE)),
+        }
+    )

@@ -1,23 +1,20 @@
 """Density clustering (DBSCAN) of patterns by cosine distance, without a cap on their number.
 
-Tiles report one link or one count per point instead of their pairs, so even a family of near copies
-is never expanded into pairs. All functions take patterns whose embeddings are usable.
+All functions take patterns whose embeddings are usable.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstsight.functions.batches import with_columns
 from firstsight.scale import aggregate, lookup, with_position
 from firstsight.session import materialize
-from firstsight.similarity import cells, tiles
 from firstsight.similarity.components import connected_components
+from firstsight.similarity.density import dense_roots
+from firstsight.similarity.linking import linked_groups
 from firstsight.similarity.pairs import (
     BUCKET_ROWS,
     BUCKET_SCOPE,
@@ -28,14 +25,12 @@ from firstsight.similarity.pairs import (
     as_points,
     in_buckets,
 )
-from firstsight.similarity.tiles import BLOCK_ROWS, Tile
+from firstsight.similarity.tiles import BLOCK_ROWS
 
 NOISE = -1
 DEFAULT_MIN_POINTS = 2
 SWEEP_PERCENTS = (5, 10, 15, 20, 25)
 
-_POINT = ["stream_id", "id"]
-
 
 def with_clusters(
     patterns: DataFrame,
@@ -49,8 +44,7 @@ def with_clusters(
     patterns connected by steps of at most ``eps``, and no neighbours need to be counted.
     """
     if min_points != DEFAULT_MIN_POINTS:
-        labelled = dense_clusters(patterns, min_points, eps, block_rows)
-        return _with_cluster_facts(patterns, labelled.filter(F.col("label") != NOISE), "label")
+        return _with_cluster_facts(patterns, dense_roots(patterns, min_points, eps, block_rows))
     groups = linked_groups(as_points(patterns, eps), STREAM_SCOPE, block_rows)
     return groups.selectExpr(
         *patterns.columns,
@@ -70,7 +64,7 @@ def with_hashed_clusters(
     Links are found by hashing, so a cluster may come apart, but two are never joined.
     """
     roots = _hashed_roots(patterns, ["stream_id"], eps, recall, bucket_rows)
-    return _with_cluster_facts(patterns, roots, "root")
+    return _with_cluster_facts(patterns, roots)
 
 
 def labelled_clusters(
@@ -78,10 +72,7 @@ def labelled_clusters(
 ) -> DataFrame:
     """Like ``with_clusters``, with each stream's clusters numbered from 0 and noise labelled -1."""
     clustered = with_clusters(patterns.select(*VECTOR_COLUMNS), eps, block_rows=block_rows)
-    members = materialize(
-        clustered.selectExpr("pattern_id", "stream_id", "first_member AS root", "cluster_size")
-    )
-    labelled = _with_labels(members, "pattern_id").fillna(NOISE, ["label"])
+    labelled = _with_labels(clustered.withColumnRenamed("first_member", "root").drop("embedding"))
     return labelled.select("pattern_id", "stream_id", "label", "cluster_size")
 
 
@@ -93,35 +84,12 @@ def dense_clusters(
     A core pattern has ``min_points`` patterns within ``eps``, itself included. Connected core
     patterns form a cluster. A border pattern takes the lowest label among its core neighbours.
     """
-    points = as_points(patterns.select(*VECTOR_COLUMNS), eps)
-    distinct = _fold_copies(points, STREAM_SCOPE)
-    contacts = materialize(_contacts(distinct, min_points, block_rows))
-    counts = distinct.join(aggregate(contacts, _POINT, neighbours="sum(neighbours)"), _POINT)
-    counts = counts.selectExpr(*STREAM_SCOPE, "digest", "neighbours", "id AS first_copy")
-    points = _unfold_copies(points, counts, STREAM_SCOPE).fillna(0, ["neighbours"])
-    points = materialize(points.withColumn("is_core", F.col("neighbours") + 1 >= min_points))
-
-    core = points.filter("is_core").select(*STREAM_SCOPE, "id", "embedding")
-    roots = materialize(linked_groups(core, STREAM_SCOPE, block_rows).select(*_POINT, "root"))
-    core_labels = materialize(_with_labels(roots, "id").drop("root"))
-    # A point that is not core has listed all its few neighbours, in whichever tiles it met them.
-    border_labels = lookup(
-        contacts.filter("partner IS NOT NULL"),
-        core_labels.withColumnRenamed("id", "partner"),
-        ["stream_id", "partner"],
-        "id",
-    )
-    labels = aggregate(
-        core_labels.unionByName(border_labels.select(*_POINT, "label")), _POINT, label="min(label)"
-    )
-    labelled_as = F.expr("if(is_core, id, coalesce(first_copy, id))")
-    labelled = points.withColumn("id", labelled_as).join(labels, _POINT, "left")
-    return labelled.selectExpr(
+    return _with_labels(dense_roots(patterns, min_points, eps, block_rows)).selectExpr(
         "pattern_id",
         "stream_id",
         "neighbours",
-        "CASE WHEN is_core THEN 'core' WHEN label IS NULL THEN 'noise' ELSE 'border' END AS role",
-        f"coalesce(label, {NOISE}) AS label",
+        "CASE WHEN is_core THEN 'core' WHEN root IS NULL THEN 'noise' ELSE 'border' END AS role",
+        "label",
     )
 
 
@@ -166,82 +134,6 @@ def groups_across_streams(
     )
 
 
-def linked_groups(points: DataFrame, scope: Sequence[str], block_rows: int) -> DataFrame:
-    """Add each point's connected group: its least id as ``root``, and its number of ``members``."""
-
-    def group_whole_scope(tile: Tile) -> Iterator[pa.Table]:
-        roots = tile.components()[0]
-        members = np.bincount(roots)[roots]
-        yield with_columns(tile.points, root=tile.points["id"].take(roots), members=members)
-
-    whole, crowded = tiles.split_by_size(points, scope, block_rows)
-    schema = f"{whole.schema.toDDL()}, root string, members bigint"
-    groups = tiles.scan(whole, scope, group_whole_scope, schema)
-    if crowded is not None:
-        groups = groups.unionByName(_group_crowded(crowded, scope, block_rows), True)
-    return groups.select(*points.columns, "root", "members")
-
-
-def _group_crowded(points: DataFrame, scope: Sequence[str], block_rows: int) -> DataFrame:
-    """Link points to their seeds and within tiles, then connect those links across the tiles."""
-
-    def link(tile: Tile) -> Iterator[pa.Table]:
-        roots, matched = tile.components()
-        links = with_columns(tile.points.select([*scope, "id"]), root=tile.points["id"].take(roots))
-        yield links.filter(matched)
-
-    distinct = _fold_copies(points, scope)
-    routed = cells.route(distinct.drop("digest", "weight"), scope, block_rows, links_only=True)
-    to_seeds = routed.filter("NOT visitor").selectExpr(*scope, "id", "seed AS root").dropna()
-    cut = tiles.cut(routed, scope, block_rows)
-    in_tiles = tiles.scan(cut, scope, link, to_seeds.schema.toDDL())
-    roots = connected_components(in_tiles.union(to_seeds), scope)
-    rooted = materialize(distinct.join(roots, [*scope, "id"]).drop("id", "embedding"))
-    sizes = aggregate(rooted, [*scope, "root"], members="sum(weight)")
-    groups = lookup(rooted.drop("weight"), sizes, [*scope, "root"], "digest")
-    # A vector too short to match even itself has no link, and each of its copies stays alone.
-    grouped = _unfold_copies(points, groups, scope).fillna(1, ["members"])
-    return grouped.withColumn("root", F.coalesce("root", "id"))
-
-
-def _contacts(points: DataFrame, min_points: int, block_rows: int) -> DataFrame:
-    """Rows whose ``neighbours`` add up per point, and which name the partners of sparse points."""
-
-    def count(tile: Tile) -> Iterator[pa.Table]:
-        weights = tile.column("weight")
-        neighbours = np.zeros(len(weights), np.int64)
-        sparse = []
-        for first, second, _ in tile.matches():
-            distinct = first != second
-            own, other = np.append(first, second[distinct]), np.append(second, first[distinct])
-            np.add.at(neighbours, own, weights[other] - (own == other))
-            few = neighbours[own] + 1 < min_points
-            sparse.append(np.stack([own[few], other[few]]))
-        own, other = np.concatenate(sparse, axis=1)
-        names, ids = tile.points.select(_POINT), tile.points["id"]
-        yield with_columns(names.take(own), neighbours=np.zeros_like(own), partner=ids.take(other))
-        counted = with_columns(names, neighbours=neighbours, partner=pa.nulls(len(ids), ids.type))
-        yield counted.filter(neighbours > 0)
-
-    cut = cells.all_tiles(points.drop("digest"), STREAM_SCOPE, block_rows)
-    schema = "stream_id string, id string, neighbours bigint, partner string"
-    return tiles.scan(cut, STREAM_SCOPE, count, schema)
-
-
-def _fold_copies(points: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """One point per distinct embedding, with the least id of its copies and their ``weight``."""
-    folded = aggregate(points, [*scope, "embedding"], id="min(id)", weight="count(*)")
-    return materialize(_with_digest(folded))
-
-
-def _unfold_copies(points: DataFrame, facts: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return lookup(_with_digest(points), facts, [*scope, "digest"], "id", "left").drop("digest")
-
-
-def _with_digest(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "unhex(sha2(embedding, 256)) AS digest")
-
-
 def _hashed_roots(
     patterns: DataFrame, within: Sequence[str], eps: float, recall: float, bucket_rows: int
 ) -> DataFrame:
@@ -252,18 +144,20 @@ def _hashed_roots(
     return connected_components(links, [*within, "dimension"]).withColumnRenamed("id", "pattern_id")
 
 
-def _with_cluster_facts(patterns: DataFrame, members: DataFrame, name: str) -> DataFrame:
-    """Add ``first_member`` and ``cluster_size``, given the column that names members' clusters."""
-    cluster = ["stream_id", name]
-    members = materialize(members.select("pattern_id", *cluster))
+def _with_cluster_facts(patterns: DataFrame, rooted: DataFrame) -> DataFrame:
+    """Add the ``first_member`` and ``cluster_size`` of the patterns that have a root."""
+    cluster = ["stream_id", "root"]
+    members = materialize(rooted.select("pattern_id", *cluster).dropna())
     facts = aggregate(members, cluster, first_member="min(pattern_id)", cluster_size="count(*)")
-    described = lookup(members, facts, cluster, "pattern_id").drop(name)
+    described = lookup(members, facts, cluster, "pattern_id").drop("root")
     return patterns.join(described, ["pattern_id", "stream_id"], "left")
 
 
-def _with_labels(members: DataFrame, spread_by: str) -> DataFrame:
-    """Number each stream's roots from 0, and give every member the ``label`` of its root."""
-    roots = members.select("stream_id", "root").dropna().distinct()
+def _with_labels(rooted: DataFrame) -> DataFrame:
+    """Number each stream's roots from 0, and give every pattern the ``label`` of its root."""
+    members = materialize(rooted)
+    roots = members.filter("pattern_id = root").select("stream_id", "root")
     numbered = with_position(roots, ["stream_id"], ["root"], "place")
     labels = numbered.selectExpr("stream_id", "root", "int(place - 1) AS label")
-    return lookup(members, labels, ["stream_id", "root"], spread_by, "left")
+    labelled = lookup(members, labels, ["stream_id", "root"], "pattern_id", "left")
+    return labelled.fillna(NOISE, ["label"])

@@ -100,8 +100,9 @@ def test_clusters_span_tiles(crowded, patterns, without_broadcast):
 
 
 @pytest.mark.parametrize("min_points", [1, 4])
-def test_dense_clusters_span_tiles(crowded, patterns, min_points):
-    found = clusters.dense_clusters(patterns, min_points, block_rows=BLOCK)
+@pytest.mark.parametrize("block_rows", [BLOCK, tiles.BLOCK_ROWS])
+def test_dense_clusters_across_tiles_and_within_one(crowded, patterns, min_points, block_rows):
+    found = clusters.dense_clusters(patterns, min_points, block_rows=block_rows)
     assert_same_rows(tuples(found), brute_force.pattern_clusters_dense(crowded, min_points))
 
 
