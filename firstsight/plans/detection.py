@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.functions.rules import DEFAULT_RULES, Rule
-from firstsight.functions.text import cut, or_empty
+from firstsight.functions.text import cut
 from firstsight.operators.alerts import Enricher, build_alerts
 from firstsight.operators.filters import DEFAULT_EXCLUSIONS, is_excluded
 from firstsight.operators.patterns import capture
@@ -26,7 +26,7 @@ from firstsight.plans.ingest import DEAD_DELIVERIES
 from firstsight.session import materialize
 from firstsight.sources.dead_letters import INGESTOR, open_letters, waiting_letters
 from firstsight.sources.envelopes import entries_and_failures, envelope_entries, open_envelopes
-from firstsight.sources.events import non_empty_events
+from firstsight.sources.events import as_events, non_empty_events
 from firstsight.sources.store import Batch, Changes, Snapshot, Store
 from firstsight.sources.tables import DEPLOYMENTS, PATTERNS, PROFILES, STATE, Table
 
@@ -111,14 +111,15 @@ class Detector:
         """Detect on single log lines, and record for each if it was the first of its pattern."""
 
         def plan(snapshot: Snapshot) -> Changes:
-            results = self._sanitizer(snapshot).apply(lines, F.expr("nullif(message, '')"))
+            text = F.expr("nullif(message, '')")
+            results = self._sanitizer(snapshot).apply(as_events(lines), text)
             # Once written, the line number tells copies of an event apart and has no skew.
             results = materialize(
                 results.select(
                     F.monotonically_increasing_id().alias("line"),
                     "event_id",
                     "ingested_at",
-                    or_empty("log_group").alias("log_group"),
+                    "log_group",
                     cut("message").alias("message"),
                     cut("sanitized").alias("sanitized"),
                     "fingerprint",

@@ -9,9 +9,16 @@ from firstsight.functions.clock import from_epoch_millis, iso_text
 from firstsight.functions.text import or_empty
 
 
+def as_events(lines: DataFrame) -> DataFrame:
+    """Read a missing log group as "", and bytes that are not UTF-8 as replacement characters."""
+    return lines.withColumns(
+        {"log_group": or_empty("log_group"), "message": F.make_valid_utf8("message")}
+    )
+
+
 def non_empty_events(lines: DataFrame) -> DataFrame:
-    """The lines that have a message, even a blank one. A missing log group becomes ""."""
-    return lines.filter("message != ''").withColumn("log_group", or_empty("log_group"))
+    """The lines that have a message, even a blank one, as events."""
+    return as_events(lines.filter("message != ''"))
 
 
 def typed_events(lines: DataFrame) -> DataFrame:

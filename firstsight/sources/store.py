@@ -13,9 +13,10 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from posixpath import basename
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from firstsight.scale import aggregate
@@ -26,8 +27,8 @@ from firstsight.sources.tables import Table
 logger = logging.getLogger(__name__)
 
 MAX_ATTEMPTS = 3
-# A keyed table that has grown to this many folders is rewritten as one by its next change.
-MAX_KEYED_FOLDERS = 16
+# When a table has grown to this many folders, its next change also merges the small ones.
+MAX_FOLDERS = 16
 
 
 class VersionConflict(RuntimeError):
@@ -68,11 +69,7 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
         self.tables_read.add(table)
-        folders = self.folders_of(table)
-        if not table.key or len(folders) < 2:
-            return table.read(self.spark, *folders)
-        oldest, *later = (table.read(self.spark, folder) for folder in folders)
-        return _overlay(oldest, _newest_per_key(later, table.key), table.key)
+        return _combined(self.spark, table, self.folders_of(table))
 
     def read_keys(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The rows of a keyed table whose key is among the ``wanted`` ones.
@@ -116,7 +113,7 @@ class Store:
     def adopt(self, existing: Mapping[Table, str]) -> Snapshot:
         """Start tables from files that exist elsewhere. They are read in place, never changed."""
         folders = {
-            table: str(Location(self.spark, path).require(f"table {table.name}"))
+            table: [str(Location(self.spark, path).require(f"table {table.name}"))]
             for table, path in existing.items()
         }
         return self._publish(self.latest(), {}, folders, None)
@@ -146,13 +143,13 @@ class Store:
         Every append becomes one subfolder, which appears whole and only once.
         """
         target = Location(self.spark, output)
-        missing = []
-        for folder in reversed(self.latest().folders_of(table)):
-            copy = target / folder.rsplit("/", 1)[-1]
-            if copy.exists():
+        missing = {}
+        for version in range(self._latest_version(), 0, -1):
+            folders = self.as_of(version).folders_of(table)
+            if not folders or (copy := target / basename(folders[-1])).exists():
                 break
-            missing.append((folder, copy))
-        for folder, copy in reversed(missing):
+            missing[folders[-1]] = copy
+        for folder, copy in reversed(missing.items()):
             draft = target / f"_draft-{uuid.uuid4().hex}"
             table.read(self.spark, folder).write.json(str(draft))
             draft.rename_if_free(copy)
@@ -162,33 +159,45 @@ class Store:
         return str(self.root / "_progress" / stream_name)
 
     def _commit(self, base: Snapshot, changes: Changes, batch: Batch | None) -> Snapshot:
-        add = {table: _conform(rows, table) for table, rows in changes.add.items()}
-        replace = {table: _conform(rows, table) for table, rows in changes.replace.items()}
-        if not (add or replace or batch):
+        if not (changes.add or changes.replace or batch):
             return base
-        for table in list(add):
-            if table.key and len(base.folders_of(table)) >= MAX_KEYED_FOLDERS:
-                replace[table] = _overlay(base.read(table), add.pop(table), table.key)
-        writes = add | replace
-        name = f"{base.version + 1:08d}-{uuid.uuid4().hex}"
-        folder = {table: f"{self.root}/{table.name}/{name}" for table in writes}
-        side_by_side(self.spark, lambda t: writes[t].write.save(folder[t], t.format), writes)
-        added, replaced = ({table: folder[table] for table in part} for part in (add, replace))
+        writes = []
+
+        def new_folder(table: Table, rows: DataFrame) -> str:
+            folder = f"{self.root}/{table.name}/{base.version + 1:08d}-{uuid.uuid4().hex}"
+            writes.append(_conform(rows, table).write.format(table.format).option("path", folder))
+            return folder
+
+        added = {table: new_folder(table, rows) for table, rows in changes.add.items()}
+        replaced = {table: [new_folder(table, rows)] for table, rows in changes.replace.items()}
+        for table in added.keys() - replaced.keys():
+            if len(base.folders_of(table)) >= MAX_FOLDERS:
+                large, small = self._split_by_size(base.folders_of(table))
+                replaced[table] = [*large, new_folder(table, _combined(self.spark, table, small))]
+        side_by_side(self.spark, DataFrameWriter.save, writes)
         return self._publish(base, added, replaced, batch)
 
+    def _split_by_size(self, folders: list[str]) -> tuple[list[str], list[str]]:
+        """Old folders that outweigh all later ones stay, so small changes never rewrite much."""
+        sizes = [Location(self.spark, folder).size() for folder in folders]
+        kept = 0
+        while kept < len(folders) // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        return folders[:kept], folders[kept:]
+
     def _publish(
         self,
         base: Snapshot,
         added: Mapping[Table, str],
-        replaced: Mapping[Table, str],
+        replaced: Mapping[Table, list[str]],
         batch: Batch | None,
     ) -> Snapshot:
         """Claim the next version number, stepping over versions that changed only other tables."""
         head = base
         while True:
-            folders = dict(head.folders)
-            folders.update({t.name: [*head.folders_of(t), path] for t, path in added.items()})
-            folders.update({t.name: [path] for t, path in replaced.items()})
+            folders = head.folders | {table.name: paths for table, paths in replaced.items()}
+            for table, path in added.items():
+                folders[table.name] = [*folders.get(table.name, []), path]
             batches = head.batches | ({batch.source: batch.number} if batch else {})
             draft = self.root / f"_versions/_draft-{uuid.uuid4().hex}"
             (draft / "tables.json").create(json.dumps({"folders": folders, "batches": batches}))
@@ -227,9 +236,14 @@ def _conform(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _overlay(older: DataFrame, newer: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    kept = older.join(newer.select(*key), list(key), "left_anti")
-    return kept.unionByName(newer).select(*older.columns)
+def _combined(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
+    """The rows of the folders, oldest first. In a keyed table, later rows replace earlier ones."""
+    if not table.key or len(folders) < 2:
+        return table.read(spark, *folders)
+    oldest, *later = (table.read(spark, folder) for folder in folders)
+    changed = _newest_per_key(later, table.key)
+    unchanged = oldest.join(changed.select(*table.key), list(table.key), "left_anti")
+    return unchanged.unionByName(changed).select(*oldest.columns)
 
 
 def _newest_per_key(layers: list[DataFrame], key: tuple[str, ...]) -> DataFrame:

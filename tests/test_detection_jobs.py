@@ -68,6 +68,14 @@ def test_a_later_batch_counts_up_and_alerts_only_on_what_is_new(spark, store):
     assert (counts(store), alerted(store)) == ({"a": 3, "b": 1}, ["a", "b"])
 
 
+def test_a_line_cut_inside_a_character_is_fingerprinted_too(spark, store):
+    # "café", made up and deliberately cut after the first byte of its last letter.
+    cut_line = lines(spark, "").withColumn("message", F.expr("string(x'636166C3')"))
+    Detector(store).process_events(cut_line, Batch("first"))
+    Detector(store).count_only(cut_line, Batch("second"))
+    assert counts(store) == {"caf\N{REPLACEMENT CHARACTER}": 2}
+
+
 def test_profiles_and_capture_can_be_switched_off(spark, store):
     profile = {"stream_id": "api", "custom_rules": [custom("USER", "ann|bob", "<USER>")]}
     store.update(lambda _: Changes(add={PROFILES: frame(spark, PROFILES, [profile])}))

@@ -29,6 +29,11 @@ def add(store, table, rows, batch=None):
     return store.update(lambda _: Changes(add={table: rows}), batch)
 
 
+def exported_values(output):
+    lines = "".join(file.read_text() for file in output.glob("*/*.json")).splitlines()
+    return sorted(json.loads(line)["value"] for line in lines)
+
+
 def test_keyed_rows_replace_and_others_append(store, rows):
     for table in (COUNTS, JOURNAL):
         for change in (rows(a=1, b=1), rows(b=2, c=2), rows(c=3)):
@@ -112,13 +117,34 @@ def test_it_gives_up_after_three_attempts(store, rows):
 
 
 def test_a_keyed_table_is_compacted_as_it_grows(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_KEYED_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     for number in range(7):
         latest = add(store, COUNTS, rows(**{"always": number, f"only{number}": number}))
         assert len(latest.folders_of(COUNTS)) <= 3
     assert dict(tuples(latest.read(COUNTS))) == {"always": 6} | {f"only{n}": n for n in range(7)}
 
 
+def test_merging_leaves_a_large_old_folder_alone(spark, store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    many = spark.range(20_000).selectExpr("string(id) AS name", "id AS value")
+    (large,) = add(store, COUNTS, many).folders_of(COUNTS)
+    for number in range(4):
+        latest = add(store, COUNTS, rows(**{"7": -number}))
+    assert latest.folders_of(COUNTS)[0] == large and len(latest.folders_of(COUNTS)) == 3
+    assert dict(tuples(latest.read(COUNTS))) == dict(tuples(many)) | {"7": -3}
+
+
+def test_appends_that_were_merged_are_still_exported_once(store, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    for number in range(6):
+        latest = add(store, JOURNAL, rows(entry=number))
+        if number in (0, 5):
+            store.export_json(JOURNAL, str(tmp_path / "out"))
+    assert len(latest.folders_of(JOURNAL)) <= 3
+    assert sorted(value for _, value in tuples(latest.read(JOURNAL))) == [*range(6)]
+    assert exported_values(tmp_path / "out") == [*range(6)]
+
+
 def test_adopted_files_are_read_in_place_and_left_alone(store, rows, tmp_path):
     outside = tmp_path / "a folder with spaces"
     rows(a=1, b=1).write.parquet(str(outside))
@@ -136,5 +162,4 @@ def test_each_append_is_exported_once(store, rows, tmp_path):
         if number:
             store.export_json(JOURNAL, str(tmp_path / "out"))
     store.export_json(JOURNAL, str(tmp_path / "out"))
-    lines = "".join(file.read_text() for file in tmp_path.glob("out/*/*.json")).splitlines()
-    assert sorted(json.loads(line)["value"] for line in lines) == [0, 1, 2]
+    assert exported_values(tmp_path / "out") == [0, 1, 2]
