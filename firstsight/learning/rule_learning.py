@@ -21,6 +21,7 @@ from firstsight.session import materialize
 # Clusters up to this size are gathered by one shuffle, which all further steps then reuse.
 MAX_GATHERED_MEMBERS = 10_000
 
+_CLUSTER_FACTS = {"distinct_before": "count(*)", "first_sample": "min(sample)"}
 _REWRITE = StructType().add("text", StringType()).add("matched", BooleanType())
 
 
@@ -34,13 +35,14 @@ def learn_rules(
     more. A cluster of more than ``max_gathered`` members stays spread over many tasks throughout.
     """
     ordinary, crowded = split_crowded(members, CLUSTER, max_gathered, "pattern_id")
-    gathered = _distinct_samples(gather(ordinary, CLUSTER)).withColumn(
-        "distinct_before", F.count("*").over(Window.partitionBy(*CLUSTER))
+    cluster = Window.partitionBy(*CLUSTER)
+    gathered = _distinct_samples(gather(ordinary, CLUSTER)).withColumns(
+        {name: F.expr(sql).over(cluster) for name, sql in _CLUSTER_FACTS.items()}
     )
     learned = list(_attempts(gathered, proposer, _join_in_place))
     if crowded is not None:
         samples = materialize(_distinct_samples(crowded))
-        samples = _join_salted(samples, aggregate(samples, CLUSTER, distinct_before="count(*)"))
+        samples = _join_salted(samples, aggregate(samples, CLUSTER, **_CLUSTER_FACTS))
         learned += _attempts(spread(materialize(samples)), proposer, _join_salted)
     return reduce(DataFrame.union, learned)
 
@@ -81,37 +83,41 @@ def _attempts(
 
 
 def _judge(trials: DataFrame) -> DataFrame:
-    """Find ``valid`` and ``distinct_after`` by one count of the rewritten texts and all words."""
+    """Per proposal: whether it is ``valid``, and the texts that are ``distinct_after`` it.
+
+    A word that all samples share is a word of the first one. So each sample reports which of those
+    it ``lacks`` and which it ``loses``, and a word that some lose and none lacks is harmed.
+    """
     rewritten = evaluate_once(trials, "result", _rewrite(F.struct(*RULE_COLUMNS), "sample"))
     proposal = [*CLUSTER, *RULE_COLUMNS]
-    items = rewritten.selectExpr(
+    findings = rewritten.selectExpr(
         *proposal,
-        "distinct_before",
-        """inline(concat(
-             array(struct(false AS is_word, result.text AS item, result.matched AS changed)),
-             transform(array_intersect(split(sample, ' '), split(result.text, ' ')),
-                       word -> struct(true AS is_word, word AS item, false AS changed)),
-             transform(array_except(split(sample, ' '), split(result.text, ' ')),
-                       word -> struct(true AS is_word, word AS item, true AS changed))))""",
+        "result.matched",
+        """explode(map(
+             'becomes', array(result.text),
+             'lacks', array_except(split(first_sample, ' '), split(sample, ' ')),
+             'loses', array_except(split(first_sample, ' '), split(result.text, ' '))
+           )) AS (finding, texts)""",
     )
-    counted = aggregate(
-        items,
-        [*proposal, "distinct_before", "is_word", "item"],
-        everywhere="count(*) = distinct_before",
-        changed="some(changed)",
+    by_text = aggregate(
+        findings.withColumn("text", F.explode("texts")),
+        [*proposal, "text"],
+        matched="some(matched)",
+        is_result="some(finding = 'becomes')",
+        is_harmed="some(finding = 'loses') AND NOT some(finding = 'lacks')",
     )
     return aggregate(
-        counted,
+        by_text,
         proposal,
-        distinct_after="count_if(NOT is_word)",
-        valid="some(changed AND NOT is_word) AND NOT some(changed AND is_word AND everywhere)",
+        distinct_after="count_if(is_result)",
+        valid="some(matched) AND NOT some(is_harmed)",
     )
 
 
 @F.arrow_udf(_REWRITE)
 def _rewrite(stored_rules: pa.Array, samples: pa.Array) -> pa.Array:
     """Apply each rule to its sample. One that is unusable or matches "" counts as no match."""
-    rules = [Rule.from_stored(stored) for stored in stored_rules.to_pylist()]
+    rules = list(map(Rule, *(field.to_pylist() for field in stored_rules.flatten())))
     regexes = {
         rule: re.compile(rule.pattern, rule.flags)
         for rule in set(rules)

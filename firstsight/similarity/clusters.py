@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstsight.scale import aggregate, lookup, with_position
+from firstsight.scale import aggregate, lookup, split_crowded, with_position
 from firstsight.session import materialize
 from firstsight.similarity.components import connected_components
 from firstsight.similarity.density import dense_roots
@@ -45,7 +45,7 @@ def with_clusters(
     """
     if min_points != DEFAULT_MIN_POINTS:
         return _with_cluster_facts(patterns, dense_roots(patterns, min_points, eps, block_rows))
-    groups = linked_groups(as_points(patterns, eps), STREAM_SCOPE, block_rows)
+    groups = linked_groups(as_points(patterns, eps), STREAM_SCOPE, block_rows, patterns.columns)
     return groups.selectExpr(
         *patterns.columns,
         "if(members > 1, root, null) AS first_member",
@@ -61,10 +61,15 @@ def with_hashed_clusters(
 ) -> DataFrame:
     """Like ``with_clusters``, for streams with so many unrelated patterns that it costs too much.
 
-    Links are found by hashing, so a cluster may come apart, but two are never joined.
+    In a stream of more than ``bucket_rows`` patterns, links are found by hashing. A cluster may
+    then come apart, but two are never joined.
     """
-    roots = _hashed_roots(patterns, ["stream_id"], eps, recall, bucket_rows)
-    return _with_cluster_facts(patterns, roots)
+    ordinary, crowded = split_crowded(patterns, ["stream_id"], bucket_rows, "pattern_id")
+    exact = with_clusters(ordinary, eps)
+    if crowded is None:
+        return exact
+    roots = _hashed_roots(crowded, ["stream_id"], eps, recall, bucket_rows)
+    return exact.unionByName(_with_cluster_facts(crowded, roots))
 
 
 def labelled_clusters(
@@ -99,9 +104,10 @@ def eps_sweep(
     """Per stream and distance threshold in percent: clusters, their members, noise, the largest."""
     trials = patterns.select(*VECTOR_COLUMNS, F.explode(F.lit(list(percents))).alias("eps_percent"))
     points = as_points(trials, F.col("eps_percent") / 100)
+    trial = ["stream_id", "eps_percent"]
     return aggregate(
-        linked_groups(points, [*STREAM_SCOPE, "eps_percent"], block_rows),
-        ["stream_id", "eps_percent"],
+        linked_groups(points, [*STREAM_SCOPE, "eps_percent"], block_rows, [*trial, "id"]),
+        trial,
         clusters="count_if(members > 1 AND id = root)",
         clustered="count_if(members > 1)",
         noise="count_if(members = 1)",
@@ -140,8 +146,10 @@ def _hashed_roots(
     """The patterns that are linked in some bucket, with the least id of their group as ``root``."""
     points = as_points(patterns.select("pattern_id", "embedding", *within), eps).drop("pattern_id")
     hashed = in_buckets(points, eps, recall, bucket_rows).drop("earlier_buckets")
-    links = linked_groups(hashed, [*within, *BUCKET_SCOPE], BLOCK_ROWS).filter("id != root")
-    return connected_components(links, [*within, "dimension"]).withColumnRenamed("id", "pattern_id")
+    graph = [*within, "dimension"]
+    links = linked_groups(hashed, [*within, *BUCKET_SCOPE], BLOCK_ROWS, [*graph, "id"])
+    roots = connected_components(links.filter("id != root"), graph)
+    return roots.withColumnRenamed("id", "pattern_id")
 
 
 def _with_cluster_facts(patterns: DataFrame, rooted: DataFrame) -> DataFrame:

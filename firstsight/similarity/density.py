@@ -15,11 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstsight.functions.batches import with_columns
+from firstsight.functions.batches import true_cells, with_columns
 from firstsight.scale import aggregate, lookup
 from firstsight.session import materialize
 from firstsight.similarity import cells, tiles
-from firstsight.similarity.components import merge_roots
 from firstsight.similarity.linking import fold_copies, linked_groups, unfold_copies
 from firstsight.similarity.pairs import STREAM_SCOPE, VECTOR_COLUMNS, as_points
 from firstsight.similarity.tiles import Tile
@@ -39,28 +38,20 @@ def dense_roots(patterns: DataFrame, min_points: int, eps: float, block_rows: in
 
 
 def _in_one_tile(tile: Tile, min_points: int) -> Iterator[pa.Table]:
-    size = len(tile.points)
-    neighbours = np.zeros(size, np.int64)
-    for first, second, _ in tile.matches():
-        distinct = first != second
-        neighbours += np.bincount(np.append(first[distinct], second[distinct]), minlength=size)
+    no_root = len(tile.points)
+    neighbours, sparse, partners = _count_neighbours(tile, np.ones(len(tile.points)), min_points)
     is_core = neighbours + 1 >= min_points
 
-    roots, attachments = np.arange(size), []
-    for first, second, _ in tile.matches():
-        both_core = is_core[first] & is_core[second]
-        merge_roots(roots, first[both_core], second[both_core])
-        for own, other in ((first, second), (second, first)):
-            at_border = ~is_core[own] & is_core[other]
-            attachments.append([own[at_border], other[at_border]])
-    border, core = np.hstack(attachments)
-    roots[~is_core] = size
-    np.minimum.at(roots, border, roots[core])
+    roots = np.full(len(tile.points), no_root)
+    if is_core.any():
+        core_roots, _ = Tile(tile.points.filter(is_core)).components()
+        roots[is_core] = np.flatnonzero(is_core)[core_roots]
+    np.minimum.at(roots, sparse, roots[partners])
     yield with_columns(
         tile.points.select(["pattern_id", "stream_id"]),
         neighbours=neighbours,
         is_core=is_core,
-        root=tile.points["id"].take(pa.array(roots, mask=roots == size)),
+        root=tile.points["id"].take(pa.array(roots, mask=roots == no_root)),
     )
 
 
@@ -74,7 +65,7 @@ def _across_tiles(points: DataFrame, min_points: int, block_rows: int) -> DataFr
     points = materialize(points.withColumn("is_core", F.col("neighbours") + 1 >= min_points))
 
     core = points.filter("is_core").select(*STREAM_SCOPE, "id", "embedding")
-    core_roots = materialize(linked_groups(core, STREAM_SCOPE, block_rows).select(*_POINT, "root"))
+    core_roots = materialize(linked_groups(core, STREAM_SCOPE, block_rows, _POINT).drop("members"))
     # A point that is not core has listed all its few neighbours, in whichever tiles it met them.
     offered_roots = lookup(
         contacts.filter("partner IS NOT NULL"),
@@ -93,16 +84,7 @@ def _contacts(points: DataFrame, min_points: int, block_rows: int) -> DataFrame:
     """Rows whose ``neighbours`` add up per point, and which name the partners of sparse points."""
 
     def count(tile: Tile) -> Iterator[pa.Table]:
-        weights = tile.column("weight")
-        neighbours = np.zeros(len(weights), np.int64)
-        sparse = []
-        for first, second, _ in tile.matches():
-            distinct = first != second
-            own, other = np.append(first, second[distinct]), np.append(second, first[distinct])
-            np.add.at(neighbours, own, weights[other] - (own == other))
-            few = neighbours[own] + 1 < min_points
-            sparse.append([own[few], other[few]])
-        own, other = np.hstack(sparse)
+        neighbours, own, other = _count_neighbours(tile, tile.column("weight"), min_points)
         names, ids = tile.points.select(_POINT), tile.points["id"]
         yield with_columns(names.take(own), neighbours=np.zeros_like(own), partner=ids.take(other))
         counted = with_columns(names, neighbours=neighbours, partner=pa.nulls(len(ids), ids.type))
@@ -111,3 +93,25 @@ def _contacts(points: DataFrame, min_points: int, block_rows: int) -> DataFrame:
     cut = cells.all_tiles(points.drop("digest"), STREAM_SCOPE, block_rows)
     schema = "stream_id string, id string, neighbours bigint, partner string"
     return tiles.scan(cut, STREAM_SCOPE, count, schema)
+
+
+def _count_neighbours(
+    tile: Tile, weights: np.ndarray, min_points: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's neighbours, and as two lists the matches of the rows with too few to be core.
+
+    A row stands for ``weights`` copies, which are neighbours of each other.
+    """
+    weights = weights.astype(float)
+    neighbours, matches = np.zeros(len(weights)), []
+    for rows, columns, _, close in tile.strips():
+        others = close & (rows[:, None] != columns)
+        matches_itself = (close ^ others).any(axis=1)
+        neighbours[rows] += close @ weights[columns] - matches_itself
+        neighbours[columns] += weights[rows] @ others
+
+        is_sparse = neighbours + 1 < min_points
+        first, second = true_cells(close & (is_sparse[rows, None] | is_sparse[columns]))
+        matches += [(rows[first], columns[second]), (columns[second], rows[first])]
+    own, other = np.hstack(matches)
+    return neighbours.astype(np.int64), own[is_sparse[own]], other[is_sparse[own]]

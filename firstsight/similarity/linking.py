@@ -21,15 +21,22 @@ from firstsight.similarity.components import connected_components
 from firstsight.similarity.tiles import Tile
 
 
-def linked_groups(points: DataFrame, scope: Sequence[str], block_rows: int) -> DataFrame:
-    """Add each point's connected group: its least id as ``root``, and its number of ``members``."""
+def linked_groups(
+    points: DataFrame, scope: Sequence[str], block_rows: int, keep: Sequence[str]
+) -> DataFrame:
+    """Each point's columns to ``keep``, and its group's ``root`` (least id) and ``members``."""
+
+    def in_one_tile(tile: Tile) -> Iterator[pa.Table]:
+        roots, _ = tile.components()
+        kept, members = tile.points.select(keep), np.bincount(roots)[roots]
+        yield with_columns(kept, root=tile.points["id"].take(roots), members=members)
+
     whole, crowded = tiles.split_by_size(points, scope, block_rows)
-    schema = f"{whole.schema.toDDL()}, root string, members bigint"
-    groups = tiles.scan(whole, scope, _in_one_tile, schema)
-    if crowded is not None:
-        spanning = _across_tiles(crowded, scope, block_rows)
-        groups = groups.unionByName(spanning, allowMissingColumns=True)
-    return groups.select(*points.columns, "root", "members")
+    schema = f"{points.select(*keep).schema.toDDL()}, root string, members bigint"
+    groups = tiles.scan(whole, scope, in_one_tile, schema)
+    if crowded is None:
+        return groups
+    return groups.union(_across_tiles(crowded, scope, block_rows).select(*groups.columns))
 
 
 def fold_copies(points: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -44,12 +51,6 @@ def unfold_copies(points: DataFrame, facts: DataFrame, scope: Sequence[str]) ->
     return lookup(_with_digest(points), materialize(facts), keys, "id", "left").drop("digest")
 
 
-def _in_one_tile(tile: Tile) -> Iterator[pa.Table]:
-    roots, _ = tile.components()
-    members = np.bincount(roots)[roots]
-    yield with_columns(tile.points, root=tile.points["id"].take(roots), members=members)
-
-
 def _across_tiles(points: DataFrame, scope: Sequence[str], block_rows: int) -> DataFrame:
     """Link points to their seeds and within tiles, then connect those links across the tiles."""
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,8 +88,10 @@ def _pairs(points: DataFrame, scope: Sequence[str], block_rows: int) -> DataFram
 def _list_pairs(tile: Tile) -> Iterator[pa.Table]:
     """A pair that shares several buckets is listed by the first, which saves a ``distinct``."""
     ids, streams = tile.points["id"], tile.points["stream_id"]
-    hashed = "earlier_buckets" in tile.points.column_names
-    earlier_tables = np.stack(tile.column("earlier_buckets")).T if hashed else []
+    earlier_tables = []
+    if "earlier_buckets" in tile.points.column_names:
+        all_buckets = pc.list_flatten(tile.points["earlier_buckets"]).to_numpy()
+        earlier_tables = all_buckets.reshape(len(ids), -1).T
     for first, second, similarity in tile.matches():
         keep = np.flatnonzero(first != second)
         for buckets in earlier_tables:

@@ -49,7 +49,7 @@ class Tile:
         The first of a pair never has the greater id. Within one block, a point is also compared
         with itself: all but vanishingly short vectors match.
         """
-        for rows, columns, similarity, close in self._strips():
+        for rows, columns, similarity, close in self.strips():
             cells = true_cells(close)
             ends = rows[cells[0]], columns[cells[1]]
             yield np.minimum(*ends), np.maximum(*ends), similarity[cells]
@@ -57,7 +57,7 @@ class Tile:
     def components(self) -> tuple[np.ndarray, np.ndarray]:
         """Per row: the first row of its connected group, and whether it matches anything."""
         roots, matched = np.arange(len(self.points)), np.zeros(len(self.points), bool)
-        for rows, columns, _, close in self._strips():
+        for rows, columns, _, close in self.strips():
             matched[rows] |= close.any(axis=1)
             matched[columns] |= close.any(axis=0)
             # Matches inside a group add nothing, so a dense family is not expanded into pairs.
@@ -65,7 +65,7 @@ class Tile:
             merge_roots(roots, rows[cells[0]], columns[cells[1]])
         return roots, matched
 
-    def _strips(self) -> Iterator[tuple[np.ndarray, ...]]:
+    def strips(self) -> Iterator[tuple[np.ndarray, ...]]:
         """Two lists of row numbers, their similarity matrix, and a mask of its new matches."""
         units = unit_matrix(self.points["embedding"])
         threshold = self.column("min_similarity")[0]
