@@ -10,7 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BATCH_ROWS = 4096
+# A merged batch is closed once it has this many bytes or parts.
+_BATCH_BYTES = 6 << 20
+_BATCH_PARTS = 1024
 
 
 def rows_by_value(values: pa.Array) -> Iterable[tuple[Any, np.ndarray]]:
@@ -36,13 +38,13 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
 
 def merge_small(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
     """The rows of tables of one schema in fewer batches, since every batch has a fixed cost."""
-    waiting, rows = [], 0
+    waiting, size = [], 0
     for table in tables:
         waiting.append(table)
-        rows += len(table)
-        if rows >= _BATCH_ROWS or len(waiting) >= _BATCH_ROWS:
+        size += table.nbytes
+        if size >= _BATCH_BYTES or len(waiting) >= _BATCH_PARTS:
             yield from pa.concat_tables(waiting).combine_chunks().to_batches()
-            waiting, rows = [], 0
+            waiting, size = [], 0
     if waiting:
         yield from pa.concat_tables(waiting).combine_chunks().to_batches()
 

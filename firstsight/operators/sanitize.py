@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstsight.functions.batches import rows_by_value
+from firstsight.functions.batches import merge_small, rows_by_value
 from firstsight.functions.rewrite import Chain, collapse_white_space, compile_chain, rewrite
 from firstsight.functions.rules import DEFAULT_RULES, USABLE, Rule
 from firstsight.functions.text import fingerprint_of, or_empty
@@ -92,6 +92,8 @@ class Sanitizer:
 
 
 class _Profile(NamedTuple):
+    """A stream's profile inside a task, with its usable rules compiled."""
+
     rules: Chain
     base_rules_enabled: bool
     version: int
@@ -120,25 +122,32 @@ def _sanitize_udf(
             text = key if shipped is None else shipped.get(key)
             return _Profile.parse(text) if text else None
 
-        for texts, keys in batches:
-            versions = np.full(len(texts), None)
-            wants_base = np.ones(len(texts), bool)
-            chains = []
-            for key, rows in rows_by_value(keys):
-                if profile := profile_of(key):
-                    chains.append((rows, profile.rules))
-                    wants_base[rows] = profile.base_rules_enabled
-                    versions[rows] = profile.version
-            chains.append((np.flatnonzero(wants_base & np.asarray(texts.is_valid())), base))
-            yield pa.StructArray.from_arrays(
-                [*_run_chains(texts.fill_null(""), chains), pa.array(versions, pa.int32())],
-                ["sanitized", "rules_applied", "rule_positions", "rule_version"],
-                mask=texts.is_null(),
-            )
+        for batch in merge_small(pa.table(pair, ["text", "key"]) for pair in batches):
+            streams = [(rows, profile_of(key)) for key, rows in rows_by_value(batch["key"])]
+            yield _sanitize_batch(batch["text"], streams, base)
 
     return F.arrow_udf(sanitize, _RESULT)
 
 
+def _sanitize_batch(
+    texts: pa.Array, streams: Sequence[tuple[np.ndarray, _Profile | None]], base: Chain
+) -> pa.StructArray:
+    """Run each stream's own rules on its rows, then the base rules on all rows that want them."""
+    versions, wants_base = np.full(len(texts), None), np.array(texts.is_valid())
+    chains = []
+    for rows, profile in streams:
+        if profile:
+            chains.append((rows, profile.rules))
+            wants_base[rows] &= profile.base_rules_enabled
+            versions[rows] = profile.version
+    chains.append((np.flatnonzero(wants_base), base))
+    return pa.StructArray.from_arrays(
+        [*_run_chains(texts.fill_null(""), chains), pa.array(versions, pa.int32())],
+        ["sanitized", "rules_applied", "rule_positions", "rule_version"],
+        mask=texts.is_null(),
+    )
+
+
 def _run_chains(
     texts: pa.Array, chains: Sequence[tuple[np.ndarray, Chain]]
 ) -> tuple[pa.Array, pa.Array, pa.Array]:

@@ -61,7 +61,7 @@ def merge_rules(store: Store, rules: DataFrame) -> Snapshot:
 class Miner:
     """Embeds, clusters and learns from the patterns of a store, and extends its profiles.
 
-    Detection may go on capturing while it runs, but a store should have one miner at a time.
+    Detection may go on capturing while it runs, but nothing else should change stored patterns.
     """
 
     store: Store

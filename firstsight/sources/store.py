@@ -140,13 +140,13 @@ class Store:
     def export_json(self, table: Table, output: str) -> None:
         """Copy what was appended to a table, and is not there yet, to ``output`` as JSON lines.
 
-        Every append becomes one subfolder, which appears whole and only once.
+        Every append becomes one partition, ``batch=...``, which appears whole and only once.
         """
         target = Location(self.spark, output)
         missing = {}
         for version in range(self._latest_version(), 0, -1):
             folders = self.as_of(version).folders_of(table)
-            if not folders or (copy := target / basename(folders[-1])).exists():
+            if not folders or (copy := target / f"batch={basename(folders[-1])}").exists():
                 break
             missing[folders[-1]] = copy
         for folder, copy in reversed(missing.items()):

@@ -29,6 +29,11 @@ def test_rows_are_listed_under_their_value(values):
 
 
 def test_merging_small_tables_keeps_every_row():
-    merged = list(merge_small(pa.table({"n": [number] * 7}) for number in range(1000)))
+    merged = list(merge_small(pa.table({"n": [number] * 7}) for number in range(2000)))
     assert len(merged) == 2
-    assert pa.Table.from_batches(merged)["n"].to_pylist() == sorted([*range(1000)] * 7)
+    assert pa.Table.from_batches(merged)["n"].to_pylist() == sorted([*range(2000)] * 7)
+
+
+def test_large_tables_are_not_merged():
+    large = pa.table({"text": ["x" * (8 << 20)]})
+    assert [len(batch) for batch in merge_small([large, large])] == [1, 1]

@@ -75,8 +75,7 @@ def test_detection_from_adopted_tables(spark, run, store, hand_made, tmp_path, c
     for _ in range(2):
         options = "--deployments", table("deployments"), "--output", output
         assert run(*command, inbox, store.root, *options) == 0
-    files = spark.read.json(str(output), recursiveFileLookup=True)
-    sent = files.select("fingerprint", "release_id")
+    sent = spark.read.json(str(output)).select("fingerprint", "release_id")
     expected = [(row[0], row[3]) for row in brute_force.detect_new_patterns(hand_made)]
     assert_same_rows(tuples(sent), expected)
 
