@@ -99,17 +99,12 @@ def ablation(messages: DataFrame, base_rules: DataFrame) -> DataFrame:
     def moves(batches: Batches) -> Batches:
         chain = compile_chain(rules)
         for batch in batches:
-            texts, matched = batch["message"], []
-            for turn, rule in enumerate(rules):
-                rewritten, hits = rewrite(texts, [chain[turn]])
-                matched.append(hits.ravel())
-                without = rewrite(texts.filter(matched[turn]), chain[turn + 1 :]).texts
-                yield _moved(collapse_white_space(without), rule.position, +1)
-                texts = rewritten
-            patterns = collapse_white_space(texts)
-            yield _moved(patterns, None, +1)
-            for rule, hit in zip(rules, matched):
-                yield _moved(patterns.filter(hit), rule.position, -1)
+            rewritten, hits = rewrite(batch["message"], chain)
+            yield _moved(rewritten, None, +1)
+            for turn, (rule, hit) in enumerate(zip(rules, hits.T)):
+                without = rewrite(batch["message"].filter(hit), chain[:turn] + chain[turn + 1 :])
+                yield _moved(rewritten.filter(hit), rule.position, -1)
+                yield _moved(without.texts, rule.position, +1)
 
     moved = messages.select("message").mapInArrow(
         moves, "sanitized string, rule_pos bigint, messages bigint"
@@ -176,11 +171,12 @@ def change_impact(
     return affected.join(known, "new_fingerprint", "left").fillna(True, ["would_alert"])
 
 
-def _moved(patterns: pa.Array, rule_pos: int | None, messages: int) -> pa.RecordBatch:
+def _moved(rewritten: pa.Array, rule_pos: int | None, change: int) -> pa.RecordBatch:
+    """Each text's pattern gains or loses a message if the rule at ``rule_pos`` is left out."""
     return pa.record_batch(
         {
-            "sanitized": patterns,
-            "rule_pos": pa.repeat(pa.scalar(rule_pos, pa.int64()), len(patterns)),
-            "messages": np.full(len(patterns), messages),
+            "sanitized": collapse_white_space(rewritten),
+            "rule_pos": pa.repeat(pa.scalar(rule_pos, pa.int64()), len(rewritten)),
+            "messages": np.full(len(rewritten), change),
         }
     )

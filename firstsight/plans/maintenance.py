@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from firstsight.functions.rules import Rule
 from firstsight.operators import patterns, state
+from firstsight.scale import spread
 from firstsight.session import materialize
 from firstsight.sources.store import Batch, Changes, Snapshot, Store
 from firstsight.sources.tables import PATTERNS, STATE, STORE_REQUESTS, Table
@@ -29,7 +30,7 @@ def rekey_state(store: Store, added_rule: Rule) -> Snapshot:
     """Migrate the state to a chain with one more base rule, and keep the old-to-new mapping."""
 
     def plan(snapshot: Snapshot) -> Changes:
-        rekeyed = materialize(state.with_new_keys(snapshot.read(STATE), added_rule))
+        rekeyed = materialize(state.with_new_keys(spread(snapshot.read(STATE)), added_rule))
         return Changes(replace={STATE: state.merge_equal_keys(rekeyed), KEY_MAPPING: rekeyed})
 
     return store.update(plan, Batch(f"rekey {added_rule.checked()!r}"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firstsight.functions.rules import DEFAULT_RULES, Rule
 from firstsight.operators import golden
 from firstsight.operators.sanitize import Sanitizer
-from firstsight.scale import aggregate
+from firstsight.scale import aggregate, spread
 from firstsight.session import materialize
 from firstsight.sources.exports import export_messages
 from firstsight.sources.store import Changes, Snapshot, Store
@@ -61,7 +61,7 @@ def run_gate(
     store: Store, samples: DataFrame, base_rules: Sequence[Rule] = DEFAULT_RULES
 ) -> DataFrame:
     """Publish the mismatches of all suites under ``base_rules``, and return their verdicts."""
-    mismatched = materialize(golden.mismatches(samples, Sanitizer(base_rules)))
+    mismatched = materialize(golden.mismatches(spread(samples), Sanitizer(base_rules)))
     results = {MISMATCHES: mismatched, VERDICTS: golden.suite_verdicts(samples, mismatched)}
     return store.update(lambda _: Changes(replace=results)).read(VERDICTS)
 

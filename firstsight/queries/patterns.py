@@ -61,7 +61,7 @@ def pattern_status_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def embedding_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The usable stored embeddings as unit vectors."""
-    return patterns.unit_vectors(Dataset(spark, folder).read(PATTERNS))
+    return patterns.unit_vectors(Dataset(spark, folder).scan(PATTERNS))
 
 
 def similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
