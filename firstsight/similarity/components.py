@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from firstsight.functions.batches import with_columns
 from firstsight.scale import aggregate, lookup
 from firstsight.session import materialize
 
@@ -74,5 +75,5 @@ def _resolve_in_task(links: pa.Table) -> pa.Table:
     nodes = pc.unique(pa.chunked_array(links["id"].chunks + links["root"].chunks)).sort()
     roots = np.arange(len(nodes))
     merge_roots(roots, *(pc.index_in(links[end], nodes).to_numpy() for end in ("id", "root")))
-    scope = links.drop_columns(["id", "root"]).take(np.zeros(len(nodes), np.int64))
-    return scope.append_column("id", nodes).append_column("root", nodes.take(roots))
+    in_scope = links.take(np.zeros(len(nodes), np.int64))
+    return with_columns(in_scope, id=nodes, root=nodes.take(roots))
