@@ -25,7 +25,7 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
     On bytes, ``lower`` changes only A-Z, and ``split`` and ``strip`` know only ASCII white space.
     """
-    return texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    return texts.fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def strings(texts: pa.Array | pa.ChunkedArray) -> list[str]:
