@@ -47,8 +47,8 @@ def judge_urls(
     )
 
     seen = urls.select(F.explode(keys).alias("key"), F.lit(False).alias("member"))
-    universe = aggregate(seen.union(listed.selectExpr("key", "true")), ["key"], member="max(member)")
-    is_listed = build_cascade(universe, max_filter_bytes)
+    universe = seen.union(listed.selectExpr("key", "true"))
+    is_listed = build_cascade(aggregate(universe, ["key"], member="max(member)"), max_filter_bytes)
     verdicts = listed.selectExpr("key", "blocks AS member")
     if is_listed and (is_blocked := build_cascade(verdicts, max_filter_bytes)):
         winner = F.array_max(F.transform(F.filter(keys, is_listed.contains), _precedence))

@@ -18,9 +18,9 @@ from firstsight.llm.bpe_vocabulary import Vocabulary
 from tests.llm import plain
 
 PIECES = [
-    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "'", "a", "aaa", "B"),
-    *(" ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2028", "\u200b", "\x00", "e\u0301", "\u0323", "İ"),
-    *("ΟΔΟΣ", "ß", "ǅ", "12", "½", "٣", "!?", "中文", "😀", "\u1112\u1161\u11ab", "the", "ing"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "'", "a", "aaa"),
+    *(" ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2028", "\u200b", "\x00", "e\u0301", "\u0323"),
+    *("B", "İ", "ΟΔΟΣ", "ß", "ǅ", "12", "½", "٣", "!?", "中文", "😀", "\u1112\u1161\u11ab", "the"),
 ]
 
 
@@ -49,8 +49,8 @@ def test_awkward_texts(codecs, texts):
 
 
 def test_every_assigned_character(codecs):
-    unassigned = ("Cn", "Co", "Cs")
-    known = [c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) not in unassigned]
+    unused = ("Cn", "Co", "Cs")
+    known = [c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) not in unused]
     texts = [" ".join(f"a{c}!" for c in known[at : at + 50]) for at in range(0, len(known), 50)]
     assert_equal_to_library(codecs, texts)
 

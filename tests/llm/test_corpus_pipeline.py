@@ -29,7 +29,7 @@ def test_each_stage_takes_effect(spark, corpus, tokenizer_folder):
     docs, seen = spark.createDataFrame([*rows, rows[-2]], SCHEMA), []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == COLUMNS
-        clashing = docs.selectExpr("*", *(f"0 AS {name}" for name in ("score", "key", "ids", "row")))
+        clashing = docs.selectExpr("*", *(f"0 AS {n}" for n in ("score", "key", "ids", "row")))
         docs = materialize(stage(spark, clashing, corpus))
         seen.append(docs.collect())
     identified, stripped, distinct, mixed, encoded = seen
@@ -44,7 +44,7 @@ def test_each_stage_takes_effect(spark, corpus, tokenizer_folder):
     assert Counter(row.doc_id for row in distinct) == Counter({*firsts, None})
     assert 5005 not in firsts
 
-    before, after = (sum(len(plain.words(row.text)) for row in found) for found in (distinct, mixed))
+    before, after = (sum(len(plain.words(row.text)) for row in kept) for kept in (distinct, mixed))
     assert set(mixed) <= set(distinct) and set(Counter(mixed).values()) == {1, 2}
     assert 1.4 < after / before < 1.6
     library = Tokenizer.from_file(str(tokenizer_folder / "word_bpe_49k.json"))
@@ -60,4 +60,5 @@ def test_an_empty_corpus_stays_empty(spark, tmp_path, tokenizer_folder):
 
 def test_without_labels_only_texts_without_letters_go(spark):
     docs = spark.createDataFrame([(1, "Words", None, "a", 5), (2, "42", None, "a", 2)], SCHEMA)
-    assert [row.doc_id for row in corpus_pipeline.identify_languages(spark, docs, "").collect()] == [1]
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert [row.doc_id for row in kept.collect()] == [1]

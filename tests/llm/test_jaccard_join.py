@@ -88,7 +88,8 @@ def test_stored_documents(spark, corpus):
 def test_odd_documents_by_hand(spark):
     long = " ".join(map(str, range(100_000)))
     cases = [
-        *[(1, "a b c d e f g h", 4, 1), (2, "A b\tc d e f g h\ni", 5, 1), (3, "a b c d e f g", 3, 3)],
+        *[(1, "a b c d e f g h", 4, 1), (2, "A b\tc d e f g h\ni", 5, 1)],
+        (3, "a b c d e f g", 3, 3),
         *[(4, "x y", 1, 4), (4, "x y", 1, 4), (5, " X  y ", 1, 4), (6, "y x", 1, 6)],
         *[(7, None, 0, 7), (8, "", 0, 8), (9, " ", 0, 9), (None, "x y", 1, None)],
         *[(10, "É", 1, 10), (11, "é", 1, 11), (12, "z " * 5, 1, 12), (13, "z " * 50, 1, 12)],

@@ -18,12 +18,15 @@ def reshared_targets(sizes):
     names = sorted(sizes, key=lambda name: (name is None, name))
     weights = {name: (3, 1, 2)[place % 3] for place, name in enumerate(names)}
     targets, left = {}, 1.5 * sum(sizes.values())
-    while over := [n for n, w in weights.items() if left * w / sum(weights.values()) > 2 * sizes[n]]:
+    while True:
+        shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
+        over = [name for name in shares if shares[name] > 2 * sizes[name]]
+        if not over:
+            return targets | shares
         for name in over:
             targets[name] = 2 * sizes[name]
             left -= 2 * sizes[name]
             del weights[name]
-    return targets | {name: left * w / sum(weights.values()) for name, w in weights.items()}
 
 
 def test_stored_documents_meet_every_target(spark, corpus):
