@@ -31,6 +31,7 @@ _SHARED_SYNTAX = re.compile(
     """,
     re.VERBOSE,
 )
+_FINAL_LOOKAHEAD = re.compile(rf"(?<=\))\(\?=(\[(?:{_SHARED_ESCAPE}|[^\\\[\]])+\])\)\Z")
 # Printable ASCII and references to groups: by one digit, or for plain ones also by name.
 _SHARED_REPLACEMENT = re.compile(r"(?:[ -\[\]-~]|\\[1-9](?!\d))*")
 _PLAIN_REPLACEMENT = re.compile(r"(?:[ -\[\]-~]|\\[1-9](?!\d)|\\g)*")
@@ -53,9 +54,41 @@ def arrow_pattern(rule: Rule) -> str | None:
         and _always_advances(pieces)
     ):
         return None
-    pattern = f"(?{''.join(flags.values())}:{rule.pattern})"
+    return _if_accepted(f"(?{''.join(flags.values())}:{rule.pattern})", rule.replacement)
+
+
+def screening_pattern(rule: Rule) -> str | None:
+    """A pattern for RE2 that is found in every plain text that the rule matches, or None.
+
+    A lookahead for one more character at the end of a rule may as well consume that character.
+    """
+    consuming = _FINAL_LOOKAHEAD.sub(r"\1", rule.pattern)
+    return arrow_pattern(rule._replace(pattern=consuming, replacement=""))
+
+
+def as_plain(text: str) -> str:
+    """The text in ASCII, with a stand-in for each other character that keeps word boundaries."""
+    return re.sub(r"[^\t\n\f\r -~]", "\0", re.sub(r"[^\W\0-\x7f]", "_", text))
+
+
+def widened_pattern(rule: Rule) -> str | None:
+    """A pattern for RE2 that matches ``as_plain(text)`` wherever the rule matches the text.
+
+    Every piece that consumes a character also accepts the stand-ins.
+    """
+    if arrow_pattern(rule._replace(replacement="")) is None:
+        return None
+    pieces = (
+        piece if piece[0] in "()*+?{|^" or piece == r"\b" else rf"(?:{piece}|[_\x00])"
+        for piece in _SHARED_SYNTAX.findall(rule.pattern)
+    )
+    letters = (letter for flag, letter in _SHARED_FLAGS.items() if rule.flags & flag)
+    return _if_accepted(f"(?{''.join(letters)}:{''.join(pieces)})", "")
+
+
+def _if_accepted(pattern: str, replacement: str) -> str | None:
     try:
-        pc.replace_substring_regex(pa.array([""]), pattern, rule.replacement)
+        pc.replace_substring_regex(pa.array([""]), pattern, replacement)
     except pa.ArrowInvalid:
         return None
     return pattern

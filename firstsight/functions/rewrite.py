@@ -9,20 +9,29 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property, partial
-from itertools import batched, groupby
+from functools import cached_property
+from itertools import accumulate, batched, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from firstsight.functions.dialect import NOT_PLAIN, arrow_pattern, keeps_text_plain
+from firstsight.functions.dialect import (
+    NOT_PLAIN,
+    arrow_pattern,
+    as_plain,
+    keeps_text_plain,
+    screening_pattern,
+    widened_pattern,
+)
 from firstsight.functions.rules import Rule
 from firstsight.functions.text import WHITE_SPACE
 
 # On less text than this, compiling a pattern for Arrow costs more than it saves.
 MIN_VECTORIZED_BYTES = 32 << 10
+# From this length on, ``re`` may take so long on a text that it is told where to look.
+MIN_GUIDED_LENGTH = 2000
 
 # Most rules match few texts, so one scan for any of this many spares most texts the single scans.
 _RULES_PER_SCAN = 4
@@ -40,6 +49,28 @@ class CompiledRule:
     def arrow_pattern(self) -> str | None:
         return arrow_pattern(self.rule)
 
+    @cached_property
+    def screening_pattern(self) -> str | None:
+        return screening_pattern(self.rule)
+
+    @cached_property
+    def widened_pattern(self) -> str | None:
+        return widened_pattern(self.rule)
+
+    def replace_all(self, text: str) -> tuple[str, int]:
+        """Like ``re.subn``. In a long text, RE2 marks in linear time where a match may start."""
+        if len(text) < MIN_GUIDED_LENGTH or not self.widened_pattern:
+            return self.regex.subn(self.rule.replacement, text)
+        marked = pc.replace_substring_regex(as_plain(text), self.widened_pattern, "\x01\\0\x01")
+        bounds = accumulate(map(len, marked.as_py().split("\x01")[:-1]))
+        pieces, done = [], 0
+        for start, end in batched(bounds, 2):
+            for place in range(start, end):
+                if place >= done and (match := self.regex.match(text, place)):
+                    pieces += [text[done:place], match.expand(self.rule.replacement)]
+                    done = match.end()
+        return "".join(pieces) + text[done:], len(pieces) // 2
+
 
 Chain = Sequence[CompiledRule]
 
@@ -75,7 +106,7 @@ def find(texts: pa.Array, chain: Chain) -> np.ndarray:
         left_to_re = slice(None)
         if not unfit.all() and compiled.arrow_pattern:
             hits[:, turn], left_to_re = _matches(texts, compiled.arrow_pattern), unfit
-        hits[left_to_re, turn] = [bool(compiled.regex.search(s)) for s in strings[left_to_re]]
+        hits[left_to_re, turn] = [compiled.replace_all(text)[1] for text in strings[left_to_re]]
     return hits
 
 
@@ -107,8 +138,10 @@ def _rewrite_plain(texts: pa.Array, chain: Chain) -> Rewritten:
     hits = []
     for needs_re, stretch in groupby(chain, lambda compiled: compiled.arrow_pattern is None):
         if needs_re:
-            texts, found = _rewrite_with_re(texts, list(stretch))
-            hits.append(found)
+            for compiled in stretch:
+                touched = _matches(texts, compiled.screening_pattern or "")
+                texts, found = _rewrite_where(touched, _rewrite_with_re, texts, [compiled])
+                hits.append(found)
             continue
         for few in batched(stretch, _RULES_PER_SCAN):
             touched = _matches(texts, "|".join(compiled.arrow_pattern for compiled in few))
@@ -132,8 +165,7 @@ def _rewrite_with_re(texts: pa.Array, chain: Chain) -> Rewritten:
     hits = np.zeros((len(texts), len(chain)), bool)
     strings = texts.to_numpy(zero_copy_only=False)
     for turn, compiled in enumerate(chain):
-        replace_all = partial(compiled.regex.subn, compiled.rule.replacement)
-        strings, hits[:, turn] = zip(*map(replace_all, strings))
+        strings, hits[:, turn] = zip(*map(compiled.replace_all, strings))
     return Rewritten(pa.array(strings, texts.type), hits)
 
 

@@ -3,6 +3,7 @@
 import random
 import re
 import sys
+import time
 
 import pyarrow as pa
 import pytest
@@ -58,6 +59,7 @@ RULES = st.builds(
 def vectorize_small_batches_too():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(rewrite, "MIN_VECTORIZED_BYTES", 0)
+        patch.setattr(rewrite, "MIN_GUIDED_LENGTH", 7)
         yield
 
 
@@ -90,6 +92,15 @@ def test_a_long_call_chain_is_rewritten_whole():
     assert rewritten.texts.to_pylist() == [f"{calls} at <IPv4>"]
 
 
+def test_a_long_call_chain_with_other_letters_takes_linear_time():
+    calls = ".".join(["frame"] * 17_000)
+    text = f"é {calls}.café.{calls} at %s and %s"
+    chain, start = rewrite.compile_chain(DEFAULT_RULES), time.process_time()
+    rewritten = rewrite.rewrite(pa.array([text % ("\u212a.example.com", "10.0.0.1")]), chain)
+    assert time.process_time() - start < 1
+    assert rewritten.texts.to_pylist() == [text % ("<FQDN>", "<IPv4>")]
+
+
 @pytest.mark.parametrize("pattern", [r"\w", r"\s", r"\d", r"x\b", "[a-z]", "x."])
 def test_every_character_falls_in_the_same_classes(pattern):
     assert_like_re(["x" + character for character in EVERY_CHARACTER], [Rule("R", pattern, "#", 2)])
