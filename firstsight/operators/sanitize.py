@@ -17,7 +17,16 @@ from firstsight.functions.batches import merge_small, rows_by_value
 from firstsight.functions.rewrite import Chain, collapse_white_space, compile_chain, rewrite
 from firstsight.functions.rules import DEFAULT_RULES, USABLE, Rule
 from firstsight.functions.text import fingerprint_of, or_empty
-from firstsight.scale import MAX_SHIPPED_BYTES, collect_if_small, evaluate_once, salted_join
+from firstsight.scale import (
+    MAX_SHIPPED_BYTES,
+    aggregate,
+    collect_if_small,
+    evaluate_once,
+    gather,
+    lookup,
+    stack,
+)
+from firstsight.session import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +34,7 @@ _RESULT = (
     "sanitized string, rules_applied array<string>, rule_positions array<bigint>, rule_version int"
 )
 _CACHED_PROFILES = 4096
+_EVENTS_PER_SALT = 100_000
 
 
 def load_base_rules(base_rules: DataFrame) -> tuple[Rule, ...]:
@@ -45,7 +55,8 @@ class Sanitizer:
     """Applies each stream's custom rules, if ``profiles`` are given, and then the base rules.
 
     Profiles that are measured to be small travel with the tasks, so sanitizing needs no shuffle.
-    Larger ones are joined to the events by log group.
+    Larger ones go once to each task that gets their events. Only a streaming DataFrame, which
+    cannot be sorted, has them joined to its rows instead.
     """
 
     def __init__(
@@ -71,14 +82,16 @@ class Sanitizer:
         (``rules_applied``, ``rule_positions``), ``has_profile`` and the profile's ``rule_version``.
         A null text has no pattern, so the first four are null.
         """
-        source, profile = rows, F.lit("")
-        if self._shipped is None:
+        sanitize = _sanitize_udf(self.base_rules, self._shipped)
+        if self._shipped is not None:
+            stream = or_empty("log_group") if self._shipped else F.lit("")
+            results = evaluate_once(rows, "_result", sanitize(text, stream))
+        elif rows.isStreaming:
             keyed = rows.withColumn("_stream", or_empty("log_group"))
-            source = salted_join(keyed, self._profiles, ["_stream"], "left")
-            profile = or_empty("_profile")
-        elif self._shipped:
-            profile = or_empty("log_group")
-        result = _sanitize_udf(self.base_rules, self._shipped)(text, profile)
+            joined = salted_join(keyed, self._profiles, ["_stream"], "left")
+            results = evaluate_once(joined, "_result", sanitize(text, or_empty("_profile")))
+        else:
+            results = _sanitize_by_stream(rows, text, self._profiles, self.base_rules)
         columns = {
             "sanitized": F.expr("_result.sanitized"),
             "fingerprint": fingerprint_of("_result.sanitized"),
@@ -87,8 +100,7 @@ class Sanitizer:
             "has_profile": F.expr("_result.rule_version IS NOT NULL"),
             "rule_version": F.expr("coalesce(_result.rule_version, 0)"),
         }
-        sanitized = evaluate_once(source, "_result", result).withColumns(columns)
-        return sanitized.drop("_result", "_stream", "_profile")
+        return results.withColumns(columns).drop("_result", "_stream", "_profile")
 
 
 class _Profile(NamedTuple):
@@ -129,6 +141,47 @@ def _sanitize_udf(
     return F.arrow_udf(sanitize, _RESULT)
 
 
+def _sanitize_by_stream(
+    rows: DataFrame, text: Column | str, profiles: DataFrame, base_rules: Sequence[Rule]
+) -> DataFrame:
+    """Add ``_result``, by sorting each profile in front of its stream's events.
+
+    A busy stream is salted in proportion to its events, and only its profile is copied.
+    """
+    events = rows.withColumn("_stream", or_empty("log_group"))
+    sizes = aggregate(events, ["_stream"], _salts=f"ceil(count(*) / {_EVENTS_PER_SALT})")
+    sizes = materialize(sizes)
+    identity = f"`{'`, `'.join(rows.columns)}`"
+    salted = lookup(events, materialize(sizes.filter("_salts > 1")), ["_stream"], identity, "left")
+    salted = salted.select(
+        "_stream",
+        F.expr(f"pmod(xxhash64({identity}), coalesce(_salts, 1)) AS _salt"),
+        F.struct(*rows.columns).cast(rows.schema.toNullable()).alias("_row"),
+        (F.col(text) if isinstance(text, str) else text).alias("_text"),
+    )
+    copies = profiles.join(sizes, "_stream").selectExpr(
+        "_stream", "explode(sequence(0, _salts - 1)) AS _salt", "_profile"
+    )
+
+    def sanitize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        base, held = compile_chain(base_rules), {}
+        for batch in filter(len, batches):
+            arrived = batch.select(["_stream", "_profile"]).drop_null().to_pylist()
+            held |= {row["_stream"]: _Profile.parse(row["_profile"]) for row in arrived}
+            if len(own := batch.filter(batch["_profile"].is_null())):
+                streams = [(places, held.get(key)) for key, places in rows_by_value(own["_stream"])]
+                result = _sanitize_batch(own["_text"], streams, base)
+                yield pa.record_batch({"_row": own["_row"], "_result": result})
+            last = batch["_stream"][-1].as_py()
+            held = {last: held.get(last)}
+
+    ordered = gather(stack([salted, copies]), ["_stream", "_salt"]).sortWithinPartitions(
+        "_stream", F.isnull("_profile")
+    )
+    schema = ordered.selectExpr("_row", f"CAST(null AS struct<{_RESULT}>) AS _result").schema
+    return ordered.mapInArrow(sanitize, schema.toNullable()).select("_row.*", "_result")
+
+
 def _sanitize_batch(
     texts: pa.Array, streams: Sequence[tuple[np.ndarray, _Profile | None]], base: Chain
 ) -> pa.StructArray:

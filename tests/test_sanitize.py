@@ -67,7 +67,10 @@ def test_default_rules_are_the_stored_base_rules(tables):
     assert [rule[:4] for rule in DEFAULT_RULES] == tables.base[: len(DEFAULT_RULES)]
 
 
-def test_profiles_too_large_to_ship_are_joined(spark, hand_made, without_broadcast):
+def test_profiles_too_large_to_ship_go_to_their_events(
+    spark, hand_made, without_broadcast, monkeypatch
+):
+    monkeypatch.setattr("firstsight.operators.sanitize._EVENTS_PER_SALT", 50)
     data = Dataset(spark, hand_made.folder)
     sanitizer = Sanitizer(data.base_rules, data.read(PROFILES), max_shipped_bytes=0)
     joined = sanitizer.apply(data.events())
