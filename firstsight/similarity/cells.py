@@ -3,7 +3,7 @@
 Pivots are chosen from a sample of the scope. Each point lives in the cell of a pivot that it
 matches, and visits only the other cells in which the triangle inequality allows it a match. Log
 patterns come in tight families, so there are few such visits. Points that match no pivot share a
-last cell, whose blocks all have to meet. The sample thus affects the work, but never the result.
+last cell, whose blocks all meet as sketches. The sample affects the work, but never the result.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from firstsight.functions.batches import true_cells, with_columns
 from firstsight.functions.vectors import unit_matrix
 from firstsight.scale import aggregate, lookup
 from firstsight.session import materialize
-from firstsight.similarity.tiles import STRIP_ROWS, Tile, cut, split_by_size
+from firstsight.similarity.screening import screened_tiles
+from firstsight.similarity.tiles import STRIP_ROWS, Tile, split_by_size
 
 # Keeps floating-point error from pruning a pair that lies exactly on a bound.
 _SLACK = 1e-7
@@ -30,7 +31,7 @@ def all_tiles(points: DataFrame, scope: Sequence[str], block_rows: int) -> DataF
     whole, crowded = split_by_size(points, scope, block_rows)
     if crowded is None:
         return whole
-    tiles = cut(route(crowded, scope, block_rows), scope, block_rows)
+    tiles = screened_tiles(route(crowded, scope, block_rows), scope, block_rows)
     return whole.unionByName(tiles.select(*whole.columns))
 
 
@@ -55,6 +56,7 @@ def route(
             lambda sample: _choose_pivots(sample, block_rows),
             f"{columns}, cell bigint, seed string, one_seed boolean",
         )
+        .repartition(crowded.sparkSession.sparkContext.defaultParallelism, "id")
         .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
     )
     routed = (

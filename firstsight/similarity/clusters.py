@@ -5,13 +5,17 @@ All functions take patterns whose embeddings are usable.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstsight.scale import aggregate, lookup, split_crowded, with_position
+from firstsight.functions.batches import with_columns
+from firstsight.scale import aggregate, lookup, stack, with_position
 from firstsight.session import materialize
+from firstsight.similarity import tiles
 from firstsight.similarity.components import connected_components
 from firstsight.similarity.density import dense_roots
 from firstsight.similarity.linking import linked_groups
@@ -25,7 +29,7 @@ from firstsight.similarity.pairs import (
     as_points,
     in_buckets,
 )
-from firstsight.similarity.tiles import BLOCK_ROWS
+from firstsight.similarity.tiles import BLOCK_ROWS, Tile
 
 NOISE = -1
 DEFAULT_MIN_POINTS = 2
@@ -61,15 +65,11 @@ def with_hashed_clusters(
 ) -> DataFrame:
     """Like ``with_clusters``, for streams with so many unrelated patterns that it costs too much.
 
-    In a stream of more than ``bucket_rows`` patterns, links are found by hashing. A cluster may
-    then come apart, but two are never joined.
+    Links are found by hashing, in streams of any size. A cluster may therefore come apart, but two
+    are never joined.
     """
-    ordinary, crowded = split_crowded(patterns, ["stream_id"], bucket_rows, "pattern_id")
-    exact = with_clusters(ordinary, eps)
-    if crowded is None:
-        return exact
-    roots = _hashed_roots(crowded, ["stream_id"], eps, recall, bucket_rows)
-    return exact.unionByName(_with_cluster_facts(crowded, roots))
+    roots = _hashed_roots(patterns, ["stream_id"], eps, recall, bucket_rows)
+    return _with_cluster_facts(patterns, roots)
 
 
 def labelled_clusters(
@@ -101,15 +101,21 @@ def dense_clusters(
 def eps_sweep(
     patterns: DataFrame, percents: Sequence[int] = SWEEP_PERCENTS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Per stream and distance threshold in percent: clusters, their members, noise, the largest."""
-    trials = patterns.select(*VECTOR_COLUMNS, F.explode(F.lit(list(percents))).alias("eps_percent"))
-    points = as_points(trials, F.col("eps_percent") / 100)
-    trial = ["stream_id", "eps_percent"]
+    """Per stream and distance threshold in percent: clusters, their members, noise, the largest.
+
+    A stream is compared once, at the widest distance. If it is crowded, the narrower distances are
+    then tried only inside the clusters found, since they can split these but never join them.
+    """
+    points = as_points(patterns.select(*VECTOR_COLUMNS), max(percents) / 100)
+    whole, crowded = tiles.split_by_size(points, STREAM_SCOPE, block_rows)
+    sizes = [_nested_sizes(whole, STREAM_SCOPE, percents)]
+    if crowded is not None:
+        sizes += _sizes_in_crowded_streams(crowded, percents, block_rows)
     return aggregate(
-        linked_groups(points, [*STREAM_SCOPE, "eps_percent"], block_rows, [*trial, "id"]),
-        trial,
-        clusters="count_if(members > 1 AND id = root)",
-        clustered="count_if(members > 1)",
+        stack(sizes),
+        ["stream_id", "eps_percent"],
+        clusters="count_if(members > 1)",
+        clustered="sum(if(members > 1, members, 0))",
         noise="count_if(members = 1)",
         largest="max(if(members > 1, members, 0))",
     )
@@ -140,6 +146,38 @@ def groups_across_streams(
     )
 
 
+def _nested_sizes(whole: DataFrame, scope: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """The ``members`` of every group at every ``eps_percent``, for scopes that are single tiles."""
+
+    def sizes(tile: Tile) -> Iterator[pa.Table]:
+        nested = tile.components_at([1 - percent / 100 for percent in percents])
+        counts = [np.unique(roots, return_counts=True)[1] for roots in nested]
+        trials = np.repeat(percents, [len(members) for members in counts])
+        streams = tile.points.select(["stream_id"]).take(np.zeros_like(trials))
+        yield with_columns(streams, eps_percent=trials, members=np.concatenate(counts))
+
+    return tiles.scan(whole, scope, sizes, "stream_id string, eps_percent int, members bigint")
+
+
+def _sizes_in_crowded_streams(
+    points: DataFrame, percents: Sequence[int], block_rows: int
+) -> Iterator[DataFrame]:
+    """Only a single cluster that is larger than a tile is linked anew for each distance."""
+    widest = materialize(linked_groups(points, STREAM_SCOPE, block_rows, points.columns))
+    widest = widest.withColumnRenamed("root", "cluster")
+    each_percent = F.explode(F.lit(list(percents))).alias("eps_percent")
+    yield widest.filter("members = 1").select("stream_id", each_percent, "members")
+
+    scope = [*STREAM_SCOPE, "cluster"]
+    whole, huge = tiles.split_by_size(widest.filter("members > 1"), scope, block_rows)
+    yield _nested_sizes(whole, scope, percents)
+    if huge is not None:
+        trials = as_points(huge.select(*VECTOR_COLUMNS, each_percent), F.col("eps_percent") / 100)
+        trial = ["stream_id", "eps_percent"]
+        groups = linked_groups(trials, [*STREAM_SCOPE, "eps_percent"], block_rows, [*trial, "id"])
+        yield groups.filter("id = root").select(*trial, "members")
+
+
 def _hashed_roots(
     patterns: DataFrame, within: Sequence[str], eps: float, recall: float, bucket_rows: int
 ) -> DataFrame:

@@ -21,6 +21,8 @@ from firstsight.functions.vectors import unit_matrix
 
 # A search for matches weaker than this would probe most buckets, so it reads one whole table.
 MIN_PROBED_SIMILARITY = 0.6
+# Even a small table is hashed, so that a trial on one shows the recall of a large one.
+MIN_BITS = 4
 
 _ROWS_AT_A_TIME = 1024
 _BUCKET_LISTS = pa.list_(pa.int64())
@@ -92,8 +94,8 @@ class Hyperplanes:
 
 
 def bits_for(rows: int, bucket_rows: int) -> int:
-    """The number of planes that cuts ``rows`` into buckets of about ``bucket_rows``."""
-    return math.ceil(math.log2(max(rows / bucket_rows, 1)))
+    """The number of planes that cuts ``rows`` into buckets of about ``bucket_rows`` or fewer."""
+    return max(MIN_BITS, math.ceil(math.log2(max(rows / bucket_rows, 1))))
 
 
 def _same_side_chances(heights: np.ndarray, similarity: float) -> np.ndarray:

@@ -18,6 +18,7 @@ from firstsight.scale import aggregate, lookup
 from firstsight.session import materialize
 from firstsight.similarity import cells, tiles
 from firstsight.similarity.components import connected_components
+from firstsight.similarity.screening import screened_tiles
 from firstsight.similarity.tiles import Tile
 
 
@@ -62,7 +63,7 @@ def _across_tiles(points: DataFrame, scope: Sequence[str], block_rows: int) -> D
     distinct = fold_copies(points, scope)
     routed = cells.route(distinct.drop("digest", "weight"), scope, block_rows, links_only=True)
     to_seeds = routed.filter("NOT visitor").selectExpr(*scope, "id", "seed AS root").dropna()
-    cut = tiles.cut(routed, scope, block_rows)
+    cut = screened_tiles(routed, scope, block_rows)
     in_tiles = tiles.scan(cut, scope, link, to_seeds.schema.toDDL())
     roots = connected_components(in_tiles.union(to_seeds), scope)
     rooted = materialize(distinct.join(roots, [*scope, "id"]).drop("id", "embedding"))

@@ -28,7 +28,7 @@ BLOCK_ROWS = 16_384
 # Rows of a tile that are multiplied at a time.
 STRIP_ROWS = 256
 
-_TILE_KEYS = ["cell", "left_block", "right_block"]
+TILE_KEYS = ["cell", "left_block", "right_block"]
 
 
 class Tile:
@@ -65,6 +65,16 @@ class Tile:
             merge_roots(roots, rows[cells[0]], columns[cells[1]])
         return roots, matched
 
+    def components_at(self, thresholds: Sequence[float]) -> np.ndarray:
+        """Like ``components``, for each of several stricter thresholds, from one comparison."""
+        nested = np.tile(np.arange(len(self.points)), (len(thresholds), 1))
+        for rows, columns, similarity, _ in self.strips():
+            for roots, threshold in zip(nested, thresholds):
+                apart = roots[rows, None] != roots[columns]
+                cells = true_cells((similarity >= threshold) & apart)
+                merge_roots(roots, rows[cells[0]], columns[cells[1]])
+        return nested
+
     def strips(self) -> Iterator[tuple[np.ndarray, ...]]:
         """Two lists of row numbers, their similarity matrix, and a mask of its new matches."""
         units = unit_matrix(self.points["embedding"])
@@ -91,7 +101,7 @@ def scan(
     Most tiles are tiny, so they stream through sorted partitions; ``applyInArrow`` would spend more
     time on handing each one over than on comparing its points.
     """
-    keys, arrow_schema = [*scope, *_TILE_KEYS], to_arrow_schema(StructType.fromDDL(schema))
+    keys, arrow_schema = [*scope, *TILE_KEYS], to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return merge_small(
@@ -108,7 +118,7 @@ def split_by_size(
 ) -> tuple[DataFrame, DataFrame | None]:
     """One tile for each scope that fits a block, and the points of the other scopes, if any."""
     points, crowded = split_crowded(points, scope, block_rows, "id")
-    return points.selectExpr("*", *(f"0L AS {key}" for key in [*_TILE_KEYS, "block"])), crowded
+    return points.selectExpr("*", *(f"0L AS {key}" for key in [*TILE_KEYS, "block"])), crowded
 
 
 def cut(routed: DataFrame, scope: Sequence[str], block_rows: int) -> DataFrame:
@@ -116,6 +126,11 @@ def cut(routed: DataFrame, scope: Sequence[str], block_rows: int) -> DataFrame:
 
     Visitors meet residents. Residents also meet each other, unless the cell is ``settled``.
     """
+    return pair_blocks(in_blocks(routed, scope, block_rows))
+
+
+def in_blocks(routed: DataFrame, scope: Sequence[str], block_rows: int) -> DataFrame:
+    """Add each row's ``block``, which meets those from ``first_partner`` to ``last_partner``."""
     sizes = aggregate(
         routed,
         [*scope, "cell"],
@@ -129,13 +144,12 @@ def cut(routed: DataFrame, scope: Sequence[str], block_rows: int) -> DataFrame:
         "if(settled AND NOT visitor, home_blocks, 0) AS first_partner",
         "home_blocks + if(visitor, 0, guest_blocks) - 1 AS last_partner",
     )
-    return (
-        blocks.filter("first_partner <= last_partner")
-        .selectExpr("*", "explode(sequence(first_partner, last_partner)) AS partner")
-        .selectExpr(
-            *routed.columns,
-            "block",
-            "least(block, partner) AS left_block",
-            "greatest(block, partner) AS right_block",
-        )
-    )
+    return blocks.filter("first_partner <= last_partner").drop("home_blocks", "guest_blocks")
+
+
+def pair_blocks(blocks: DataFrame) -> DataFrame:
+    """Copy each row of ``in_blocks`` to the tiles of its block."""
+    copies = blocks.selectExpr("*", "explode(sequence(first_partner, last_partner)) AS partner")
+    return copies.selectExpr(
+        "*", "least(block, partner) AS left_block", "greatest(block, partner) AS right_block"
+    ).drop("first_partner", "last_partner", "partner")

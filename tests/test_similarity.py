@@ -10,6 +10,7 @@ from firstsight.functions import vectors
 from firstsight.queries.dataset import Dataset
 from firstsight.similarity import cells, clusters, pairs, search, tiles
 from firstsight.similarity.components import connected_components
+from firstsight.similarity.screening import screened_tiles
 from firstsight.sources.tables import PATTERNS, STORE_REQUESTS
 from tests import brute_force
 from tests import test_query_guarantees as guarantees
@@ -120,6 +121,18 @@ def test_tiles_are_bounded_and_skip_most_comparisons(spark):
     assert sum(size**2 for size in sizes) < 0.15 * len(rows) ** 2
 
 
+def test_points_of_small_families_travel_only_to_their_relatives(spark):
+    rows = as_patterns("s", families(np.random.default_rng(4), 1000, 4, 0.15, dimension=64))
+    points = pairs.as_points(frame(spark, PATTERNS, rows).select(*pairs.VECTOR_COLUMNS), 0.15)
+    routed = cells.route(points, pairs.STREAM_SCOPE, 128)
+    assert screened_tiles(routed, pairs.STREAM_SCOPE, 128).count() <= 4 * len(rows)
+    assert tiles.cut(routed, pairs.STREAM_SCOPE, 128).count() > 20 * len(rows)
+
+
+def test_even_a_small_table_is_hashed(patterns):
+    assert search.SearchIndex.build(patterns.limit(10)).planes.bits == 4
+
+
 def test_a_huge_family_is_linked_without_any_tile(spark):
     rows = as_patterns("s", families(np.random.default_rng(2), 1, 2000, 0.1))
     points = pairs.as_points(frame(spark, PATTERNS, rows).select(*pairs.VECTOR_COLUMNS), 0.15)
