@@ -56,6 +56,12 @@ def pattern_catalog(messages: DataFrame) -> DataFrame:
     return _shares(messages).drop("first").join(_examples(messages), "fingerprint")
 
 
+def cut_for_display(fingerprinted: DataFrame) -> DataFrame:
+    """Keep as much of each text as ``top_patterns`` needs to show it and to mark a cut."""
+    texts = {name: cut(name, DISPLAY_LENGTH + 1) for name in ("message", "sanitized")}
+    return fingerprinted.withColumns(texts)
+
+
 def top_patterns(messages: DataFrame, count: int = TOP_PATTERNS) -> DataFrame:
     """The most frequent patterns of a table of sanitized export messages, shortened for display.
 

@@ -17,9 +17,12 @@ from firstsight.operators.sanitize import Sanitizer
 from firstsight.operators.state import only_new, sightings, tally
 from firstsight.plans.mining import Miner
 from firstsight.scale import aggregate, stack
-from firstsight.session import materialize
+from firstsight.session import materialize, scratch_folder
 from firstsight.sources.events import non_empty_events
-from firstsight.sources.tables import PATTERNS, PROFILES, STATE
+from firstsight.sources.tables import PATTERNS, PROFILES, STATE, Table
+
+# The patterns that the replay has alerted on, in one folder with a partition per day.
+_ALERTED = Table("alerted", "fingerprint string, day date")
 
 
 def replay_history(
@@ -41,20 +44,21 @@ def replay_history(
         unmined.select(utc_day("first_seen").alias("day"), F.lit(1).alias("unmined")),
         days.selectExpr("day", "0 AS alerts", "0 AS rules_added"),
     ]
-    stored = start.read(PATTERNS)
+    stored, alerted = start.read(PATTERNS), scratch_folder(lines.sparkSession, "alerted")
     backlog = [stored, materialize(embed_waiting(stored, miner.embedder))]
     for (day,) in sorted(days.select("day").collect()):
         traffic = Sanitizer(base_rules, profiles).apply(events.filter(F.col("day") == day))
-        captured = capture(only_new(sightings(traffic), known))
-        embedded = materialize(embed_waiting(stack([captured, stored.limit(0)]), miner.embedder))
+        so_far = known.union(_ALERTED.read(lines.sparkSession, alerted).select("fingerprint"))
+        captured = stack([capture(only_new(sightings(traffic), so_far)), stored.limit(0)])
+        embed_waiting(captured, miner.embedder).write.parquet(f"{alerted}/day={day}")
+        embedded = PATTERNS.read(lines.sparkSession, f"{alerted}/day={day}")
         _, rules = miner.learn(ready_to_cluster(stack([embedded, *backlog])), run=str(day))
         merged = materialize(extend_profiles(profiles, rules))
 
-        findings.append(embedded.select(F.lit(day).alias("day"), F.lit(1).alias("alerts")))
         findings.append(merged.select(F.lit(day).alias("day"), "rules_added"))
-        known = known.union(embedded.select("fingerprint"))
         profiles, backlog = merged.drop("rules_added"), []
 
+    findings.append(_ALERTED.read(lines.sparkSession, alerted).selectExpr("day", "1 AS alerts"))
     counts = aggregate(
         stack(findings),
         ["day"],

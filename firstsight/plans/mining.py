@@ -22,7 +22,7 @@ from firstsight.operators.patterns import (
     ready_to_cluster,
 )
 from firstsight.operators.profiles import extend_profiles
-from firstsight.scale import aggregate, salted_join, spread, stack
+from firstsight.scale import aggregate, lookup, spread, stack
 from firstsight.session import materialize
 from firstsight.similarity.clusters import with_clusters
 from firstsight.sources.store import Changes, Snapshot, Store
@@ -103,9 +103,8 @@ class Miner:
         stored = _patterns(start, stream_id)
         attempted = self._attempt_embedding(stored)
         streams = embedding_counts(attempted)
-        earlier = salted_join(
-            in_status(stored, EMBEDDED), streams.select("stream_id"), ["stream_id"], "left_semi"
-        )
+        names = streams.select("stream_id")
+        earlier = lookup(in_status(stored, EMBEDDED), names, ["stream_id"], "pattern_id", "semi")
         embedded = materialize(earlier.unionByName(in_status(attempted, EMBEDDED)))
         return self._learn_and_publish(embedded, start, [streams])
 

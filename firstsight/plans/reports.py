@@ -7,11 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from firstsight.functions.rules import DEFAULT_RULES, Rule
-from firstsight.operators.compression import TOP_PATTERNS, compression, top_patterns
+from firstsight.operators.compression import (
+    TOP_PATTERNS,
+    compression,
+    cut_for_display,
+    top_patterns,
+)
 from firstsight.operators.rule_analysis import hit_frequency
 from firstsight.operators.sanitize import Sanitizer
-from firstsight.session import materialize, side_by_side
-from firstsight.sources.exports import export_messages, unreadable_exports
+from firstsight.session import materialize
+from firstsight.sources.exports import messages_of, open_exports, unreadable_of
 from firstsight.sources.store import Changes, Snapshot, Store
 from firstsight.sources.tables import Table
 
@@ -37,11 +42,10 @@ def write_compression_report(
     base_rules: Sequence[Rule] = DEFAULT_RULES,
     top: int = TOP_PATTERNS,
 ) -> Snapshot:
-    """Publish the totals, the ``top`` patterns and the rules' hit rates, sanitizing only once."""
-    sanitized = Sanitizer(base_rules).apply(export_messages(exports)).drop("rules_applied")
-    messages, unreadable = side_by_side(
-        store.spark, materialize, [sanitized, unreadable_exports(exports)]
-    )
+    """Publish the totals, the ``top`` patterns and the rules' hit rates, from a single pass."""
+    sanitized = Sanitizer(base_rules).apply(open_exports(exports)).drop("rules_applied")
+    opened = materialize(cut_for_display(sanitized))
+    messages, unreadable = messages_of(opened), unreadable_of(opened)
     set_aside = unreadable.selectExpr("count(*)").scalar()
     report = {
         SUMMARY: compression(messages).withColumn("unreadable_files", set_aside),
@@ -52,7 +56,8 @@ def write_compression_report(
     return store.update(lambda _: Changes(replace=report))
 
 
-def set_unreadable_aside(store: Store, exports: DataFrame) -> Snapshot:
-    """Keep the exports that give no messages, so that they can be exported again."""
-    changes = Changes(replace={UNREADABLE_EXPORTS: unreadable_exports(exports)})
-    return store.update(lambda _: changes)
+def read_messages(store: Store, exports: DataFrame) -> DataFrame:
+    """The messages of the exports. Unreadable ones are kept, so that they can be exported again."""
+    opened = materialize(open_exports(exports))
+    store.update(lambda _: Changes(replace={UNREADABLE_EXPORTS: unreadable_of(opened)}))
+    return messages_of(opened)

@@ -20,12 +20,13 @@ def compression_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def fingerprint_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Every pattern in the exports with its count, its share and its first three messages."""
-    return compression.pattern_catalog(_sanitized_exports(Dataset(spark, folder)))
+    return compression.pattern_catalog(materialize(_sanitized_exports(Dataset(spark, folder))))
 
 
 def top_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The five most frequent patterns in the exports, with shortened examples."""
-    return compression.top_patterns(_sanitized_exports(Dataset(spark, folder)))
+    shortened = compression.cut_for_display(_sanitized_exports(Dataset(spark, folder)))
+    return compression.top_patterns(materialize(shortened))
 
 
 def top_fingerprints_per_group(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +65,4 @@ def approx_heavy_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def _sanitized_exports(data: Dataset) -> DataFrame:
     sanitized = data.base_sanitizer().apply(data.export_messages())
-    return materialize(
-        sanitized.select("export_id", "entry_pos", "message", "sanitized", "fingerprint")
-    )
+    return sanitized.select("export_id", "entry_pos", "message", "sanitized", "fingerprint")

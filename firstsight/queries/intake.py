@@ -34,8 +34,7 @@ def ingest_counters(spark: SparkSession, folder: str) -> DataFrame:
 def export_messages_read(spark: SparkSession, folder: str) -> DataFrame:
     """One row per message in the exported log files. Unreadable files are set aside."""
     data = Dataset(spark, folder)
-    reports.set_unreadable_aside(data.store(), data.read(LOG_EXPORTS))
-    return data.export_messages()
+    return reports.read_messages(data.store(), data.scan(LOG_EXPORTS))
 
 
 def events_read_typed(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +44,8 @@ def events_read_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 def subscription_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON log lines that the error subscription would deliver."""
-    return filters.subscribed_errors(Dataset(spark, folder).scan(LOG_EVENTS))
+    errors = filters.subscribed_errors(Dataset(spark, folder).scan(LOG_EVENTS))
+    return errors.select("event_id", "log_group", "error_text")
 
 
 def exclusions_in_force(spark: SparkSession, folder: str) -> DataFrame:

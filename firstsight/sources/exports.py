@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from firstsight.functions.strict_json import parse_object_array
 from firstsight.functions.text import trim
+from firstsight.scale import evaluate_once
 from firstsight.sources.files import Location
 
 ENTRY_FIELDS = "`@message` string, message string"
@@ -20,24 +21,35 @@ def read_export_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def export_messages(exports: DataFrame) -> DataFrame:
-    """One row per entry that has a message, in the exports that are readable as a whole.
+    """One row per entry that has a message, in the exports that are readable as a whole."""
+    return messages_of(open_exports(exports))
+
+
+def open_exports(exports: DataFrame) -> DataFrame:
+    """From one parse: a row per message, and one with the ``body`` of each unreadable export.
 
     ``@message`` wins over ``message`` unless it is empty. Trimming comes after that choice, so a
     blank message survives as "".
     """
-    entries = exports.select(
-        "export_id",
-        F.posexplode(parse_object_array("body", ENTRY_FIELDS)).alias("entry_pos", "entry"),
+    parsed = evaluate_once(exports, "entries", parse_object_array("body", ENTRY_FIELDS))
+    judged = parsed.withColumns(
+        {"unreadable": F.isnull("entries"), "body": F.when(F.isnull("entries"), F.col("body"))}
+    )
+    entries = judged.selectExpr(
+        "export_id", "unreadable", "body", "posexplode_outer(entries) AS (entry_pos, entry)"
     )
     chosen = entries.selectExpr(
-        "export_id",
-        "entry_pos",
+        "* EXCEPT (entry)",
         "if(entry.`@message` != '', '@message', 'message') AS source_key",
         "if(entry.`@message` != '', entry.`@message`, entry.message) AS message",
     )
-    return chosen.filter("message != ''").withColumn("message", trim("message"))
+    return chosen.filter("message != '' OR unreadable").withColumn("message", trim("message"))
+
+
+def messages_of(opened: DataFrame) -> DataFrame:
+    return opened.filter("NOT unreadable").drop("unreadable", "body")
 
 
-def unreadable_exports(exports: DataFrame) -> DataFrame:
+def unreadable_of(opened: DataFrame) -> DataFrame:
     """The exports whose body is not one complete JSON array of objects."""
-    return exports.filter(parse_object_array("body", ENTRY_FIELDS).isNull())
+    return opened.filter("unreadable").select("export_id", "body")
