@@ -25,7 +25,8 @@ TARGETS = {
 # Words are hashed, so the model has this size however many there are.
 _FEATURES = 1 << 15
 # Most hashed features are never seen, so the usual add-one smoothing would drown the real counts.
-_SMOOTHING = 0.05
+# This value and the tokenizer did best in a cross-validation on rows that are not held out.
+_SMOOTHING = 0.01
 _BETWEEN_TOKENS = r"""[\s"',;:!?()\[\]{}]+|\.(?!\w)"""
 
 
