@@ -27,7 +27,7 @@ class Rule(NamedTuple):
 
     def verdict(self) -> str:
         """``usable``, or why not: ``incomplete``, ``bad_pattern`` or ``bad_replacement``."""
-        if None in (self.name, self.pattern, self.replacement):
+        if None in (self.name, self.pattern, self.replacement) or not isinstance(self.flags, int):
             return "incomplete"
         regex = try_compile(self.pattern, self.flags)
         if regex is None:

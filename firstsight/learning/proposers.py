@@ -19,8 +19,6 @@ from firstsight.session import materialize
 # cluster_id, rule_name, pattern, replacement, flags). A cluster without a row is not asked again.
 Proposer = Callable[[DataFrame, int], DataFrame]
 
-MAX_SLOTS = 4
-
 RULE_PROMPT = """These log lines come from one statement in the code and differ in changing values:
 
 %s
@@ -45,7 +43,7 @@ def language_model_proposer(model: LanguageModel) -> Proposer:
 def slot_proposer(plain_words: bool = False) -> Proposer:
     """Mask the places whose value varies within a cluster. This reads all samples and no model.
 
-    The first attempt masks up to four such slots and the second only the most varied one.
+    The first attempt masks all such slots and the second only the most varied one.
 
     Values must look like ids, by having a digit or a label. With ``plain_words``, a cluster that
     has no such slot may mask an ordinary word between two fixed ones; that can hide real news.
@@ -55,8 +53,9 @@ def slot_proposer(plain_words: bool = False) -> Proposer:
         slots = varying_slots(samples)
         if not plain_words:
             slots = slots.filter("id_like")
-        best_first = [F.desc("id_like"), F.desc("variants"), "before", "low", "after"]
-        wanted = MAX_SLOTS if attempt == 1 else 1
-        return rules_for(first_per_group(slots, CLUSTER, best_first, wanted, "place"))
+        if attempt > 1:
+            best_first = [F.desc("id_like"), F.desc("variants"), "before", "low", "after"]
+            slots = first_per_group(slots, CLUSTER, best_first, 1, "place")
+        return rules_for(slots)
 
     return propose

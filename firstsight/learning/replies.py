@@ -93,10 +93,11 @@ def review_replies(replies: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def accepted_rules(replies: DataFrame, members: DataFrame) -> DataFrame:
-    """Per cluster, the first valid rule among its first two replies."""
+    """Per cluster, the first valid rule among its first two replies, and its ``reply_id``."""
     early = first_per_group(replies, CLUSTER, _REPLY_ORDER, MAX_ATTEMPTS, "attempt")
     valid = judge_replies(early, members).filter("verdict = 'valid'")
-    return first_per_group(valid, CLUSTER, ["attempt"], 1, "choice").select(*CLUSTER, *RULE_COLUMNS)
+    chosen = first_per_group(valid, CLUSTER, ["attempt"], 1, "choice")
+    return chosen.select(*CLUSTER, *RULE_COLUMNS, "reply_id")
 
 
 @F.arrow_udf(BooleanType())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
-from firstsight.functions.rules import USABLE, Rule
+from firstsight.functions.rules import USABLE, Rule, try_compile
 from firstsight.learning.proposers import Proposer
 from firstsight.learning.replies import MAX_ATTEMPTS, RULE_COLUMNS
 from firstsight.learning.samples import CLUSTER
@@ -22,7 +21,7 @@ from firstsight.session import materialize
 MAX_GATHERED_MEMBERS = 10_000
 
 _CLUSTER_FACTS = {"distinct_before": "count(*)", "first_sample": "min(sample)"}
-_REWRITE = StructType().add("text", StringType()).add("matched", BooleanType())
+_REWRITE = StructType().add("matched", BooleanType()).add("rewritten", StringType())
 
 
 def learn_rules(
@@ -30,9 +29,10 @@ def learn_rules(
 ) -> DataFrame:
     """One row per cluster that got a rule, with the samples that stay distinct under it.
 
-    A proposal must be usable, miss the empty text, match a sample, and leave every word in place
-    that all samples share. It is tried on every sample. If it fails, the proposer is asked once
-    more. A cluster of more than ``max_gathered`` members stays spread over many tasks throughout.
+    A proposal must be complete and usable, miss the empty text, match a sample, merge some samples
+    if there are several, and leave every word in place that all of them share. It is tried on every
+    sample. If it fails, the proposer is asked once more. A cluster of more than ``max_gathered``
+    members stays spread over many tasks throughout.
     """
     ordinary, crowded = split_crowded(members, CLUSTER, max_gathered, "pattern_id")
     cluster = Window.partitionBy(*CLUSTER)
@@ -56,6 +56,28 @@ def learning_report(members: DataFrame, learned: DataFrame) -> DataFrame:
     return report.withColumn("distinct_after", F.coalesce("distinct_after", "distinct_before"))
 
 
+def rule_lineage(profiles: DataFrame, members: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each mined rule of the profiles with every member of its cluster, and what it does to it.
+
+    ``replies`` has the ``reply_id`` that each cluster accepted; it is null for other rules.
+    """
+    elements = profiles.selectExpr("stream_id", "posexplode(custom_rules) AS (rule_pos, rule)")
+    mined = elements.select("stream_id", "rule_pos", "rule.*").filter("cluster_id IS NOT NULL")
+    mined = materialize(mined.join(replies.select(*CLUSTER, "reply_id"), CLUSTER, "left"))
+    traced = try_rules(lookup(spread(members), mined, CLUSTER, "pattern_id"))
+    origin = ["rule_name", "rule_pos", "reply_id"]
+    return traced.select("pattern_id", *CLUSTER, *origin, "sample", "matched", "rewritten")
+
+
+def try_rules(trials: DataFrame) -> DataFrame:
+    """Add whether each row's rule ``matched`` its ``sample``, and that sample as ``rewritten``.
+
+    A rule that is unusable or matches the empty text gives no rewritten sample.
+    """
+    tried = evaluate_once(trials, "result", _rewrite(F.struct(*RULE_COLUMNS), "sample"))
+    return tried.select(*trials.columns, "result.*")
+
+
 def _distinct_samples(members: DataFrame) -> DataFrame:
     return aggregate(members, [*CLUSTER, "sample"], pattern_id="min(pattern_id)")
 
@@ -88,15 +110,14 @@ def _judge(trials: DataFrame) -> DataFrame:
     A word that all samples share is a word of the first one. So each sample reports which of those
     it ``lacks`` and which it ``loses``, and a word that some lose and none lacks is harmed.
     """
-    rewritten = evaluate_once(trials, "result", _rewrite(F.struct(*RULE_COLUMNS), "sample"))
-    proposal = [*CLUSTER, *RULE_COLUMNS]
-    findings = rewritten.selectExpr(
+    proposal = [*CLUSTER, *RULE_COLUMNS, "distinct_before"]
+    findings = try_rules(trials).selectExpr(
         *proposal,
-        "result.matched",
+        "matched AND rewritten IS NOT NULL AS matched",
         """explode(map(
-             'becomes', array(result.text),
+             'becomes', array(rewritten),
              'lacks', array_except(split(first_sample, ' '), split(sample, ' ')),
-             'loses', array_except(split(first_sample, ' '), split(result.text, ' '))
+             'loses', array_except(split(first_sample, ' '), split(rewritten, ' '))
            )) AS (finding, texts)""",
     )
     by_text = aggregate(
@@ -110,22 +131,23 @@ def _judge(trials: DataFrame) -> DataFrame:
         by_text,
         proposal,
         distinct_after="count_if(is_result)",
-        valid="some(matched) AND NOT some(is_harmed)",
-    )
+        valid="""some(matched) AND NOT some(is_harmed)
+                 AND count_if(is_result) < greatest(distinct_before, 2)""",
+    ).drop("distinct_before")
 
 
 @F.arrow_udf(_REWRITE)
 def _rewrite(stored_rules: pa.Array, samples: pa.Array) -> pa.Array:
-    """Apply each rule to its sample. One that is unusable or matches "" counts as no match."""
     rules = list(map(Rule, *(field.to_pylist() for field in stored_rules.flatten())))
-    regexes = {
-        rule: re.compile(rule.pattern, rule.flags)
-        for rule in set(rules)
-        if rule.verdict() == USABLE and not re.search(rule.pattern, "", rule.flags)
-    }
+    complete = [rule for rule in set(rules) if rule.verdict() != "incomplete"]
+    regexes = {rule: try_compile(rule.pattern, rule.flags) for rule in complete}
+    usable = {rule for rule in complete if rule.verdict() == USABLE}
     results = []
     for rule, sample in zip(rules, samples.to_pylist()):
         regex = regexes.get(rule)
-        text, matches = regex.subn(rule.replacement, sample) if regex else (sample, 0)
-        results.append((text, matches > 0))
-    return pa.array(results, pa.struct({"text": pa.string(), "matched": pa.bool_()}))
+        if rule in usable and not regex.search(""):
+            rewritten, matches = regex.subn(rule.replacement, sample)
+            results.append((matches > 0, rewritten))
+        else:
+            results.append((bool(regex and regex.search(sample)), None))
+    return pa.array(results, pa.struct({"matched": pa.bool_(), "rewritten": pa.string()}))

@@ -60,7 +60,10 @@ def varying_slots(samples: DataFrame) -> DataFrame:
 
 
 def rules_for(slots: DataFrame) -> DataFrame:
-    """One rule per cluster that masks its slots, of which it should have only a few."""
+    """One rule per cluster that masks its slots.
+
+    A slot is in half of the samples, so a cluster has at most twice as many as a sample has tokens.
+    """
     chosen = aggregate(
         slots, CLUSTER, slots="collect_list(struct(id_like, numeric, before, low, high, after))"
     )
@@ -106,7 +109,8 @@ def _write_rules(clusters: pa.Array) -> pa.Array:
         pattern = "|".join(branches)
         words = re.findall("[A-Z]{2,}", " ".join(branches.values()).upper())
         tag = hashlib.sha256(pattern.encode()).hexdigest()[:8].upper()
-        kept = "".join(rf"\{group}" for group in range(1, len(branches) + 1))
+        groups = range(1, len(branches) + 1)
+        kept = "".join(rf"\{group}" if group < 10 else rf"\g<{group}>" for group in groups)
         rules.append(("_".join([*words, "ID", tag]), pattern, kept + PLACEHOLDER))
     return pa.array(rules, pa.struct(dict.fromkeys(_RULE_FIELDS, pa.string())))
 

@@ -132,9 +132,9 @@ def pattern_counts(events: DataFrame, before: Sanitizer, after: Sanitizer) -> Da
 def extend_profiles(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     """All profiles after ``rules`` are merged in, with the number gained as ``rules_added``.
 
-    Rules are appended in order of ``cluster_id``. A name that the profile has already, or that an
-    earlier cluster took, is skipped, so merging the same rules again adds nothing. A profile
-    that grows has its version raised by one; a stream without a profile gets one.
+    Rules are appended in order of ``cluster_id``, which they keep. A name that the profile has, or
+    that an earlier cluster took, is skipped, so merging the same rules again adds nothing. A
+    profile that grows has its version raised by one; a stream without a profile gets one.
     """
     taken = profiles.selectExpr(
         "stream_id",
@@ -143,8 +143,8 @@ def extend_profiles(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     first_of_name = aggregate(
         rules,
         ["stream_id", "rule_name"],
-        first="""min(struct(cluster_id,
-                 struct(string(null) AS name, rule_name, pattern, replacement, flags) AS rule))""",
+        first="""min(struct(cluster_id, struct(string(null) AS name, rule_name, pattern,
+                                               replacement, flags, cluster_id) AS rule))""",
     )
     additions = aggregate(
         first_of_name.join(taken, ["stream_id", "rule_name"], "left_anti"),

@@ -11,12 +11,17 @@ from firstsight.sources.files import Location
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and DDL schema. In a store, a later row replaces one with the same ``key``."""
+    """A table's name and DDL schema.
+
+    In a store, a later row replaces one with the same ``key``. If it is null in the column
+    ``required``, it removes that row instead.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     format: str = "parquet"
+    required: str | None = None
 
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """Read the given files or folders; with none, an empty table."""
@@ -72,10 +77,12 @@ INVOCATIONS = Table(
     " qualifier string, duration_ms double, failed boolean,"
     " dead_letter struct<queued_at timestamp, removed_at timestamp, body string>",
 )
+# A mined rule's cluster_id names the cluster that it was learned from; other rules have none.
 PROFILES = Table(
     "stream_profiles",
     "stream_id string, custom_rules array<struct<name string, rule_name string, pattern string,"
-    " replacement string, flags int>>, base_rules_enabled boolean, rule_version int",
+    " replacement string, flags int, cluster_id string>>, base_rules_enabled boolean,"
+    " rule_version int",
     key=("stream_id",),
 )
 # created_by and updated_by name the batch or stream that wrote a row; imported rows have neither.
