@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstsight.functions.text import shorten, trim
+from firstsight.functions.text import trim
 from firstsight.learning.models import LanguageModel, ask
+from firstsight.learning.triage import TriageModel
 from firstsight.operators.alerts import Enricher
 
-SUMMARY_LENGTH = 160
-
 SUMMARY_PROMPT = """In one sentence, tell an on-call engineer what went wrong. Words in angle \
 brackets stand for masked values.
 
@@ -44,19 +43,35 @@ def extractive_summaries(patterns: DataFrame) -> DataFrame:
     pattern = F.col("sanitized_message")
     message = F.coalesce(_first_match(pattern, _MESSAGE_FIELD), pattern)
     statement = F.regexp_replace(F.regexp_replace(message, _HEADER, ""), _REMAINDER, "")
+    others = patterns.drop("sanitized_message").columns
     parts = patterns.select(
-        "fingerprint",
+        *others,
         F.coalesce(F.initcap(_first_match(pattern, _LEVEL)), F.lit("New message")).alias("level"),
         _first_match(pattern, _LOGGER).alias("logger"),
         F.btrim(statement, F.lit(" .,:;!?")).alias("statement"),
     )
-    return parts.withColumn("statement", shorten("statement", SUMMARY_LENGTH)).selectExpr(
-        "fingerprint",
+    return parts.selectExpr(
+        *others,
         """concat(concat_ws(' in ', level, logger),
                   if(statement = '', ' without readable text', ': ' || statement),
                   '.') AS summary""",
     )
 
 
+def summaries_with_triage(state: DataFrame) -> Enricher:
+    """The complete offline enricher: a summary, and a severity and category learned from ``state``.
+
+    An empty pattern has nothing to sum up. If any part fails, no field is filled.
+    """
+
+    def describe(patterns: DataFrame) -> DataFrame:
+        triaged = TriageModel.train(state).predict(patterns)
+        described = extractive_summaries(triaged.selectExpr("*", "sanitized_message = '' AS empty"))
+        summary = "if(empty, null, summary) AS summary"
+        return described.selectExpr("fingerprint", summary, "severity", "category")
+
+    return describe
+
+
 def _first_match(text: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

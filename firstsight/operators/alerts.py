@@ -15,7 +15,7 @@ logger = logging.getLogger(__name__)
 ALERT_TYPE = "NEW_ERROR_FINGERPRINT"
 ALERT_TEXT_LENGTH = 512
 
-# Takes (fingerprint, sanitized_message) and returns the fingerprint with any further columns.
+# Takes each fingerprint with its whole sanitized_message, and returns it with any further columns.
 Enricher = Callable[[DataFrame], DataFrame]
 
 
@@ -44,14 +44,14 @@ def build_alerts(new_sightings: DataFrame, enrichers: Sequence[Enricher] = ()) -
 def enrich(patterns: DataFrame, enrichers: Sequence[Enricher]) -> DataFrame:
     """Add the map ``ai_enrichment``, holding the non-null columns that the enrichers return.
 
-    Each enricher runs as a job of its own. Whether it fails, drops rows or repeats them, every
-    pattern comes back exactly once.
+    Each enricher reads the uncut text in ``sanitized``, as a job of its own. Whether it fails,
+    drops rows or repeats them, every pattern comes back exactly once.
     """
     if enrichers:
         patterns = materialize(patterns)
-    texts = patterns.select("fingerprint", "sanitized_message")
     enriched = patterns.selectExpr("*", "cast(map() AS map<string, string>) AS ai_enrichment")
     for enricher in enrichers:
+        texts = patterns.selectExpr("fingerprint", "sanitized AS sanitized_message")
         try:
             found = materialize(_as_map(enricher(texts)))
         except Exception:

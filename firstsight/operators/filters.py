@@ -31,15 +31,13 @@ def drop_excluded(events: DataFrame, exclusions: str = DEFAULT_EXCLUSIONS) -> Da
 def subscribed_errors(lines: DataFrame, exclusions: str = DEFAULT_EXCLUSIONS) -> DataFrame:
     """The JSON lines whose top-level ``message`` says ERROR and none of the phrases.
 
-    This is the filter that a log subscription applies at the source, so case matters.
+    This is the filter that a log subscription applies at the source, so case matters. That field
+    is added as ``error_text``.
     """
     objects = lines.filter(F.col("message").rlike(r"^\s*\{"))
     parsed = evaluate_once(objects, "line", parse_object("message", "message variant"))
-    errors = parsed.select(
-        "event_id",
-        or_empty("log_group").alias("log_group"),
-        string_value("line.message").alias("error_text"),
-    )
+    columns = {"log_group": or_empty("log_group"), "error_text": string_value("line.message")}
+    errors = parsed.withColumns(columns).drop("line")
     text = F.col("error_text")
     return errors.filter(text.contains("ERROR") & ~contains_any(text, split_phrases(exclusions)))
 
@@ -58,15 +56,26 @@ def ingest_counters(envelopes: DataFrame, exclusions: str = DEFAULT_EXCLUSIONS)
     )
 
 
+def with_exclusions_in_force(
+    events: DataFrame, deployments: DataFrame, initial: str = DEFAULT_EXCLUSIONS
+) -> DataFrame:
+    """Add whether each event is ``excluded`` by the list of the deployment in force at its arrival.
+
+    Before the first deployment, the ``initial`` phrases hold.
+    """
+    dated = with_release(events, deployments)
+    listed = salted_join(dated, _deployed_phrases(deployments), ["deploy_id"], "left")
+    by_list = F.expr("exists(phrases, phrase -> contains(lower(message), phrase)) IS TRUE")
+    excluded = F.when(F.isnull("deploy_id"), is_excluded("message", initial)).otherwise(by_list)
+    return listed.select(*events.columns, excluded.alias("excluded"))
+
+
 def exclusion_effects(events: DataFrame, deployments: DataFrame) -> DataFrame:
     """Per deployment and configured phrase: the events it silenced while that was in force.
 
     ``matched_alone`` counts those that no other phrase would have silenced.
     """
-    pieces = F.transform(F.split("exclude_patterns", ","), lambda piece: F.lower(trim(piece)))
-    phrases = deployments.select(
-        "deploy_id", F.array_remove(F.array_distinct(pieces), "").alias("phrases")
-    )
+    phrases = _deployed_phrases(deployments)
     lowered = with_release(events, deployments).selectExpr("deploy_id", "lower(message) AS text")
     outcomes = aggregate(
         salted_join(lowered, phrases, ["deploy_id"]),
@@ -83,3 +92,10 @@ def exclusion_effects(events: DataFrame, deployments: DataFrame) -> DataFrame:
         matched="sum(if(array_contains(found, phrase), events, 0))",
         matched_alone="sum(if(found = array(phrase), events, 0))",
     )
+
+
+def _deployed_phrases(deployments: DataFrame) -> DataFrame:
+    pieces = F.transform(F.split("exclude_patterns", ","), lambda piece: F.lower(trim(piece)))
+    return deployments.select(
+        "deploy_id", F.array_remove(F.array_distinct(pieces), "").alias("phrases")
+    )

@@ -13,6 +13,7 @@ from firstsight.functions.rules import Rule
 from firstsight.functions.text import STORED_LENGTH, cut
 from firstsight.operators.sanitize import Sanitizer
 from firstsight.scale import aggregate, lookup, with_position
+from firstsight.session import materialize
 
 
 def tally(fingerprinted: DataFrame) -> DataFrame:
@@ -30,11 +31,13 @@ def sightings(
     fingerprinted: DataFrame,
     tie_breakers: Sequence[str] = ("event_id",),
     keys: Sequence[str] = ("fingerprint",),
+    whole_text: bool = False,
 ) -> DataFrame:
     """The tally of each fingerprint together with the details of its first event.
 
     First is the earliest ``ingested_at``, then the least ``tie_breakers``. Every task reduces its
-    events to one row per fingerprint before the shuffle, however frequent a pattern is.
+    events to one row per fingerprint before the shuffle, however frequent a pattern is. Texts are
+    cut as they are stored; ``whole_text`` keeps ``sanitized`` as well.
     """
     first_event = F.struct(
         F.col("ingested_at").alias("first_seen"),
@@ -43,6 +46,7 @@ def sightings(
         cut("message").alias("sample_message"),
         cut("sanitized").alias("sanitized_message"),
         "rules_applied",
+        *(["sanitized"] if whole_text else []),
     )
     return aggregate(
         fingerprinted.select(*keys, "ingested_at", first_event.alias("event")),
@@ -53,6 +57,18 @@ def sightings(
     ).select(*keys, "first.*", "last_seen", "occurrences")
 
 
+def combine_sightings(seen: DataFrame) -> DataFrame:
+    """One sighting per fingerprint, from several that were made of parts of its events."""
+    details = seen.drop("fingerprint", "last_seen", "occurrences").columns
+    return aggregate(
+        seen,
+        ["fingerprint"],
+        first=f"min(struct({', '.join(details)}))",
+        last_seen="max(last_seen)",
+        occurrences="sum(occurrences)",
+    ).select("fingerprint", "first.*", "last_seen", "occurrences")
+
+
 def only_new(rows: DataFrame, state: DataFrame) -> DataFrame:
     """The rows whose fingerprint the state lacks."""
     return rows.join(state.select("fingerprint"), "fingerprint", "left_anti")
@@ -149,6 +165,79 @@ def merge_equal_keys(rekeyed: DataFrame) -> DataFrame:
     ).select("*", "oldest.*")
 
 
+def moved_patterns(
+    state: DataFrame, events: DataFrame, before: Sanitizer, after: Sanitizer
+) -> DataFrame:
+    """Each known ``old_fingerprint`` with a ``fingerprint`` that would alert under changed rules.
+
+    Custom rules run on raw text, so this is measured on events; ``moved_events`` counts them. The
+    stored row comes along as ``source``.
+    """
+    old = before.apply(events).selectExpr("log_group", "message", "fingerprint AS old_fingerprint")
+    changed = after.apply(old).filter("fingerprint != old_fingerprint")
+    moves = aggregate(
+        changed.withColumns({"message": cut("message"), "sanitized": cut("sanitized")}),
+        ["old_fingerprint", "fingerprint"],
+        moved_events="count(*)",
+        sample_message="min(message)",
+        sanitized_message="min(sanitized)",
+    )
+    sources = state.selectExpr("fingerprint AS old_fingerprint", "struct(*) AS source")
+    return only_new(moves.join(sources, "old_fingerprint"), state)
+
+
+def carried_rows(moves: DataFrame) -> DataFrame:
+    """The state rows that keep moved patterns known, dated and labelled as their oldest source.
+
+    They start at a count of 0, because the sources stay in the state with theirs.
+    """
+    origin = "source.first_seen, source.release_id, source.category_label, source.severity_label"
+    return aggregate(
+        moves,
+        ["fingerprint"],
+        oldest=f"min_by(struct({origin}), struct(source.first_seen, old_fingerprint))",
+        last_seen="max(source.last_seen)",
+        sample_message="min(sample_message)",
+        sanitized_message="min(sanitized_message)",
+        ttl="if(count(source.ttl) = count(*), max(source.ttl), null)",
+    ).selectExpr("*", "oldest.*", "0 AS occurrence_count")
+
+
+def audit_fingerprints(state: DataFrame, patterns: DataFrame, sanitizer: Sanitizer) -> DataFrame:
+    """Fingerprint each stored sample anew, under the stream that captured it first.
+
+    The ``verdict`` is ``no_stream`` without a capture, ``cut`` if the sample may not be whole,
+    ``current`` if the fingerprint is the same, ``superseded`` if another row has the present one,
+    and otherwise ``stale``: that message would alert again.
+    """
+    captures = aggregate(
+        patterns.filter("message IS NOT NULL"),
+        [F.expr("unhex(sha2(message, 256)) AS digest")],
+        log_group="min_by(stream_id, struct(captured_at IS NULL, captured_at, pattern_id))",
+    )
+    samples = state.selectExpr(
+        "fingerprint AS stored", "sample_message", "unhex(sha2(sample_message, 256)) AS digest"
+    )
+    is_whole = f"log_group IS NOT NULL AND length(sample_message) < {STORED_LENGTH}"
+    present = sanitizer.apply(
+        lookup(samples, captures, ["digest"], "stored", "left"),
+        F.expr(f"if({is_whole}, sample_message, null)"),
+    )
+    present = materialize(present.select("stored", "log_group", "rule_version", "fingerprint"))
+    known = state.selectExpr("fingerprint", "true AS is_known")
+    return lookup(present, known, ["fingerprint"], "stored", "left").selectExpr(
+        "stored AS fingerprint",
+        "log_group AS stream_id",
+        "if(log_group IS NULL, null, rule_version) AS rule_version",
+        "fingerprint AS present_fingerprint",
+        """CASE WHEN log_group IS NULL THEN 'no_stream'
+                WHEN fingerprint IS NULL THEN 'cut'
+                WHEN fingerprint = stored THEN 'current'
+                WHEN is_known THEN 'superseded'
+                ELSE 'stale' END AS verdict""",
+    )
+
+
 def first_seen_since(state: DataFrame, since: datetime | None = None) -> DataFrame:
     """The patterns first seen since a time, ranked by frequency, with their number as a column.
 

@@ -17,12 +17,18 @@ from pyspark.sql import functions as F
 from firstsight.functions.rules import DEFAULT_RULES, Rule
 from firstsight.functions.text import cut
 from firstsight.operators.alerts import Enricher, build_alerts
-from firstsight.operators.filters import DEFAULT_EXCLUSIONS, is_excluded
+from firstsight.operators.filters import (
+    DEFAULT_EXCLUSIONS,
+    is_excluded,
+    subscribed_errors,
+    with_exclusions_in_force,
+)
 from firstsight.operators.patterns import capture
 from firstsight.operators.releases import UNKNOWN_RELEASE, with_release
 from firstsight.operators.sanitize import Sanitizer
-from firstsight.operators.state import merge_sightings, only_new, sightings
+from firstsight.operators.state import combine_sightings, merge_sightings, only_new, sightings
 from firstsight.plans.ingest import DEAD_DELIVERIES
+from firstsight.scale import aggregate
 from firstsight.session import materialize
 from firstsight.sources.dead_letters import INGESTOR, open_letters, waiting_letters
 from firstsight.sources.envelopes import entries_and_failures, envelope_entries, open_envelopes
@@ -42,6 +48,10 @@ EVENT_OUTCOMES = Table(
     "event_id bigint, status string, fingerprint string, is_new boolean,"
     " rules_applied array<string>",
 )
+WATCH_COUNTERS = Table(
+    "watch_counters",
+    "batch bigint, log_group string, delivered bigint, forwarded bigint, excluded bigint",
+)
 REPLAYED_LETTERS = Table("replayed_letters", "invocation_id bigint")
 REPLAYED_PATTERNS = Table(
     "replayed_patterns",
@@ -94,10 +104,11 @@ class Detector:
                     events.withColumnRenamed("received_at", "ingested_at"),
                     tie_breakers=["delivery_id", "entry_pos"],
                     keys=["fingerprint", "failure"],
+                    whole_text=bool(self.enrichers),
                 )
             )
             seen = self._with_release(found.filter("fingerprint IS NOT NULL"))
-            changes = self._record(snapshot, seen, batch.source)
+            changes = self._record(_known(snapshot, seen), seen, batch.source)
             dead = found.filter(failed).selectExpr("failure.*", "occurrences AS copies")
             changes.add[DEAD_DELIVERIES] = dead
             return changes
@@ -107,6 +118,34 @@ class Detector:
             self.store.export_json(ALERTS, alert_output)
         return published
 
+    def process_log_groups(self, lines: DataFrame, batch: Batch) -> Snapshot:
+        """Detect on the raw lines that the error subscription delivers, and count them per group.
+
+        A line is silenced by the exclusion list of the deployment in force when it arrived, and by
+        ``exclusions`` only before the first one. The lines are read once.
+        """
+
+        def plan(snapshot: Snapshot) -> Changes:
+            delivered = subscribed_errors(as_events(lines))
+            judged = with_exclusions_in_force(delivered, self._deployments(), self.exclusions)
+            events = self._sanitizer(snapshot).apply(judged, F.expr("if(excluded, null, message)"))
+            events = events.withColumn("counted_for", F.col("log_group"))
+            keys = ["fingerprint", "counted_for"]
+            found = materialize(sightings(events, keys=keys, whole_text=bool(self.enrichers)))
+            forwarded = found.filter("fingerprint IS NOT NULL").drop("counted_for")
+            seen = materialize(self._with_release(combine_sightings(forwarded)))
+            changes = self._record(_known(snapshot, seen), seen, batch.source)
+            changes.add[WATCH_COUNTERS] = aggregate(
+                found,
+                ["log_group"],
+                delivered="sum(occurrences)",
+                forwarded="sum(if(fingerprint IS NULL, 0, occurrences))",
+                excluded="sum(if(fingerprint IS NULL, occurrences, 0))",
+            ).withColumn("batch", F.lit(batch.number))
+            return changes
+
+        return self.store.update(plan, batch)
+
     def process_events(self, lines: DataFrame, batch: Batch) -> Snapshot:
         """Detect on single log lines, and record for each if it was the first of its pattern."""
 
@@ -121,15 +160,16 @@ class Detector:
                     "ingested_at",
                     "log_group",
                     cut("message").alias("message"),
-                    cut("sanitized").alias("sanitized"),
+                    "sanitized" if self.enrichers else cut("sanitized").alias("sanitized"),
                     "fingerprint",
                     "rules_applied",
                 )
             )
-            seen = sightings(results.filter("fingerprint IS NOT NULL"), ["event_id", "line"])
-            seen = materialize(self._with_release(seen))
-            firsts = only_new(seen, snapshot.read(STATE)).selectExpr("line", "true AS is_new")
-            changes = self._record(snapshot, seen, batch.source)
+            with_pattern = results.filter("fingerprint IS NOT NULL")
+            seen = materialize(self._sightings(with_pattern, ["event_id", "line"]))
+            known = _known(snapshot, seen)
+            firsts = only_new(seen, known).selectExpr("line", "true AS is_new")
+            changes = self._record(known, seen, batch.source)
             changes.add[EVENT_OUTCOMES] = (
                 results.join(firsts, "line", "left")
                 .fillna(False, ["is_new"])
@@ -153,8 +193,9 @@ class Detector:
             events = envelope_entries(opened).filter(~silenced)
             events = events.withColumnRenamed("queued_at", "ingested_at")
             seen = materialize(self.sight(snapshot, events, ["invocation_id", "entry_pos"]))
-            stored = snapshot.read(STATE).select("fingerprint", "occurrence_count")
-            changes = self._record(snapshot, seen, f"dead-letters-{snapshot.version + 1}")
+            known = _known(snapshot, seen)
+            stored = known.select("fingerprint", "occurrence_count")
+            changes = self._record(known, seen, f"dead-letters-{snapshot.version + 1}")
             changes.add[REPLAYED_LETTERS] = opened
             changes.add[FAILED_LETTERS] = opened.filter("reason IS NOT NULL")
             changes.add[REPLAYED_PATTERNS] = seen.join(stored, "fingerprint", "left").selectExpr(
@@ -214,11 +255,14 @@ class Detector:
     ) -> DataFrame:
         """One row per fingerprint among the lines, with its first event and the release then."""
         fingerprinted = self._sanitizer(snapshot).apply(non_empty_events(lines))
-        return self._with_release(sightings(fingerprinted, tie_breakers))
+        return self._sightings(fingerprinted, tie_breakers)
 
-    def _record(self, snapshot: Snapshot, seen: DataFrame, source: str) -> Changes:
-        """The state rows, alerts and captures of a table of sightings, by one scan of the state."""
-        known = materialize(snapshot.read_keys(STATE, seen))
+    def _sightings(self, fingerprinted: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
+        seen = sightings(fingerprinted, tie_breakers, whole_text=bool(self.enrichers))
+        return self._with_release(seen)
+
+    def _record(self, known: DataFrame, seen: DataFrame, source: str) -> Changes:
+        """The state rows, alerts and captures of a table of sightings."""
         new = only_new(seen, known)
         changes = Changes(
             add={
@@ -236,5 +280,14 @@ class Detector:
     def _with_release(self, seen: DataFrame) -> DataFrame:
         if self.deployments is None:
             return seen.withColumn("release_id", F.lit(self.release_id))
-        deployments = DEPLOYMENTS.read_existing(self.store.spark, self.deployments)
-        return with_release(seen, deployments, "first_seen")
+        return with_release(seen, self._deployments(), "first_seen")
+
+    def _deployments(self) -> DataFrame:
+        if self.deployments is None:
+            return DEPLOYMENTS.read(self.store.spark)
+        return DEPLOYMENTS.read_existing(self.store.spark, self.deployments)
+
+
+def _known(snapshot: Snapshot, seen: DataFrame) -> DataFrame:
+    """The stored rows of the sighted patterns. This is a batch's only scan of the state."""
+    return materialize(snapshot.read_keys(STATE, seen))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,13 @@ from pyspark.sql import functions as F
 from firstsight.functions.rules import HEX_TOKEN_RULE, Rule
 from firstsight.learning import triage
 from firstsight.learning.models import LanguageModel
-from firstsight.learning.summaries import extractive_summaries, language_model_summaries
+from firstsight.learning.summaries import (
+    extractive_summaries,
+    language_model_summaries,
+    summaries_with_triage,
+)
 from firstsight.operators import releases, state
+from firstsight.operators.alerts import Enricher
 from firstsight.plans import maintenance
 from firstsight.plans.detection import ALERTS, EVENT_OUTCOMES, REPLAYED_PATTERNS, Detector
 from firstsight.queries.dataset import Dataset
@@ -119,6 +126,22 @@ def alert_summaries(
     )
 
 
+def enriched_alerts(
+    spark: SparkSession, folder: str, enrichers: Sequence[Enricher] | None = None
+) -> DataFrame:
+    """Each new pattern's alert with a summary, a severity and a category of its whole text.
+
+    Other ``enrichers`` replace the offline models, and an empty list switches enrichment off.
+    """
+    data = Dataset(spark, folder)
+    if enrichers is None:
+        enrichers = [summaries_with_triage(data.scan(STATE))]
+    detector = replace(data.detector(STATE), enrichers=enrichers)
+    alerts = detector.alert_only(data.scan(LOG_EVENTS), data.batch(LOG_EVENTS)).read(ALERTS)
+    fields = (f"ai_enrichment['{name}'] AS {name}" for name in ("summary", "severity", "category"))
+    return alerts.selectExpr("fingerprint", "release_id", "sanitized_pattern", *fields, "body")
+
+
 def alert_classification(
     spark: SparkSession, folder: str, model_location: str | None = None
 ) -> DataFrame:
@@ -162,6 +185,12 @@ def state_rekey(spark: SparkSession, folder: str, added_rule: Rule = HEX_TOKEN_R
     return migrated.read(STATE).select(*STATE_COLUMNS).join(merged, "fingerprint")
 
 
+def stale_state_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each stored fingerprint is still what its stream's rules make of its sample."""
+    data = Dataset(spark, folder)
+    return state.audit_fingerprints(data.scan(STATE), data.read(PATTERNS), data.stream_sanitizer())
+
+
 def new_patterns_today(spark: SparkSession, folder: str) -> DataFrame:
     """The patterns first seen on the latest day, most common first."""
     return state.first_seen_since(Dataset(spark, folder).read(STATE))

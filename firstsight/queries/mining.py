@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from firstsight.functions.vectors import decode_embedding
 from firstsight.learning import replies, samples
 from firstsight.learning.proposers import slot_proposer
-from firstsight.learning.rule_learning import learn_rules, learning_report
+from firstsight.learning.rule_learning import learn_rules, learning_report, rule_lineage
 from firstsight.operators import patterns
 from firstsight.operators.profiles import rule_gain
 from firstsight.plans.backfill import replay_history
 from firstsight.plans.mining import NEW_CLUSTERS, PROFILE_GROWTH, Miner, merge_rules
+from firstsight.plans.rollout import MOVED_PATTERNS, roll_out
 from firstsight.queries.dataset import Dataset
-from firstsight.scale import lookup
+from firstsight.scale import aggregate, lookup
+from firstsight.session import materialize
 from firstsight.sources.tables import (
     DEPLOYMENTS,
     LOG_EVENTS,
@@ -79,6 +81,31 @@ def profile_rules_merge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def mined_rule_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every merged rule traced to the samples of its cluster, with what it makes of each."""
+    data = Dataset(spark, folder)
+    accepted = materialize(_accepted_rules(data))
+    profiles = merge_rules(data.store(PROFILES), accepted).read(PROFILES)
+    return rule_lineage(profiles, _members(data), accepted)
+
+
+def mined_rule_rollout(spark: SparkSession, folder: str) -> DataFrame:
+    """The state after the accepted rules go live, with the known patterns that they moved."""
+    data = Dataset(spark, folder)
+    published = roll_out(
+        data.store(PROFILES, STATE), _accepted_rules(data), data.scan(LOG_EVENTS), data.base_rules
+    )
+    moves = aggregate(
+        published.read(MOVED_PATTERNS),
+        ["fingerprint"],
+        sources="count(*)",
+        moved_events="sum(moved_events)",
+    )
+    known = published.read(STATE)
+    known = known.select("fingerprint", "first_seen", "release_id", "sanitized_message")
+    return known.join(moves, "fingerprint", "left").fillna(0)
+
+
 def rule_proposal(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested rule per stored cluster that masks what varies in it, learned without a model."""
     members = _members(Dataset(spark, folder))

@@ -12,7 +12,8 @@ from firstsight.learning.proposers import language_model_proposer, slot_proposer
 from firstsight.learning.rule_learning import learn_rules
 from firstsight.learning.samples import cluster_members
 from firstsight.plans.detection import ALERTS, Detector
-from firstsight.plans.mining import Miner
+from firstsight.plans.mining import Miner, merge_rules
+from firstsight.plans.rollout import MOVED_PATTERNS, roll_out
 from firstsight.queries.dataset import Dataset
 from firstsight.similarity.clusters import with_clusters
 from firstsight.sources.store import Batch, Changes
@@ -91,6 +92,7 @@ def test_a_step_can_be_limited_to_one_stream(spark, store):
 
 
 def test_slots_are_found_by_label_or_by_the_words_around_them(spark):
+    many = " ".join(f"key{letter}=%s" for letter in "abcdefghijkl")
     cases = {
         "label": ("retry login=%s now", ["ann_a", "bob_b"], "retry login=<ID> now"),
         "word": ("waited on a lock on %s", ["7f3a", "c9d1"], "waited on a lock on <ID>"),
@@ -98,6 +100,7 @@ def test_slots_are_found_by_label_or_by_the_words_around_them(spark):
         "prefix": ("closed CASE%s.", ["0311", "0977"], "closed CASE<ID>"),
         "start": ("<TIMESTAMP> %s failed", ["a1", "b2"], "<TIMESTAMP> <ID> failed"),
         "two": ("pod/%s try %s", [("aa", 1), ("bb", 2)], "pod/<ID> try <ID>"),
+        "many": (many, [tuple(range(12)), tuple(range(20, 32))], many % (("<ID>",) * 12)),
         "plain": ("user %s left", ["ann", "bob"], "user <ID> left"),
     }
     samples = {name: [text % v for v in values] for name, (text, values, _) in cases.items()}
@@ -123,7 +126,8 @@ def test_a_proposer_gets_two_attempts_and_is_tested_on_all_samples(spark):
         "second": ["(", r"\d"],
         "third": ["x*", "zebra", r"\d"],
         "static": [r"job \d", None],
-        "rare": ["49"],
+        "rare": ["4[89]"],
+        "merges_nothing": ["49"],
     }
 
     def proposer(samples, attempt):
@@ -136,7 +140,39 @@ def test_a_proposer_gets_two_attempts_and_is_tested_on_all_samples(spark):
 
     given = members(spark, **dict.fromkeys(offers, [f"job {number}" for number in range(50)]))
     learned = dict(tuples(learn_rules(given, proposer).select("cluster_id", "pattern")))
-    assert learned == {"first": r"\d", "second": r"\d", "rare": "49"}
+    assert learned == {"first": r"\d", "second": r"\d", "rare": "4[89]"}
+
+
+@pytest.mark.parametrize("flags", ["", ', "flags": null', ', "flags": "0"'])
+def test_a_reply_without_integer_flags_is_rejected_and_asked_for_again(spark, flags):
+    replies = [f'{{"rule_name": "BAD", "pattern": "[0-9]+", "replacement": "<ID>"{flags}}}']
+    replies.append(reply("GOOD", "[0-9]+"))
+
+    def proposer(samples, attempt):
+        return language_model_proposer(lambda _: replies[attempt - 1])(samples, attempt)
+
+    learned = learn_rules(members(spark, jobs=["job 1", "job 2"]), proposer)
+    assert tuples(learned.select("rule_name")) == [("GOOD",)]
+
+
+def test_a_rollout_keeps_known_errors_quiet_and_happens_whole_and_once(spark, store, crash):
+    def rules(cluster, name, pattern):
+        schema = "stream_id string, cluster_id string, rule_name string, pattern string"
+        rows = spark.createDataFrame([("api", cluster, name, pattern)], schema)
+        return rows.selectExpr("*", "'<ID>' AS replacement", "0 AS flags")
+
+    events, lease_rule = lease_errors(spark, "a1f3", "77c0"), rules("c1", "LEASE", r"lease-\w+")
+    known = Detector(store).process_events(events, Batch("monday"))
+    with crash("before publishing"):
+        roll_out(store, lease_rule, events)
+    assert store.latest().version == known.version
+
+    live = roll_out(store, lease_rule, events)
+    assert [live.read(table).count() for table in (STATE, MOVED_PATTERNS)] == [3, 2]
+    assert roll_out(store, lease_rule, events).version == live.version
+    assert Detector(store).alert_only(events, Batch("tuesday")).read(ALERTS).count() == 2
+    later = merge_rules(store, rules("c0", "OTHER", "zebra")).read(PROFILES)
+    assert tuples(later.select("custom_rules.cluster_id")) == [(["c1", "c0"],)]
 
 
 def test_a_language_model_can_propose_the_rules(spark):
