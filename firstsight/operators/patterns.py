@@ -15,6 +15,7 @@ from firstsight.functions.vectors import (
     unit_vector,
 )
 from firstsight.scale import aggregate, first_per_group, with_position
+from firstsight.session import materialize
 
 UNPROCESSED = "UNPROCESSED"
 EMBEDDED = "EMBEDDED"
@@ -27,6 +28,7 @@ FETCH_LIMIT = 500
 
 KEY = ["stream_id", "pattern_id"]
 _REQUEST_ORDER = "struct(requested_at, request_id)"
+_STEPS_PER_STRETCH = 1 << 16
 
 
 def capture(new_sightings: DataFrame) -> DataFrame:
@@ -145,6 +147,64 @@ def updated_rows(patterns: DataFrame, requests: DataFrame) -> DataFrame:
     return updated.select(*patterns.columns)
 
 
+def in_steps(requests: DataFrame) -> DataFrame:
+    """Each request once, with its ``step`` from 1 in the order in which they were made."""
+    ordered = with_position(requests.distinct(), [], ["requested_at", "request_id"], "step")
+    return ordered.drop("group_rows")
+
+
+def row_versions(patterns: DataFrame, steps: DataFrame) -> DataFrame:
+    """Every state of the rows that are written, which holds from ``since`` up to step ``until``.
+
+    A stored row holds since step 0, and a key's last state has a null ``until``. Each write sets
+    some parts of a row, and the others carry over. One window does that within a stretch of steps
+    and another between the stretches, so a key that is written all the time fills no single task.
+    """
+    parts = ["texts", "cluster", "bytes"]
+    writes = _accepted(steps, UPSERT).union(_accepted(steps, UPDATE_STATUS))
+    is_upsert = F.col("action") == UPSERT
+    texts = [cut(or_empty(name)).alias(name) for name in ("message", "sanitized_message")]
+    cluster_id = F.when(~is_upsert, F.col("cluster_id")).alias("cluster_id")
+    settings = writes.select(
+        *KEY,
+        "step",
+        F.when(is_upsert, UNPROCESSED).otherwise(F.col("status")).alias("status"),
+        F.when(is_upsert, F.struct(*texts, F.expr("requested_at AS captured_at"))).alias("texts"),
+        F.when(is_upsert | F.isnotnull("cluster_id"), F.struct(cluster_id)).alias("cluster"),
+        encode_vector(F.when(is_usable_vector("vector"), F.col("vector"))).alias("bytes"),
+    )
+    stored = patterns.join(writes.select(*KEY).distinct(), KEY, "left_semi").selectExpr(
+        *KEY,
+        "0",
+        "status",
+        "struct(message, sanitized_message, captured_at)",
+        "struct(cluster_id)",
+        "embedding",
+    )
+    log = materialize(settings.union(stored))
+    log = log.withColumn("stretch", F.expr(f"step DIV {_STEPS_PER_STRETCH}"))
+
+    last_set = {part: f"max_by({part}, if({part} IS NULL, null, step))" for part in parts}
+    across = f"OVER (PARTITION BY {', '.join(KEY)} ORDER BY stretch"
+    earlier = f"{across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    borders = aggregate(log, [*KEY, "stretch"], first_step="min(step)", **last_set).selectExpr(
+        *KEY,
+        "stretch",
+        f"lead(first_step) {across}) AS next_step",
+        *(f"last({part}, true) {earlier} AS earlier_{part}" for part in parts),
+    )
+    within = f"OVER (PARTITION BY {', '.join(KEY)}, stretch ORDER BY step)"
+    versions = log.join(borders, [*KEY, "stretch"]).selectExpr(
+        *KEY,
+        "status",
+        "step AS since",
+        f"coalesce(lead(step) {within}, next_step) AS until",
+        *(f"coalesce(last({part}, true) {within}, earlier_{part}) AS {part}" for part in parts),
+    )
+    columns = ["texts.*", "status", "bytes AS embedding", "cluster.*", "since", "until"]
+    return versions.selectExpr(*KEY, *columns)
+
+
 def _accepted(requests: DataFrame, action: str) -> DataFrame:
     return requests.filter((F.col("action") == action) & _objection().isNull())
 

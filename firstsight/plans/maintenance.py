@@ -8,13 +8,20 @@ from pyspark.sql import DataFrame
 
 from firstsight.functions.rules import Rule
 from firstsight.operators import patterns, state
-from firstsight.scale import spread
+from firstsight.scale import spread, stack
 from firstsight.session import materialize
+from firstsight.similarity.search import search_as_of, search_requests
 from firstsight.sources.store import Batch, Changes, Snapshot, Store
 from firstsight.sources.tables import PATTERNS, STATE, STORE_REQUESTS, Table
 
 KEY_MAPPING = Table("fingerprint_mapping", "old_fingerprint string, fingerprint string")
 REJECTED_REQUESTS = Table("rejected_requests", f"{STORE_REQUESTS.schema}, reason string")
+SEARCH_ANSWERS = Table(
+    "search_answers",
+    "request_id bigint, rank int, score double, stream_id string, pattern_id string,"
+    " message string, sanitized_message string, captured_at timestamp, status string,"
+    " cluster_id string",
+)
 
 
 def expire_state(store: Store, clock: datetime | None = None) -> Snapshot:
@@ -59,3 +66,19 @@ def update_pattern_statuses(store: Store, requests: DataFrame, batch: Batch) ->
         )
 
     return store.update(plan, batch)
+
+
+def replay_requests(store: Store, requests: DataFrame, batch: Batch) -> Snapshot:
+    """Apply all writes in order, and answer each search from the table as it was at that point."""
+
+    def plan(snapshot: Snapshot) -> Changes:
+        stored, steps = snapshot.read(PATTERNS), patterns.in_steps(requests)
+        written = materialize(patterns.row_versions(stored, steps))
+        latest = written.filter("until IS NULL")
+        untouched = stored.join(latest, patterns.KEY, "left_anti").selectExpr("*", "0L AS since")
+        answers = search_as_of(stack([written, untouched]), search_requests(steps, keep=["step"]))
+        actions = patterns.UPSERT, patterns.UPDATE_STATUS
+        rejected = stack([patterns.rejected_requests(requests, action) for action in actions])
+        return Changes(add={PATTERNS: latest, REJECTED_REQUESTS: rejected, SEARCH_ANSWERS: answers})
+
+    return store.update(plan, batch)

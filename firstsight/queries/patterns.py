@@ -59,6 +59,15 @@ def pattern_status_update(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def store_request_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The hits of every search in the request log, as the writes before it had left them."""
+    data = Dataset(spark, folder)
+    published = maintenance.replay_requests(
+        data.store(PATTERNS), data.read(STORE_REQUESTS), data.batch(STORE_REQUESTS)
+    )
+    return published.read(maintenance.SEARCH_ANSWERS)
+
+
 def embedding_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The usable stored embeddings as unit vectors."""
     return patterns.unit_vectors(Dataset(spark, folder).scan(PATTERNS))

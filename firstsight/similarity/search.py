@@ -13,14 +13,19 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from firstsight.functions.batches import rows_by_value, true_cells
-from firstsight.functions.vectors import dimension_of, encode_vector, is_usable_vector, unit_matrix
-from firstsight.scale import MAX_SHIPPED_BYTES, aggregate, collect_if_small
+from firstsight.functions.vectors import (
+    dimension_of,
+    encode_vector,
+    is_usable_embedding,
+    is_usable_vector,
+    unit_matrix,
+)
+from firstsight.scale import MAX_SHIPPED_BYTES, aggregate, collect_if_small, lookup
 from firstsight.session import materialize
 from firstsight.similarity import tiles
 from firstsight.similarity.hashing import Hyperplanes, bits_for
@@ -33,23 +38,28 @@ DEFAULT_MIN_SCORE = 0.85
 # Scores this close count as equal, and the smaller pattern id ranks first.
 TIE = 1e-12
 
+HIT_DETAILS = ["message", "sanitized_message", "captured_at", "status", "cluster_id"]
+
 INDEX_TABLES = 4
 INDEX_BUCKET_ROWS = 1024
 
 # Up to this many wanted buckets become a filter, by which Parquet skips the rest of an index.
 _MAX_LISTED_BUCKETS = 1000
+_BY_KEY = [("pattern_id", "ascending"), ("stream_id", "ascending")]
+_NEVER = 2**63 - 1
 _HIT = pa.schema(
     {
         "request_id": pa.int64(),
         "top_k": pa.int32(),
         "pattern_id": pa.string(),
         "stream_id": pa.string(),
+        "since": pa.int64(),
         "score": pa.float64(),
     }
 )
 
 
-def search_requests(requests: DataFrame) -> DataFrame:
+def search_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each answerable search among the store's requests once, with its defaults filled in."""
     searches = requests.filter("action = 'search'").filter(is_usable_vector("vector"))
     filled = searches.selectExpr(
@@ -57,6 +67,7 @@ def search_requests(requests: DataFrame) -> DataFrame:
         f"coalesce(top_k, {DEFAULT_TOP_K}) AS top_k",
         f"coalesce(min_score, {DEFAULT_MIN_SCORE}D) AS min_score",
         "vector",
+        *keep,
     )
     answerable = filled.filter("top_k > 0 AND NOT isnan(min_score)").distinct()
     return answerable.withColumn("embedding", encode_vector("vector")).drop("vector")
@@ -68,7 +79,28 @@ def exact_search(
     """Each search's ``top_k`` patterns with a score of at least ``min_score``, ranked from 1."""
     entries = patterns.select(*VECTOR_COLUMNS, dimension_of("embedding").alias("bucket"))
     searches = searches.withColumn("buckets", F.array(dimension_of("embedding")))
-    return _ranked(_candidates(entries, searches, max_shipped_bytes))
+    return _ranked(_candidates_now(entries, searches, max_shipped_bytes)).drop("since")
+
+
+def search_as_of(
+    versions: DataFrame, searches: DataFrame, max_shipped_bytes: int = MAX_SHIPPED_BYTES
+) -> DataFrame:
+    """Like ``exact_search``, among the versions that held at each search's ``step``.
+
+    A version holds from step ``since`` up to ``until``, or for good if that is null. Hits come with
+    its ``HIT_DETAILS``. All searches are answered in one pass, whatever lies between them.
+    """
+    entries = versions.filter(is_usable_embedding("embedding")).select(
+        *VECTOR_COLUMNS,
+        dimension_of("embedding").alias("bucket"),
+        "since",
+        F.coalesce("until", F.lit(_NEVER)).alias("until"),
+    )
+    searches = searches.withColumn("buckets", F.array(dimension_of("embedding")))
+    hits = materialize(_ranked(_candidates(entries, searches, max_shipped_bytes)))
+    version = ["stream_id", "pattern_id", "since"]
+    described = lookup(hits, versions.select(*version, *HIT_DETAILS), version, "request_id")
+    return described.select("request_id", "rank", "score", "stream_id", "pattern_id", *HIT_DETAILS)
 
 
 @dataclass(frozen=True)
@@ -108,8 +140,16 @@ class SearchIndex:
         Scores are exact. A pattern right at ``min_score`` is found with chance ``recall``.
         """
         probes = self.planes.probes("embedding", "min_score", recall)
-        hits = _candidates(self.entries, searches.withColumn("buckets", probes), max_shipped_bytes)
-        return _ranked(aggregate(hits, hits.drop("score").columns, score="max(score)"))
+        searches = searches.withColumn("buckets", probes)
+        hits = _candidates_now(self.entries, searches, max_shipped_bytes)
+        once = aggregate(hits, hits.drop("score").columns, score="max(score)")
+        return _ranked(once).drop("since")
+
+
+def _candidates_now(entries: DataFrame, searches: DataFrame, max_shipped_bytes: int) -> DataFrame:
+    """Without a history, every entry holds for every search."""
+    entries = entries.selectExpr("*", "0L AS since", f"{_NEVER} AS until")
+    return _candidates(entries, searches.selectExpr("*", "0L AS step"), max_shipped_bytes)
 
 
 def _candidates(entries: DataFrame, searches: DataFrame, max_shipped_bytes: int) -> DataFrame:
@@ -134,8 +174,7 @@ def _search_in_place(entries: DataFrame, few: Sequence[Row]) -> DataFrame:
     def hits_in(batch: pa.RecordBatch) -> Iterator[pa.Table]:
         for bucket, rows in rows_by_value(batch["bucket"]):
             if asking := searches_of_bucket.get(bucket):
-                stored = pa.table(batch.take(rows)).sort_by("pattern_id")
-                yield from _best_hits(stored, searches.take(asking))
+                yield from _best_hits(pa.table(batch.take(rows)), searches.take(asking))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = _HIT.empty_table()
@@ -167,16 +206,21 @@ def _meet_in_tiles(entries: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def _best_hits(patterns: pa.Table, searches: pa.Table) -> Iterator[pa.Table]:
-    """Each search's best among some patterns of its dimension, which are in order of their ids."""
+    """Each search's best among some patterns of its dimension."""
+    patterns = patterns.sort_by(_BY_KEY)
     stored = unit_matrix(patterns["embedding"])
+    since, until = patterns["since"].to_numpy(), patterns["until"].to_numpy()
     for start in range(0, len(searches), STRIP_ROWS):
         strip = searches.slice(start, STRIP_ROWS)
         scores = unit_matrix(strip["embedding"]) @ stored.T
         search, pattern = true_cells(scores >= strip["min_score"].to_numpy()[:, None])
+        step = strip["step"].to_numpy()[search]
+        holds = (since[pattern] <= step) & (step < until[pattern])
+        search, pattern = search[holds], pattern[holds]
         best = _leading(search, scores[search, pattern], pattern, strip["top_k"].to_numpy()[search])
         search, pattern = search[best], pattern[best]
         asked = strip.select(["request_id", "top_k"]).take(search)
-        found = patterns.select(["pattern_id", "stream_id"]).take(pattern)
+        found = patterns.select(["pattern_id", "stream_id", "since"]).take(pattern)
         yield pa.table([*asked.columns, *found.columns, scores[search, pattern]], schema=_HIT)
 
 
@@ -184,7 +228,8 @@ def _merge_best(hits: pa.Table) -> pa.Table:
     """Each search's best among hits, in which a pattern may occur once per hash table."""
     keys = [name for name in _HIT.names if name != "score"]
     hits = hits.group_by(keys).aggregate([("score", "max")]).rename_columns({"score_max": "score"})
-    columns = hits["request_id"], hits["score"], pc.rank(hits["pattern_id"]), hits["top_k"]
+    hits = hits.sort_by(_BY_KEY)
+    columns = hits["request_id"], hits["score"], np.arange(len(hits)), hits["top_k"]
     return hits.take(_leading(*map(np.asarray, columns))).select(_HIT.names)
 
 
@@ -211,5 +256,5 @@ def _ranked(hits: DataFrame) -> DataFrame:
                               ORDER BY score DESC, pattern_id, stream_id) AS rank""",
     )
     return ranked.filter("rank <= top_k").select(
-        "request_id", "rank", "pattern_id", "stream_id", "score"
+        "request_id", "rank", "pattern_id", "stream_id", "score", "since"
     )
