@@ -16,8 +16,7 @@ from firstsight.sources.events import non_empty_events
 from firstsight.sources.exports import export_messages
 from firstsight.sources.store import Batch, Store
 from firstsight.sources.tables import Table
-
-_BATCH_BYTES_PER_CORE = 512 << 20
+from firstsight.streaming.runner import batch_bytes
 
 
 @dataclass(frozen=True)
@@ -39,10 +38,9 @@ class Dataset:
 
     def stream(self, table: Table) -> DataFrame:
         """Read a stored table in place as a stream, in micro-batches sized to the cluster."""
-        cores = self.spark.sparkContext.defaultParallelism
         # A stream cannot be given a single file, but it can be given a pattern that matches one.
         pattern = f"{self.folder}/{{{table.name}.parquet}}"
-        rows = table.read_stream(self.spark, pattern, cores * _BATCH_BYTES_PER_CORE)
+        rows = table.read_stream(self.spark, pattern, batch_bytes(self.spark))
         return spread(rows, sized_like=self.read(table))
 
     def events(self) -> DataFrame:

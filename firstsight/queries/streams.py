@@ -40,6 +40,30 @@ def detect_new_patterns_stream(spark: SparkSession, folder: str) -> DataFrame:
     return state.join(alerts, "fingerprint", "left").fillna(0, ["alerts"])
 
 
+def watch_log_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The patterns that the error subscription showed, with their stored figures and alerts."""
+    data = Dataset(spark, folder)
+    detector = data.detector(STATE)
+    replay(
+        data.read(LOG_EVENTS),
+        LOG_EVENTS,
+        "ingested_at",
+        lambda lines: fingerprints.watch_log_groups(lines, detector),
+    )
+    final = detector.store.latest()
+    alerts = aggregate(final.read(ALERTS), ["fingerprint"], alerts="count(*)")
+    before = data.read(STATE).selectExpr("fingerprint", "occurrence_count AS stored")
+    state = final.read(STATE).join(before, "fingerprint", "left")
+    return state.join(alerts, "fingerprint", "left").selectExpr(
+        "fingerprint",
+        "occurrence_count - coalesce(stored, 0) AS events",
+        "occurrence_count",
+        "first_seen",
+        "release_id",
+        "coalesce(alerts, 0) AS alerts",
+    ).filter("events > 0")
+
+
 def stream_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every event that passes the filters with its pattern, as the stream appended them."""
     data = Dataset(spark, folder)

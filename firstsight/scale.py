@@ -160,7 +160,7 @@ def with_position(
 
 
 def _tasks_if_small(rows: DataFrame) -> int | None:
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     if size >= cores * _AMPLE_BYTES_PER_CORE:
         return None
     return min(cores, math.ceil(size / _BYTES_PER_TASK))
@@ -168,9 +168,9 @@ def _tasks_if_small(rows: DataFrame) -> int | None:
 
 def _will_be_broadcast(side: DataFrame) -> bool:
     """Whether Spark's own size check passes. Such a join has no shuffle, so it needs no salt."""
-    return _estimated_bytes(side) <= side.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(side) <= side.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows. It only chooses between plans with equal results."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -69,7 +69,7 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
         self.tables_read.add(table)
-        return _combined(self.spark, table, self.folders_of(table))
+        return _present(_combined(self.spark, table, self.folders_of(table)), table)
 
     def read_keys(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The rows of a keyed table whose key is among the ``wanted`` ones.
@@ -82,7 +82,7 @@ class Snapshot:
             table.read(self.spark, folder).join(wanted, list(table.key), "left_semi")
             for folder in self.folders_of(table)
         ]
-        return _newest_per_key(layers, table.key) if layers else table.read(self.spark)
+        return _present(_newest_per_key(layers or [table.read(self.spark)], table.key), table)
 
 
 class Store:
@@ -173,7 +173,10 @@ class Store:
         for table in added.keys() - replaced.keys():
             if len(base.folders_of(table)) >= MAX_FOLDERS:
                 large, small = self._split_by_size(base.folders_of(table))
-                replaced[table] = [*large, new_folder(table, _combined(self.spark, table, small))]
+                merged = _combined(self.spark, table, small)
+                # A removal has to be remembered only while an older folder may hold its row.
+                merged = merged if large else _present(merged, table)
+                replaced[table] = [*large, new_folder(table, merged)]
         side_by_side(self.spark, DataFrameWriter.save, writes)
         return self._publish(base, added, replaced, batch)
 
@@ -246,6 +249,10 @@ def _combined(spark: SparkSession, table: Table, folders: list[str]) -> DataFram
     return unchanged.unionByName(changed).select(*oldest.columns)
 
 
+def _present(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.dropna(subset=[table.required]) if table.required else rows
+
+
 def _newest_per_key(layers: list[DataFrame], key: tuple[str, ...]) -> DataFrame:
     if len(layers) == 1:
         return layers[0]

@@ -64,7 +64,7 @@ def first_sights(
         "event_id",
         cut("message", ALERT_TEXT_LENGTH).alias("sample_message"),
     )
-    return only_new(thin_copies(alerts, "fingerprint").dropDuplicates(["fingerprint"]), known)
+    return only_new(thin_copies(alerts, "fingerprint"), known).dropDuplicates(["fingerprint"])
 
 
 def keep_running_state(lines: DataFrame, sanitizer: Sanitizer, store: Store) -> DataStreamWriter:
@@ -104,3 +104,8 @@ def detect_continuously(
         name,
         lambda rows, batch: detector.process_deliveries(rows, batch, alert_output),
     )
+
+
+def watch_log_groups(lines: DataFrame, detector: Detector, name: str = "watch") -> DataStreamWriter:
+    """Detect on raw log lines, under the deployments and profiles published at each micro-batch."""
+    return each_batch(lines, detector.store, name, detector.process_log_groups)

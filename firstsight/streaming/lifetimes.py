@@ -2,6 +2,7 @@
 
 A keyed stateful function would send all events of a hot pattern to one task. Here the open
 lifetimes are a table instead, which each micro-batch meets in a salted join and an aggregation.
+A micro-batch writes only the lifetimes that it opens, counts up or ends.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from firstsight.operators.sanitize import Sanitizer
-from firstsight.scale import aggregate, lookup
+from firstsight.scale import aggregate, lookup, stack
 from firstsight.session import materialize
 from firstsight.sources.events import non_empty_events
 from firstsight.sources.store import Changes, Snapshot, Store
@@ -26,7 +27,7 @@ _LIFETIME = (
     "fingerprint string, alerted_at timestamp, expires_at timestamp, last_seen timestamp,"
     " occurrences bigint"
 )
-OPEN_LIFETIMES = Table("open_lifetimes", _LIFETIME)
+OPEN_LIFETIMES = Table("open_lifetimes", _LIFETIME, key=("fingerprint",), required="alerted_at")
 EXPIRED_LIFETIMES = Table("expired_lifetimes", _LIFETIME)
 
 
@@ -46,8 +47,9 @@ def track_lifetimes(
         raise ValueError("The time to live must be positive, or None to switch expiry off.")
 
     def plan(events: DataFrame, snapshot: Snapshot) -> Changes:
-        still_open, expired = advance(snapshot.read(OPEN_LIFETIMES), events, time_to_live)
-        return Changes(add={EXPIRED_LIFETIMES: expired}, replace={OPEN_LIFETIMES: still_open})
+        changed, expired = advance(snapshot.read(OPEN_LIFETIMES), events, time_to_live)
+        ended = expired.select("fingerprint").distinct().join(changed, "fingerprint", "left_anti")
+        return Changes(add={EXPIRED_LIFETIMES: expired, OPEN_LIFETIMES: stack([changed, ended])})
 
     events = sanitizer.apply(non_empty_events(lines)).select("fingerprint", "ingested_at")
     return into_store(events, store, "lifetimes", plan)
@@ -56,7 +58,7 @@ def track_lifetimes(
 def advance(
     lifetimes: DataFrame, events: DataFrame, time_to_live: timedelta | None
 ) -> tuple[DataFrame, DataFrame]:
-    """Count events into the open lifetimes. Returns those still open, and those that have expired.
+    """Count events into the open lifetimes. Returns those that changed, and those that expired.
 
     Within a stretch no longer than the time to live, a fingerprint opens at most one lifetime. So
     one join settles each stretch, and a live micro-batch is a single stretch.
@@ -66,8 +68,13 @@ def advance(
     arrivals = materialize(
         aggregate(events, ["fingerprint", F.unix_micros("ingested_at").alias("at")], n="count(*)")
     )
-    expired = lifetimes.limit(0)
-    for start, clock in _stretches(arrivals, span):
+    expired, stretches = lifetimes.limit(0), _stretches(arrivals, span)
+    if not stretches:
+        return expired, expired
+    arrived = materialize(arrivals.select("fingerprint").distinct()).selectExpr("*", "true AS met")
+    affected = f"met OR unix_micros(expires_at) <= {stretches[-1][1]}"
+    lifetimes = materialize(lifetimes.join(arrived, "fingerprint", "left").filter(affected))
+    for start, clock in stretches:
         counted = _count_into(lifetimes, arrivals.filter(f"at BETWEEN {start} AND {clock}"))
         counted = materialize(counted.withColumn("expires_at", expires_at))
         has_ended = f"unix_micros(expires_at) <= {clock}"

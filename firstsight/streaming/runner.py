@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -11,10 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from firstsight.scale import spread
+from firstsight.scale import estimated_bytes, spread
 from firstsight.session import scratch_folder
 from firstsight.sources.store import Batch, Changes, Snapshot, Store
-from firstsight.sources.tables import Table
+from firstsight.sources.tables import PROFILES, Table
+
+_BATCH_BYTES_PER_CORE = 512 << 20
+_PROFILE_CHECK_SECONDS = 30
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input that one micro-batch takes by default, sized to the cluster."""
+    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
 
 
 def each_batch(
@@ -69,6 +79,41 @@ def drain(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+class ProfileFollower:
+    """Runs a stream that has the store's profiles built into its plan, and keeps them current.
+
+    ``job`` makes the stream from the profiles. When others are published, it is planned anew
+    between two micro-batches and resumes from its saved progress, with all its state.
+    """
+
+    def __init__(self, store: Store, job: Callable[[DataFrame], DataStreamWriter]):
+        self._store, self._job = store, job
+        self._start()
+
+    def refresh(self) -> None:
+        """Switch to the latest profiles, if they are not the ones in use."""
+        if self._store.latest().folders_of(PROFILES) == self._in_use:
+            return
+        finished = self._last_finished()
+        while self.query.status["isTriggerActive"] and self._last_finished() == finished:
+            time.sleep(0.1)
+        self.query.stop()
+        self._start()
+
+    def run(self) -> None:
+        """Go on until the stream fails or is stopped."""
+        while not self.query.awaitTermination(_PROFILE_CHECK_SECONDS):
+            self.refresh()
+
+    def _start(self) -> None:
+        snapshot = self._store.latest()
+        self._in_use = snapshot.folders_of(PROFILES)
+        self.query = self._job(snapshot.read(PROFILES)).start()
+
+    def _last_finished(self) -> str | None:
+        return (self.query.lastProgress or {}).get("timestamp")
+
+
 def thin_copies(rows: DataFrame, key: str) -> DataFrame:
     """Keep one row per non-null ``key`` in each Arrow batch.
 
@@ -97,7 +142,7 @@ class Inbox:
         return cls(spark, table, scratch_folder(spark, "inbox"))
 
     def stream(self) -> DataFrame:
-        return self.table.read_stream(self.spark, self.folder)
+        return self.table.read_stream(self.spark, self.folder, batch_bytes(self.spark))
 
     def deliver(self, rows: DataFrame) -> None:
         spread(rows).write.parquet(self.folder, mode="append")
@@ -106,24 +151,26 @@ class Inbox:
 def replay(
     history: DataFrame,
     table: Table,
-    time: str,
+    time_column: str,
     job: Callable[[DataFrame], DataStreamWriter],
-    legs: int = 2,
+    leg_bytes: int | None = None,
 ) -> None:
     """Backfill: run a streaming ``job`` over a whole stored table, oldest rows first.
 
-    The table arrives in ``legs`` of about equal size. The job stops after each one and resumes from
-    its saved progress, as it would when a scheduler runs it at intervals.
+    The table arrives in two or more legs of up to about ``leg_bytes``. Each is one micro-batch, as
+    its files are in no order. The job stops after each and resumes from its saved progress, as it
+    would when a scheduler runs it at intervals.
     """
-    micros = F.unix_micros(time)
-    shares = F.lit([leg / legs for leg in range(1, legs)]).cast("array<double>")
-    cuts = history.select(F.percentile_approx(micros, shares)).first()[0] or []
-    inbox = Inbox.open(history.sparkSession, table)
-    writer = job(inbox.stream())
+    spark = history.sparkSession
+    legs = max(2, math.ceil(estimated_bytes(history) / (leg_bytes or batch_bytes(spark))))
+    shares = F.lit([leg / legs for leg in range(1, legs)])
+    cuts = history.select(F.percentile_approx(F.unix_micros(time_column), shares)).first()[0] or []
+    inbox, rest = Inbox.open(spark, table), history
+    writer = job(table.read_stream(spark, inbox.folder))
     for cut in cuts:
-        due = F.col(time) <= F.timestamp_micros(F.lit(cut))
-        inbox.deliver(history.filter(due))
+        due = F.col(time_column) <= F.timestamp_micros(F.lit(cut))
+        inbox.deliver(rest.filter(due))
         drain(writer)
-        history = history.filter(~due)
-    inbox.deliver(history)
+        rest = history.filter(~due)
+    inbox.deliver(rest)
     drain(writer)

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from firstsight.operators.sanitize import Sanitizer
-from firstsight.plans.detection import ALERTS, Detector
+from firstsight.plans.detection import ALERTS, WATCH_COUNTERS, Detector
 from firstsight.plans.ingest import DEAD_DELIVERIES
 from firstsight.sources.store import Changes
 from firstsight.sources.tables import (
@@ -18,7 +18,7 @@ from firstsight.sources.tables import (
     STATE,
 )
 from firstsight.streaming import alarms, fingerprints, lifetimes
-from firstsight.streaming.runner import Inbox, append_files, drain
+from firstsight.streaming.runner import Inbox, ProfileFollower, append_files, drain
 from tests.odd_tables import custom, envelope
 from tests.rows import assert_same_rows, at, frame, lines, tuples
 
@@ -75,6 +75,58 @@ def test_running_state_survives_a_stop_and_counts_late_rows(spark, store, crash,
     assert_same_rows(figures, [(at(hours=1), at(hours=5), 3), (at(hours=5), at(hours=5), 1)])
 
 
+def test_a_watch_follows_the_exclusion_list_and_resumes_after_a_stop(spark, store, crash, tmp_path):
+    inbox, deployments = Inbox.open(spark, LOG_EVENTS), str(tmp_path / "deployments")
+    job = fingerprints.watch_log_groups(inbox.stream(), Detector(store, deployments=deployments))
+    messages = '{"message": "ERROR disk"}', '{"message": "ERROR mail"}', "ERROR plain"
+    for hour, silenced in enumerate([" DISK ,", "mail"]):
+        deployment = frame(spark, DEPLOYMENTS, [(hour, at(hours=hour), f"{hour}.0", silenced)])
+        deployment.write.parquet(deployments, mode="append")
+        inbox.deliver(lines(spark, *messages, hour=hour))
+        if hour == 0:
+            with crash("after publishing"):
+                drain(job)
+    drain(job)
+    alerts = store.read(ALERTS).select("release_id", "sanitized_pattern")
+    assert_same_rows(tuples(alerts), [("0.0", messages[1]), ("1.0", messages[0])])
+    assert_same_rows(tuples(store.read(WATCH_COUNTERS)), [(n, "api", 2, 1, 1) for n in (0, 1)])
+    assert store.read(PATTERNS).count() == 2
+
+
+def test_a_stateful_stream_takes_up_a_new_profile_and_keeps_its_state(spark, store):
+    inbox = Inbox.open(spark, LOG_EVENTS)
+
+    def job(profiles):
+        return fingerprints.keep_running_state(inbox.stream(), Sanitizer((), profiles), store)
+
+    follower = ProfileFollower(store, job)
+    try:
+        inbox.deliver(lines(spark, "ann", "<USER>"))
+        follower.query.processAllAvailable()
+        profile = frame(spark, PROFILES, [("api", [custom("USER", "ann", "<USER>")], True, 1)])
+        store.update(lambda _: Changes(add={PROFILES: profile}))
+        follower.refresh()
+        inbox.deliver(lines(spark, "ann", "ann"))
+        follower.query.processAllAvailable()
+    finally:
+        follower.query.stop()
+    counts = store.read(fingerprints.RUNNING_STATE).selectExpr(
+        "fingerprint = sha2('<USER>', 256)", "occurrence_count"
+    )
+    assert_same_rows(tuples(counts), [(False, 1), (True, 3)])
+
+
+def test_a_small_batch_writes_only_the_lifetimes_that_it_changes(spark, store):
+    inbox = Inbox.open(spark, LOG_EVENTS)
+    for hour, messages in enumerate(["abcdefgh", "a"]):
+        inbox.deliver(lines(spark, *messages, hour=hour))
+        drain(lifetimes.track_lifetimes(inbox.stream(), Sanitizer(), store))
+    table = lifetimes.OPEN_LIFETIMES
+    last_written = table.read(spark, store.latest().folders_of(table)[-1])
+    assert tuples(last_written.select("occurrences")) == [(2,)]
+    assert store.read(table).count() == 8
+
+
 def test_an_alert_is_out_after_the_batch_that_first_shows_its_pattern(spark, tmp_path):
     inbox, output = Inbox.open(spark, LOG_EVENTS), str(tmp_path / "alerts")
     known = Sanitizer().apply(lines(spark, "old"))
