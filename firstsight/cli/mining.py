@@ -8,19 +8,19 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from firstsight.cli import common
-from firstsight.cli.common import BATCH_ID, INPUT, MODEL, OUTPUT, STORE, option
+from firstsight.cli.common import BASE_RULES, BATCH_ID, INPUT, MODEL, OUTPUT, STORE, option
 from firstsight.learning import triage
 from firstsight.learning.embedding import hashed_words
 from firstsight.learning.proposers import language_model_proposer, slot_proposer
 from firstsight.learning.replies import accepted_rules
 from firstsight.learning.samples import cluster_members
 from firstsight.operators.patterns import with_usable_embedding
-from firstsight.plans import maintenance, mining
+from firstsight.plans import maintenance, mining, rollout
 from firstsight.similarity.clusters import DEFAULT_MIN_POINTS, with_clusters, with_hashed_clusters
 from firstsight.similarity.pairs import DEFAULT_EPS
 from firstsight.similarity.search import SearchIndex, exact_search, search_requests
 from firstsight.sources.store import Store
-from firstsight.sources.tables import PATTERNS, RULE_REPLIES, STATE, STORE_REQUESTS
+from firstsight.sources.tables import LOG_EVENTS, PATTERNS, RULE_REPLIES, STATE, STORE_REQUESTS
 
 command = common.CommandGroup()
 
@@ -50,18 +50,36 @@ def merge_replies(spark: SparkSession, args: Namespace) -> None:
     common.print_rows(mining.merge_rules(store, rules).read(mining.PROFILE_GROWTH))
 
 
+@command(INPUT, STORE, option("events", "recent log lines to find the moves in"), BASE_RULES)
+def roll_out_rules(spark: SparkSession, args: Namespace) -> None:
+    """Like merge-replies, but keep known patterns from alerting under their new fingerprints."""
+    store, replies = Store(spark, args.store), RULE_REPLIES.read_existing(spark, args.input)
+    rules = accepted_rules(replies, cluster_members(store.read(PATTERNS)))
+    lines = LOG_EVENTS.read_existing(spark, args.events)
+    published = rollout.roll_out(store, rules, lines, common.base_rules_of(spark, args))
+    common.print_rows(published.read(rollout.MOVED_PATTERNS))
+
+
 @command(INPUT, STORE, BATCH_ID)
 def upsert_patterns(spark: SparkSession, args: Namespace) -> None:
     """Apply the upserts in a table of requests."""
     requests = STORE_REQUESTS.read_existing(spark, args.input)
-    maintenance.upsert_patterns(Store(spark, args.store), requests, common.batch_of(args))
+    maintenance.upsert_patterns(Store(spark, args.store), requests, common.batch_of(spark, args))
 
 
 @command(INPUT, STORE, BATCH_ID)
 def update_statuses(spark: SparkSession, args: Namespace) -> None:
     """Apply the status updates in a table of requests."""
     requests = STORE_REQUESTS.read_existing(spark, args.input)
-    maintenance.update_pattern_statuses(Store(spark, args.store), requests, common.batch_of(args))
+    batch = common.batch_of(spark, args)
+    maintenance.update_pattern_statuses(Store(spark, args.store), requests, batch)
+
+
+@command(INPUT, STORE, BATCH_ID)
+def replay_requests(spark: SparkSession, args: Namespace) -> None:
+    """Apply a table of requests in order, and store each search's hits with their texts."""
+    requests = STORE_REQUESTS.read_existing(spark, args.input)
+    maintenance.replay_requests(Store(spark, args.store), requests, common.batch_of(spark, args))
 
 
 @command(STORE, option("index", "new folder to save the index in"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +16,7 @@ from firstsight.operators.sanitize import Sanitizer
 from firstsight.sources.store import Store
 from firstsight.sources.tables import INVOCATIONS, LOG_ENVELOPES, LOG_EVENTS, PROFILES, STATE, Table
 from firstsight.streaming import alarms, fingerprints, lifetimes
-from firstsight.streaming.runner import append_files, drain
+from firstsight.streaming.runner import ProfileFollower, append_files, batch_bytes, drain
 
 PACE = (
     option("--interval", "time between micro-batches", default="1 minute"),
@@ -33,28 +35,42 @@ def stream_detect(spark: SparkSession, args: Namespace) -> None:
     _run(fingerprints.detect_continuously(deliveries, detector, args.output), args)
 
 
+@command(*DETECTOR_OPTIONS, *PACE)
+def stream_watch(spark: SparkSession, args: Namespace) -> None:
+    """Find new patterns in the errors of raw log groups, under the exclusions in force."""
+    lines, detector = _arriving(spark, args, LOG_EVENTS), detector_of(spark, args)
+    _run(fingerprints.watch_log_groups(lines, detector), args)
+
+
 @command(INPUT, STORE, APPEND_TO, BASE_RULES, EXCLUDE, *PACE)
 def stream_fingerprints(spark: SparkSession, args: Namespace) -> None:
     """Append the pattern and fingerprint of each arriving log line to a folder."""
     store, lines = Store(spark, args.store), _arriving(spark, args, LOG_EVENTS)
-    events = fingerprints.fingerprinted_events(lines, _sanitizer(store, args), args.exclude)
-    _run(append_files(events, args.output, store.progress_folder(args.command)), args)
+
+    def job(sanitizer: Sanitizer) -> DataStreamWriter:
+        events = fingerprints.fingerprinted_events(lines, sanitizer, args.exclude)
+        return append_files(events, args.output, store.progress_folder(args.command))
+
+    _run_with_profiles(job, store, args)
 
 
 @command(INPUT, STORE, APPEND_TO, BASE_RULES, EXCLUDE, *PACE)
 def stream_first_sights(spark: SparkSession, args: Namespace) -> None:
     """Append one alert per pattern that the state lacks to a folder, leaving the state as it is."""
     store, lines = Store(spark, args.store), _arriving(spark, args, LOG_EVENTS)
-    sanitizer, known = _sanitizer(store, args), store.read(STATE)
-    alerts = fingerprints.first_sights(lines, sanitizer, known, args.exclude)
-    _run(append_files(alerts, args.output, store.progress_folder(args.command)), args)
+
+    def job(sanitizer: Sanitizer) -> DataStreamWriter:
+        alerts = fingerprints.first_sights(lines, sanitizer, store.read(STATE), args.exclude)
+        return append_files(alerts, args.output, store.progress_folder(args.command))
+
+    _run_with_profiles(job, store, args)
 
 
 @command(INPUT, STORE, BASE_RULES, *PACE)
 def stream_counts(spark: SparkSession, args: Namespace) -> None:
     """Keep first seen, last seen and count per pattern of the arriving log lines."""
     store, lines = Store(spark, args.store), _arriving(spark, args, LOG_EVENTS)
-    _run(fingerprints.keep_running_state(lines, _sanitizer(store, args), store), args)
+    _run_with_profiles(partial(fingerprints.keep_running_state, lines, store=store), store, args)
 
 
 @command(INPUT, STORE, BASE_RULES, *PACE)
@@ -79,7 +95,8 @@ def stream_traffic(spark: SparkSession, args: Namespace) -> None:
 def stream_lifetimes(spark: SparkSession, args: Namespace) -> None:
     """Alert on arriving log lines, and again whenever a pattern outlasts its time to live."""
     store, lines = Store(spark, args.store), _arriving(spark, args, LOG_EVENTS)
-    _run(lifetimes.track_lifetimes(lines, _sanitizer(store, args), store, args.ttl_hours), args)
+    job = partial(lifetimes.track_lifetimes, lines, store=store, time_to_live=args.ttl_hours)
+    _run_with_profiles(job, store, args)
 
 
 @command(
@@ -95,11 +112,18 @@ def stream_alarms(spark: SparkSession, args: Namespace) -> None:
 
 
 def _arriving(spark: SparkSession, args: Namespace, table: Table) -> DataFrame:
-    return table.read_stream(spark, args.input, args.max_batch_bytes)
+    return table.read_stream(spark, args.input, args.max_batch_bytes or batch_bytes(spark))
 
 
-def _sanitizer(store: Store, args: Namespace) -> Sanitizer:
-    return Sanitizer(common.base_rules_of(store.spark, args), store.read(PROFILES))
+def _run_with_profiles(
+    job: Callable[[Sanitizer], DataStreamWriter], store: Store, args: Namespace
+) -> None:
+    sanitizer = partial(Sanitizer, common.base_rules_of(store.spark, args))
+    if args.once:
+        drain(job(sanitizer(store.read(PROFILES))))
+    else:
+        pace = {"processingTime": args.interval}
+        ProfileFollower(store, lambda profiles: job(sanitizer(profiles)).trigger(**pace)).run()
 
 
 def _run(writer: DataStreamWriter, args: Namespace) -> None:

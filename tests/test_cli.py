@@ -80,6 +80,17 @@ def test_detection_from_adopted_tables(spark, run, store, hand_made, tmp_path, c
     assert_same_rows(tuples(sent), expected)
 
 
+def test_a_folder_that_has_grown_since_it_was_applied_fails_clearly(
+    spark, run, store, tmp_path, capsys
+):
+    lines(spark, "a").write.parquet(str(tmp_path / "in"))
+    assert [run("count-events", tmp_path / "in", store.root) for _ in range(2)] == [0, 0]
+    lines(spark, "b").write.parquet(str(tmp_path / "in"), mode="append")
+    assert run("count-events", tmp_path / "in", store.root) == 2
+    assert "has changed since it was applied" in capsys.readouterr().err
+    assert tuples(store.read(STATE).select("occurrence_count")) == [(1,)]
+
+
 def test_ingest_prints_its_counts(run, store, hand_made, capsys):
     assert run("ingest-deliveries", f"{hand_made.folder}/log_envelopes.parquet", store.root) == 0
     counters = list(brute_force.ingest_counters(hand_made))
