@@ -479,3 +479,103 @@ def stream_profile_refresh(t):
         yield "before", group, 0, len(events), distinct(event.base for event in events)
     for group, events in by_group(e for e in t.events if e.time >= at(days=7)).items():
         yield "after", group, t.version(group), len(events), distinct(events)
+
+
+def watch_log_groups(t):
+    def is_delivered(event):
+        text = (plain.json_or_none(event.message, dict) or {}).get("message")
+        harmless = "Unable to upload to API", "friendly_reason:"
+        return isinstance(text, str) and "ERROR" in text and not any(p in text for p in harmless)
+
+    def is_silenced(event):
+        if (deployment := t.deployment_at(event.time)) is None:
+            return is_excluded(event.message)
+        phrases = map(str.strip, (deployment.exclude_patterns or "").lower().split(","))
+        return any(phrase and phrase in event.message.lower() for phrase in phrases)
+
+    remaining = [event for event in t.events if is_delivered(event) and not is_silenced(event)]
+    for key, same in by_fingerprint(remaining).items():
+        if row := t.known.get(key):
+            count = len(same) + row.occurrence_count
+            yield key, len(same), count, row.first_seen, row.release_id, 0
+        else:
+            yield key, len(same), len(same), same[0].time, t.release_at(same[0].time), 1
+
+
+def mined_rule_rollout(t):
+    moved = []
+    for event in t.events:
+        if event.fingerprint in t.known and (gained := t.gained_rules.get(event.group)):
+            new = sanitize(event.message, t.chain(event.group, gained))
+            moved += [] if new.fingerprint in t.known else [(new, t.known[event.fingerprint])]
+    for row in t.known.values():
+        yield row.fingerprint, row.first_seen, row.release_id, row.sanitized_message, 0, 0
+    for (key, text), moves in grouped(moved, lambda m: (m[0].fingerprint, m[0].sanitized)).items():
+        sources = {(old.first_seen, old.fingerprint, old.release_id) for _, old in moves}
+        first_seen, _, release = min(sources)
+        yield key, first_seen, release, text[:1024], len(sources), len(moves)
+
+
+def mined_rule_lineage(t):
+    members = grouped(t.unknown_patterns, lambda p: (p.stream_id, p.cluster_id))
+    accepted = sorted((r for r in t.judged_replies if r.accepted), key=lambda r: r.cluster_id)
+    for stream, replies in grouped(accepted, lambda r: r.stream_id).items():
+        names = [rule[0] for rule in t.custom_rules(stream)]
+        for r in replies:
+            name, pattern, replacement, flags = r.rule
+            if name in names:
+                continue
+            regex = re.compile(pattern, flags)
+            origin = stream, r.cluster_id, name, len(names), r.reply_id
+            names.append(name)
+            for p in members[stream, r.cluster_id]:
+                sample = p.sanitized_message or p.message or ""
+                rewritten = regex.sub(replacement, sample) if plain.usable([r.rule]) else None
+                yield p.pattern_id, *origin, sample, bool(regex.search(sample)), rewritten
+
+
+def stale_state_audit(t):
+    captures = grouped(t.unknown_patterns, lambda p: p.message)
+    for key, row in t.known.items():
+        found = captures[row.sample_message]
+        if not found:
+            yield key, None, None, None, "no_stream"
+            continue
+        first = min(found, key=lambda p: (not p.captured_at, p.captured_at or at(), p.pattern_id))
+        present = sanitize(row.sample_message, t.chain(first.stream_id)).fingerprint
+        verdict = "current" if present == key else "superseded" if present in t.known else "stale"
+        outcome = (None, "cut") if len(row.sample_message) >= 1024 else (present, verdict)
+        yield key, first.stream_id, t.version(first.stream_id), *outcome
+
+
+def replayed_store(t):
+    """The hits of all searches, and the table that the last request leaves."""
+    table, hits = {(p.pattern_id, p.stream_id): vars(p) for p in t.unknown_patterns}, []
+    details = "message", "sanitized_message", "captured_at", "status", "cluster_id"
+    requests = once_each(t.store_requests, "request_id")
+    for r in sorted(requests, key=lambda r: (r.requested_at, r.request_id)):
+        key, vector = (r.pattern_id, r.stream_id), plain.usable_vector(r.vector)
+        embedding = vector and bytes.fromhex(vector_as_hex(vector))
+        if r.action == "upsert" and None not in key and vector:
+            texts = (r.message or "")[:1024], (r.sanitized_message or "")[:1024]
+            values = *texts, r.requested_at, "UNPROCESSED"
+            table[key] = dict(zip(details, values), embedding=embedding)
+        elif r.action == "update_status" and None not in (*key, r.status):
+            given = dict(status=r.status, cluster_id=r.cluster_id, embedding=embedding)
+            table[key] = table.get(key, {}) | {n: v for n, v in given.items() if v is not None}
+        elif r.action == "search" and vector:
+            query, least, scored = plain.unit(vector), r.min_score, []
+            for name, row in table.items():
+                if len(stored := plain.decode(row.get("embedding")) or []) == len(query):
+                    score = sum(map(float.__mul__, plain.unit(stored), query))
+                    scored += [(score, name)] if score >= (0.85 if least is None else least) else []
+            scored.sort(key=lambda hit: (-round(hit[0], 11), hit[1]))
+            top_k = max(10 if r.top_k is None else r.top_k, 0)
+            for rank, (score, name) in enumerate(scored[:top_k], 1):
+                shown = map(table[name].get, details)
+                hits.append((r.request_id, rank, score, *name[::-1], *shown))
+    return hits, table
+
+
+def store_request_replay(t):
+    return replayed_store(t)[0]

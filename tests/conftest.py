@@ -49,6 +49,8 @@ def hand_made(tmp_path_factory):
 def tables(request, hand_made):
     if request.param == HAND_MADE:
         return hand_made
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return PlainTables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 

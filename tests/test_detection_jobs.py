@@ -25,6 +25,7 @@ from firstsight.sources.tables import (
     STATE,
     STORE_REQUESTS,
 )
+from tests import brute_force
 from tests.odd_tables import custom, envelope
 from tests.rows import assert_same_rows, at, frame, lines, records, tuples
 
@@ -195,3 +196,24 @@ def test_requests_apply_once_and_rejected_ones_are_set_aside(spark, hand_made, j
     assert len({row["request_id"] for row in rejected}) == len(rejected)
     resent = job(store, requests, Batch("the same under another name"))
     assert_same_rows(tuples(resent.read(PATTERNS)), tuples(first.read(PATTERNS)))
+
+
+def test_enrichers_read_whole_texts(spark, store):
+    statement = "the ledger " + "very " * 60 + "much disagrees"
+    line = json.dumps({"ctx": "pad " * 300, "level": "error", "message": f"{statement}. Retrying"})
+    detector = Detector(store, enrichers=[extractive_summaries])
+    alert = detector.process_events(lines(spark, line), Batch("b")).read(ALERTS).first()
+    assert alert.ai_enrichment == {"summary": f"Error: {statement}."}
+
+
+def test_replayed_requests_carry_values_across_stretches(spark, hand_made, monkeypatch):
+    monkeypatch.setattr("firstsight.operators.patterns._STEPS_PER_STRETCH", 3)
+    data = Dataset(spark, hand_made.folder)
+    done = maintenance.replay_requests(data.store(PATTERNS), data.read(STORE_REQUESTS), Batch("b"))
+    hits, table = brute_force.replayed_store(hand_made)
+    stored = done.read(PATTERNS)
+    expected = [(*key, *map(row.get, stored.columns[2:])) for key, row in table.items()]
+    assert_same_rows(tuples(stored), expected)
+    assert_same_rows(tuples(done.read(maintenance.SEARCH_ANSWERS)), hits)
+    rejected = done.read(maintenance.REJECTED_REQUESTS).select("action").distinct()
+    assert_same_rows(tuples(rejected), [("update_status",), ("upsert",)])

@@ -8,13 +8,21 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from firstsight.operators.golden import QUOTAS
+from firstsight.operators.golden import draw_samples
 from firstsight.queries import compression, detection, golden, health, mining, patterns, streams
+from firstsight.queries.dataset import Dataset
 from tests import brute_force
 from tests import plain_tables as plain
 from tests.plain_tables import grouped
 from tests.rows import assert_same_rows, records, tuples
 
+QUOTAS = dict(vpc_flow=6, unauthorized=5, mimecast=7, api_error=4, o365=5)
+QUOTAS |= dict(timestamp_parse=5, dns=5, mssql=2, ms_auth=7, generic=4)
+TRIAGE_TARGETS = [
+    ("category", {"AUTH", "NETWORK", "DATABASE", "PARSING"}, 0.80),
+    ("severity", {"CRITICAL", "HIGH", "MEDIUM", "LOW"}, 0.75),
+]
+
 
 def test_new_pattern_alerts(spark, tables):
     alerts = records(detection.new_pattern_alerts(spark, tables.folder))
@@ -46,19 +54,33 @@ def test_alert_summaries(spark, tables):
     new = brute_force.new_ones(tables, tables.events)
     assert sorted(alert["fingerprint"] for alert in alerts) == sorted(new)
     for alert in alerts:
-        assert re.fullmatch(r"[A-Z].{5,270}\.", alert["summary"])
+        assert re.fullmatch(r"[A-Z].{5,}\.", alert["summary"])
         assert json.loads(alert["body"])["ai_enrichment"] == {"summary": alert["summary"]}
 
 
+def test_enriched_alerts(spark, tables):
+    alerts = records(detection.enriched_alerts(spark, tables.folder))
+    bare = {row[0]: row[-1] for row in tuples(detection.enriched_alerts(spark, tables.folder, []))}
+    new = brute_force.new_ones(tables, tables.events)
+    assert sorted(alert["fingerprint"] for alert in alerts) == sorted(bare) == sorted(new)
+    for target, values, _ in TRIAGE_TARGETS:
+        learned = values & {getattr(row, f"{target}_label") for row in tables.known.values()}
+        assert {alert[target] for alert in alerts} <= (learned or {None})
+    for alert in alerts:
+        first, plain_body = new[alert["fingerprint"]][0], bare[alert["fingerprint"]]
+        assert alert["release_id"] == tables.release_at(first.time)
+        assert alert["sanitized_pattern"] == first.sanitized[:512]
+        assert bool(re.fullmatch(r".+\.", alert["summary"] or "")) == bool(first.sanitized)
+        fields = {name: alert[name] for name in ("summary", "severity", "category") if alert[name]}
+        assert json.loads(plain_body)["ai_enrichment"] == {}
+        assert json.loads(alert["body"]) == json.loads(plain_body) | {"ai_enrichment": fields}
+
+
 def test_alert_classification(spark, tables):
     rows = records(detection.alert_classification(spark, tables.folder))
     assert sorted(row["fingerprint"] for row in rows) == sorted(tables.known)
     assert all(row["held_out"] == (row["fingerprint"][0] in "0123") for row in rows)
-    targets = [
-        ("category", {"AUTH", "NETWORK", "DATABASE", "PARSING"}, 0.80),
-        ("severity", {"CRITICAL", "HIGH", "MEDIUM", "LOW"}, 0.75),
-    ]
-    for target, values, wanted_accuracy in targets:
+    for target, values, wanted_accuracy in TRIAGE_TARGETS:
         labels = [(getattr(tables.known[r["fingerprint"]], f"{target}_label"), r) for r in rows]
         labels = [(label, row) for label, row in labels if label in values]
         training = Counter(label for label, row in labels if not row["held_out"])
@@ -125,6 +147,14 @@ def test_golden_samples_build(spark, tables):
         assert recorded == [m.message, m.fingerprint, m.sanitized[:300], m.rules_applied]
 
 
+def test_the_golden_draw_ignores_row_order(spark, hand_made):
+    data = Dataset(spark, hand_made.folder)
+    messages = data.export_messages()
+    shuffled = messages.repartition(5, "message").sortWithinPartitions("entry_pos", ascending=False)
+    draws = (tuples(draw_samples(rows, data.base_sanitizer())) for rows in (messages, shuffled))
+    assert_same_rows(*draws)
+
+
 def test_similar_pairs_approx(spark, tables):
     assert_most_true_pairs(tuples(patterns.similar_pairs_approx(spark, tables.folder)), tables)
 
