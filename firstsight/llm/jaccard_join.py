@@ -128,7 +128,7 @@ def _link_groups(
     block_shingles: int,
 ) -> DataFrame:
     """Stars (``id``, ``root``) that connect the same documents as all links within the groups."""
-    texts = materialize(filter_by_ids(texts, members.select("id").distinct()).distinct())
+    texts = materialize(filter_by_ids(texts, members.select("id").distinct()))
 
     def compare(tile: pa.Table) -> pa.Table:
         sets = [order.tokens(text) for text in utf8(tile["text"])]
@@ -141,13 +141,15 @@ def _link_groups(
         merged = np.isin(roots, roots[roots != firsts[numbers]])
         return pa.table({"id": ids[merged], "root": ids[roots[merged]]})
 
-    def link(rows: DataFrame, clique: Column) -> DataFrame:
-        tiles = deal_tiles(rows, ["leader"], clique, block_shingles).join(texts, "id")
+    def link(rows: DataFrame, their_texts: DataFrame, clique: Column) -> DataFrame:
+        # One shuffle of the texts serves both the removal of repeated rows and the join.
+        once = their_texts.repartition("id").distinct()
+        tiles = deal_tiles(rows, ["leader"], clique, block_shingles).join(once, "id")
         return map_tiles(tiles, ["leader"], compare, "id long, root long")
 
     # With all but the leader in one clique, a crowded group's tiles are each block plus the leader.
     alone = members.withColumn("component", F.col("id"))
-    stars = materialize(link(alone, F.when(F.col("id") != F.col("leader"), 0)))
+    stars = materialize(link(alone, texts, F.when(F.col("id") != F.col("leader"), 0)))
     weights = aggregate(members, ["leader"], total="sum(weight)")
     crowded = materialize(weights.filter(f"total > {block_shingles}"))
     if crowded.isEmpty():
@@ -155,4 +157,5 @@ def _link_groups(
     unfinished = lookup(members, crowded, ["leader"], "id", "left_semi")
     known = unfinished.join(merge_stars(stars), "id", "left")
     known = materialize(known.withColumn("component", F.coalesce("component", "id")))
-    return stars.union(link(known, F.col("component")))
+    texts = filter_by_ids(texts, known.select("id").distinct())
+    return stars.union(link(known, texts, F.col("component")))
