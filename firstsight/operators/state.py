@@ -219,11 +219,12 @@ def audit_fingerprints(state: DataFrame, patterns: DataFrame, sanitizer: Sanitiz
         "fingerprint AS stored", "sample_message", "unhex(sha2(sample_message, 256)) AS digest"
     )
     is_whole = f"log_group IS NOT NULL AND length(sample_message) < {STORED_LENGTH}"
-    present = sanitizer.apply(
-        lookup(samples, captures, ["digest"], "stored", "left"),
-        F.expr(f"if({is_whole}, sample_message, null)"),
+    captured = lookup(samples, captures, ["digest"], "stored", "left")
+    present = materialize(
+        sanitizer.apply(captured, F.expr(f"if({is_whole}, sample_message, '')")).selectExpr(
+            "stored", "log_group", "rule_version", f"if({is_whole}, fingerprint, null) fingerprint"
+        )
     )
-    present = materialize(present.select("stored", "log_group", "rule_version", "fingerprint"))
     known = state.selectExpr("fingerprint", "true AS is_known")
     return lookup(present, known, ["fingerprint"], "stored", "left").selectExpr(
         "stored AS fingerprint",
