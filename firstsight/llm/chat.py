@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -25,7 +25,7 @@ AUDITED = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long, escaped_turns long"
 )
-_ROWS_PER_BATCH = 256
+_CHARS_PER_BATCH = 2 << 20
 
 
 def format_conversations(
@@ -110,8 +110,14 @@ def _reduce_runs(rows: DataFrame, keys: list[str], reduce: Callable, schema: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in slices(batches) for record in batch.to_pylist())
-        reduced = (reduce(key, members) for key, members in groupby(records, itemgetter(*keys)))
-        for results in batched(reduced, _ROWS_PER_BATCH):
+        results, chars = [], 0
+        for key, members in groupby(records, itemgetter(*keys)):
+            results.append(reduce(key, members))
+            chars += sum(len(value) for value in results[-1] if isinstance(value, str))
+            if chars >= _CHARS_PER_BATCH:
+                yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
+                results, chars = [], 0
+        if results:
             yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
 
     return rows.mapInArrow(run, schema)
