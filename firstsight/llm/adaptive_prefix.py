@@ -7,12 +7,12 @@ one more shared token be required, which costs a longer list to scan but spares
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from firstsight.llm.shingles import estimated_documents
-from firstsight.similarity.components import merge_roots
 
 _TOKENS_AT_ONCE = 4096
 
@@ -52,10 +52,15 @@ class PrefixScheme:
         remainders = sizes - [len(prefix) for prefix in prefixes]
         reachable = _shared_tokens(prefixes) + np.maximum.outer(remainders, remainders)
         reachable = np.minimum(reachable, np.minimum.outer(sizes, sizes))
-        return np.triu(self._links(reachable, np.add.outer(sizes, sizes)), 1)
+        return np.triu(self._is_enough(reachable, np.add.outer(sizes, sizes)), 1)
 
-    def connect(self, sets: list[np.ndarray], roots: np.ndarray) -> None:
-        """Verify the candidates that ``roots`` does not connect yet, and merge those that link."""
+    def links(
+        self, sets: list[np.ndarray], roots: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Verify the candidates: each set's number, the later sets it links to, and how similar.
+
+        Pairs with equal ``roots`` are skipped, and the caller may merge roots between two yields.
+        """
         candidates = self.candidates(sets)
         if not candidates.any():
             return
@@ -71,10 +76,11 @@ class PrefixScheme:
             hits = held[np.concatenate([numbered[other] for other in others])]
             held[numbered[one]] = 0
             overlaps = np.add.reduceat(hits, np.cumsum(sizes[others]) - sizes[others])
-            linked = others[self._links(overlaps, sizes[one] + sizes[others])]
-            merge_roots(roots, np.full(len(linked), one), linked)
+            summed_sizes = sizes[one] + sizes[others]
+            linked = self._is_enough(overlaps, summed_sizes)
+            yield one, others[linked], (overlaps / (summed_sizes - overlaps))[linked]
 
-    def _links(self, overlaps: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
+    def _is_enough(self, overlaps: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
         return 100 * overlaps >= self.percent * (summed_sizes - overlaps)
 
 

@@ -13,7 +13,7 @@ import numpy as np
 _SLOTS = 4
 # A new filter is at most this full, which leaves room for later insertions.
 _INITIAL_LOAD = 0.7
-_MAX_ROUNDS = 500
+_MAX_MOVES = 500
 
 
 class CuckooFilter:
@@ -42,7 +42,7 @@ class CuckooFilter:
         """Add the hashes. False means that the filter overflowed and must be built anew."""
         prints, buckets = self._place(hashes)
         random = np.random.default_rng(0)
-        for _ in range(_MAX_ROUNDS):
+        for _ in range(_MAX_MOVES):
             if not len(prints):
                 break
             # One fingerprint per bucket takes a free slot, or else evicts another.

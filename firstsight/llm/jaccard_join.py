@@ -13,7 +13,8 @@ change a component is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,15 @@ from pyspark.sql import functions as F
 from firstsight.llm.adaptive_prefix import PrefixScheme
 from firstsight.llm.linking import deal_tiles, filter_by_ids, map_tiles, merge_stars
 from firstsight.llm.shingles import ShingleOrder, count_shingles, estimated_documents_of
-from firstsight.llm.text import slices, utf8
+from firstsight.llm.text import WORD, slices, utf8
 from firstsight.scale import aggregate, lookup, spread
 from firstsight.session import materialize
+from firstsight.similarity.components import merge_roots
 
 _DOCS_PER_BLOCK = 500
 _POSTINGS_PER_SALT = 256
+_STARS = "id long, root long"
+_PAIR = pa.struct({"doc_a": pa.int64(), "doc_b": pa.int64(), "jaccard": pa.float64()})
 
 
 def jaccard_components(
@@ -45,26 +49,27 @@ def jaccard_components(
     whose component is null. Rows that share an id, repeated rows among them, each come back and are
     in one component. Other columns are ignored, and no rows give no rows.
     """
-    if not 0 < percent <= 100 or width < 1:
-        raise ValueError("percent must be from 1 to 100, and width at least 1.")
-    texts = spread(docs.selectExpr("bigint(doc_id) AS id", "text"))
-    order, scheme = count_shingles(texts, width), PrefixScheme(percent)
-    signed = materialize(_sign(texts, order, scheme))
-    linkable = signed.filter("size > 0 AND id IS NOT NULL")
-
-    digests = linkable.select("id", "digest")
-    firsts = aggregate(digests, ["digest"], root="min(id)", copies="count(*)").filter("copies > 1")
-    among_copies = lookup(digests, materialize(firsts), ["digest"], "id").select("id", "root")
-    sets = aggregate(linkable, ["digest", "size"], id="min(id)", prefix="first(prefix)")
-    members = materialize(_group_members(sets, percent, block_shingles))
-    stars = _link_groups(members, texts, order, scheme, block_shingles)
-
-    components = merge_stars(stars.union(among_copies))
-    return signed.join(components, "id", "left").selectExpr(
+    join = _PrefixJoin(docs, percent, width, block_shingles)
+    components = merge_stars(join.stars().union(join.copies))
+    return join.signed.join(components, "id", "left").selectExpr(
         "id AS doc_id", "size AS n_shingles", "coalesce(component, id) AS component_id"
     )
 
 
+def jaccard_pairs(
+    docs: DataFrame, percent: int = 80, width: int = 5, block_shingles: int = 250_000
+) -> DataFrame:
+    """The links behind ``jaccard_components``, as ``doc_a``, the greater ``doc_b`` and ``jaccard``.
+
+    Of documents with equal sets, the one with the least id stands for all and is paired with each
+    of the others. Every link between different sets is listed, so unlike the components this grows
+    with the square of a family of near copies.
+    """
+    join = _PrefixJoin(docs, percent, width, block_shingles)
+    pairs = join.pairs().union(join.copies.selectExpr("root", "id", "1D"))
+    return pairs.filter("doc_a < doc_b").distinct()
+
+
 def keep_one_per_component(docs: DataFrame, components: DataFrame) -> DataFrame:
     """One row of ``docs`` for each component, that of its least id, and all rows without an id."""
     named = components.filter("doc_id IS NOT NULL")
@@ -79,6 +84,55 @@ def keep_one_per_component(docs: DataFrame, components: DataFrame) -> DataFrame:
     return single.unionByName(once.select("row.*"))
 
 
+class _PrefixJoin:
+    """The stored signatures, the stars among ``copies``, and the groups of possible partners."""
+
+    def __init__(self, docs: DataFrame, percent: int, width: int, block_shingles: int):
+        if not 0 < percent <= 100 or width < 1:
+            raise ValueError("percent must be from 1 to 100, and width at least 1.")
+        texts = spread(docs.selectExpr("bigint(doc_id) AS id", "text"))
+        self._order, self._scheme = count_shingles(texts, width), PrefixScheme(percent)
+        self._block_shingles = block_shingles
+        self.signed = materialize(_sign(texts, self._order, self._scheme))
+        linkable = self.signed.filter("size > 0 AND id IS NOT NULL")
+
+        digests = linkable.select("id", "digest")
+        firsts = aggregate(digests, ["digest"], root="min(id)", n="count(*)").filter("n > 1")
+        self.copies = lookup(digests, materialize(firsts), ["digest"], "id").select("id", "root")
+        sets = aggregate(linkable, ["digest", "size"], id="min(id)", prefix="first(prefix)")
+        self._members = materialize(_group_members(sets, percent, block_shingles))
+        self._texts = materialize(filter_by_ids(texts, self._members.select("id").distinct()))
+
+    def stars(self) -> DataFrame:
+        """Stars (``id``, ``root``) that connect the same documents as all links within groups."""
+        # With all but the leader in one clique, a crowded group's tiles are a block and the leader.
+        follower = F.when(F.col("id") != F.col("leader"), 0)
+        alone = self._members.withColumn("component", F.col("id"))
+        stars = materialize(self._compare(alone, self._texts, follower, _tile_stars, _STARS))
+        weights = aggregate(self._members, ["leader"], total="sum(weight)")
+        crowded = materialize(weights.filter(f"total > {self._block_shingles}"))
+        if crowded.isEmpty():
+            return stars
+        unfinished = lookup(self._members, crowded, ["leader"], "id", "left_semi")
+        known = unfinished.join(merge_stars(stars), "id", "left")
+        known = materialize(known.withColumn("component", F.coalesce("component", "id")))
+        texts = filter_by_ids(self._texts, known.select("id").distinct())
+        return stars.union(self._compare(known, texts, F.col("component"), _tile_stars, _STARS))
+
+    def pairs(self) -> DataFrame:
+        """Every link within a group, as often as its two documents meet."""
+        no_clique, schema = F.lit(None).cast("int"), "doc_a long, doc_b long, jaccard double"
+        return self._compare(self._members, self._texts, no_clique, _tile_pairs, schema)
+
+    def _compare(
+        self, members: DataFrame, texts: DataFrame, clique: Column, in_tile: Callable, schema: str
+    ) -> DataFrame:
+        # One shuffle of the texts serves both the removal of repeated rows and the join.
+        once = texts.filter(F.col("text").rlike(WORD)).repartition("id").distinct()
+        tiles = deal_tiles(members, ["leader"], clique, self._block_shingles).join(once, "id")
+        return map_tiles(tiles, ["leader"], partial(in_tile, self._order, self._scheme), schema)
+
+
 def _sign(texts: DataFrame, order: ShingleOrder, scheme: PrefixScheme) -> DataFrame:
     """Each document's set as its ``size``, a ``digest`` and its basic ``prefix``."""
 
@@ -120,42 +174,22 @@ def _group_members(sets: DataFrame, percent: int, block_shingles: int) -> DataFr
     return lookup(shared, leaders, ["token"], "id").selectExpr("leader", "id", weight).distinct()
 
 
-def _link_groups(
-    members: DataFrame,
-    texts: DataFrame,
-    order: ShingleOrder,
-    scheme: PrefixScheme,
-    block_shingles: int,
-) -> DataFrame:
-    """Stars (``id``, ``root``) that connect the same documents as all links within the groups."""
-    texts = materialize(filter_by_ids(texts, members.select("id").distinct()))
-
-    def compare(tile: pa.Table) -> pa.Table:
-        sets = [order.tokens(text) for text in utf8(tile["text"])]
-        present = np.flatnonzero([len(tokens) for tokens in sets])
-        ids, components = (tile[name].to_numpy()[present] for name in ("id", "component"))
-        _, firsts, numbers = np.unique(components, return_index=True, return_inverse=True)
-        roots = firsts[numbers]
-        if len(firsts) > 1:
-            scheme.connect([sets[row] for row in present], roots)
-        merged = np.isin(roots, roots[roots != firsts[numbers]])
-        return pa.table({"id": ids[merged], "root": ids[roots[merged]]})
-
-    def link(rows: DataFrame, their_texts: DataFrame, clique: Column) -> DataFrame:
-        # One shuffle of the texts serves both the removal of repeated rows and the join.
-        once = their_texts.repartition("id").distinct()
-        tiles = deal_tiles(rows, ["leader"], clique, block_shingles).join(once, "id")
-        return map_tiles(tiles, ["leader"], compare, "id long, root long")
-
-    # With all but the leader in one clique, a crowded group's tiles are each block plus the leader.
-    alone = members.withColumn("component", F.col("id"))
-    stars = materialize(link(alone, texts, F.when(F.col("id") != F.col("leader"), 0)))
-    weights = aggregate(members, ["leader"], total="sum(weight)")
-    crowded = materialize(weights.filter(f"total > {block_shingles}"))
-    if crowded.isEmpty():
-        return stars
-    unfinished = lookup(members, crowded, ["leader"], "id", "left_semi")
-    known = unfinished.join(merge_stars(stars), "id", "left")
-    known = materialize(known.withColumn("component", F.coalesce("component", "id")))
-    texts = filter_by_ids(texts, known.select("id").distinct())
-    return stars.union(link(known, texts, F.col("component")))
+def _tile_stars(order: ShingleOrder, scheme: PrefixScheme, tile: pa.Table) -> pa.Table:
+    """The stars that join some of the tile's known values of ``component``."""
+    _, firsts, numbers = np.unique(tile["component"], return_index=True, return_inverse=True)
+    ids, roots = tile["id"].to_numpy(), firsts[numbers]
+    if len(firsts) > 1:
+        for one, linked, _ in scheme.links(list(map(order.tokens, utf8(tile["text"]))), roots):
+            merge_roots(roots, np.full(len(linked), one), linked)
+    merged = np.isin(roots, roots[roots != firsts[numbers]])
+    return pa.table({"id": ids[merged], "root": ids[roots[merged]]})
+
+
+def _tile_pairs(order: ShingleOrder, scheme: PrefixScheme, tile: pa.Table) -> pa.Table:
+    ids, sets = tile["id"].to_numpy(), list(map(order.tokens, utf8(tile["text"])))
+    pairs = [
+        (ids[one], other, similarity)
+        for one, linked, similarities in scheme.links(sets, np.arange(len(sets)))
+        for other, similarity in zip(ids[linked], similarities)
+    ]
+    return pa.Table.from_struct_array(pa.array(pairs, _PAIR))

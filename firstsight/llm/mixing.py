@@ -14,11 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firstsight.llm.text import WORD
 from firstsight.scale import aggregate, lookup, spread, with_position
 from firstsight.session import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 # A source as a join key that is never null and sorts by code point, with the null source last.
 _SOURCE_KEY = "coalesce(concat('+', source), '-') AS source_key"
 

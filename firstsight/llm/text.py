@@ -9,6 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A word is a run of anything but ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 _SLICE_BYTES = 2 << 20
 
 

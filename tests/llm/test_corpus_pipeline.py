@@ -22,6 +22,7 @@ def test_each_stage_takes_effect(spark, corpus, tokenizer_folder):
         5003: "日本語の文章です",
         5004: " ".join(words),
         5005: " ".join(words[3:]),
+        5007: " ".join(words),
         5006: " ".join(words[::2]),
         None: " ".join(words[::3]),
     }
@@ -38,7 +39,9 @@ def test_each_stage_takes_effect(spark, corpus, tokenizer_folder):
         return {(row.doc_id, row.text) for row in found if row.doc_id is not None}
 
     assert {row[0] for row in rows} - {row.doc_id for row in identified} == {5000, 5001, 5002, 5003}
-    assert named(stripped) == {row[:2] for row in plain.without_repeated_lines(named(identified))}
+    shortened = plain.without_repeated_lines(named(identified))
+    assert named(stripped) == {row[:2] for row in shortened if plain.words(row[1])}
+    assert 5007 not in {row.doc_id for row in stripped}
     assert all(row.n_chars == len(row.text) and row.lang for row in stripped)
     firsts = {component for *_, component in plain.jaccard_components(named(stripped))}
     assert Counter(row.doc_id for row in distinct) == Counter({*firsts, None})

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from firstsight.llm import queries
 from firstsight.llm.adaptive_prefix import PrefixScheme
-from firstsight.llm.jaccard_join import jaccard_components, keep_one_per_component
+from firstsight.llm.jaccard_join import jaccard_components, jaccard_pairs, keep_one_per_component
 from firstsight.llm.linking import deal_tiles
 from tests.llm import plain
 
@@ -73,6 +74,19 @@ def test_families_chains_and_boilerplate(spark, without_broadcast, percent, widt
     assert plain.bag(found) == plain.jaccard_components(rows, percent, width)
 
 
+def test_every_pair_of_different_sets_is_listed_once_and_copies_join_their_first(spark):
+    chance, base = random.Random(5), [f"w{number}" for number in range(80)]
+    texts = sorted({" ".join(edited(base, chance.randrange(4), chance)) for _ in range(80)})
+    expected = Counter(
+        (one, other, len(a & b) / len(a | b))
+        for (one, a), (other, b) in combinations(enumerate(map(plain.shingles, texts)), 2)
+        if 5 * len(a & b) >= 4 * len(a | b)
+    )
+    rows = [*enumerate(texts), (100, texts[7]), (101, texts[7].upper()), (7, None)]
+    found = jaccard_pairs(spark.createDataFrame(rows, SCHEMA), block_shingles=1000)
+    assert plain.bag(found) == expected + Counter([(7, 100, 1.0), (7, 101, 1.0)])
+
+
 def test_a_large_clique_meets_only_the_members_outside_it(spark):
     members = spark.range(5000).selectExpr("id", "0 AS family", "1 AS weight")
     tiles = deal_tiles(members, ["family"], F.expr("if(id >= 20, 7, null)"), block_weight=100)
