@@ -15,6 +15,7 @@ from firstsight.llm.jaccard_join import jaccard_components, keep_one_per_compone
 from firstsight.llm.language import UNDETERMINED, train_language_model
 from firstsight.llm.line_dedup import LineIndex
 from firstsight.llm.queries import mix_by_cyclic_weights, word_tokenizer_file
+from firstsight.llm.text import WORD
 from firstsight.scale import aggregate
 from firstsight.session import materialize
 
@@ -42,11 +43,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each line that several documents hold only in the first, and count ``n_chars`` anew.
 
-    Every row stays, even if no text is left; a null text becomes empty. Rows that share an id are
-    one document, and rows without one lose nothing.
+    A document goes only if it loses all its words that way; a null text stays, as an empty one.
+    Rows that share an id are one document, and rows without one lose nothing.
     """
     docs = docs.select(COLUMNS)
     kept = LineIndex.build(docs).deduplicate(docs)
+    kept = kept.filter((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
