@@ -24,6 +24,7 @@ from firstsight.scale import (
     evaluate_once,
     gather,
     lookup,
+    salted_join,
     stack,
 )
 from firstsight.session import materialize

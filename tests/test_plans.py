@@ -8,7 +8,8 @@ from firstsight.operators import patterns, state
 from firstsight.operators.releases import with_release
 from firstsight.queries.dataset import Dataset
 from firstsight.sources.events import non_empty_events
-from firstsight.sources.tables import DEPLOYMENTS, LOG_EVENTS, PATTERNS
+from firstsight.sources.exports import open_exports
+from firstsight.sources.tables import DEPLOYMENTS, LOG_EVENTS, LOG_EXPORTS, PATTERNS, STATE, Table
 
 
 @pytest.fixture
@@ -43,6 +44,17 @@ def test_sightings_are_reduced_before_their_only_shuffle(fingerprinted, plan_of)
     assert plan.index("partial_min") < plan.index(") Exchange")
 
 
+def test_exports_are_parsed_once_for_their_messages_and_their_failures(data, plan_of):
+    assert plan_of(open_exports(data.read(LOG_EXPORTS))).count("from_json(") == 1
+
+
+def test_detection_scans_the_state_once(data, monkeypatch):
+    detector, scans, read = data.detector(STATE), [], Table.read
+    monkeypatch.setattr(Table, "read", lambda *given: scans.append(given[0]) or read(*given))
+    detector.process_events(data.read(LOG_EVENTS), data.batch(LOG_EVENTS))
+    assert scans.count(STATE) == 1
+
+
 def test_a_short_deployment_history_needs_no_join(data, plan_of):
     assert "Join" not in plan_of(with_release(data.read(LOG_EVENTS), data.read(DEPLOYMENTS)))
 

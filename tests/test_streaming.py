@@ -116,6 +116,15 @@ def test_a_stateful_stream_takes_up_a_new_profile_and_keeps_its_state(spark, sto
     assert_same_rows(tuples(counts), [(False, 1), (True, 3)])
 
 
+def test_a_stream_can_use_profiles_that_are_too_large_to_ship(spark, store):
+    inbox = Inbox.open(spark, LOG_EVENTS)
+    profile = frame(spark, PROFILES, [("api", [custom("USER", "ann|bob", "<USER>")], True, 1)])
+    inbox.deliver(lines(spark, "ann", "bob"))
+    sanitizer = Sanitizer((), profile, max_shipped_bytes=0)
+    drain(fingerprints.keep_running_state(inbox.stream(), sanitizer, store))
+    assert tuples(store.read(fingerprints.RUNNING_STATE).select("occurrence_count")) == [(2,)]
+
+
 def test_a_small_batch_writes_only_the_lifetimes_that_it_changes(spark, store):
     inbox = Inbox.open(spark, LOG_EVENTS)
     for hour, messages in enumerate(["abcdefgh", "a"]):
