@@ -7,6 +7,10 @@ nearest corner c of a randomly rotated cube, and the factor f = c.o. For any uni
     c.q / f  =  o.q  +  sqrt(1 - (o.q)^2) * sqrt(1 - f^2) / f * X,
 
 where X is one coordinate of a uniformly random unit vector with one dimension less.
+
+Two codes also estimate the angle between their vectors, as each bit differs with the chance
+angle / pi. The bounds on that take the bits to be independent; those of a rotation vary less (Ji et
+al., "Super-Bit Locality-Sensitive Hashing", NIPS 2012).
 """
 
 from __future__ import annotations
@@ -17,13 +21,15 @@ import numpy as np
 
 # Room for the rounding of single precision.
 _ROUNDING = 1e-4
+# Shorter vectors are padded with zeros, so that codes alone tell them from unrelated ones.
+_MIN_BITS = 256
 
 
 class BinaryCoder:
     """Codes for unit vectors of one dimension. Equal seeds give equal coders on every machine."""
 
     def __init__(self, dimension: int, seed: int):
-        self.n_bits = 64 * math.ceil(dimension / 64)
+        self.n_bits, self._seed = max(_MIN_BITS, 64 * math.ceil(dimension / 64)), seed
         gaussian = np.random.default_rng([seed, dimension]).normal(size=(self.n_bits, dimension))
         basis, triangle = np.linalg.qr(gaussian)
         self._rotation = (basis * np.sign(np.diag(triangle))).T
@@ -47,3 +53,47 @@ class BinaryCoder:
         coordinate = math.sqrt(-2 * math.log(risk) / (self.n_bits - 1))
         spread = np.sqrt(np.maximum(1 - factors**2, 0)) / factors
         return cosine - math.sqrt(1 - cosine**2) * spread * coordinate - _ROUNDING
+
+    def most_differing_bits(self, cosine: float, risk: float) -> int:
+        """In how many bits the codes of a pair of at least ``cosine`` differ, but for ``risk``."""
+        at_least = np.cumsum(self._distance_chances(cosine)[::-1])
+        return np.count_nonzero(at_least > risk) - 1
+
+    def hash_tables(self, bucket_bits: int, cosine: float, risk: float) -> np.ndarray:
+        """Rows of code positions, so many that close codes agree in all positions of one row.
+
+        Close means a pair of at least ``cosine`` whose codes are within ``most_differing_bits``. It
+        shares no bucket with a chance of ``risk`` at most.
+        """
+        missed = self._distance_chances(cosine)[: self.most_differing_bits(cosine, risk) + 1]
+        undrawn = self.n_bits - np.arange(bucket_bits)
+        same_bucket = np.prod(1 - np.arange(len(missed))[:, None] / undrawn, axis=1)
+        random, tables = np.random.default_rng([self._seed, self.n_bits, bucket_bits]), []
+        while missed.sum() > risk:
+            tables.append(random.choice(self.n_bits, bucket_bits, replace=False))
+            missed = missed * (1 - same_bucket)
+        return np.array(tables)
+
+    def _distance_chances(self, cosine: float) -> np.ndarray:
+        """For a pair at ``cosine``, the binomial chance of each number of differing bits."""
+        flip, bits = math.acos(cosine) / math.pi, np.arange(self.n_bits + 1)
+        log_factorials = np.cumsum(np.log(np.maximum(bits, 1)))
+        ways = log_factorials[-1] - log_factorials - log_factorials[::-1]
+        return np.exp(ways + bits * math.log(flip) + bits[::-1] * math.log1p(-flip))
+
+
+def buckets_of(codes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """Each code's bucket in each table: its bits at the table's positions, read as a number."""
+    bits = np.unpackbits(codes.view(np.uint8), axis=1)
+    buckets = np.zeros((len(codes), len(tables)), np.int64)
+    for positions in tables.T:
+        buckets = buckets << 1 | bits[:, positions]
+    return buckets
+
+
+def differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The Hamming distance of every code on the left to every code on the right."""
+    distances = np.zeros((len(left), len(right)), np.min_scalar_type(64 * left.shape[1]))
+    for ours, theirs in zip(left.T, np.ascontiguousarray(right.T)):
+        distances += np.bitwise_count((ours[:, None] ^ theirs).view(np.uint64))
+    return distances

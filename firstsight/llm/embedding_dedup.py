@@ -1,9 +1,11 @@
 """Near-duplicate embeddings, found through binary codes with confidence bounds.
 
 1. Exact copies are folded, and every distinct vector gets a binary code and its correction factor.
-2. Random hyperplanes deal the vectors into buckets, in enough tables that close ones meet.
-3. In each bucket, the codes estimate the cosines. Only a pair whose confidence bound reaches the
-   threshold is recomputed in double precision, and only in the first table in which it meets.
+2. Some bits of the codes deal them into buckets, in enough tables that close ones meet. Only codes
+   are copied to the tables, where a bound on their differing bits rules out nearly all pairs.
+3. A vector is fetched only to the buckets in which it first meets a possible partner. There the
+   codes and factors estimate the cosines, and a pair whose confidence bound reaches the threshold
+   is recomputed in double precision.
 
 A huge family of near copies would still be quadratic. Its members lie in a ball so small that any
 two of them must be linked, so they are counted instead, and compared only with vectors outside it.
@@ -12,7 +14,7 @@ two of them must be linked, so they are counted instead, and compared only with
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.functions.batches import rows_by_value, true_cells, with_columns
-from firstsight.llm.binary_codes import BinaryCoder
-from firstsight.llm.linking import TILE, deal_tiles, map_tiles, merge_stars
+from firstsight.llm.binary_codes import BinaryCoder, buckets_of, differing_bits
+from firstsight.llm.linking import TILE, deal_tiles, filter_by_ids, map_tiles, merge_stars
 from firstsight.llm.vectors import as_matrix, inner_products, takes_part
 from firstsight.scale import aggregate, lookup, stack
 from firstsight.session import materialize
@@ -31,8 +33,12 @@ from firstsight.similarity.components import merge_roots
 _MIN_BUCKET_BITS = 4
 # Balls are looked for in a sample of this size. It affects the work done, but never loses a link.
 _SAMPLE_ROWS, _SAMPLED_PER_BALL = 1024, 16
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE = 64
+# A link can be lost by the tables, by the differing bits or by the estimate; they share the risk.
+_CHANCES_TO_MISS = 3
+_BUCKET = ["dimension", "table", "bucket"]
 _CODED = "code array<long>, factor float, buckets array<long>, ball int"
+_SUSPECTS = "id long, table int, bucket long, block long, low_block long, high_block long"
 _LINKED = "id long, copy_key string, n_links long, root long"
 
 
@@ -69,21 +75,19 @@ def embedding_duplicates(
             id="min(vec_id)",
             copies="count(*)",
             vector="first(embedding)",
-        ).withColumn("dimension", F.size("vector"))
+        ).withColumns({"dimension": F.size("vector"), "serial": F.monotonically_increasing_id()})
     )
     n_distinct = distinct.count()
     # An average bucket fills a quarter of a block at most, so that few need more than one.
     bucket_bits = max(_MIN_BUCKET_BITS, (4 * n_distinct // block_rows).bit_length())
     centres = _ball_centres(distinct, n_distinct, threshold)
-    matcher = _Matcher(threshold, risk, bucket_bits, seed, centres)
-    coded = materialize(distinct.mapInArrow(matcher.encode, f"{distinct.schema.toDDL()}, {_CODED}"))
+    matcher = _Matcher(threshold, risk / _CHANCES_TO_MISS, bucket_bits, block_rows, seed, centres)
+    schema = f"{distinct.drop('vector').schema.toDDL()}, {_CODED}"
+    coded = materialize(distinct.mapInArrow(matcher.encode, schema))
 
-    bucket = ["dimension", "table", "bucket"]
-    members = coded.selectExpr("*", "posexplode(buckets) AS (table, bucket)", "1 AS weight")
-    tiles = deal_tiles(members, bucket, F.col("ball"), block_rows)
-    tiles = tiles.withColumn("buckets", F.expr("slice(buckets, 1, table)"))
+    in_tiles = map_tiles(_screened_tiles(distinct, coded, matcher), _BUCKET, matcher.link, _LINKED)
     among_copies = coded.selectExpr("id", "copy_key", "copies - 1 AS n_links", "id AS root")
-    found = [among_copies, _links_in_balls(coded), map_tiles(tiles, bucket, matcher.link, _LINKED)]
+    found = [among_copies, _links_in_balls(coded), in_tiles]
     links = materialize(aggregate(stack(found), ["id", "copy_key", "root"], n_links="sum(n_links)"))
 
     facts = aggregate(links, ["id", "copy_key"], n_links="sum(n_links)")
@@ -96,36 +100,60 @@ def embedding_duplicates(
     )
 
 
+def _screened_tiles(distinct: DataFrame, coded: DataFrame, matcher: _Matcher) -> DataFrame:
+    """Let the codes meet in all tables, and bring vectors only to the tiles that need them."""
+    members = coded.selectExpr(
+        "serial AS id", "dimension", "code", "ball", "posexplode(buckets) AS (table, bucket)"
+    ).withColumn("weight", F.lit(1))
+    tiles = deal_tiles(members, _BUCKET, F.col("ball"), matcher.block_rows)
+    suspects = map_tiles(tiles, _BUCKET, matcher.screen, _SUSPECTS)
+    suspects = materialize(suspects.withColumnRenamed("id", "serial"))
+    needed = suspects.select("serial").distinct()
+    vectors = filter_by_ids(distinct.select("serial", "vector"), needed)
+    return suspects.join(coded.drop("buckets"), "serial").join(vectors, "serial")
+
+
 @dataclass
 class _Matcher:
-    """What the tasks need to code vectors and to link those of a tile."""
+    """What the tasks need to code vectors, and to screen and link those of a tile."""
 
     threshold: float
     risk: float
     bucket_bits: int
+    block_rows: int
     seed: int
     centres: dict[int, np.ndarray]
-    _coders: dict[int, BinaryCoder] = field(default_factory=dict)
-
-    @property
-    def n_tables(self) -> int:
-        same_bucket = (1 - math.acos(self.threshold) / math.pi) ** self.bucket_bits
-        return math.ceil(math.log(self.risk / 2) / math.log1p(-same_bucket))
+    _schemes: dict[int, tuple[BinaryCoder, np.ndarray]] = field(default_factory=dict)
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dimension, numbers in rows_by_value(batch["dimension"]):
                 rows = pa.table(batch.take(numbers))
                 units = _units(as_matrix(rows["vector"]))
-                codes, factors = self._coder(dimension).encode(units)
+                coder, tables = self._scheme(dimension)
+                codes, factors = coder.encode(units)
                 yield from with_columns(
-                    rows,
+                    rows.drop_columns("vector"),
                     code=list(codes),
                     factor=factors,
-                    buckets=list(self._buckets(units)),
+                    buckets=list(buckets_of(codes, tables)),
                     ball=self._balls(units),
                 ).to_batches()
 
+    def screen(self, tile: pa.Table) -> pa.Table:
+        """The rows of a tile of codes that are in a pair which differs in few enough bits."""
+        coder, _ = self._scheme(tile["dimension"][0].as_py())
+        codes = as_matrix(tile["code"], np.int64)
+        limit = coder.most_differing_bits(self.threshold, self.risk)
+
+        def may_link(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+            return differing_bits(codes[rows], codes[columns]) <= limit
+
+        suspect = np.zeros(len(tile), bool)
+        for left, right in self._own_pairs(tile, may_link):
+            suspect[left] = suspect[right] = True
+        return tile.select(["id", "table", "bucket", "block", *TILE]).filter(suspect)
+
     def link(self, tile: pa.Table) -> pa.Table:
         """The linked rows of a tile, with their numbers of links and their least linked id."""
         vectors = as_matrix(tile["vector"])
@@ -144,38 +172,48 @@ class _Matcher:
     def _undecided_pairs(
         self, tile: pa.Table, units: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs that are this tile's to decide, and that the codes cannot rule out."""
-        coder, factors = self._coder(units.shape[1]), tile["factor"].to_numpy()
+        """The tile's pairs whose estimated cosine is within its bound of the threshold."""
+        coder, _ = self._scheme(units.shape[1])
+        factors, probes = tile["factor"].to_numpy(), coder.rotate(units)
         estimators = coder.decode(as_matrix(tile["code"], np.int64), factors)
-        floors = coder.least_estimates(factors, self.threshold, self.risk / 2)
+        floors = coder.least_estimates(factors, self.threshold, self.risk)
+
+        def may_link(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+            return estimators[rows] @ probes[columns].T >= floors[rows, None]
+
+        return self._own_pairs(tile, may_link)
+
+    def _own_pairs(
+        self, tile: pa.Table, may_link: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs that may link, each once, unless they share a ball or an earlier bucket."""
         blocks = tile["block"].to_numpy()
         low, high = (np.flatnonzero(blocks == tile[end][0].as_py()) for end in TILE)
-        probes = coder.rotate(units[high]).T
+        one_block = np.array_equal(low, high)
 
+        _, tables = self._scheme(tile["dimension"][0].as_py())
+        earlier = buckets_of(as_matrix(tile["code"], np.int64), tables[: tile["table"][0].as_py()])
         balls = tile["ball"].fill_null(-1).to_numpy()
-        own_balls = np.where(balls < 0, -1 - np.arange(len(tile)), balls)
-        met_elsewhere = [own_balls, *as_matrix(tile["buckets"], np.int64).T]
+        met_elsewhere = [np.where(balls < 0, -1 - np.arange(len(tile)), balls), *earlier.T]
         for start in range(0, len(low), _ROWS_AT_ONCE):
-            some = low[start : start + _ROWS_AT_ONCE]
-            rows, columns = true_cells(estimators[some] @ probes >= floors[some, None])
-            left, right = some[rows], high[columns]
-            once = (blocks[left] != blocks[right]) | (left < right)
-            left, right = left[once], right[once]
+            some, others = low[start : start + _ROWS_AT_ONCE], high[start if one_block else 0 :]
+            rows, columns = true_cells(may_link(some, others))
+            once = (rows < columns) | (not one_block)
+            left, right = some[rows[once]], others[columns[once]]
             for places in met_elsewhere:
+                if not len(left):
+                    break
                 apart = places[left] != places[right]
                 left, right = left[apart], right[apart]
             yield left, right
 
-    def _coder(self, dimension: int) -> BinaryCoder:
-        if dimension not in self._coders:
-            self._coders[dimension] = BinaryCoder(dimension, self.seed)
-        return self._coders[dimension]
-
-    def _buckets(self, units: np.ndarray) -> np.ndarray:
-        random = np.random.default_rng([self.seed, units.shape[1], self.bucket_bits])
-        tables = random.normal(size=(self.n_tables, units.shape[1], self.bucket_bits))
-        bit_values = 1 << np.arange(self.bucket_bits)
-        return np.column_stack([(units @ planes > 0) @ bit_values for planes in tables])
+    def _scheme(self, dimension: int) -> tuple[BinaryCoder, np.ndarray]:
+        """The coder and the hash tables of a dimension, which are alike in every task."""
+        if dimension not in self._schemes:
+            coder = BinaryCoder(dimension, self.seed)
+            tables = coder.hash_tables(self.bucket_bits, self.threshold, self.risk)
+            self._schemes[dimension] = coder, tables
+        return self._schemes[dimension]
 
     def _balls(self, units: np.ndarray) -> pa.Array:
         """The first centre within half the threshold's angle of each vector, or null."""

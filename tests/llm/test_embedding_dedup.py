@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from firstsight.llm import queries
-from firstsight.llm.binary_codes import BinaryCoder
+from firstsight.llm import embedding_dedup, queries
+from firstsight.llm.binary_codes import BinaryCoder, buckets_of, differing_bits
 from firstsight.llm.embedding_dedup import embedding_duplicates
+from firstsight.llm.linking import map_tiles
 from tests.llm import plain
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -51,6 +52,36 @@ def test_the_bound_keeps_pairs_at_the_threshold_and_rules_out_unrelated_ones():
     assert undecided.diagonal().all() and undecided.sum() < 2010
 
 
+@pytest.mark.parametrize("dimension", [3, 64, 300])
+def test_codes_alone_lose_no_more_pairs_at_the_threshold_than_the_risk(dimension):
+    random, too_far, never_met = np.random.default_rng(0), [], []
+    for seed in range(20):
+        coder = BinaryCoder(dimension, seed)
+        stored = units(random.normal(size=(500, dimension)))
+        left, right = (coder.encode(side)[0] for side in (stored, turned(stored, 0.95, random)))
+        tables = coder.hash_tables(12, 0.95, risk=0.02)
+        limit = coder.most_differing_bits(0.95, risk=0.02)
+        too_far.append(differing_bits(left, right).diagonal() > limit)
+        never_met.append((buckets_of(left, tables) != buckets_of(right, tables)).all(axis=1))
+    assert np.mean(too_far) < 0.025 and np.mean(never_met) < 0.025
+
+
+def test_only_vectors_with_a_partner_travel_and_only_once(spark, monkeypatch):
+    travelled = []
+
+    def counting(tiles, *rest):
+        travelled.append(tiles.count() if "vector" in tiles.columns else 0)
+        return map_tiles(tiles, *rest)
+
+    monkeypatch.setattr(embedding_dedup, "map_tiles", counting)
+    random = np.random.default_rng(5)
+    singles = units(random.normal(size=(2000, 64)))
+    vectors = np.vstack([singles, turned(singles[:100], 0.97, random)])
+    rows = list(enumerate(vectors.astype(np.float32).tolist()))
+    assert plain.bag(embedding_duplicates(spark.createDataFrame(rows, SCHEMA))) == brute_force(rows)
+    assert sum(travelled) == 200
+
+
 @pytest.mark.parametrize("block_rows", [4096, 64])
 def test_families_chains_and_borderline_pairs(spark, without_broadcast, block_rows):
     random = np.random.default_rng(3)
