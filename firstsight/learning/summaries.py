@@ -40,38 +40,40 @@ def extractive_summaries(patterns: DataFrame) -> DataFrame:
 
     For example "Error in shop.orders: no route to <IPv4>."
     """
+    return _with_summary(patterns).select("fingerprint", "summary")
+
+
+def summaries_with_triage(state: DataFrame) -> Enricher:
+    """The complete offline enricher: a summary, and a severity and category learned from ``state``.
+
+    An empty pattern has nothing to sum up. If any part fails, no field is filled.
+    """
+
+    def describe(patterns: DataFrame) -> DataFrame:
+        described = _with_summary(TriageModel.train(state).predict(patterns))
+        summary = "if(sanitized_message = '', null, summary) AS summary"
+        return described.selectExpr("fingerprint", summary, "severity", "category")
+
+    return describe
+
+
+def _with_summary(patterns: DataFrame) -> DataFrame:
     pattern = F.col("sanitized_message")
     message = F.coalesce(_first_match(pattern, _MESSAGE_FIELD), pattern)
     statement = F.regexp_replace(F.regexp_replace(message, _HEADER, ""), _REMAINDER, "")
-    others = patterns.drop("sanitized_message").columns
     parts = patterns.select(
-        *others,
+        *patterns.columns,
         F.coalesce(F.initcap(_first_match(pattern, _LEVEL)), F.lit("New message")).alias("level"),
         _first_match(pattern, _LOGGER).alias("logger"),
         F.btrim(statement, F.lit(" .,:;!?")).alias("statement"),
     )
     return parts.selectExpr(
-        *others,
+        *patterns.columns,
         """concat(concat_ws(' in ', level, logger),
                   if(statement = '', ' without readable text', ': ' || statement),
                   '.') AS summary""",
     )
 
 
-def summaries_with_triage(state: DataFrame) -> Enricher:
-    """The complete offline enricher: a summary, and a severity and category learned from ``state``.
-
-    An empty pattern has nothing to sum up. If any part fails, no field is filled.
-    """
-
-    def describe(patterns: DataFrame) -> DataFrame:
-        triaged = TriageModel.train(state).predict(patterns)
-        described = extractive_summaries(triaged.selectExpr("*", "sanitized_message = '' AS empty"))
-        summary = "if(empty, null, summary) AS summary"
-        return described.selectExpr("fingerprint", summary, "severity", "category")
-
-    return describe
-
-
 def _first_match(text: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
