@@ -8,7 +8,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -16,9 +16,7 @@ from firstsight.functions.strict_json import has_null, integer_value, is_json, p
 from firstsight.functions.text import or_empty, trim
 from firstsight.scale import aggregate, evaluate_once
 
-ENVELOPE_FIELDS = (
-    "logGroup string, logStream string, logEvents array<struct<timestamp variant, message string>>"
-)
+_FIELDS = "logGroup string, logStream string, logEvents array<struct<timestamp {}, message string>>"
 
 # Payloads can grow a hundredfold, so they are handed back to Spark in pieces of about this size.
 _INFLATED_BATCH_BYTES = 16 << 20
@@ -37,7 +35,7 @@ def open_envelopes(deliveries: DataFrame) -> DataFrame:
     parsed = evaluate_once(
         deliveries.mapInArrow(_inflate_batches, schema),
         "envelope",
-        parse_object(text, ENVELOPE_FIELDS),
+        F.coalesce(parse_object(text, _FIELDS.format("variant")), _parse_without_variants(text)),
     )
     readable = F.col("envelope").isNotNull() & ~has_null("envelope.logEvents").eqNullSafe(True)
     reason = (
@@ -88,6 +86,21 @@ def unreadable_deliveries(envelopes: DataFrame) -> DataFrame:
     return aggregate(envelopes.filter("reason IS NOT NULL"), _FAILURE, copies="count(*)")
 
 
+def _parse_without_variants(text: Column) -> Column:
+    """The slower way, for a timestamp that no variant holds, such as an object with a repeated key.
+
+    One parse checks the envelope, and a lenient one picks out the timestamps that are integers.
+    """
+    envelope = parse_object(text, _FIELDS.format("string"))
+    times = F.from_json(text, "logEvents array<struct<timestamp bigint>>")["logEvents"]
+    entries = F.zip_with(
+        envelope["logEvents"],
+        F.coalesce(times["timestamp"], F.array()),
+        lambda entry, time: entry.withField("timestamp", time.cast("variant")),
+    )
+    return envelope.withField("logEvents", entries)
+
+
 def _inflate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents, size = [], 0
