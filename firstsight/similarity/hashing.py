@@ -1,7 +1,10 @@
-"""Locality-sensitive hashing by random hyperplanes (Charikar, 2002).
+"""Locality-sensitive hashing: by random hyperplanes for searches, by random axes for joins.
 
 Two vectors lie on the same side of a random plane with chance 1 - angle / pi, so similar ones tend
-to share a bucket. Searches probe several buckets per table (Lv et al., 2007).
+to share a bucket (Charikar, 2002). Searches probe several buckets per table (Lv et al., 2007).
+
+A join copies a vector for each probe as it does for each table, so probing would save it nothing.
+It hashes to the nearest of many axes, which needs fewer tables (Andoni et al., 2015).
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,8 @@ MIN_PROBED_SIMILARITY = 0.6
 MIN_BITS = 4
 
 _ROWS_AT_A_TIME = 1024
+_MAX_BITS_PER_CHOICE = 9
+_TRIAL_PAIRS = 8192
 _BUCKET_LISTS = pa.list_(pa.int64())
 
 
@@ -39,14 +45,6 @@ class Hyperplanes:
     bits: int
     seed: int = 0
 
-    @classmethod
-    def for_recall(cls, bits: int, min_similarity: float, recall: float) -> Hyperplanes:
-        """Enough tables that a pair right at ``min_similarity`` meets with chance ``recall``."""
-        same_bucket = (1 - math.acos(min_similarity) / math.pi) ** bits
-        if same_bucket == 1:
-            return cls(1, bits)
-        return cls(math.ceil(math.log1p(-recall) / math.log1p(-same_bucket)), bits)
-
     def buckets(self, embedding: Column | str) -> Column:
         """An embedding's bucket in every table."""
 
@@ -93,11 +91,67 @@ class Hyperplanes:
                 yield rows, first_buckets + (heights > 0) @ (1 << np.arange(self.bits)), heights
 
 
+@dataclass(frozen=True)
+class Axes:
+    """``tables`` hash tables, in each of which a few choices of the nearest axis name a bucket.
+
+    A choice of n bits is among both ends of 2^(n-1) random axes. Bucket numbers of different tables
+    never coincide.
+    """
+
+    tables: int
+    choice_bits: tuple[int, ...]
+
+    @classmethod
+    def for_recall(cls, bits: int, min_similarity: float, recall: float) -> Axes:
+        """Enough tables that a pair right at ``min_similarity`` meets with chance ``recall``."""
+        choices = math.ceil(bits / _MAX_BITS_PER_CHOICE)
+        choice_bits = tuple((bits + choice) // choices for choice in range(choices))
+        same_bucket = math.prod(_same_choice_chance(n, min_similarity) for n in choice_bits)
+        if same_bucket == 1:
+            return cls(1, choice_bits)
+        return cls(math.ceil(math.log1p(-recall) / math.log1p(-same_bucket)), choice_bits)
+
+    def buckets(self, embedding: Column | str) -> Column:
+        """An embedding's bucket in every table."""
+
+        def assign(embeddings: pa.Array) -> pa.Array:
+            buckets = np.empty((len(embeddings), self.tables), np.int64)
+            for _, rows in rows_by_value(pc.binary_length(embeddings)):
+                buckets[rows] = self.place(unit_matrix(embeddings.take(rows)))
+            return pa.array(list(buckets), _BUCKET_LISTS)
+
+        return F.arrow_udf(assign, "array<bigint>")(embedding)
+
+    def place(self, vectors: np.ndarray) -> np.ndarray:
+        """The buckets of the rows of a matrix."""
+        random = np.random.default_rng(vectors.shape[1])
+        buckets = np.tile(np.arange(self.tables), (len(vectors), 1))
+        for table, bits in product(range(self.tables), self.choice_bits):
+            heights = vectors @ random.standard_normal((vectors.shape[1], 1 << bits - 1))
+            nearest_end = np.hstack([heights, -heights]).argmax(axis=1)
+            buckets[:, table] = buckets[:, table] << bits | nearest_end
+        return buckets
+
+
 def bits_for(rows: int, bucket_rows: int) -> int:
-    """The number of planes that cuts ``rows`` into buckets of about ``bucket_rows`` or fewer."""
+    """The number of hash bits that cuts ``rows`` into buckets of about ``bucket_rows`` or fewer."""
     return max(MIN_BITS, math.ceil(math.log2(max(rows / bucket_rows, 1))))
 
 
+def _same_choice_chance(bits: int, similarity: float) -> float:
+    """The chance that two vectors of that similarity choose alike, whatever their dimension.
+
+    It has no closed form, so it is drawn, and then lowered by two standard errors.
+    """
+    one, noise = np.random.default_rng(0).standard_normal((2, _TRIAL_PAIRS, 1 << bits - 1))
+    other = similarity * one + math.sqrt(1 - similarity**2) * noise
+    axis = np.abs(one).argmax(axis=1)
+    same_end = (one * other)[np.arange(_TRIAL_PAIRS), axis] > 0
+    alike = same_end & (np.abs(other).argmax(axis=1) == axis)
+    return max(alike.mean() - 2 * alike.std() / math.sqrt(_TRIAL_PAIRS), 1 / _TRIAL_PAIRS)
+
+
 def _same_side_chances(heights: np.ndarray, similarity: float) -> np.ndarray:
     """Per plane, the chance that a vector of that similarity lies on the same side of it."""
     certainty = similarity / math.sqrt(2 * max(1 - similarity**2, 1e-12))

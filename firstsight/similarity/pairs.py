@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from firstsight.functions.vectors import dimension_of
 from firstsight.session import materialize
 from firstsight.similarity.cells import all_tiles
-from firstsight.similarity.hashing import Hyperplanes, bits_for
+from firstsight.similarity.hashing import Axes, bits_for
 from firstsight.similarity.tiles import BLOCK_ROWS, Tile, scan
 
 # The cosine distance up to which two patterns count as alike.
@@ -68,10 +68,10 @@ def as_points(patterns: DataFrame, eps: float | Column) -> DataFrame:
 def in_buckets(points: DataFrame, eps: float, recall: float, bucket_rows: int) -> DataFrame:
     """Copy each point into its ``bucket`` of every hash table, noting its ``earlier_buckets``.
 
-    Buckets keep their size as the table grows, because the number of planes follows its row count.
+    Buckets keep their size as the table grows, because the number of bits follows its row count.
     """
-    planes = Hyperplanes.for_recall(bits_for(points.count(), bucket_rows), 1 - eps, recall)
-    hashed = materialize(points.withColumn("buckets", planes.buckets("embedding")))
+    axes = Axes.for_recall(bits_for(points.count(), bucket_rows), 1 - eps, recall)
+    hashed = materialize(points.withColumn("buckets", axes.buckets("embedding")))
     return hashed.selectExpr("*", "posexplode(buckets) AS (tables_before, bucket)").selectExpr(
         *points.columns, "bucket", "slice(buckets, 1, tables_before) AS earlier_buckets"
     )

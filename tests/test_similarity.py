@@ -10,6 +10,7 @@ from firstsight.functions import vectors
 from firstsight.queries.dataset import Dataset
 from firstsight.similarity import cells, clusters, pairs, search, tiles
 from firstsight.similarity.components import connected_components
+from firstsight.similarity.hashing import Axes
 from firstsight.similarity.screening import screened_tiles
 from firstsight.sources.tables import PATTERNS, STORE_REQUESTS
 from tests import brute_force
@@ -141,6 +142,16 @@ def test_a_huge_family_is_linked_without_any_tile(spark):
     assert tiles.cut(routed, pairs.STREAM_SCOPE, BLOCK).isEmpty()
 
 
+@pytest.mark.parametrize(("bits", "most_tables"), [(4, 7), (8, 13), (18, 60)])
+def test_few_tables_keep_their_recall_right_at_the_threshold(bits, most_tables):
+    axes = Axes.for_recall(bits, min_similarity=0.85, recall=0.99)
+    planes = np.linalg.qr(np.random.default_rng(5).standard_normal((3000, 64, 2))).Q
+    one, other = (axes.place(planes @ turn) for turn in ([1, 0], [0.85, (1 - 0.85**2) ** 0.5]))
+    assert axes.tables <= most_tables
+    assert (one == other).any(axis=1).mean() >= 0.985
+    assert (one[1:] == one[:-1]).mean() <= 2 / 2**bits + 1e-4
+
+
 def test_hashing_finds_most_pairs_with_small_buckets(crowded, patterns):
     found = pairs.pairs_across_streams(patterns, bucket_rows=16)
     guarantees.assert_most_true_pairs(tuples(found), crowded)
