@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -168,7 +169,14 @@ def _tasks_if_small(rows: DataFrame) -> int | None:
 
 def _will_be_broadcast(side: DataFrame) -> bool:
     """Whether Spark's own size check passes. Such a join has no shuffle, so it needs no salt."""
-    return estimated_bytes(side) <= side.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(side) <= setting_bytes(threshold)
+
+
+def setting_bytes(size: str) -> int:
+    """The bytes of a size as Spark's settings spell it, such as ``10MB`` or ``-1``."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
