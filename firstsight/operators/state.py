@@ -57,6 +57,30 @@ def sightings(
     ).select(*keys, "first.*", "last_seen", "occurrences")
 
 
+def fetch_sightings(
+    numbered: DataFrame, events: DataFrame, sanitizer: Sanitizer, whole_text: bool = False
+) -> DataFrame:
+    """Like ``sightings``, from a table without texts, and with the ``line`` of each first event.
+
+    ``numbered`` has the ``line``, ``event_id``, ``ingested_at`` and ``fingerprint`` of the
+    ``events``. Only those that come first in a pattern are sanitized again for their details.
+    """
+    counts = materialize(
+        aggregate(
+            numbered.filter("fingerprint IS NOT NULL"),
+            ["fingerprint"],
+            first="min(struct(ingested_at, event_id, line))",
+            last_seen="max(ingested_at)",
+            occurrences="count(*)",
+        )
+    )
+    is_first = [events[key].eqNullSafe(counts["first"][key]) for key in ("event_id", "ingested_at")]
+    firsts = sanitizer.apply(events.join(counts.select("first"), is_first, "left_semi"))
+    details = sightings(firsts, whole_text=whole_text).drop("last_seen", "occurrences")
+    totals = counts.select("fingerprint", "first.line", "last_seen", "occurrences")
+    return details.join(totals, "fingerprint")
+
+
 def combine_sightings(seen: DataFrame) -> DataFrame:
     """One sighting per fingerprint, from several that were made of parts of its events."""
     details = seen.drop("fingerprint", "last_seen", "occurrences").columns

@@ -26,7 +26,13 @@ from firstsight.operators.filters import (
 from firstsight.operators.patterns import capture
 from firstsight.operators.releases import UNKNOWN_RELEASE, with_release
 from firstsight.operators.sanitize import Sanitizer
-from firstsight.operators.state import combine_sightings, merge_sightings, only_new, sightings
+from firstsight.operators.state import (
+    combine_sightings,
+    fetch_sightings,
+    merge_sightings,
+    only_new,
+    sightings,
+)
 from firstsight.plans.ingest import DEAD_DELIVERIES
 from firstsight.scale import aggregate
 from firstsight.session import materialize
@@ -147,26 +153,22 @@ class Detector:
         return self.store.update(plan, batch)
 
     def process_events(self, lines: DataFrame, batch: Batch) -> Snapshot:
-        """Detect on single log lines, and record for each if it was the first of its pattern."""
+        """Detect on single log lines, and record for each if it was the first of its pattern.
+
+        No text is stored or sorted per event: those of each pattern's first are read again.
+        """
 
         def plan(snapshot: Snapshot) -> Changes:
-            text = F.expr("nullif(message, '')")
-            results = self._sanitizer(snapshot).apply(as_events(lines), text)
+            sanitizer = self._sanitizer(snapshot)
+            results = sanitizer.apply(as_events(lines), F.expr("nullif(message, '')"))
             # Once written, the line number tells copies of an event apart and has no skew.
+            line = F.monotonically_increasing_id().alias("line")
             results = materialize(
-                results.select(
-                    F.monotonically_increasing_id().alias("line"),
-                    "event_id",
-                    "ingested_at",
-                    "log_group",
-                    cut("message").alias("message"),
-                    "sanitized" if self.enrichers else cut("sanitized").alias("sanitized"),
-                    "fingerprint",
-                    "rules_applied",
-                )
+                results.select(line, "event_id", "ingested_at", "fingerprint", "rules_applied")
             )
-            with_pattern = results.filter("fingerprint IS NOT NULL")
-            seen = materialize(self._sightings(with_pattern, ["event_id", "line"]))
+            events = non_empty_events(lines)
+            seen = fetch_sightings(results, events, sanitizer, whole_text=bool(self.enrichers))
+            seen = materialize(self._with_release(seen))
             known = _known(snapshot, seen)
             firsts = only_new(seen, known).selectExpr("line", "true AS is_new")
             changes = self._record(known, seen, batch.source)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from firstsight import scale
 from firstsight.operators import patterns, state
 from firstsight.operators.releases import with_release
+from firstsight.plans import detection
 from firstsight.queries.dataset import Dataset
+from firstsight.session import materialize
 from firstsight.sources.events import non_empty_events
 from firstsight.sources.exports import open_exports
 from firstsight.sources.tables import DEPLOYMENTS, LOG_EVENTS, LOG_EXPORTS, PATTERNS, STATE, Table
@@ -55,6 +57,25 @@ def test_detection_scans_the_state_once(data, monkeypatch):
     assert scans.count(STATE) == 1
 
 
+def test_detection_stores_texts_per_pattern_and_not_per_event(data, monkeypatch):
+    repeats = []
+
+    def recording(rows):
+        stored = materialize(rows)
+        if "message" in " ".join(stored.columns):
+            repeats.append(stored.count() - stored.select("fingerprint").distinct().count())
+        return stored
+
+    monkeypatch.setattr(detection, "materialize", recording)
+    data.detector(STATE).process_events(data.read(LOG_EVENTS), data.batch(LOG_EVENTS))
+    assert set(repeats) == {0}
+
+
+def test_sizes_are_read_as_spark_spells_them():
+    sizes = ["-1", "0", "10485760b", "10MB", " 2g", "3k"]
+    assert list(map(scale.setting_bytes, sizes)) == [-1, 0, 10 << 20, 10 << 20, 2 << 30, 3072]
+
+
 def test_a_short_deployment_history_needs_no_join(data, plan_of):
     assert "Join" not in plan_of(with_release(data.read(LOG_EVENTS), data.read(DEPLOYMENTS)))
 
