@@ -157,7 +157,8 @@ def _group_members(sets: DataFrame, percent: int, block_shingles: int) -> DataFr
 
     If a token is the first that two sets share, its position limits their overlap and so the size
     of the partner, its ``reach``. A posting is dropped if no other one of its token is in reach.
-    Frequent tokens are spread over many windows instead, and keep all their postings.
+    Frequent tokens are spread over many windows instead, and keep all their postings. In a large
+    corpus the sketch takes many unique tokens for frequent, so an exact count removes those.
     """
     postings = sets.selectExpr("id", "size", "posexplode(prefix) AS (position, token)")
     salts = F.floor(estimated_documents_of("token") / _POSTINGS_PER_SALT) + 1
@@ -168,7 +169,8 @@ def _group_members(sets: DataFrame, percent: int, block_shingles: int) -> DataFr
     shared = materialize(postings.withColumn("useful", useful).filter("useful").drop("useful"))
 
     # The document with the fewest rarer shingles is the likeliest original of a family.
-    leaders = aggregate(shared, ["token"], leader="min(struct(position, id)).id")
+    leaders = aggregate(shared, ["token"], leader="min(struct(position, id)).id", n="count(*)")
+    leaders = leaders.filter("n > 1").drop("n")
     least_weight = -(-block_shingles // _DOCS_PER_BLOCK)
     weight = f"least(greatest(size, {least_weight}), {block_shingles}) AS weight"
     return lookup(shared, leaders, ["token"], "id").selectExpr("leader", "id", weight).distinct()

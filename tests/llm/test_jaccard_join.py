@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from firstsight.llm import queries
+from firstsight.llm import jaccard_join, queries
 from firstsight.llm.adaptive_prefix import PrefixScheme
 from firstsight.llm.jaccard_join import jaccard_components, jaccard_pairs, keep_one_per_component
 from firstsight.llm.linking import deal_tiles
@@ -117,3 +117,19 @@ def test_odd_documents_by_hand(spark):
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter({case[3] for case in cases})
     assert jaccard_components(docs.limit(0)).collect() == []
+
+
+def test_unique_shingles_that_the_sketch_takes_for_frequent_fetch_no_text(spark, monkeypatch):
+    compared = set()
+
+    def recording(members, *rest):
+        compared.update(row.id for row in members.collect())
+        return deal_tiles(members, *rest)
+
+    monkeypatch.setattr(jaccard_join, "deal_tiles", recording)
+    monkeypatch.setattr(jaccard_join, "estimated_documents_of", lambda _: F.lit(10_000))
+    texts = [" ".join(f"w{n}x{place}" for place in range(40)) for n in range(30)]
+    rows = list(enumerate([*texts, texts[7] + " more"]))
+    found = jaccard_components(spark.createDataFrame(rows, SCHEMA))
+    assert plain.bag(found) == Counter(plain.jaccard_components(rows))
+    assert compared == {7, 30}
