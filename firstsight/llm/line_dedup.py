@@ -37,6 +37,9 @@ class LineIndex:
     ``references`` has each (``key``, ``doc_id``) once. ``counts`` has each key's ``n_docs`` and its
     ``owner``, the least of them. ``filters`` has the ``cuckoo`` filter of each ``shard``.
 
+    A change writes only the rows that it touches and lays them over the earlier tables. Saving and
+    loading merges these layers, which keeps reading fast after many changes.
+
     Documents are rows of (``doc_id``, ``text``). Keys of fewer than ``min_length`` code points are
     not indexed. Rows that share an id are one document, so inserting it again changes nothing. Rows
     without an id are not indexed and lose no line. An empty table gives an empty index.
@@ -72,35 +75,31 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """The index with these documents as well. To change a document, delete it first."""
-        found = _references(docs, self.min_length).distinct()
-        added = materialize(found.join(self.references, ["key", "doc_id"], "left_anti"))
+        found = materialize(_references(docs, self.min_length).distinct())
+        indexed = self.references.join(found, found.columns, "left_semi")
+        added = materialize(found.join(indexed, found.columns, "left_anti"))
         changes = aggregate(added, ["key"], n_added="count(*)", newcomer="min(doc_id)")
-        counts = self.counts.join(changes, "key", "full").selectExpr(
+        touched = self._with_counts(materialize(changes)).selectExpr(
             "key",
             "nvl(n_docs, 0) AS n_before",
-            "nvl(n_docs, 0) + nvl(n_added, 0) AS n_docs",
+            "nvl(n_docs, 0) + n_added AS n_docs",
             "least(owner, newcomer) AS owner",
         )
-        return self._updated(materialize(self.references.unionByName(added)), counts)
+        return self._updated(self.references.unionByName(added), touched)
 
     def delete(self, docs: DataFrame) -> LineIndex:
         """The index without the documents in ``doc_id``, whose lines pass to the next holder."""
-        ids = docs.select("doc_id").distinct()
-        remaining = materialize(self.references.join(ids, "doc_id", "left_anti"))
+        ids = materialize(docs.select("doc_id").distinct())
+        remaining = self.references.join(ids, "doc_id", "left_anti")
         removed = self.references.join(ids, "doc_id", "left_semi")
         changes = materialize(aggregate(removed, ["key"], n_removed="count(*)"))
         holders = lookup(remaining, changes, ["key"], "doc_id", "left_semi")
-        counts = (
-            self.counts.join(changes, "key", "left")
-            .join(aggregate(holders, ["key"], heir="min(doc_id)"), "key", "left")
-            .selectExpr(
-                "key",
-                "n_docs AS n_before",
-                "n_docs - nvl(n_removed, 0) AS n_docs",
-                "nvl(heir, owner) AS owner",
-            )
+        heirs = aggregate(holders, ["key"], heir="min(doc_id)")
+        counted = self._with_counts(changes).join(heirs, "key", "left")
+        touched = counted.selectExpr(
+            "key", "n_docs AS n_before", "n_docs - n_removed AS n_docs", "heir AS owner"
         )
-        return self._updated(remaining, counts)
+        return self._updated(remaining, touched)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Drop from each ``text`` all lines whose key repeats in the index and has another owner.
@@ -121,21 +120,27 @@ class LineIndex:
         kept = rows.mapInArrow(lambda batches: _drop_lines(batches, min_length), schema)
         return kept.select("rest.*", "text", "n_lines", "n_dropped")
 
-    def _updated(self, references: DataFrame, counts: DataFrame) -> LineIndex:
-        """Move the keys whose count crossed two into or out of the filters."""
-        counts = materialize(counts)
-        crossed = _with_shard(counts.filter("(n_before > 1) != (n_docs > 1)"), self.n_shards)
+    def _with_counts(self, changes: DataFrame) -> DataFrame:
+        """Add each key's ``n_docs`` and ``owner``. For a few keys, the counts are not shuffled."""
+        return changes.join(self.counts.join(changes, "key", "left_semi"), "key", "left")
+
+    def _updated(self, references: DataFrame, touched: DataFrame) -> LineIndex:
+        """Take over new counts, and move the keys that crossed two into or out of the filters."""
+        touched = materialize(touched)
+        counts = _overlay(self.counts, touched.drop("n_before"), "key").filter("n_docs > 0")
+        crossed = _with_shard(touched.filter("(n_before > 1) != (n_docs > 1)"), self.n_shards)
         changes = crossed.selectExpr("shard", _FILTER_HASH, "n_docs > 1 AS enters")
-        shards = self.filters.groupBy("shard").cogroup(changes.groupBy("shard"))
+        changed_shards = materialize(changes.select("shard").distinct())
+        stored = self.filters.join(changed_shards, "shard", "left_semi")
+        shards = stored.groupBy("shard").cogroup(changes.groupBy("shard"))
         edited = materialize(shards.applyInArrow(_edit_filter, _FILTERS))
-        repeated = _with_shard(counts.filter("n_docs > 1"), self.n_shards)
-        overflowed = repeated.join(edited.filter("cuckoo IS NULL"), "shard", "left_semi")
-        return replace(
-            self,
-            references=references,
-            counts=counts.filter("n_docs > 0").drop("n_before"),
-            filters=materialize(edited.dropna().union(_new_filters(overflowed))),
-        )
+        overflowed = edited.filter("cuckoo IS NULL").select("shard")
+        if not overflowed.isEmpty():
+            repeated = _with_shard(counts.filter("n_docs > 1"), self.n_shards)
+            rebuilt = materialize(_new_filters(repeated.join(overflowed, "shard", "left_semi")))
+            edited = edited.dropna().union(rebuilt)
+        filters = _overlay(self.filters, edited, "shard")
+        return replace(self, references=references, counts=counts, filters=filters)
 
     def _filter_hits(self, lines: DataFrame) -> DataFrame:
         """The lines that may repeat. A shard with a hot line is probed by many tasks."""
@@ -175,6 +180,10 @@ def _references(docs: DataFrame, min_length: int) -> DataFrame:
     return spread(named).mapInArrow(extract, "key binary, doc_id long")
 
 
+def _overlay(rows: DataFrame, newer: DataFrame, key: str) -> DataFrame:
+    return rows.join(newer.select(key), key, "left_anti").unionByName(newer)
+
+
 def _with_shard(keys: DataFrame, n_shards: int) -> DataFrame:
     return keys.withColumn("shard", F.expr(f"int(pmod(xxhash64(key), {n_shards}))"))
 

@@ -84,3 +84,16 @@ def test_insertions_and_deletions_are_reversible(spark, without_broadcast, tmp_p
 
     again = smaller.insert(docs.filter(gone))
     assert plain.bag(again.counts) == plain.bag(full.counts) and fingerprints(again) == 201
+
+
+def test_a_small_change_writes_only_the_rows_that_it_touches(spark):
+    rows = [(n, f"pair of lines {n // 2}\nline of its own {n}") for n in range(400)]
+    docs = spark.createDataFrame([*rows, (-1, "line of its own 7\nnever seen before")], SCHEMA)
+    before = LineIndex.build(docs.filter("doc_id >= 0"), n_shards=8)
+    after = before.insert(docs.filter("doc_id <= 0")).delete(docs.filter("doc_id = 2"))
+
+    for table, most_rows in {"references": 3, "counts": 4, "filters": 2}.items():
+        files = set(getattr(after, table).inputFiles()) - set(getattr(before, table).inputFiles())
+        assert 0 < spark.read.parquet(*files).count() <= most_rows
+    rest = docs.filter("doc_id != 2")
+    assert plain.bag(after.deduplicate(rest)) == plain.without_repeated_lines(rest.collect())
