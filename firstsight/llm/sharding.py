@@ -7,6 +7,7 @@ binary, a shard's number is a 1 followed by its prefix: shard n splits into 2n a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,13 +39,18 @@ class ShardDirectory:
         hashed = rows.drop("shard").select(F.struct("*").alias("row"), _hash(self.keys))
         return _locate(hashed, self.shards).select("row.*", "shard")
 
-    def write(self, rows: DataFrame, folder: str) -> DataFrame:
+    def write(self, rows: DataFrame, folder: str, task_bytes: int = 256 << 20) -> DataFrame:
         """Write one Parquet file per shard and then the directory, and return the rows as written.
 
-        They go to ``shards/shard=<n>`` and ``directory`` under ``folder``; neither may exist.
+        They go to ``shards/shard=<n>`` and ``directory`` under ``folder``; neither may exist. A
+        task sorts whole shards, so where the session's shuffle partitions would average more than
+        ``task_bytes``, more are used.
         """
         assigned = self.assign(rows)
-        ordered = assigned.repartition("shard").sortWithinPartitions("shard", *self.keys)
+        tasks = math.ceil(self.shards.selectExpr("sum(n_bytes)").first()[0] / task_bytes)
+        enough = tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = assigned.repartition("shard") if enough else assigned.repartition(tasks, "shard")
+        ordered = dealt.sortWithinPartitions("shard", *self.keys)
         ordered.write.partitionBy("shard").parquet(f"{folder}/shards")
         self.shards.write.parquet(f"{folder}/directory")
         return rows.sparkSession.read.schema(assigned.schema).parquet(f"{folder}/shards")

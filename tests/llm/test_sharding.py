@@ -56,6 +56,15 @@ def test_odd_rows_are_all_written(spark, tmp_path):
     assert len(list(tmp_path.glob("shards/*/*.parquet"))) == sum(s.n_rows > 0 for s in shards)
 
 
+def test_the_tasks_that_write_grow_with_the_corpus(spark, tmp_path):
+    docs = documents(spark, 1000)
+    directory = build_directory(docs, F.expr(SIZE), max_bytes=1500)
+    assert directory.write(docs, str(tmp_path), task_bytes=1500).count() == 1000
+    tasks = [file.name.split("-")[1] for file in tmp_path.glob("shards/*/*.parquet")]
+    assert len(tasks) == directory.shards.filter("n_rows > 0").count()
+    assert len(set(tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_an_empty_table_has_one_empty_shard(spark, tmp_path):
     directory = build_directory(documents(spark, 0), F.expr(SIZE), max_bytes=10)
     assert plain.bag(directory.shards) == {(1, "", 0, 0, 0, False): 1}
