@@ -17,7 +17,7 @@ from firstsight.llm.line_dedup import LineIndex
 from firstsight.llm.queries import mix_by_cyclic_weights, word_tokenizer_file
 from firstsight.llm.text import WORD
 from firstsight.scale import aggregate
-from firstsight.session import materialize
+from firstsight.session import scratch_folder, scratch_scope
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Prose in a learned language scores far above this, and other scripts and noise score below it.
@@ -105,9 +105,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents.parquet`` in ``sf_dir``.
 
     Each result is written as Parquet under ``spark.checkpoint.dir`` and read again, so losing an
-    executor never repeats an earlier stage.
+    executor never repeats an earlier stage. A stage's working tables go once its result is written.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder, mode="append")
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
