@@ -5,6 +5,7 @@ from collections import Counter
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from firstsight import session
 from firstsight.session import materialize
 from tests.llm import plain
 
@@ -61,6 +62,16 @@ def test_an_empty_corpus_stays_empty(spark, tmp_path, tokenizer_folder):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_run_keeps_only_the_results_of_its_stages(spark, tmp_path, tokenizer_folder, monkeypatch):
+    texts = ["the quick brown fox\njumps over the dog", "the quick brown fox\nsleeps in the sun"]
+    rows = [(number, text, "en", "web", len(text)) for number, text in enumerate(texts)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(session, "_shared_folder", lambda _: str(tmp_path / "scratch"))
+    assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 1}
+    kept = [folder.name.split("-")[0] for folder in (tmp_path / "scratch").iterdir()]
+    assert sorted(kept) == sorted(name for name, _ in corpus_pipeline.STAGES)
+
+
 def test_without_labels_only_texts_without_letters_go(spark):
     docs = spark.createDataFrame([(1, "Words", None, "a", 5), (2, "42", None, "a", 2)], SCHEMA)
     kept = corpus_pipeline.identify_languages(spark, docs, "")
