@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +14,7 @@ from firstsight.operators.filters import DEFAULT_EXCLUSIONS
 from firstsight.operators.sanitize import load_base_rules
 from firstsight.scale import spread
 from firstsight.sources import tables
+from firstsight.sources.arrivals import new_arrivals
 from firstsight.sources.files import Location
 from firstsight.sources.store import Batch, Store
 
@@ -75,23 +74,11 @@ def input_table(spark: SparkSession, args: Namespace, table: tables.Table) -> Da
     return spread(table.read_existing(spark, args.input))
 
 
-def batch_of(spark: SparkSession, args: Namespace) -> Batch:
-    """Each command applies an input once, whatever other commands have done with it.
-
-    An input whose files have changed since is an error: skipping it would lose the new ones, and
-    applying it would count the old ones twice.
-    """
-    location = Location(spark, args.input)
-    name = f"{args.command} {args.batch_id or location} #"
-    files = sorted(map(basename, spark.read.format("binaryFile").load(args.input).inputFiles()))
-    batch = Batch(name + hashlib.sha256(repr([files, location.size()]).encode()).hexdigest()[:16])
-    applied = Store(spark, args.store).latest().batches
-    if any(source.startswith(name) and source != batch.source for source in applied):
-        raise ValueError(
-            f"{args.input} has changed since it was applied. Put new files in a folder of their"
-            " own, or follow this one with a stream command and --once."
-        )
-    return batch
+def new_input(spark: SparkSession, args: Namespace, table: tables.Table) -> tuple[DataFrame, Batch]:
+    """Each command applies a file once, whatever other commands have done with it."""
+    source = f"{args.command} {args.batch_id or Location(spark, args.input)}"
+    rows, batch = new_arrivals(Store(spark, args.store), table, args.input, source)
+    return spread(rows), batch
 
 
 def base_rules_of(spark: SparkSession, args: Namespace) -> Sequence[Rule]:

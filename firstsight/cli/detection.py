@@ -80,8 +80,7 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 @command(INPUT, STORE, BATCH_ID, EXCLUDE)
 def ingest_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Decode deliveries into single events, and print the counts."""
-    deliveries = common.input_table(spark, args, tables.LOG_ENVELOPES)
-    batch = common.batch_of(spark, args)
+    deliveries, batch = common.new_input(spark, args, tables.LOG_ENVELOPES)
     published = ingest.ingest(Store(spark, args.store), deliveries, batch, args.exclude)
     counters = published.read(ingest.INGEST_COUNTERS).filter(F.col("batch") == batch.source)
     totals = [F.sum(name).alias(name) for name in ("total", "forwarded", "excluded")]
@@ -91,23 +90,22 @@ def ingest_deliveries(spark: SparkSession, args: Namespace) -> None:
 @command(*DETECTOR_OPTIONS, BATCH_ID, ALERT_OUTPUT)
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Find new patterns in a batch of deliveries."""
-    deliveries = common.input_table(spark, args, tables.LOG_ENVELOPES)
-    batch = common.batch_of(spark, args)
+    deliveries, batch = common.new_input(spark, args, tables.LOG_ENVELOPES)
     detector_of(spark, args).process_deliveries(deliveries, batch, args.output)
 
 
 @command(*DETECTOR_OPTIONS, BATCH_ID)
 def detect_events(spark: SparkSession, args: Namespace) -> None:
     """Find new patterns in a batch of single log lines."""
-    lines = common.input_table(spark, args, tables.LOG_EVENTS)
-    detector_of(spark, args).process_events(lines, common.batch_of(spark, args))
+    lines, batch = common.new_input(spark, args, tables.LOG_EVENTS)
+    detector_of(spark, args).process_events(lines, batch)
 
 
 @command(*DETECTOR_OPTIONS, BATCH_ID)
 def count_events(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of log lines into the state, without alerting."""
-    lines = common.input_table(spark, args, tables.LOG_EVENTS)
-    detector_of(spark, args).count_only(lines, common.batch_of(spark, args))
+    lines, batch = common.new_input(spark, args, tables.LOG_EVENTS)
+    detector_of(spark, args).count_only(lines, batch)
 
 
 @command(*DETECTOR_OPTIONS)

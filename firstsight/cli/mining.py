@@ -63,23 +63,22 @@ def roll_out_rules(spark: SparkSession, args: Namespace) -> None:
 @command(INPUT, STORE, BATCH_ID)
 def upsert_patterns(spark: SparkSession, args: Namespace) -> None:
     """Apply the upserts in a table of requests."""
-    requests = STORE_REQUESTS.read_existing(spark, args.input)
-    maintenance.upsert_patterns(Store(spark, args.store), requests, common.batch_of(spark, args))
+    requests, batch = common.new_input(spark, args, STORE_REQUESTS)
+    maintenance.upsert_patterns(Store(spark, args.store), requests, batch)
 
 
 @command(INPUT, STORE, BATCH_ID)
 def update_statuses(spark: SparkSession, args: Namespace) -> None:
     """Apply the status updates in a table of requests."""
-    requests = STORE_REQUESTS.read_existing(spark, args.input)
-    batch = common.batch_of(spark, args)
+    requests, batch = common.new_input(spark, args, STORE_REQUESTS)
     maintenance.update_pattern_statuses(Store(spark, args.store), requests, batch)
 
 
 @command(INPUT, STORE, BATCH_ID)
 def replay_requests(spark: SparkSession, args: Namespace) -> None:
     """Apply a table of requests in order, and store each search's hits with their texts."""
-    requests = STORE_REQUESTS.read_existing(spark, args.input)
-    maintenance.replay_requests(Store(spark, args.store), requests, common.batch_of(spark, args))
+    requests, batch = common.new_input(spark, args, STORE_REQUESTS)
+    maintenance.replay_requests(Store(spark, args.store), requests, batch)
 
 
 @command(STORE, option("index", "new folder to save the index in"))

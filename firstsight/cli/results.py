@@ -10,11 +10,12 @@ from firstsight.cli import common
 from firstsight.cli.common import INPUT, OUTPUT, STORE, option
 from firstsight.plans import detection, ingest, maintenance, mining, regression, reports, rollout
 from firstsight.queries import all_queries
+from firstsight.sources import arrivals
 from firstsight.sources.store import Store
 from firstsight.sources.tables import Table
 from firstsight.streaming import alarms, fingerprints, lifetimes
 
-_BATCH_JOBS = detection, ingest, maintenance, mining, regression, reports, rollout
+_BATCH_JOBS = arrivals, detection, ingest, maintenance, mining, regression, reports, rollout
 _JOBS = *_BATCH_JOBS, alarms, fingerprints, lifetimes
 _TABLES = {
     value.name: value for job in _JOBS for value in vars(job).values() if isinstance(value, Table)

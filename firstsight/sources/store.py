@@ -30,16 +30,22 @@ MAX_ATTEMPTS = 3
 # When a table has grown to this many folders, its next change also merges the small ones.
 MAX_FOLDERS = 16
 
+APPLIED_FILES = Table("applied_files", "source string, file string, n_bytes bigint")
+
 
 class VersionConflict(RuntimeError):
     """Other writers kept changing the tables that a job had read."""
 
 
 class Batch(NamedTuple):
-    """Names a unit of input so that it is applied once. A source numbers its batches upwards."""
+    """Names a unit of input so that it is applied once. A source numbers its batches upwards.
+
+    The names and sizes of its ``files`` are published with it, in ``APPLIED_FILES``.
+    """
 
     source: str
     number: int = 0
+    files: tuple[tuple[str, int], ...] = ()
 
 
 @dataclass
@@ -128,7 +134,7 @@ class Store:
         for attempt in range(1, MAX_ATTEMPTS + 1):
             base = self.latest()
             if batch and base.has_applied(batch):
-                logger.info("Skipping %s, which was applied before.", batch)
+                logger.info("Skipping %s #%d, applied before.", batch.source, batch.number)
                 return base
             try:
                 with scratch_scope():
@@ -161,6 +167,9 @@ class Store:
     def _commit(self, base: Snapshot, changes: Changes, batch: Batch | None) -> Snapshot:
         if not (changes.add or changes.replace or batch):
             return base
+        if batch and batch.files:
+            files = [(batch.source, *file) for file in batch.files]
+            changes.add[APPLIED_FILES] = self.spark.createDataFrame(files, APPLIED_FILES.schema)
         writes = []
 
         def new_folder(table: Table, rows: DataFrame) -> str:

@@ -23,11 +23,11 @@ class Table:
     format: str = "parquet"
     required: str | None = None
 
-    def read(self, spark: SparkSession, *paths: str) -> DataFrame:
+    def read(self, spark: SparkSession, *paths: str, **options: str) -> DataFrame:
         """Read the given files or folders; with none, an empty table."""
         if not paths:
             return spark.createDataFrame([], self.schema).limit(0)
-        return spark.read.load(list(paths), self.format, self.schema, mode="FAILFAST")
+        return spark.read.load(list(paths), self.format, self.schema, mode="FAILFAST", **options)
 
     def read_existing(self, spark: SparkSession, path: str) -> DataFrame:
         """Read one file or folder, failing clearly if it is missing."""

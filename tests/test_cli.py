@@ -80,15 +80,18 @@ def test_detection_from_adopted_tables(spark, run, store, hand_made, tmp_path, c
     assert_same_rows(tuples(sent), expected)
 
 
-def test_a_folder_that_has_grown_since_it_was_applied_fails_clearly(
+def test_a_grown_folder_counts_each_file_once_and_a_rewritten_one_fails_clearly(
     spark, run, store, tmp_path, capsys
 ):
-    lines(spark, "a").write.parquet(str(tmp_path / "in"))
-    assert [run("count-events", tmp_path / "in", store.root) for _ in range(2)] == [0, 0]
-    lines(spark, "b").write.parquet(str(tmp_path / "in"), mode="append")
-    assert run("count-events", tmp_path / "in", store.root) == 2
+    for messages in (["a"], ["a", "b"]):
+        lines(spark, *messages).write.parquet(str(tmp_path / "in"), mode="append")
+        assert [run("detect-events", tmp_path / "in", store.root) for _ in range(2)] == [0, 0]
+    lines(spark, "a", "a", "b").write.parquet(str(tmp_path / "in"), mode="overwrite")
+    assert run("detect-events", tmp_path / "in", store.root) == 2
     assert "has changed since it was applied" in capsys.readouterr().err
-    assert tuples(store.read(STATE).select("occurrence_count")) == [(1,)]
+    counts = store.read(STATE).select("sample_message", "occurrence_count")
+    assert_same_rows(tuples(counts), [("a", 2), ("b", 1)])
+    assert_same_rows(tuples(store.read(ALERTS).select("sample_message")), [("a",), ("b",)])
 
 
 def test_ingest_prints_its_counts(run, store, hand_made, capsys):
