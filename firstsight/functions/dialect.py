@@ -9,12 +9,13 @@ differently. RE2 is several times faster and never backtracks, but its ``\d``, `
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from firstsight.functions.rules import Rule
+from firstsight.functions.rules import CACHED_PATTERNS, Rule
 
 # In RE2's syntax: a character that the two engines may put in different classes.
 NOT_PLAIN = r"[^\t\n\f\r -~\p{P}\p{S}]"
@@ -31,6 +32,8 @@ _SHARED_SYNTAX = re.compile(
     """,
     re.VERBOSE,
 )
+_WITH_LOOKAROUNDS = re.compile(rf"\(\?<?[=!] | {_SHARED_SYNTAX.pattern}", re.VERBOSE)
+_LITERAL = re.compile(r"\\\W|[^.^*+?]")
 _FINAL_LOOKAHEAD = re.compile(rf"(?<=\))\(\?=(\[(?:{_SHARED_ESCAPE}|[^\\\[\]])+\])\)\Z")
 # Printable ASCII and references to groups: by one digit, or for plain ones also by name.
 _SHARED_REPLACEMENT = re.compile(r"(?:[ -\[\]-~]|\\[1-9](?!\d))*")
@@ -66,6 +69,36 @@ def screening_pattern(rule: Rule) -> str | None:
     return arrow_pattern(rule._replace(pattern=consuming, replacement=""))
 
 
+@lru_cache(CACHED_PATTERNS)
+def required_texts(pattern: str, flags: int) -> frozenset[str] | None:
+    """Fixed texts of which any text that a valid pattern matches holds one, or None if unknown.
+
+    Each alternative gives its longest run of characters that are neither optional nor repeated.
+    """
+    pieces = _WITH_LOOKAROUNDS.findall(pattern)
+    if "".join(pieces) != pattern or flags & (re.IGNORECASE | re.VERBOSE):
+        return None
+    branches, enclosing = [[""]], []
+    for piece, following in pairwise([*pieces, "|"]):
+        repeated = following[0] in "*+?{"
+        if piece.startswith("("):
+            enclosing.append((piece, branches))
+            branches = [[""]]
+        elif piece == ")":
+            inner, (opening, branches) = branches, enclosing.pop()
+            if len(inner) == 1 and not repeated and not opening.endswith("!"):
+                branches[-1] += inner[0]
+            branches[-1].append("")
+        elif piece == "|":
+            branches.append([""])
+        elif _LITERAL.fullmatch(piece) and not repeated:
+            branches[-1][-1] += piece[-1]
+        else:
+            branches[-1].append("")
+    longest = frozenset(max(runs, key=len) for runs in branches)
+    return None if "" in longest else longest
+
+
 def as_plain(text: str) -> str:
     """The text in ASCII, with a stand-in for each other character that keeps word boundaries."""
     return re.sub(r"[^\t\n\f\r -~]", "\0", re.sub(r"[^\W\0-\x7f]", "_", text))

@@ -22,10 +22,11 @@ from firstsight.functions.dialect import (
     arrow_pattern,
     as_plain,
     keeps_text_plain,
+    required_texts,
     screening_pattern,
     widened_pattern,
 )
-from firstsight.functions.rules import Rule
+from firstsight.functions.rules import Rule, try_compile
 from firstsight.functions.text import WHITE_SPACE
 
 # On less text than this, compiling a pattern for Arrow costs more than it saves.
@@ -43,7 +44,8 @@ class CompiledRule:
 
     def __init__(self, rule: Rule):
         self.rule = rule
-        self.regex = re.compile(rule.pattern, rule.flags)
+        self.regex = try_compile(rule.pattern, rule.flags) or re.compile(rule.pattern, rule.flags)
+        self.required_texts = required_texts(rule.pattern, rule.flags)
 
     @cached_property
     def arrow_pattern(self) -> str | None:
@@ -71,6 +73,17 @@ class CompiledRule:
                     done = match.end()
         return "".join(pieces) + text[done:], len(pieces) // 2
 
+    def replace_in(self, strings: list[str]) -> list[int]:
+        """Rewrite a list in place, and return the places where the rule matched."""
+        places, matched = range(len(strings)), []
+        if required := self.required_texts:
+            places = {n for fixed in required for n, text in enumerate(strings) if fixed in text}
+        for place in places:
+            strings[place], matches = self.replace_all(strings[place])
+            if matches:
+                matched.append(place)
+        return matched
+
 
 Chain = Sequence[CompiledRule]
 
@@ -98,6 +111,23 @@ def rewrite(texts: pa.Array, chain: Chain) -> Rewritten:
     return Rewritten(texts, plain_hits | other_hits)
 
 
+def rewrite_list(strings: list[str], chain: Chain) -> list[list[int]]:
+    """Like ``rewrite``, in place, for one of many chains. Returns the places that each rule hit.
+
+    Looking for a rule's fixed text costs far less than running it, and needs nothing compiled for
+    Arrow. So only the rules without such a text go to Arrow.
+    """
+    ample, hits = sum(map(len, strings)) >= MIN_VECTORIZED_BYTES, []
+    for vectorized, stretch in groupby(chain, lambda rule: ample and not rule.required_texts):
+        if vectorized:
+            texts, found = rewrite(pa.array(strings, pa.string()), list(stretch))
+            strings[:] = texts.to_numpy(zero_copy_only=False)
+            hits += [np.flatnonzero(column).tolist() for column in found.T]
+        else:
+            hits += [compiled.replace_in(strings) for compiled in stretch]
+    return hits
+
+
 def find(texts: pa.Array, chain: Chain) -> np.ndarray:
     """``hits[text, rule]``: whether that rule matches the text as it is."""
     hits = np.zeros((len(texts), len(chain)), bool)
@@ -163,9 +193,9 @@ def _rewrite_with_arrow(texts: pa.Array, chain: Chain) -> Rewritten:
 
 def _rewrite_with_re(texts: pa.Array, chain: Chain) -> Rewritten:
     hits = np.zeros((len(texts), len(chain)), bool)
-    strings = texts.to_numpy(zero_copy_only=False)
+    strings = texts.to_numpy(zero_copy_only=False).tolist()
     for turn, compiled in enumerate(chain):
-        strings, hits[:, turn] = zip(*map(compiled.replace_all, strings))
+        hits[compiled.replace_in(strings), turn] = True
     return Rewritten(pa.array(strings, texts.type), hits)
 
 

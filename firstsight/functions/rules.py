@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from functools import lru_cache
 from typing import Any, NamedTuple
 
 USABLE = "usable"
 
+# How many distinct patterns a process keeps ready. Streams often have rules in common.
+CACHED_PATTERNS = 8192
+
 
 class Rule(NamedTuple):
     """A regular expression and its replacement, both in the dialect of Python's ``re``."""
@@ -46,6 +50,7 @@ class Rule(NamedTuple):
         return self
 
 
+@lru_cache(CACHED_PATTERNS)
 def try_compile(pattern: str, flags: int) -> re.Pattern | None:
     try:
         return re.compile(pattern, flags)

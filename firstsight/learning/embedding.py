@@ -36,16 +36,19 @@ def hashed_words(texts: list[str]) -> np.ndarray:
     random projection of the bag of words. Words with digits or underscores weigh little, as they
     are the ids and times in which the messages of one family differ.
     """
-    features, weights, starts = [], [], []
+    words, starts = [], []
     for text in texts:
-        words = _WORD.findall(text.lower()) or [text]
-        heft = [1.0 if word.isalpha() else _WEIGHT_OF_NON_WORDS for word in words]
-        starts.append(len(features))
-        features += words + [" ".join(pair) for pair in pairwise(words)]
-        weights += heft + [min(pair) for pair in pairwise(heft)]
-    hashes = pd.util.hash_array(np.array(features, object), categorize=False).astype("<u8")
-    signs = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64) * np.float32(2) - 1
-    return np.add.reduceat(signs * np.array(weights, np.float32)[:, None], starts)
+        starts.append(len(words))
+        words += _WORD.findall(text.lower()) or [text]
+    starts = np.array(starts, np.int64)
+    is_word = np.fromiter(map(str.isalpha, words), bool)
+    weights = np.where(is_word, 1, _WEIGHT_OF_NON_WORDS).astype(np.float32)
+
+    # Each word is paired with the one before it. At the start of a text, that pair weighs nothing.
+    pairs = list(map(" ".join, pairwise(["", *words])))
+    pair_weights = np.minimum(weights, np.roll(weights, 1))
+    pair_weights[starts] = 0
+    return _project(words, weights, starts) + _project(pairs, pair_weights, starts)
 
 
 def embed_waiting(patterns: DataFrame, embedder: Embedder = hashed_words) -> DataFrame:
@@ -84,6 +87,16 @@ def embedding_counts(attempted: DataFrame) -> DataFrame:
     )
 
 
+def _project(features: list[str], weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """From each start to the next, the weighted sum of hash bits as plus or minus one."""
+    hashes = pd.util.hash_array(np.array(features, object), categorize=False).astype("<u8")
+    # With one row per bit, each sum runs over adjacent memory.
+    octets = np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8).T)
+    bits = octets[:, None] >> np.arange(7, -1, -1, dtype=np.uint8)[:, None] & 1
+    ones = np.add.reduceat(bits.reshape(64, -1) * weights, starts, axis=1)
+    return np.ascontiguousarray((2 * ones - np.add.reduceat(weights, starts)).T)
+
+
 def _as_unit_bytes(vector: Sequence[float]) -> bytes | None:
     values = np.asarray(vector, np.float64)
     length = np.linalg.norm(values)

@@ -38,7 +38,7 @@ def varying_slots(samples: DataFrame) -> DataFrame:
     values = aggregate(
         _located_tokens(samples),
         [*slot, "token"],
-        samples="count(*)",
+        samples="sum(samples)",
         least_after="min(after)",
         greatest_after="max(after)",
     )
@@ -73,7 +73,10 @@ def rules_for(slots: DataFrame) -> DataFrame:
 
 
 def _located_tokens(samples: DataFrame) -> DataFrame:
-    """Each sample's tokens with their ``label``, and the fixed text ``before`` and ``after``."""
+    """Each cluster's tokens with their ``label``, and the fixed text ``before`` and ``after``.
+
+    Most of them recur all through a cluster, so they are folded early and count their ``samples``.
+    """
     # Custom rules run on raw text, so the placeholders of a sanitized sample can locate nothing.
     text = F.regexp_replace("sample", r"<[\w-]+>", "<>")
     gaps = F.regexp_extract_all(text, F.lit(_GAP), 0)
@@ -83,15 +86,19 @@ def _located_tokens(samples: DataFrame) -> DataFrame:
             "gaps": F.transform(gaps, lambda gap: F.when(~gap.contains("<>"), gap)),
         }
     )
-    tokens = pieces.selectExpr(
+    # No part holds "<>". Joined into one text, they are told apart by hashing and not pair by pair.
+    settings = pieces.selectExpr(
         *CLUSTER,
         "distinct_before",
-        f"""inline(array_distinct(transform(tokens, (token, i) -> struct(
-              token AS token,
-              regexp_extract(token, r'{_LABEL}', 0) AS label,
-              coalesce(get(words, i - 1) || get(gaps, i - 1), '') AS before,
-              coalesce(get(gaps, i) || get(words, i + 1), '') AS after))))""",
+        """explode(array_distinct(transform(tokens, (token, i) -> concat(
+             coalesce(get(words, i - 1) || get(gaps, i - 1), ''), '<>', token, '<>',
+             coalesce(get(gaps, i) || get(words, i + 1), ''))))) AS setting""",
+    )
+    folded = aggregate(settings, settings.columns, samples="count(*)")
+    tokens = evaluate_once(folded, "parts", F.split("setting", "<>")).selectExpr(
+        "*", "parts[0] AS before", "parts[1] AS token", "parts[2] AS after"
     )
+    tokens = evaluate_once(tokens, "label", F.regexp_extract("token", _LABEL, 0))
     return tokens.filter("token != label").withColumns(
         {
             "before": F.expr("if(label = '', before, '')"),

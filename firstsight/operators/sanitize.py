@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.functions.batches import merge_small, rows_by_value
-from firstsight.functions.rewrite import Chain, collapse_white_space, compile_chain, rewrite
+from firstsight.functions.rewrite import (
+    Chain,
+    collapse_white_space,
+    compile_chain,
+    rewrite,
+    rewrite_list,
+)
 from firstsight.functions.rules import DEFAULT_RULES, USABLE, Rule
 from firstsight.functions.text import fingerprint_of, or_empty
 from firstsight.scale import (
@@ -194,26 +200,33 @@ def _sanitize_batch(
             chains.append((rows, profile.rules))
             wants_base[rows] &= profile.base_rules_enabled
             versions[rows] = profile.version
-    chains.append((np.flatnonzero(wants_base), base))
+    results = _run_chains(texts.fill_null(""), chains, base, wants_base)
     return pa.StructArray.from_arrays(
-        [*_run_chains(texts.fill_null(""), chains), pa.array(versions, pa.int32())],
+        [*results, pa.array(versions, pa.int32())],
         ["sanitized", "rules_applied", "rule_positions", "rule_version"],
         mask=texts.is_null(),
     )
 
 
 def _run_chains(
-    texts: pa.Array, chains: Sequence[tuple[np.ndarray, Chain]]
+    texts: pa.Array, chains: Sequence[tuple[np.ndarray, Chain]], base: Chain, wants_base: np.ndarray
 ) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """Run each chain on its rows. Returns each row's text, and its rules' names and positions."""
+    """Run each chain on its rows, then ``base``. Returns texts, and rules' names and positions."""
     current = texts.to_numpy(zero_copy_only=False)
     rules, matches = [], []
     for rows, chain in chains:
-        rewritten, hits = rewrite(pa.array(current[rows], pa.string()), chain)
-        current[rows] = rewritten.to_numpy(zero_copy_only=False)
-        places, turns = np.nonzero(hits)
-        matches.append([rows[places], turns + len(rules)])
-        rules += [compiled.rule for compiled in chain]
+        strings = current[rows].tolist()
+        for compiled, places in zip(chain, rewrite_list(strings, chain)):
+            if places:
+                matches.append([rows[places], np.full(len(places), len(rules))])
+                rules.append(compiled.rule)
+        current[rows] = np.array(strings, object)
+
+    rewritten, hits = rewrite(pa.array(current[wants_base], pa.string()), base)
+    current[wants_base] = rewritten.to_numpy(zero_copy_only=False)
+    places, turns = np.nonzero(hits)
+    matches.append([np.flatnonzero(wants_base)[places], turns + len(rules)])
+    rules += [compiled.rule for compiled in base]
 
     matched_rows, matched_rules = np.hstack(matches)
     row_by_row = matched_rules[np.argsort(matched_rows, kind="stable")]

@@ -16,7 +16,7 @@ from firstsight.operators.releases import with_release
 from firstsight.operators.sanitize import Sanitizer
 from firstsight.operators.state import only_new, sightings, tally
 from firstsight.plans.mining import Miner
-from firstsight.scale import aggregate, stack
+from firstsight.scale import aggregate, in_ranges, stack
 from firstsight.session import materialize, scratch_folder
 from firstsight.sources.events import non_empty_events
 from firstsight.sources.tables import PATTERNS, PROFILES, STATE, Table
@@ -36,6 +36,9 @@ def replay_history(
     start = miner.store.latest()
     known, profiles = start.read(STATE).select("fingerprint"), start.read(PROFILES)
     events = non_empty_events(lines).select("event_id", "ingested_at", "log_group", "message")
+    # History is stored in order of time, which would leave each day to one or two tasks. Divided by
+    # stream, a day keeps all cores busy, and no task has to prepare the rules of every stream.
+    events = in_ranges(events, "log_group", "event_id")
     events = materialize(events.withColumn("day", utc_day("ingested_at")), partition_by=["day"])
     days = materialize(aggregate(events, ["day"], events="count(*)", closed_at="max(ingested_at)"))
 
@@ -45,14 +48,15 @@ def replay_history(
         days.selectExpr("day", "0 AS alerts", "0 AS rules_added"),
     ]
     stored, alerted = start.read(PATTERNS), scratch_folder(lines.sparkSession, "alerted")
-    backlog = [stored, materialize(embed_waiting(stored, miner.embedder))]
+    backlog = [stored, embed_waiting(stored, miner.embedder)]
     for (day,) in sorted(days.select("day").collect()):
         traffic = Sanitizer(base_rules, profiles).apply(events.filter(F.col("day") == day))
         so_far = known.union(_ALERTED.read(lines.sparkSession, alerted).select("fingerprint"))
         captured = stack([capture(only_new(sightings(traffic), so_far)), stored.limit(0)])
         embed_waiting(captured, miner.embedder).write.parquet(f"{alerted}/day={day}")
         embedded = PATTERNS.read(lines.sparkSession, f"{alerted}/day={day}")
-        _, rules = miner.learn(ready_to_cluster(stack([embedded, *backlog])), run=str(day))
+        ready = materialize(ready_to_cluster(stack([embedded, *backlog])))
+        _, rules = miner.learn(ready, run=str(day))
         merged = materialize(extend_profiles(profiles, rules))
 
         findings.append(merged.select(F.lit(day).alias("day"), "rules_added"))

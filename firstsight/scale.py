@@ -58,6 +58,15 @@ def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
+def in_ranges(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Shuffle into even tasks that each see few values of ``key``. A hot one fills several."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    most = max(cores, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    waves = estimated_bytes(rows) // (cores * _AMPLE_BYTES_PER_CORE) + 1
+    tasks = _tasks_if_small(rows) or min(cores * waves, most)
+    return rows.repartitionByRange(tasks, key, F.xxhash64(spread_by))
+
+
 def stack(parts: Sequence[DataFrame]) -> DataFrame:
     """The rows of all parts, with null in the columns that a part lacks."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -4,20 +4,25 @@ import random
 import re
 from functools import partial
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from firstsight.learning import triage
+from firstsight.learning.embedding import hashed_words
 from firstsight.learning.proposers import language_model_proposer, slot_proposer
 from firstsight.learning.rule_learning import learn_rules
 from firstsight.learning.samples import cluster_members
+from firstsight.operators.sanitize import Sanitizer
+from firstsight.plans.backfill import replay_history
 from firstsight.plans.detection import ALERTS, Detector
 from firstsight.plans.mining import Miner, merge_rules
 from firstsight.plans.rollout import MOVED_PATTERNS, roll_out
 from firstsight.queries.dataset import Dataset
 from firstsight.similarity.clusters import with_clusters
 from firstsight.sources.store import Batch, Changes
-from firstsight.sources.tables import PATTERNS, PROFILES, STATE
+from firstsight.sources.tables import DEPLOYMENTS, PATTERNS, PROFILES, STATE
 from tests.odd_tables import reply, stored
 from tests.rows import assert_same_rows, frame, lines, records, tuples
 
@@ -70,6 +75,30 @@ def test_a_stricter_density_needs_more_alike_patterns(spark, store, min_points,
     assert tuples(outcome) == [(3, clusters, clusters)]
 
 
+def test_a_replayed_day_is_divided_among_the_tasks_by_stream(spark, store, tmp_path, monkeypatch):
+    spark.range(400, numPartitions=1).selectExpr(
+        "id AS event_id",
+        "timestamp_seconds(id) AS ingested_at",
+        "if(id % 2 = 0, 'busy', 'quiet' || id % 80) AS log_group",
+        "'disk full' AS message",
+    ).write.parquet(str(tmp_path / "history"))
+    seen, apply = [], Sanitizer.apply
+
+    def watched(sanitizer, rows):
+        seen.append(rows.selectExpr("log_group", "spark_partition_id()"))
+        return apply(sanitizer, rows)
+
+    monkeypatch.setattr(Sanitizer, "apply", watched)
+    monkeypatch.setattr("firstsight.scale._BYTES_PER_TASK", 1)
+    history = spark.read.parquet(str(tmp_path / "history"))
+    report = replay_history(history, (), DEPLOYMENTS.read(spark), Miner(store))
+    assert tuples(report.select("events", "alerts")) == [(400, 1)]
+
+    placed, cores = set(tuples(seen[-1])), spark.sparkContext.defaultParallelism
+    assert len({task for _, task in placed}) >= min(cores, 4)
+    assert len(placed) < len({stream for stream, _ in placed}) + cores
+
+
 def test_an_unknown_action_is_rejected(store):
     with pytest.raises(ValueError, match="all, list, embed, cluster"):
         Miner(store).run("polish")
@@ -85,6 +114,18 @@ def test_a_replaced_embedder_may_fail_on_single_rows(spark, store):
     assert tuples(embedded) == [("good", stored([0.6, 0.8]))] * 2
 
 
+def test_a_vector_sums_the_words_and_pairs_of_its_own_text_only():
+    features = {
+        "Lock lost 7f": {"lock": 1, "lost": 1, "7f": 0.25, "lock lost": 1, "lost 7f": 0.25},
+        "?!": {"?!": 0.25},
+        "retry, retry": {"retry": 2, "retry retry": 1},
+    }
+    for vector, weights in zip(hashed_words(list(features)), features.values(), strict=True):
+        hashes = pd.util.hash_array(np.array(list(weights), object)).astype("<u8")
+        signs = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64) * 2.0 - 1
+        assert vector.tolist() == (list(weights.values()) @ signs).tolist()
+
+
 def test_a_step_can_be_limited_to_one_stream(spark, store):
     queue(spark, store, ("api", "one"), ("mail", "two"))
     assert tuples(Miner(store).run("embed", "api")) == [("api", 1, 0)]

@@ -85,6 +85,35 @@ def test_random_rules_rewrite_like_re(rules):
         assert hits.tolist() == [bool(re.search(rule.pattern, text, rule.flags)) for text in TEXTS]
 
 
+@settings(max_examples=2000, deadline=None, derandomize=True)
+@given(st.lists(RULES, min_size=1, max_size=3))
+def test_random_rules_rewrite_a_list_like_re(rules):
+    usable = [rule for rule in rules if rule.verdict() == USABLE]
+    strings, expected = list(TEXTS), TEXTS
+    hits = rewrite.rewrite_list(strings, rewrite.compile_chain(usable))
+    for rule, places in zip(usable, hits, strict=True):
+        regex = re.compile(rule.pattern, rule.flags)
+        assert sorted(places) == [n for n, text in enumerate(expected) if regex.search(text)]
+        expected = [regex.sub(rule.replacement, text) for text in expected]
+    assert strings == expected
+
+
+def test_a_rule_runs_only_on_texts_that_hold_its_fixed_text(monkeypatch):
+    tried, replace_all = [], rewrite.CompiledRule.replace_all
+
+    def counted(compiled, text):
+        tried.append(text)
+        return replace_all(compiled, text)
+
+    monkeypatch.setattr(rewrite.CompiledRule, "replace_all", counted)
+    rules = [Rule("R", rf"\b(k{n}=)\w+|(-)\w+(?=\s+step{n};)", r"\1\2<ID>") for n in range(50)]
+    shapes = [shape for n in range(50) for shape in (f"k{n}=%s", f"-%s step{n};")]
+    texts = pa.array([shape % "a1" for shape in shapes])
+    rewritten = rewrite.rewrite(texts, rewrite.compile_chain(rules))
+    assert rewritten.texts.to_pylist() == [shape % "<ID>" for shape in shapes]
+    assert len(tried) == len(texts)
+
+
 def test_a_long_call_chain_is_rewritten_whole():
     calls = ".".join(["frame"] * 40_000)
     chain = rewrite.compile_chain(DEFAULT_RULES)
