@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 # A merged batch is closed once it has this many bytes or parts.
 _BATCH_BYTES = 6 << 20
 _BATCH_PARTS = 1024
+# The text that is worked on at a time.
+_PART_BYTES = 2 << 20
 
 
 def rows_by_value(values: pa.Array) -> Iterable[tuple[Any, np.ndarray]]:
@@ -49,6 +51,20 @@ def merge_small(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
         yield from pa.concat_tables(waiting).combine_chunks().to_batches()
 
 
+def split_large(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in parts with a few megabytes of ``text``. A longer text stays whole.
+
+    Spark counts a batch in rows, but the memory for working on it goes by its bytes. What one part
+    has freed is handed back to the system before the next, as Arrow's allocator would keep it.
+    """
+    for batch in filter(len, batches):
+        sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
+        parts = (np.cumsum(sizes, dtype=np.int64) - sizes) // _PART_BYTES
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(parts)) + 1, len(batch)]):
+            yield batch[start:end]
+            pa.default_memory_pool().release_unused()
+
+
 def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Like ``np.nonzero`` on a matrix, but many times faster when few cells are true."""
     return np.divmod(np.flatnonzero(mask), max(mask.shape[1], 1))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstsight.functions.batches import merge_small, rows_by_value
+from firstsight.functions.batches import merge_small, rows_by_value, split_large
 from firstsight.functions.rewrite import (
     Chain,
     collapse_white_space,
@@ -141,7 +141,8 @@ def _sanitize_udf(
             text = key if shipped is None else shipped.get(key)
             return _Profile.parse(text) if text else None
 
-        for batch in merge_small(pa.table(pair, ["text", "key"]) for pair in batches):
+        merged = merge_small(pa.table(pair, ["text", "key"]) for pair in batches)
+        for batch in split_large(merged, "text"):
             streams = [(rows, profile_of(key)) for key, rows in rows_by_value(batch["key"])]
             yield _sanitize_batch(batch["text"], streams, base)
 
@@ -172,7 +173,7 @@ def _sanitize_by_stream(
 
     def sanitize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, held = compile_chain(base_rules), {}
-        for batch in filter(len, batches):
+        for batch in split_large(batches, "_text"):
             arrived = batch.select(["_stream", "_profile"]).drop_null().to_pylist()
             held |= {row["_stream"]: _Profile.parse(row["_profile"]) for row in arrived}
             if len(own := batch.filter(batch["_profile"].is_null())):

@@ -6,7 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from firstsight.functions.batches import merge_small, rows_by_value, sorted_groups
+from firstsight.functions.batches import merge_small, rows_by_value, sorted_groups, split_large
 
 SCHEMA = pa.schema({"name": pa.string(), "number": pa.int64()})
 ROWS = st.lists(st.tuples(st.sampled_from(["", "a", "é"]), st.integers(0, 2)))
@@ -37,3 +37,10 @@ def test_merging_small_tables_keeps_every_row():
 def test_large_tables_are_not_merged():
     large = pa.table({"text": ["x" * (8 << 20)]})
     assert [len(batch) for batch in merge_small([large, large])] == [1, 1]
+
+
+def test_splitting_keeps_every_row_whole_and_in_order():
+    texts = [None, "x" * (5 << 20), "", "é" * (1 << 20), None, "y"]
+    batch = pa.record_batch({"text": texts})
+    parts = [part["text"].to_pylist() for part in split_large([batch[:0], batch], "text")]
+    assert parts == [texts[:2], texts[2:4], texts[4:]]

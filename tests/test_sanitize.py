@@ -1,10 +1,13 @@
 """The default rules, and how profiles combine with them. All log lines are made up."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
 from firstsight.functions.rules import DEFAULT_RULES, Rule
 from firstsight.operators import profiles, rule_analysis
-from firstsight.operators.sanitize import Sanitizer
+from firstsight.operators.sanitize import Sanitizer, _sanitize_udf
 from firstsight.queries.dataset import Dataset
 from firstsight.sources.tables import LOG_EVENTS, PROFILES, STATE
 from tests import brute_force
@@ -78,6 +81,23 @@ def test_profiles_too_large_to_ship_go_to_their_events(
     assert_same_rows(tuples(result), brute_force.sanitize_by_stream(hand_made))
 
 
+def test_a_batch_of_long_messages_is_not_copied_whole(spark):
+    calls = " at frame" * 1000
+    texts = pa.array([f"{number}{calls} on 10.0.0.1" for number in range(3000)])
+    sanitize, done = _sanitize_udf(DEFAULT_RULES, {}).func, 0
+    tracemalloc.start()
+    try:
+        for part in sanitize(iter([(texts, pa.repeat("", len(texts)))])):
+            for text in part.field("sanitized"):
+                assert text.as_py() == f"{done}{calls} on <IPv4>"
+                done += 1
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert done == len(texts)
+    assert peak < texts.nbytes / 2
+
+
 def test_unusable_custom_rules_are_reported(spark, hand_made, caplog):
     profiles.log_unusable_rules(Dataset(spark, hand_made.folder).read(PROFILES))
     assert "3 custom rules as bad_replacement, such as rule 4 of /app/broken" in caplog.text
