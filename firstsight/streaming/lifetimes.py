Stop rescanning arrivals in stream_realert_after_expiry

Symptom: Tracking the lifetimes of 609,000 log lines read 8.27 million rows.
Evidence: Stage metrics show each time stretch scanning nearly all of its micro-batch's arrivals twice, another scan just to list the stretches, and each lifetime table read whole for both its open and its expired rows.
Fix: Partition the scratch tables by period and by open or expired, without a sort, so each step reads only its own rows. Note the periods during that write, and derive removals from the stored lifetimes instead of rereading the expired ones; advance() now returns them with its changes.
Effect: at 1 GB of input CPU 673 -> 655 s, shuffle 1.91 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.33 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 108 -> 108 MB; at 6 GB of input CPU 1995 -> 1960 s, shuffle 10.90 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 25.79 -> 14.16 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 650 -> 623 s, shuffle 1.95 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.37 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 108 -> 108 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -23,6 +23,9 @@ from firstsight.streaming.runner import into_store
 
 DEFAULT_TIME_TO_LIVE = timedelta(hours=72)
 
+# A task writes this many partitions of a table side by side, instead of sorting its rows first.
+_OPEN_FILES = 8
+
 _LIFETIME = (
     "fingerprint string, alerted_at timestamp, expires_at timestamp, last_seen timestamp,"
     " occurrences bigint"
@@ -47,9 +50,10 @@ def track_lifetimes(
         raise ValueError("The time to live must be positive, or None to switch expiry off.")
 
     def plan(events: DataFrame, snapshot: Snapshot) -> Changes:
+        # A micro-batch belongs to the stream's own copy of the session, so no other job sees this.
+        events.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
         changed, expired = advance(snapshot.read(OPEN_LIFETIMES), events, time_to_live)
-        ended = expired.select("fingerprint").distinct().join(changed, "fingerprint", "left_anti")
-        return Changes(add={EXPIRED_LIFETIMES: expired, OPEN_LIFETIMES: stack([changed, ended])})
+        return Changes(add={EXPIRED_LIFETIMES: expired, OPEN_LIFETIMES: changed})
 
     events = sanitizer.apply(non_empty_events(lines)).select("fingerprint", "ingested_at")
     return into_store(events, store, "lifetimes", plan)
@@ -58,36 +62,54 @@ def track_lifetimes(
 def advance(
     lifetimes: DataFrame, events: DataFrame, time_to_live: timedelta | None
 ) -> tuple[DataFrame, DataFrame]:
-    """Count events into the open lifetimes. Returns those that changed, and those that expired.
+    """Count events into the open lifetimes. Returns the changes to them, and those that expired.
+
+    A fingerprint that had an open lifetime and now has none changes to nulls, which removes it.
 
     Within a stretch no longer than the time to live, a fingerprint opens at most one lifetime. So
-    one join settles each stretch, and a live micro-batch is a single stretch.
+    one join settles each stretch, and a live micro-batch is a single stretch. The scratch tables
+    are partitioned so that every step reads only its own rows.
     """
     span = None if time_to_live is None else time_to_live // timedelta(microseconds=1)
     expires_at = F.timestamp_micros(F.unix_micros("alerted_at") + F.lit(span).cast("bigint"))
-    arrivals = materialize(
-        aggregate(events, ["fingerprint", F.unix_micros("ingested_at").alias("at")], n="count(*)")
-    )
-    expired, stretches = lifetimes.limit(0), _stretches(arrivals, span)
+    arrivals, stretches = _stretches(events, span)
     if not stretches:
-        return expired, expired
-    arrived = materialize(arrivals.select("fingerprint").distinct()).selectExpr("*", "true AS met")
+        return lifetimes.limit(0), lifetimes.limit(0)
+    arrived = arrivals.select("fingerprint").distinct().selectExpr("*", "true AS met")
     affected = f"met OR unix_micros(expires_at) <= {stretches[-1][1]}"
     lifetimes = materialize(lifetimes.join(arrived, "fingerprint", "left").filter(affected))
-    for start, clock in stretches:
-        counted = _count_into(lifetimes, arrivals.filter(f"at BETWEEN {start} AND {clock}"))
-        counted = materialize(counted.withColumn("expires_at", expires_at))
-        has_ended = f"unix_micros(expires_at) <= {clock}"
-        expired = expired.unionByName(counted.filter(has_ended))
-        lifetimes = counted.filter(f"({has_ended}) IS NOT TRUE")
-    return lifetimes, expired
-
-
-def _stretches(arrivals: DataFrame, span: int | None) -> list[tuple[int, int]]:
-    """The first and last arrival in each period of ``span`` that has any, oldest first."""
-    period = F.lit(0) if span is None else F.expr(f"at - pmod(at, {span})")
-    bounds = aggregate(arrivals, [period.alias("period")], first="min(at)", last="max(at)")
-    return sorted((row.first, row.last) for row in bounds.collect())
+    were_open, expired = lifetimes.select("fingerprint"), []
+    for period, clock in stretches:
+        counted = _count_into(lifetimes, arrivals.filter(f"period = {period}"))
+        status = F.when(F.unix_micros(expires_at) <= clock, "expired").otherwise("open")
+        counted = counted.withColumns({"expires_at": expires_at, "status": status})
+        counted = materialize(counted, partition_by=["status"])
+        expired.append(counted.filter("status = 'expired'").drop("status"))
+        lifetimes = counted.filter("status = 'open'").drop("status")
+    return lifetimes.join(were_open, "fingerprint", "full"), stack(expired)
+
+
+def _stretches(events: DataFrame, span: int | None) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """Store the arrivals by ``period`` of ``span``, and list the periods that have any.
+
+    They come oldest first, each with the clock after it: its end, or the last arrival of all.
+    """
+    period = "if(at IS NULL, null, 0)" if span is None else f"at - pmod(at, {span})"
+    at, written = F.unix_micros("ingested_at").alias("at"), Observation()
+    arrivals = aggregate(events, ["fingerprint", at], n="count(*)")
+    arrivals = arrivals.withColumn("period", F.expr(period)).observe(
+        written,
+        F.expr("collect_set(period) AS periods"),
+        F.expr("max(at) AS last"),
+        F.expr("count_if(at IS NULL) AS untimed"),
+    )
+    arrivals = materialize(arrivals, partition_by=["period"])
+    seen = written.get
+    if span is not None and seen["untimed"]:
+        raise ValueError("With a time to live, every event needs an ingested_at.")
+    periods = sorted(seen["periods"])
+    clocks = [*(start + span - 1 for start in periods[:-1]), seen["last"]]
+    return arrivals, list(zip(periods, clocks))
 
 
 def _count_into(lifetimes: DataFrame, arrivals: DataFrame) -> DataFrame:

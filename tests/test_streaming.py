@@ -1,12 +1,15 @@
 """Streams give the same result however their input is cut, ordered or interrupted."""
 
+import re
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from firstsight.operators.sanitize import Sanitizer
 from firstsight.plans.detection import ALERTS, WATCH_COUNTERS, Detector
 from firstsight.plans.ingest import DEAD_DELIVERIES
+from firstsight.scale import lookup
 from firstsight.sources.store import Changes
 from firstsight.sources.tables import (
     DEPLOYMENTS,
@@ -165,6 +168,66 @@ def test_expired_lifetimes_leave_the_live_state(spark, store, time_to_live, stil
         assert_same_rows(found, [(at(hours=hour), count) for hour, count in wanted])
 
 
+def _track(spark, store, time_to_live, *batches):
+    """Feed batches of (hour, message), all under one event id, restarting after each."""
+    inbox = Inbox.open(spark, LOG_EVENTS)
+    for batch in batches:
+        rows = [
+            dict(event_id=1, ingested_at=None if hour is None else at(hours=hour), message=message)
+            for hour, message in batch
+        ]
+        inbox.deliver(frame(spark, LOG_EVENTS, rows))
+        drain(lifetimes.track_lifetimes(inbox.stream(), Sanitizer(), store, time_to_live))
+
+
+def test_a_stretch_scans_only_its_arrivals_and_open_lifetimes(spark, store, monkeypatch, capsys):
+    def explaining(arrivals, spans, *given):
+        arrivals.explain("formatted")
+        spans.explain("formatted")
+        return lookup(arrivals, spans, *given)
+
+    monkeypatch.setattr(lifetimes, "lookup", explaining)
+    _track(spark, store, timedelta(hours=2), [(1, "a"), (3, "a"), (5, "a")])
+    plans = capsys.readouterr().out
+    assert len(set(re.findall(r"PartitionFilters: .*period#\w+ = (\d+)", plans))) == 3
+    assert len(re.findall(r"PartitionFilters: .*status#\w+ = open", plans)) == 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_only_a_lifetime_that_was_stored_is_written_as_removed(spark, store):
+    _track(spark, store, timedelta(hours=2), [(0, "stored")], [(1, "brief"), (9, "open")])
+    table = lifetimes.OPEN_LIFETIMES
+    last_written = table.read(spark, store.latest().folders_of(table)[-1])
+    found = last_written.selectExpr("fingerprint = sha2('stored', 256)", "alerted_at")
+    assert_same_rows(tuples(found), [(True, None), (False, at(hours=9))])
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_lifetimes_take_repeats_stragglers_gaps_and_batches_without_events(spark, store):
+    first = [(1, "a"), (1, "a"), (2.5, "a"), (3, "a"), (1.5, " "), (9, "b"), (9, "c")]
+    without_events = [(20, None), (20, "")]
+    last = [(0, "b"), (0, "a"), (10.5, "b"), (11, "b")]
+    _track(spark, store, timedelta(hours=2), first, without_events, [], last)
+    still_open = [(11, 11, 1)]
+    expired = [(1, 2.5, 3), (3, 3, 1), (1.5, 1.5, 1), (0, 0, 1), (9, 10.5, 3), (9, 9, 1)]
+    expected = {lifetimes.OPEN_LIFETIMES: still_open, lifetimes.EXPIRED_LIFETIMES: expired}
+    for table, wanted in expected.items():
+        found = tuples(store.read(table).select("alerted_at", "last_seen", "occurrences"))
+        assert_same_rows(found, [(at(hours=start), at(hours=end), n) for start, end, n in wanted])
+
+
+def test_an_endless_lifetime_leaves_out_events_without_a_time(spark, store):
+    _track(spark, store, None, [(0, "a"), (None, "a"), (None, "b"), (99, "a")])
+    found = store.read(lifetimes.OPEN_LIFETIMES).drop("fingerprint")
+    assert tuples(found) == [(at(), None, at(hours=99), 2)]
+
+
+def test_an_event_without_a_time_stops_a_stream_of_expiring_lifetimes(spark, store):
+    with pytest.raises(StreamingQueryException):
+        _track(spark, store, timedelta(hours=2), [(0, "a"), (None, "a")])
+    assert store.latest().version == 0
+
+
 @pytest.mark.parametrize("max_lateness, errors", [(None, 6), (timedelta(hours=1), 5)])
 def test_an_error_alarm_rises_across_restarts_and_counts_each_run_once(
     spark, store, max_lateness, errors
