Shuffle fewer and shorter keys in rule_ablation

Symptom: Ablating the rules over 8 MB of exports wrote and read 87 MB of shuffle.
Evidence: Two exchanges made up 72 MB. Each carried over 500,000 rows that were little more than a 64-character hex fingerprint, repeated for every rule that matched a pattern.
Fix: Send each pattern as its full 32-byte digest with the list of rules that matched, and expand that list only after the messages are counted. Hot patterns are still combined in each task, and nothing is broadcast.
Effect: at 1 GB of input CPU 327 -> 300 s, shuffle 0.69 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 118 -> 101 MB; at 6 GB of input CPU 1098 -> 1026 s, shuffle 4.00 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 81 -> 78 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 275 -> 298 s, shuffle 0.69 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 118 -> 101 MB.

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firstsight.functions.rewrite import collapse_white_space, compile_chain, find, rewrite
 from firstsight.functions.rules import Rule
@@ -96,29 +98,43 @@ def ablation(messages: DataFrame, base_rules: DataFrame) -> DataFrame:
     """
     rules = load_base_rules(base_rules)
 
-    def moves(batches: Batches) -> Batches:
+    def outcomes(batches: Batches) -> Batches:
         chain = compile_chain(rules)
+        positions = [rule.position for rule in rules]
         for batch in batches:
             rewritten, hits = rewrite(batch["message"], chain)
-            yield _moved(rewritten, None, +1)
+            yield _reached(rewritten, None, [list(compress(positions, hit)) for hit in hits])
             for turn, (rule, hit) in enumerate(zip(rules, hits.T)):
                 without = rewrite(batch["message"].filter(hit), chain[:turn] + chain[turn + 1 :])
-                yield _moved(rewritten.filter(hit), rule.position, -1)
-                yield _moved(without.texts, rule.position, +1)
+                yield _reached(without.texts, rule.position, [[]] * len(without.texts))
 
-    moved = messages.select("message").mapInArrow(
-        moves, "sanitized string, rule_pos bigint, messages bigint"
+    reached = messages.select("message").mapInArrow(
+        outcomes, "sanitized string, left_out bigint, matched array<bigint>"
     )
-    # Both windows see at most one row per rule, and one for the full chain.
-    net = aggregate(
-        moved, [fingerprint_of("sanitized").alias("fingerprint"), "rule_pos"], net="sum(messages)"
-    ).selectExpr("*", "sum(if(rule_pos IS NULL, net, 0)) OVER (PARTITION BY fingerprint) AS usual")
+    # Fingerprints are most of what is shuffled, so they travel as bytes, and the moves away from
+    # a pattern become rows of their own only after its messages are counted.
+    digest = F.unhex(fingerprint_of("sanitized")).alias("digest")
+    counted = aggregate(reached, [digest, "left_out", "matched"], messages="count(*)")
+    moves = counted.selectExpr("*", "explode(array_append(matched, left_out)) AS rule_pos")
+    moves = moves.selectExpr(
+        "digest", "rule_pos", "if(rule_pos <=> left_out, messages, -messages) AS change"
+    )
+    # This window sees each set of rules that leads to a pattern once, however many messages share
+    # it. Of the moves that belong to one rule, the first is kept with their sum.
+    by_rule = "PARTITION BY digest ORDER BY rule_pos NULLS FIRST"
+    net = moves.selectExpr(
+        "rule_pos",
+        f"sum(if(rule_pos IS NULL, change, 0)) OVER ({by_rule}) AS usual",
+        f"sum(change) OVER ({by_rule} RANGE CURRENT ROW) AS net",
+        f"row_number() OVER ({by_rule}) = rank() OVER ({by_rule}) AS first_of_rule",
+    ).filter("first_of_rule")
     gains = aggregate(
         net,
         ["rule_pos"],
         patterns="count_if(rule_pos IS NULL)",
         extra_patterns="count_if(usual + net > 0) - count_if(usual > 0)",
     )
+    # This window sees one row per rule, and one for the full chain.
     return (
         base_rules.select("rule_pos", "rule_name")
         .join(gains, "rule_pos", "full")
@@ -171,12 +187,15 @@ def change_impact(
     return affected.join(known, "new_fingerprint", "left").fillna(True, ["would_alert"])
 
 
-def _moved(rewritten: pa.Array, rule_pos: int | None, change: int) -> pa.RecordBatch:
-    """Each text's pattern gains or loses a message if the rule at ``rule_pos`` is left out."""
+def _reached(rewritten: pa.Array, left_out: int | None, matched: list[list[int]]) -> pa.RecordBatch:
+    """Each text's pattern has a message if the rule at ``left_out``, or none, is left out.
+
+    It loses that message if one of the rules at its ``matched`` positions is left out instead.
+    """
     return pa.record_batch(
         {
             "sanitized": collapse_white_space(rewritten),
-            "rule_pos": pa.repeat(pa.scalar(rule_pos, pa.int64()), len(rewritten)),
-            "messages": np.full(len(rewritten), change),
+            "left_out": pa.repeat(pa.scalar(left_out, pa.int64()), len(rewritten)),
+            "matched": pa.array(matched, pa.list_(pa.int64())),
         }
     )

@@ -4,14 +4,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstsight import scale
-from firstsight.operators import patterns, state
+from firstsight.operators import patterns, rule_analysis, state
 from firstsight.operators.releases import with_release
 from firstsight.plans import detection
 from firstsight.queries.dataset import Dataset
 from firstsight.session import materialize
 from firstsight.sources.events import non_empty_events
 from firstsight.sources.exports import open_exports
-from firstsight.sources.tables import DEPLOYMENTS, LOG_EVENTS, LOG_EXPORTS, PATTERNS, STATE, Table
+from firstsight.sources.tables import (
+    BASE_RULES,
+    DEPLOYMENTS,
+    LOG_EVENTS,
+    LOG_EXPORTS,
+    PATTERNS,
+    STATE,
+    Table,
+)
 
 
 @pytest.fixture
@@ -50,6 +58,13 @@ def test_exports_are_parsed_once_for_their_messages_and_their_failures(data, pla
     assert plan_of(open_exports(data.read(LOG_EXPORTS))).count("from_json(") == 1
 
 
+def test_ablation_counts_messages_by_digest_before_it_lists_their_moves(data, plan_of):
+    plan = plan_of(rule_analysis.ablation(data.read(LOG_EVENTS), data.read(BASE_RULES)))
+    steps = ["unhex(sha2(", "[partial_count(1)]", "[count(1)]", ") Generate"]
+    assert sorted(steps, key=plan.index) == steps
+    assert "Broadcast" not in plan
+
+
 def test_detection_scans_the_state_once(data, monkeypatch):
     detector, scans, read = data.detector(STATE), [], Table.read
     monkeypatch.setattr(Table, "read", lambda *given: scans.append(given[0]) or read(*given))
